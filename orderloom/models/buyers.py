@@ -7,7 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.models.fitting import fit_pipeline, positive_chance, save_model
+from orderloom.models.fitting import fit_and_save, positive_chance
 from orderloom.plans.customers import purchases, rfm_profiles
 from orderloom.sources.tables import read_orders
 from orderloom.sources.workspace import checkpoint
@@ -42,7 +42,7 @@ def buying_habits(orders: DataFrame, cutoff: str, months_earlier: int = 0) -> Da
     return habits.where(F.col("past_orders") > 0)
 
 
-def fit_repeat_propensity(orders: DataFrame, cutoff: str) -> PipelineModel:
+def fit_repeat_propensity(orders: DataFrame, cutoff: str, path: str | None = None) -> PipelineModel:
     """Learn who buys again from the last horizon that had fully passed at ``cutoff``."""
     habits = buying_habits(orders, cutoff, months_earlier=HORIZON_MONTHS)
     training = checkpoint(habits.select(*_HABITS, F.col("bought_again").cast("double").alias("label")))
@@ -50,7 +50,7 @@ def fit_repeat_propensity(orders: DataFrame, cutoff: str) -> PipelineModel:
         VectorAssembler(inputCols=_HABITS, outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4),
     ]
-    return fit_pipeline(stages, training, default=0.5)
+    return fit_and_save(stages, training, path, default=0.5)
 
 
 def score_repeat_propensity(model: PipelineModel, orders: DataFrame, cutoff: str) -> DataFrame:
@@ -65,7 +65,9 @@ def _with_rfm_axes(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns(dict(zip(_RFM_AXES, axes)))
 
 
-def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> PipelineModel:
+def fit_segments(
+    profiles: DataFrame, path: str | None = None, segments: int = 5, seed: int = 0
+) -> PipelineModel:
     """K-means on the standardized logarithms of recency, frequency and spend.
 
     The model's stages hold the scaling and the centers.
@@ -75,7 +77,7 @@ def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Pipel
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=50, tol=0.01),
     ]
-    return fit_pipeline(stages, _with_rfm_axes(profiles), default=0)
+    return fit_and_save(stages, _with_rfm_axes(profiles), path)
 
 
 def assign_segments(model: PipelineModel, profiles: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def repeat_purchase_propensity_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
     orders = read_orders(spark, data_dir)
-    model = save_model(spark, fit_repeat_propensity(orders, cutoff), output)
+    model = fit_repeat_propensity(orders, cutoff, output)
     return score_repeat_propensity(model, orders, cutoff)
 
 
@@ -96,4 +98,4 @@ def customer_segments_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     profiles = rfm_profiles(read_orders(spark, data_dir))
-    return assign_segments(save_model(spark, fit_segments(profiles), output), profiles)
+    return assign_segments(fit_segments(profiles, output), profiles)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.models.fitting import fit_pipeline, save_model
+from orderloom.models.fitting import fit_and_save
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.documents import current_categories
 from orderloom.sources.tables import read_typed
@@ -36,14 +36,14 @@ def product_listings(products: DataFrame) -> DataFrame:
     )
 
 
-def fit_categories(listings: DataFrame) -> PipelineModel:
+def fit_categories(listings: DataFrame, path: str | None = None) -> PipelineModel:
     """A multinomial naive Bayes classifier, from the listings that have a category."""
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label"),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
         NaiveBayes(),
     ]
-    return fit_pipeline(stages, listings.where(F.isnotnull("known_category")), default=None)
+    return fit_and_save(stages, listings.where(F.isnotnull("known_category")), path)
 
 
 def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
@@ -68,5 +68,5 @@ def unknown_category_fill_job(
 ) -> DataFrame:
     listings = save(product_listings(read_typed(spark, data_dir, "raw_products")))
     is_held_out = F.right("product_id", F.lit(1)).isin(*held_out_endings)
-    model = save_model(spark, fit_categories(listings.where(~is_held_out)), output)
+    model = fit_categories(listings.where(~is_held_out), output)
     return predict_categories(model, listings.where(is_held_out | F.isnull("known_category")))

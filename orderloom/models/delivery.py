@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.documents import sum_cents
 from orderloom.functions.money import money
 from orderloom.functions.times import days_between, time_literal
-from orderloom.models.fitting import fit_pipeline, positive_chance, save_model
+from orderloom.models.fitting import fit_and_save, positive_chance
 from orderloom.sources.tables import read_orders
 
 CUTOFF = "2023-07-01"
@@ -68,12 +68,12 @@ def _vector_stages() -> list:
     ]
 
 
-def fit_late_risk(finished: DataFrame) -> PipelineModel:
+def fit_late_risk(finished: DataFrame, path: str | None = None) -> PipelineModel:
     """A logistic regression of missing the estimate, from delivered orders that had one."""
     training = checkout_features(finished).where(F.isnotnull("was_late"))
     classifier = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4)
     labelled = training.withColumn("label", F.col("was_late").cast("double"))
-    return fit_pipeline([*_vector_stages(), classifier], labelled, default=0.5)
+    return fit_and_save([*_vector_stages(), classifier], labelled, path, default=0.5)
 
 
 def score_late_risk(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def score_late_risk(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return scored.select("_id", "was_late", positive_chance(scored).alias("risk"))
 
 
-def fit_delivery_time(finished: DataFrame) -> PipelineModel:
+def fit_delivery_time(finished: DataFrame, path: str | None = None) -> PipelineModel:
     """A ridge regression of the logarithm of the delivery time, solved in one pass.
 
     On that scale a few very slow parcels weigh little, and the prediction is near the median.
@@ -92,7 +92,7 @@ def fit_delivery_time(finished: DataFrame) -> PipelineModel:
     training = checkout_features(finished).where(F.col("actual_days") >= 0)
     regression = LinearRegression(solver="normal", regParam=0.001)
     labelled = training.withColumn("label", F.log1p("actual_days"))
-    return fit_pipeline([*_vector_stages(), regression], labelled, default=0.0)
+    return fit_and_save([*_vector_stages(), regression], labelled, path)
 
 
 def score_delivery_time(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def late_delivery_risk_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
     orders = read_orders(spark, data_dir)
-    model = save_model(spark, fit_late_risk(finished_before(orders, cutoff)), output)
+    model = fit_late_risk(finished_before(orders, cutoff), output)
     return score_late_risk(model, bought_since(orders, cutoff))
 
 
@@ -114,5 +114,5 @@ def delivery_time_estimate_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
     orders = read_orders(spark, data_dir)
-    model = save_model(spark, fit_delivery_time(finished_before(orders, cutoff)), output)
+    model = fit_delivery_time(finished_before(orders, cutoff), output)
     return score_delivery_time(model, bought_since(orders, cutoff))

@@ -3,19 +3,30 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.workspace import new_folder
 
 
-def fit_pipeline(stages: list, training: DataFrame, default: float | None) -> PipelineModel:
-    """Fit ``stages``. With nothing to learn from, the model's ``prediction`` is ``default``."""
+def fit_and_save(
+    stages: list, training: DataFrame, path: str | None, default: float = 0.0
+) -> PipelineModel:
+    """Fit ``stages`` and save the model to a new folder, by default in the shared folder.
+
+    With nothing to learn from, the model's ``prediction`` is always ``default``.
+    """
     if training.isEmpty():
-        value = "NULL" if default is None else default
-        constant = f"SELECT *, CAST({value} AS DOUBLE) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=constant)])
-    return Pipeline(stages=stages).fit(training)
+        constant = f"SELECT *, CAST({default} AS DOUBLE) AS prediction FROM __THIS__"
+        model = PipelineModel([SQLTransformer(statement=constant)])
+    else:
+        model = Pipeline(stages=stages).fit(training)
+    path = path or new_folder(training.sparkSession, "model")
+    model.save(path)
+    # A freshly fitted model holds a training summary, and through it the session, which cannot
+    # always be sent to executors. The saved model holds only what scoring needs.
+    has_summary = getattr(model.stages[-1], "hasSummary", False)
+    return PipelineModel.load(path) if has_summary else model
 
 
 def positive_chance(scored: DataFrame) -> Column:
@@ -23,9 +34,3 @@ def positive_chance(scored: DataFrame) -> Column:
     if "probability" in scored.columns:
         return vector_to_array(F.col("probability"))[1]
     return F.col("prediction")
-
-
-def save_model(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
-    """Write the model to a new folder, by default in the shared folder, and hand it back."""
-    model.write().session(spark).save(path or new_folder(spark, "model"))
-    return model
