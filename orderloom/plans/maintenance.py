@@ -75,7 +75,9 @@ def apply_order_updates(store: OrderStore, updates: DataFrame, set_aside: str) -
     fields afterwards, with the ``update_id`` applied to it.
     """
     before = store.read()
-    save(lookup_join(updates, _order_ids(before), "order_id", "left_anti").distinct(), set_aside)
+    stored_ids = before.select(F.col("_id").alias("order_id"))
+    unmatched = lookup_join(updates, stored_ids, "order_id", "left_anti")
+    save(unmatched.select(*updates.columns).distinct(), set_aside)
 
     newest = save(
         newest_changes(updates).select(
@@ -168,10 +170,6 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
     return changed.select("_id", "items", "changed_items")
 
 
-def _order_ids(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("_id").alias("order_id"))
-
-
 def upsert_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -42,7 +42,7 @@ class StreamJob(ABC):
             self.prepare(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.root, number)))
+            .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
         )
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -72,7 +72,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Write ``rows``, one per key, over the rows with the same keys."""
         stamped = rows.select(self._key, *self._values, F.lit(batch.number).cast(LONG).alias("batch"))
-        if len(self._table.manifest().folders) < self._max_writes:
+        written = self._table.manifest()
+        if written.includes(batch):
+            # Spark saves a stream's state only when the batch is computed, even a repeated one.
+            rows.write.format("noop").mode("append").save()
+        elif len(written.folders) < self._max_writes:
             self._table.append(stamped, batch)
         else:
             self._table.replace(self._latest(stamped.unionByName(self._table.read())), batch)

@@ -4,7 +4,7 @@ import pytest
 
 from orderloom.jobs import all_jobs
 from orderloom.statements import all_statements
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.running import started_checks
 
 JOBS = all_jobs()
@@ -49,3 +49,7 @@ def test_dirty_skewed_tables_without_broadcasts(on_awkward, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_empty_tables(on_empty, name):
     on_empty[name].result()
+
+
+def test_dirty_tables_give_every_statement_something_to_return(awkward_dir):
+    assert [name for name, sql in STATEMENTS.items() if not run_sql(sql, awkward_dir)] == []
