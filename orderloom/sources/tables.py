@@ -10,6 +10,7 @@ from orderloom import schemas
 from orderloom.functions.money import finite
 from orderloom.functions.text import parse_zip, text_or_null
 from orderloom.functions.times import parse_time
+from orderloom.sources.files import Folder
 
 # A stream that has a backlog works through it in batches of this many files.
 FILES_PER_BATCH = 10_000
@@ -67,6 +68,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files, with its declared schema."""
+    if not Folder(spark, data_dir).names(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     reader = spark.readStream.schema(schemas.TABLES[name])
     # A file stream takes a folder or a pattern. The braces make a pattern of the exact name,
     # so that the table may also be a single file.
