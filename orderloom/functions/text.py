@@ -66,6 +66,11 @@ def spelling_key(text: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{Nd}]+", " ")), F.lit(""))
 
 
+def null_safe_key(text: Column | str) -> Column:
+    """A non-null key for joins in which null must match null, and only null."""
+    return F.concat_ws(":", F.lit("key"), text)
+
+
 def most_frequent(text: str, count: str) -> Column:
     """Aggregate: the non-null ``text`` with the greatest ``count``, the least one on a tie."""
     candidate = F.when(F.isnotnull(text), F.struct(-F.col(count), text))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.documents import item_fields
+from orderloom.functions.text import null_safe_key
 from orderloom.functions.times import time_literal
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.windows import sliced_window, so_far, whole_group
@@ -39,7 +40,7 @@ def recommend_products(history: DataFrame, count: int = 5, smoothing: float = 5.
         .groupBy("unique_id", "product_id")
         .agg(F.min(F.nullif("product_category", F.lit(UNKNOWN_CATEGORY))).alias("category"))
     )
-    category_shelf = F.concat_ws(":", F.lit("category"), F.min("category"))
+    category_shelf = null_safe_key(F.min("category"))
     shelved = save(
         owned.groupBy("product_id")
         .agg(F.array(category_shelf, F.lit(_WHOLE_SHOP)).alias("shelves"), F.count("*").alias("buyers"))

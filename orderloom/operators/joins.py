@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
@@ -45,18 +45,12 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the facts of ``hot`` keys out over all tasks.
 
-    The lookup rows of those keys, and only those, are repeated once per salt. A row's salt does
-    not depend on row order, so a retried task sends every row where its first attempt did.
+    The lookup rows of those keys, and only those, are repeated once per salt.
     """
     if not hot:
         return facts.join(lookup, key, how)
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    dealt = facts.withColumn(_SALT, F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    repeated = lookup.where(F.isnotnull(key)).withColumn(_SALT, F.explode(every_salt))
-    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+    repeated = _salted(lookup.where(F.isnotnull(key)), key, repeated=hot)
+    return _salted(facts, key, dealt=hot).join(repeated, [key, _SALT], how).drop(_SALT)
 
 
 def lookup_join(
@@ -77,6 +71,24 @@ def lookup_join(
     return salted_join(facts, lookup, key, hot, how)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which either side may have hot keys. Each is dealt out on its hot side."""
+    if fits_broadcast(right):
+        return left.join(right, key, "left")
+    right = right.where(F.isnotnull(key))
+    hot_left = hot_keys(left, key)
+    hot_right = [value for value in hot_keys(right, key) if value not in hot_left]
+    if not hot_right:
+        return salted_join(left, right, key, hot_left)
+    joined = _salted(left, key, dealt=hot_left, repeated=hot_right).join(
+        _salted(right, key, dealt=hot_right, repeated=hot_left).withColumn("_found", F.lit(True)),
+        [key, _SALT],
+        "left",
+    )
+    # A key that is hot on the right has matches, even if one of its salts was dealt none.
+    return joined.where(F.col("_found") | ~is_among(key, hot_right)).drop(_SALT, "_found")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose output far exceeds its input, spread over all tasks by output size."""
     tasks = shuffle_partitions(left.sparkSession)
@@ -91,3 +103,29 @@ def join_groups(
     renamed = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def is_among(key: str, values: Sequence) -> Column:
+    """Whether ``key`` is one of ``values``, which may include null. It is never null itself."""
+    known = [value for value in values if value is not None]
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
+
+
+def _salted(
+    frame: DataFrame, key: str, dealt: Sequence = (), repeated: Sequence = ()
+) -> DataFrame:
+    """Add a salt: any one to rows of ``dealt`` keys, each in turn to ``repeated`` ones, else 0.
+
+    A salt does not depend on row order, so a retried task sends every row where it did before.
+    The task's number goes into it to part exact copies.
+    """
+    salts = 4 * shuffle_partitions(frame.sparkSession)
+    salt = F.lit(0)
+    if dealt:
+        any_salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), F.lit(salts))
+        salt = F.when(is_among(key, dealt), any_salt).otherwise(0)
+    salted = frame.withColumn(_SALT, salt)
+    if repeated:
+        last = F.when(is_among(key, repeated), salts - 1).otherwise(F.col(_SALT))
+        salted = salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+    return salted

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import null_safe_key
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.windows import so_far
 from orderloom.sources.workspace import save
@@ -22,12 +23,8 @@ def stratified_sample(
     Lower bands are taken whole, and only that one, a 65,536th of the stratum, is sorted.
     """
     ticket = F.xxhash64(F.lit(seed), key)
-    ticketed = frame.withColumns(
-        {
-            "_stratum": F.to_json(F.array(stratum)),
-            "_band": F.shiftright(ticket, 64 - _BAND_BITS),
-        }
-    )
+    band = F.shiftright(ticket, 64 - _BAND_BITS)
+    ticketed = frame.withColumns({"_stratum": null_safe_key(stratum), "_band": band})
 
     whole = Window.partitionBy("_stratum")
     n = F.sum("count").over(whole)

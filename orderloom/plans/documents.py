@@ -12,7 +12,14 @@ from orderloom import schemas
 from orderloom.functions.money import money, revenue_cents
 from orderloom.functions.text import text_or_null, title_case
 from orderloom.functions.times import parse_time
-from orderloom.operators.joins import hot_keys, lookup_join, salted_join
+from orderloom.operators.joins import (
+    fits_broadcast,
+    hot_keys,
+    is_among,
+    lookup_join,
+    many_to_many_join,
+    salted_join,
+)
 from orderloom.sources.tables import Export, read_export, read_table, read_typed, typed
 
 _ORDER_FIELDS = {f"order_{name}": name for name in schemas.ORDER.names}
@@ -47,7 +54,7 @@ def normalize_customers(customers: DataFrame) -> DataFrame:
 def categorize_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_category`` to rows with a ``product_id``, once per matching product row."""
     catalog = products.select("product_id", F.col("product_category_name").alias("product_category"))
-    categorized = lookup_join(items, catalog, "product_id")
+    categorized = many_to_many_join(items, catalog, "product_id")
     return categorized.fillna({"product_category": schemas.UNKNOWN_CATEGORY})
 
 
@@ -73,14 +80,10 @@ def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def nest(rows: DataFrame, element: StructType, name: str, ids: DataFrame) -> DataFrame:
-    """Gather the rows of each order in ``ids`` into an ascending list; repeated rows stay.
-
-    Rows of other orders are removed first, so a list is only built if a document will hold it.
-    """
-    owned = rows.withColumnRenamed("order_id", "_id").join(ids.select("_id"), "_id", "left_semi")
-    elements = F.collect_list(F.struct(*element.names))
-    return owned.groupBy("_id").agg(F.sort_array(elements).alias(name))
+def nest(rows: DataFrame, element: StructType, name: str) -> DataFrame:
+    """Gather each order's rows into an ascending list ``name``; repeated rows stay."""
+    elements = F.sort_array(F.collect_list(F.struct(*element.names)))
+    return rows.groupBy(F.col("order_id").alias("_id")).agg(elements.alias(name))
 
 
 def order_headers(orders: DataFrame, customers: DataFrame, *kept: str) -> DataFrame:
@@ -88,7 +91,8 @@ def order_headers(orders: DataFrame, customers: DataFrame, *kept: str) -> DataFr
 
     A customer who is not listed has only an id.
     """
-    return _as_headers(lookup_join(orders, normalize_customers(customers), "customer_id"), *kept)
+    joined = many_to_many_join(orders, normalize_customers(customers), "customer_id")
+    return _as_headers(joined, *kept)
 
 
 def least_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -118,15 +122,16 @@ def attach_lists(headers: DataFrame, export: Export, ids: DataFrame | None = Non
     sampled for ids that repeat too often for one task.
     """
     hot = [] if ids is None else hot_keys(ids, "_id")
-    ids = headers if ids is None else ids
-    children = {
-        "items": (categorize_items(export.order_items, export.products), schemas.ITEM),
-        "payments": (export.payments, schemas.PAYMENT),
+    owners = (headers if ids is None else ids).select(F.col("_id").alias("order_id"))
+    items = categorize_items(_worth_nesting(export.order_items, owners), export.products)
+    lists = {
+        "items": (items, schemas.ITEM),
+        "payments": (_worth_nesting(export.payments, owners), schemas.PAYMENT),
     }
     documents = headers
-    for name, (rows, element) in children.items():
-        documents = salted_join(documents, nest(rows, element, name, ids), "_id", hot)
-    return documents.withColumns({name: F.coalesce(name, F.array()) for name in children})
+    for name, (rows, element) in lists.items():
+        documents = salted_join(documents, nest(rows, element, name), "_id", hot)
+    return documents.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def order_documents(export: Export) -> DataFrame:
@@ -135,6 +140,21 @@ def order_documents(export: Export) -> DataFrame:
     return attach_lists(order_headers(export.orders, export.customers), export, ids)
 
 
+def _worth_nesting(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Leave out rows whose list no document would hold, where that is cheap or where it matters.
+
+    A small batch of orders picks out its own rows. For a large one, the join to the headers drops
+    the strays anyway; only an unknown id on very many rows, a placeholder say, must go beforehand.
+    """
+    if fits_broadcast(owners):
+        return rows.join(owners, "order_id", "left_semi")
+    unknown = set(hot_keys(rows, "order_id"))
+    if unknown:
+        known = owners.where(is_among("order_id", list(unknown))).agg(F.collect_set("order_id"))
+        unknown -= set(known.first()[0])
+    return rows.where(~is_among("order_id", [None, *unknown]))
+
+
 def _as_headers(joined: DataFrame, *kept: str) -> DataFrame:
     return with_order_fields(joined).select(
         F.col("order_id").alias("_id"),

@@ -16,7 +16,7 @@ from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.times import time_literal
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
-from orderloom.sources.versioned import Batch, VersionedTable
+from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
 from orderloom.sources.workspace import new_folder
 
 MONTH = "purchase_month"
@@ -107,6 +107,10 @@ class OrderStore:
         merged = kept.select(*DOCUMENT.names).unionByName(documents.select(*DOCUMENT.names))
         self.table.rewrite(months, laid_out(merged))
 
+    def compact(self, max_writes: int = MAX_WRITES) -> None:
+        """Sort the months that have taken more than ``max_writes`` writes into large files."""
+        self.table.compact(laid_out, max_writes)
+
 
 def working_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> OrderStore:
     """The store at ``root``. If it is new, it starts as a copy of a data folder's stored orders."""

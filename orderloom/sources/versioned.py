@@ -14,6 +14,7 @@ A DataFrame keeps reading the version it was opened on. Nothing is ever deleted
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -23,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Folder
 
+# The number of appends after which a partition is worth writing again in one piece.
+MAX_WRITES = 32
+
 
 class Batch(NamedTuple):
     """Names a write so that repeating it does nothing. A feed's numbers must ascend."""
@@ -63,9 +67,8 @@ class VersionedTable:
         """The rows of the current version."""
         paths = [f"{self._data.path}/{folder}" for folder in self.manifest().folders]
         if not paths:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            ).limit(0)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
@@ -82,6 +85,13 @@ class VersionedTable:
         dropped = tuple(f"/{self.partition}={value}" for value in partitions)
         self._commit(rows, None, keep=lambda folder: not folder.endswith(dropped))
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame], max_writes: int = MAX_WRITES) -> None:
+        """Write again, through ``arrange``, the partitions that many appends have splintered."""
+        writes = Counter(int(folder.rpartition("=")[2]) for folder in self.manifest().folders)
+        crowded = [value for value, count in writes.items() if count > max_writes]
+        if crowded:
+            self.rewrite(crowded, arrange(self.read().where(F.col(self.partition).isin(crowded))))
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished writes, which no new reader will open."""
         live = set(self.manifest().folders)

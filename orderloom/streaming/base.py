@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import LONG, record
-from orderloom.sources.versioned import Batch, VersionedTable
+from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
 from orderloom.sources.workspace import new_folder
 
 
@@ -64,7 +64,9 @@ class KeyedTable:
     After ``max_writes`` batches the table is written again without the outdated rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, max_writes: int = 32):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, max_writes: int = MAX_WRITES
+    ):
         self._key, *self._values = schema.names
         self._max_writes = max_writes
         self._table = VersionedTable(spark, root, StructType([*schema, *record(batch=LONG)]))

@@ -76,12 +76,17 @@ class StatusWindows(StreamJob):
         new = checkpoint(rows.distinct().join(seen, "update_id", "left_anti"))
         # The counts go first: once its ids are marked as seen, a batch has nothing left to count.
         add_to_totals(self._counts, new, ["day", "status"], batch)
-        self._seen.append(new.hint("rebalance", "month"), batch)
+        self._seen.append(_by_month(new), batch)
+        self._seen.compact(_by_month)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
 
+def _by_month(ids: DataFrame) -> DataFrame:
+    return ids.hint("rebalance", "month")
+
+
 class OverdueOrders(StreamJob):
     """Alerts on orders that were still open after the delivery date first promised.
 

@@ -28,6 +28,7 @@ class OrderIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         append_export(self.store, self._export._replace(orders=rows), batch)
+        self.store.compact()
 
     def read(self) -> DataFrame:
         return self.store.read()

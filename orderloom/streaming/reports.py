@@ -8,12 +8,14 @@ from pyspark.sql.types import ArrayType, DecimalType
 
 from orderloom.functions.documents import delay_seconds, item_rows, payment_rows
 from orderloom.functions.money import money, percent
+from orderloom.functions.text import null_safe_key
 from orderloom.functions.times import DAY, in_units
 from orderloom.operators.totals import add_to_totals
 from orderloom.plans.kpis import as_report, top_by_revenue, with_payment_shares
 from orderloom.schemas import AMOUNT, LONG, TEXT, TIME, record
 from orderloom.sources.tables import stream_table
 from orderloom.sources.versioned import Batch
+from orderloom.sources.workspace import save
 from orderloom.streaming.base import StreamJob
 
 _EXACT = DecimalType(28, 6)
@@ -28,13 +30,13 @@ class LiveDashboard(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        # The id is wrapped in a struct so that orders without one match as a single account.
-        self._accounts = self.keyed_table("accounts", record(account=record(id=TEXT), orders=LONG))
+        self._accounts = self.keyed_table("accounts", record(account=TEXT, orders=LONG))
         self._totals = self.table("totals", record(kpi=TEXT, dimension=TEXT, count=LONG, amount=_EXACT))
         self._report = self.table("report", record(kpi=TEXT, dimension=TEXT, metric=TEXT, value=AMOUNT))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arriving = rows.groupBy(F.struct("customer.id").alias("account")).count()
+        account = null_safe_key("customer.id").alias("account")
+        arriving = save(rows.groupBy(account).count())
         accounts = (
             arriving.join(self._accounts.read(arriving), "account", "left")
             .select("account", F.coalesce("orders", F.lit(0)).alias("before"), "count")

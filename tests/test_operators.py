@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Cooccurrence
-from orderloom.operators.joins import hot_keys, lookup_join
+from orderloom.operators.joins import hot_keys, lookup_join, many_to_many_join
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.windows import sliced_window, so_far, whole_group
@@ -54,6 +54,13 @@ def test_salted_join_equals_plain_join(strained, how):
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
+def test_join_with_hot_keys_on_either_side_equals_plain_join(strained):
+    keys = ["hot"] * 25 + ["k1"] * 25 + ["unused"] * 25 + [None] * 25 + ["k2"]
+    listed = [(key, number % 2) for number, key in enumerate(keys)]
+    left, right = skewed(strained), frame(strained, "key string, detail int", listed)
+    assert_same_rows(many_to_many_join(left, right, "key"), left.join(right, "key", "left"))
+
+
 def test_salted_join_spreads_exact_copies_of_one_row(uncoalesced):
     facts = uncoalesced.range(0, 4000, 1, 40).selectExpr("id div 4000 AS key")
     lookup = uncoalesced.range(100).toDF("key")

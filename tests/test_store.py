@@ -55,6 +55,15 @@ def test_upsert_moves_documents_between_months_and_leaves_other_months_alone(spa
     assert [path.split("=")[-1] for path in store.table.unused_folders()] == ["0", "202301"]
 
 
+def test_compaction_rewrites_only_splintered_months(spark, store):
+    store.append(frame(spark, DOCUMENT, [document("d", JANUARY)]))
+    before, old_folders = store.read(), store.table.manifest().folders
+    store.compact(max_writes=1)
+    assert_same_rows(store.read(), before)
+    kept = [(folder.split("=")[-1], folder in old_folders) for folder in store.table.manifest().folders]
+    assert sorted(kept) == [("0", True), ("202301", False), ("202302", True)]
+
+
 def test_a_write_whose_task_fails_changes_nothing(store):
     broken = F.when(F.col("_id") == "b", F.raise_error(F.lit("lost"))).otherwise(F.col("payments"))
     with pytest.raises(Exception, match="lost"):

@@ -91,3 +91,8 @@ def test_ingest_stores_one_offered_document_per_id(interrupted, spark, awkward_d
     assert sorted(row[0] for row in stored) == sorted({row[0] for row in offered} - {None})
     rejected = reject_log(OrderStore(spark, output)).read().agg(F.sum("rejected")).first()[0]
     assert len(stored) + rejected == len(offered)
+
+
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_updates"):
+        JOBS["stream_order_state"](spark, str(tmp_path))
