@@ -45,7 +45,8 @@ def buying_habits(orders: DataFrame, cutoff: str, months_earlier: int = 0) -> Da
 def fit_repeat_propensity(orders: DataFrame, cutoff: str, path: str | None = None) -> PipelineModel:
     """Learn who buys again from the last horizon that had fully passed at ``cutoff``."""
     habits = buying_habits(orders, cutoff, months_earlier=HORIZON_MONTHS)
-    training = checkpoint(habits.select(*_HABITS, F.col("bought_again").cast("double").alias("label")))
+    label = F.col("bought_again").cast("double").alias("label")
+    training = checkpoint(habits.select(*_HABITS, label))
     stages = [
         VectorAssembler(inputCols=_HABITS, outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4),

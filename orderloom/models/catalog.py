@@ -50,7 +50,8 @@ def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """One ``predicted_category`` per product: that of its listing the model is surest about."""
     scored = model.transform(listings.withColumnRenamed("known_category", "withheld"))
     if "probability" in scored.columns:
-        names = IndexToString(inputCol="prediction", outputCol="name", labels=model.stages[0].labels)
+        labels = model.stages[0].labels
+        names = IndexToString(inputCol="prediction", outputCol="name", labels=labels)
         scored = names.transform(scored)
         best = F.max(F.struct(F.array_max(vector_to_array(F.col("probability"))), "name"))["name"]
     else:

@@ -40,10 +40,10 @@ def recommend_products(history: DataFrame, count: int = 5, smoothing: float = 5.
         .groupBy("unique_id", "product_id")
         .agg(F.min(F.nullif("product_category", F.lit(UNKNOWN_CATEGORY))).alias("category"))
     )
-    category_shelf = null_safe_key(F.min("category"))
+    shelves = F.array(null_safe_key(F.min("category")), F.lit(_WHOLE_SHOP))
     shelved = save(
         owned.groupBy("product_id")
-        .agg(F.array(category_shelf, F.lit(_WHOLE_SHOP)).alias("shelves"), F.count("*").alias("buyers"))
+        .agg(shelves.alias("shelves"), F.count("*").alias("buyers"))
         .select("product_id", F.explode("shelves").alias("shelf"), "buyers")
     )
     tastes = (
@@ -92,7 +92,8 @@ def _places_to_visit(tastes: DataFrame, count: int) -> DataFrame:
     are shared among many tasks.
     """
     last = F.col("owned") + count
-    blocks = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+    block_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
+    blocks = tastes.withColumn("first", F.explode(block_starts))
     in_block = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
     positions = blocks.repartition("unique_id", "first").withColumn("position", F.explode(in_block))
     return positions.withColumn("place", F.concat_ws(" ", "position", "shelf"))

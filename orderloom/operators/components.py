@@ -2,36 +2,48 @@
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.workspace import checkpoint
+from orderloom.sources.workspace import save
 
 
-def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Give every node a ``component``, the same for nodes joined by any chain of shared labels.
+class Components(NamedTuple):
+    """The ``component`` of every ``node``, and of every ``label`` that shares one with another.
 
-    ``links`` has the non-null text columns ``node`` and ``label``. Each node takes its least label.
-    A node with several labels ties those labels together, which is the same problem on a smaller
-    graph. The graph shrinks by a constant factor at each ``depth``, so the number of passes grows
-    only with the logarithm of the longest chain.
+    Any other label is a component by itself, under its own name. A node without labels has none.
     """
-    nodes = checkpoint(
-        links.groupBy("node").agg(
-            F.min("label").alias("least"), (F.min("label") != F.max("label")).alias("ties")
-        )
-    )
+
+    nodes: DataFrame
+    tied_labels: DataFrame
+
+
+def connected_components(links: DataFrame, depth: int = 0) -> Components:
+    """Find the nodes that are joined by any chain of shared labels.
+
+    ``links`` has the text columns ``node`` and ``label``. Each node takes its least label. A node
+    with several labels ties those labels together, which is the same problem on a smaller graph.
+    The graph shrinks by a constant factor at each ``depth``, so the number of passes grows only
+    with the logarithm of the longest chain.
+    """
+    least, greatest = F.min("label"), F.max("label")
+    nodes = save(links.groupBy("node").agg(least.alias("least"), (least < greatest).alias("ties")))
     tying = nodes.where("ties").select("node", "least")
     if tying.isEmpty():
-        return nodes.select("node", F.col("least").alias("component"))
+        own = nodes.select("node", F.col("least").alias("component"))
+        return Components(own, own.withColumnRenamed("node", "label").limit(0))
 
     edges = lookup_join(links, tying, "node", "inner").where(F.col("label") != F.col("least"))
-    merged = connected_components(_merge_nearby(edges.select("label", "least"), depth), depth + 1)
-    resolved = lookup_join(nodes, merged.withColumnRenamed("node", "least"), "least")
-    return checkpoint(resolved.select("node", F.coalesce("component", "least").alias("component")))
+    contracted = _merge_nearby(edges.select("label", "least"), seed=depth)
+    merged = connected_components(contracted, depth + 1).nodes
+    tied = save(merged.withColumnRenamed("node", "label"))
+    resolved = lookup_join(nodes.withColumnRenamed("least", "label"), tied, "label")
+    component = F.coalesce("component", "label").alias("component")
+    return Components(resolved.select("node", component), tied)
 
 
 def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
@@ -64,4 +76,4 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
     one, other = edges.columns
     both_ways = edges.select(F.stack(F.lit(2), one, other, other, one).alias("one", "other"))
     ordered = both_ways.distinct().repartitionByRange("one", "other").sortWithinPartitions("one")
-    return checkpoint(ordered.mapInPandas(label_with_roots, "node string, label string"))
+    return save(ordered.mapInPandas(label_with_roots, "node string, label string"))

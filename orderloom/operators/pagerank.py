@@ -9,7 +9,7 @@ positive definite. Conjugate gradients (Hestenes and Stiefel, 1952) solve it in
 passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one job per pass.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import memberships
@@ -33,7 +33,8 @@ def basket_pagerank(
     )
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "effect": 0.0}
     state = save(degrees).withColumns({name: F.lit(value) for name, value in start.items()})
-    shared = save(memberships(baskets.where(size > 1)))
+    numbered = baskets.where(size > 1).withColumn("basket", F.monotonically_increasing_id())
+    shared = save(memberships(numbered))
     hot = [] if fits_broadcast(state) else hot_keys(shared, "member")
 
     residual, degree = F.col("residual"), F.col("degree")
@@ -77,14 +78,11 @@ def basket_pagerank(
 
 def _from_neighbors(shared: DataFrame, sent: DataFrame, hot: list) -> DataFrame:
     """Per member, the sum of what its neighbours ``sent``, once per shared basket."""
-    # The collected list is one basket, which came in as a single row.
-    baskets = (
-        salted_join(shared, sent, "member", hot, "inner")
-        .groupBy("basket")
-        .agg(F.sum("sent").alias("total"), F.collect_list(F.struct("member", "sent")).alias("parts"))
-    )
+    # A window holds one basket, which came in as a single row.
+    from_others = F.sum("sent").over(Window.partitionBy("basket")) - F.col("sent")
     return (
-        baskets.select("total", F.inline("parts"))
+        salted_join(shared, sent, "member", hot, "inner")
+        .withColumn("received", from_others)
         .groupBy("member")
-        .agg(F.sum(F.col("total") - F.col("sent")).alias("received"))
+        .agg(F.sum("received").alias("received"))
     )

@@ -7,8 +7,6 @@ rows beyond the cut. Ordinary window functions then give the same values as over
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,34 +46,33 @@ def sliced_window(
     ``group`` means the whole frame. The frame is read several times, so it should be a scan or
     a checkpoint.
     """
-    cuts, cut_count = _cut_points(frame.select(*group, *order))
-    sliced = frame.withColumn(_SLICE, _cuts_up_to(F.struct(*group, *order), cuts, cut_count))
-
-    def shares_group_with(cut_index: Column) -> Column:
-        cut = F.get(cuts, cut_index)
-        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in group), F.lit(True))
-
-    crossing = sliced.where(shares_group_with(F.col(_SLICE) - 1) | shares_group_with(F.col(_SLICE)))
-    stand_ins = _stand_ins(crossing, group, order, summed).withColumn(_STAND_IN, F.lit(True))
+    cuts, cut_count, is_cut = _cut_points(frame, group, order)
+    slice_number = _cuts_up_to(F.struct(*group, *order), cuts, cut_count)
+    sliced = frame.withColumn(_SLICE, F.when(is_cut, slice_number).otherwise(0))
+    stand_ins = _stand_ins(sliced.where(is_cut), group, order, summed)
     return (
-        sliced.unionByName(stand_ins, allowMissingColumns=True)
+        sliced.unionByName(stand_ins.withColumn(_STAND_IN, F.lit(True)), allowMissingColumns=True)
         .withColumns(columns(Window.partitionBy(*group, _SLICE).orderBy(*order)))
         .where(F.isnull(_STAND_IN))
         .drop(_SLICE, _STAND_IN)
     )
 
 
-def _cut_points(keys: DataFrame) -> tuple[Column, int]:
-    """A constant ascending array of sampled keys that cut the rows evenly, and its length."""
-    slices = min(4 * shuffle_partitions(keys.sparkSession), _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(keys.count(), 1))
-    sampled = F.sort_array(F.collect_list(F.struct("*")))
-    picked = F.filter(sampled, lambda _, index: index % _SAMPLES_PER_SLICE == 1).alias("cuts")
-    text, count = (
-        keys.sample(fraction, seed=0).agg(picked).select(F.to_json("cuts"), F.size("cuts")).first()
-    )
+def _cut_points(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str]
+) -> tuple[Column, int, Column]:
+    """Sampled keys that cut the rows evenly, their number, and a test for the groups they cut."""
+    keys = frame.select(*group, *order)
+    group_hash = F.xxhash64(F.lit(0), *group)
+    slices = min(4 * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(keys.count(), 1)), seed=0)
+    key = F.struct(*keys.columns).alias("key")
+    sampled = F.collect_list(F.struct(key, group_hash.alias("hash")))
+    picked = F.filter(F.sort_array(sampled), lambda _, index: index % _SAMPLES_PER_SLICE == 1)
+    text, hashes = sample.agg(F.to_json(picked["key"]), picked["hash"]).first()
     # Any ascending cuts give exact results, so it is harmless that JSON drops microseconds.
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema)))
+    return cuts, len(hashes), group_hash.isin(set(hashes))
 
 
 def _cuts_up_to(key: Column, cuts: Column, cut_count: int) -> Column:

@@ -52,16 +52,15 @@ def profile_export(export: Export) -> DataFrame:
 
 def etl_run_report(export: Export) -> DataFrame:
     """One row with what a full refresh takes in, stores, rejects and leaves without a list."""
-    orders = (
-        _with_matches(export.orders.select("order_id", "customer_id"), export.customers, "customer_id")
-        .select("order_id", F.lit(1).alias("order_rows"), F.col("matches").alias("joined_rows"))
-    )
-    items = (
-        _with_matches(export.order_items.select("order_id", "product_id"), export.products, "product_id")
-        .select("order_id", F.col("matches").alias("items"))
-    )
+
+    def joined(rows: DataFrame, target: DataFrame, key: str, name: str) -> DataFrame:
+        matched = _with_matches(rows.select("order_id", key), target, key)
+        return matched.select("order_id", F.col("matches").alias(name))
+
+    orders = joined(export.orders, export.customers, "customer_id", "joined_rows")
+    items = joined(export.order_items, export.products, "product_id", "items")
     payments = export.payments.select("order_id", F.lit(1).alias("payments"))
-    per_order = _totals_per_order(orders, items, payments)
+    per_order = _totals_per_order(orders.withColumn("order_rows", F.lit(1)), items, payments)
 
     is_stored = F.isnotnull("order_id") & (F.col("order_rows") > 0)
     return per_order.agg(
@@ -150,9 +149,10 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
 def order_payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose payments differ, to the cent, from their prices plus freight."""
+    paid = cents("payment_value")
     per_order = _totals_per_order(
         items.select("order_id", F.lit(1).alias("items"), revenue_cents().alias("due")),
-        payments.select("order_id", F.lit(1).alias("payments"), cents("payment_value").alias("paid")),
+        payments.select("order_id", F.lit(1).alias("payments"), paid.alias("paid")),
     )
     difference = F.col("paid") - F.col("due")
     finding = (

@@ -68,7 +68,8 @@ def frequent_category_sets(
 def product_copurchase_rank(orders: DataFrame) -> DataFrame:
     """Each product's number of co-purchased products, and its PageRank among them."""
     baskets = save(product_baskets(orders))
-    ranked = basket_pagerank(baskets).join(Cooccurrence(baskets).neighbor_counts(), "member", "left")
+    neighbors = Cooccurrence(baskets).neighbor_counts()
+    ranked = basket_pagerank(baskets).join(neighbors, "member", "left")
     return ranked.select(F.col("member").alias("product_id"), "neighbors", "score").fillna(
         {"neighbors": 0}
     )

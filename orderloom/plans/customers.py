@@ -201,32 +201,24 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
 
     Each account gets its group's least account as ``group_id``, and the group's sizes.
     """
-    accounts = customers.where(F.isnotnull("customer_id"))
-    links = accounts.where(F.isnotnull("customer_unique_id")).select(
+    links = customers.where(F.isnotnull("customer_id")).select(
         F.col("customer_id").alias("node"), F.col("customer_unique_id").alias("label")
     )
-    members = connected_components(links)
+    accounts, tied_persons = connected_components(links)
     groups = (
-        lookup_join(links, members, "node", "inner")
+        accounts.unionByName(tied_persons, allowMissingColumns=True)
         .groupBy("component")
         .agg(
             F.min("node").alias("group_id"),
-            F.count_distinct("node").alias("accounts"),
-            F.count_distinct("label").alias("person_ids"),
+            F.count("node").alias("accounts"),
+            F.greatest(F.count("label"), F.lit(1)).alias("person_ids"),
         )
     )
-    linked = lookup_join(members, groups, "component").withColumnRenamed("node", "customer_id")
-    return (
-        accounts.select("customer_id")
-        .distinct()
-        .join(linked, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("group_id", "customer_id").alias("group_id"),
-            "accounts",
-            "person_ids",
-        )
-        .fillna({"accounts": 1, "person_ids": 0})
+    return lookup_join(accounts, groups, "component").select(
+        F.col("node").alias("customer_id"),
+        F.coalesce("group_id", "node").alias("group_id"),
+        F.coalesce("accounts", F.lit(1)).alias("accounts"),
+        F.coalesce("person_ids", F.lit(0)).alias("person_ids"),
     )
 
 

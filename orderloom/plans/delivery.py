@@ -35,7 +35,8 @@ def delivery_delay_by_state(orders: DataFrame) -> DataFrame:
     )
     shares = {"median_delay": Fraction(1, 2), "p90_delay": Fraction(9, 10)}
     in_days = delays.select("state", in_units(delay, DAY).alias("days"))
-    return join_groups(means, exact_quantiles(in_days, ["state"], "days", shares), ["state"]).select(
+    quantiles = exact_quantiles(in_days, ["state"], "days", shares)
+    return join_groups(means, quantiles, ["state"]).select(
         "state", "deliveries", "avg_delay", *shares, "late_pct", "avg_late_days"
     )
 
@@ -57,7 +58,8 @@ def order_stage_funnel(orders: DataFrame) -> DataFrame:
 
     Stages follow from the times alone. A step that is missing or out of order ends the funnel.
     """
-    times = orders.where(F.isnotnull("order.purchase_timestamp")).select(purchase_month(), "order.*")
+    dated = orders.where(F.isnotnull("order.purchase_timestamp"))
+    times = dated.select(purchase_month(), "order.*")
     bought, approved = F.col("purchase_timestamp"), F.col("approved_at")
     delivered = F.col("delivered_customer_date")
     is_approved = approved >= bought

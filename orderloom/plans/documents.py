@@ -53,7 +53,8 @@ def normalize_customers(customers: DataFrame) -> DataFrame:
 
 def categorize_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_category`` to rows with a ``product_id``, once per matching product row."""
-    catalog = products.select("product_id", F.col("product_category_name").alias("product_category"))
+    category = F.col("product_category_name").alias("product_category")
+    catalog = products.select("product_id", category)
     categorized = many_to_many_join(items, catalog, "product_id")
     return categorized.fillna({"product_category": schemas.UNKNOWN_CATEGORY})
 
@@ -70,7 +71,8 @@ def count_listings(items: DataFrame, products: DataFrame) -> DataFrame:
 def current_categories(products: DataFrame) -> DataFrame:
     """One ``current_category`` per product that has any: the least of those it is listed under."""
     listed = products.dropna(subset=["product_id", "product_category_name"])
-    return listed.groupBy("product_id").agg(F.min("product_category_name").alias("current_category"))
+    least = F.min("product_category_name").alias("current_category")
+    return listed.groupBy("product_id").agg(least)
 
 
 def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -117,7 +117,9 @@ def kpi_dashboard(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     return as_report(all_kpis(orders, limit))
 
 
-def revenue_by_category_job(spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
+def revenue_by_category_job(
+    spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT
+) -> DataFrame:
     return revenue_by_category(read_orders(spark, data_dir), limit)
 
 

@@ -54,7 +54,7 @@ class LoadReport:
 
 
 def screen(offers: DataFrame, stored: DataFrame | None = None) -> LoadReport:
-    """Decide on ``offers``, one row per ``_id`` with its count ``offered``, given what is stored."""
+    """Accept or reject ``offers``: one row per ``_id``, with the number of times ``offered``."""
     is_stored = F.lit(False)
     if stored is not None:
         offers = offers.join(stored.select("_id", F.lit(True).alias("stored")), "_id", "left")
@@ -168,7 +168,7 @@ def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(export: Export, stored: DataFrame, quarantine: str) -> DataFrame:
-    """Write the documents that an insert would refuse to ``quarantine``; return the reject report."""
+    """Write the documents that an insert would refuse to ``quarantine``, and count them per id."""
     rejects = screen(least_headers(export.orders, export.customers), stored).rejects
     save(rejected_documents(export, rejects), quarantine)
     return rejects
@@ -202,4 +202,5 @@ def rejected_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     quarantine = output or new_folder(spark, "quarantine")
-    return quarantine_rejects(read_export(spark, data_dir), read_orders(spark, data_dir), quarantine)
+    export = read_export(spark, data_dir)
+    return quarantine_rejects(export, read_orders(spark, data_dir), quarantine)

@@ -40,9 +40,8 @@ def upsert_export(store: OrderStore, export: Export) -> DataFrame:
     replaced = batch.join(before.select("_id", F.struct(*_PARTS).alias("old")), "_id").select(
         "_id", F.concat_ws(",", *differing).alias("changed")
     )
-    actions = batch.select("_id").join(replaced, "_id", "left").withColumn(
-        "action", F.when(F.isnull("changed"), "inserted").otherwise("replaced")
-    )
+    action = F.when(F.isnull("changed"), "inserted").otherwise("replaced")
+    actions = batch.select("_id").join(replaced, "_id", "left").withColumn("action", action)
     merged = store.read().select(
         "_id",
         "order.status",
@@ -106,9 +105,10 @@ def attach_late_rows(
     def late(rows: DataFrame) -> DataFrame:
         return lookup_join(rows.where(F.isnotnull("order_id")), exported, "order_id", "left_anti")
 
+    category = F.coalesce("current_category", F.lit(schemas.UNKNOWN_CATEGORY))
     late_items = lookup_join(
         late(items), current_categories(products), "product_id", sample_from=items
-    ).withColumn("product_category", F.coalesce("current_category", F.lit(schemas.UNKNOWN_CATEGORY)))
+    ).withColumn("product_category", category)
     gains = _new_elements(before, "items", late_items, schemas.ITEM).join(
         _new_elements(before, "payments", late(payments), schemas.PAYMENT), "_id", "full"
     )
@@ -165,7 +165,8 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
             F.coalesce(F.try_element_at("moved", item["product_id"]), item["product_category"]),
         ),
     )
-    changed = save(before.join(save(corrections), "_id").withColumn("items", corrected).drop("moved"))
+    affected = before.join(save(corrections), "_id")
+    changed = save(affected.withColumn("items", corrected).drop("moved"))
     store.upsert(changed)
     return changed.select("_id", "items", "changed_items")
 
@@ -184,7 +185,9 @@ def apply_order_updates_job(
     return apply_order_updates(store, updates, f"{store.root}/unmatched_changes")
 
 
-def attach_late_rows_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def attach_late_rows_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     names = ("raw_orders", "raw_order_items", "raw_products", "raw_payments")
     tables = (read_typed(spark, data_dir, name) for name in names)
     return attach_late_rows(working_copy(spark, data_dir, output), *tables)

@@ -74,7 +74,8 @@ def installment_schedule(orders: DataFrame) -> DataFrame:
     )
     due = plans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     part = F.col("cents") / F.col("parts")
-    return due.groupBy(F.add_months("purchase_month", "offset").alias("due_month"), "payment_type").agg(
+    due_month = F.add_months("purchase_month", "offset").alias("due_month")
+    return due.groupBy(due_month, "payment_type").agg(
         F.sum("payments").alias("installments"),
         total_money(part).alias("amount_due"),
         total_money(F.when(F.col("offset") > 0, part)).alias("deferred_amount"),
@@ -88,23 +89,22 @@ def category_payment_allocation(orders: DataFrame) -> DataFrame:
     payments are summed per type first, so that its items are not multiplied by its payments.
     """
     payments = payment_fields("payment_type", "payment_value")
-    paid_by_type = F.transform(
-        F.array_distinct("payments.payment_type"),
-        lambda kind: F.struct(
-            kind.alias("payment_type"),
-            sum_cents(
-                F.filter(payments, lambda paid: paid["payment_type"].eqNullSafe(kind))["payment_value"]
-            ).alias("paid_cents"),
-        ),
-    )
+
+    def paid_with(kind: Column) -> Column:
+        of_kind = F.filter(payments, lambda payment: payment["payment_type"].eqNullSafe(kind))
+        paid = sum_cents(of_kind["payment_value"])
+        return F.struct(kind.alias("payment_type"), paid.alias("paid_cents"))
+
     per_order = orders.select(
         order_cents(),
         item_fields("product_category", "price", "freight_value").alias("lines"),
-        paid_by_type.alias("paid"),
+        F.transform(F.array_distinct("payments.payment_type"), paid_with).alias("paid"),
     )
     is_split = F.col("order_cents") > 0
+    lines_to_split = F.when(is_split, F.col("lines"))
+    # An inner unnest would make Spark compute the sums per type twice more, for a filter.
     shares = per_order.select("order_cents", "lines", F.inline_outer("paid")).select(
-        "order_cents", "payment_type", "paid_cents", F.inline_outer(F.when(is_split, F.col("lines")))
+        "order_cents", "payment_type", "paid_cents", F.inline_outer(lines_to_split)
     )
     category = F.when(is_split, F.coalesce("product_category", F.lit(UNKNOWN_CATEGORY)))
     share = F.when(is_split, revenue_cents() / F.col("order_cents")).otherwise(1)

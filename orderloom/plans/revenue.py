@@ -188,7 +188,11 @@ def daily_revenue_trend(orders: DataFrame) -> DataFrame:
         .distinct()
         .select("product_category", F.explode(all_days).alias("day"), F.lit(0).alias("cents"))
     )
-    series = sales.unionByName(zeros).groupBy("product_category", "day").agg(total("cents").alias("cents"))
+    series = (
+        sales.unionByName(zeros)
+        .groupBy("product_category", "day")
+        .agg(total("cents").alias("cents"))
+    )
     days = Window.partitionBy("product_category").orderBy("day")
     return series.select(
         "product_category",

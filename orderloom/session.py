@@ -1,5 +1,6 @@
 """The Spark settings that the jobs run best with. Results do not depend on any of them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition has turned out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep per-group sketches in a hash table instead of sorting the input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state has one row per order and never expires, so it cannot live on the heap.
@@ -14,17 +17,30 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load compiles more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the fixed cost of tasks, listings and class loading outweighs the data.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("orderloom").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("orderloom").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

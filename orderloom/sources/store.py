@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.times import time_literal
+from orderloom.operators.joins import fits_broadcast
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
 from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
@@ -24,7 +25,6 @@ MONTH = "purchase_month"
 _SEARCH_KEYS = record(
     more_categories=BooleanType(), first_category=TEXT, last_category=TEXT, purchase_month=INT
 )
-# The id comes last, so that a status or a city with many orders still spreads over many tasks.
 _SORT_ORDER = (
     MONTH,
     "order.status",
@@ -33,7 +33,6 @@ _SORT_ORDER = (
     "more_categories",
     "first_category",
     "last_category",
-    "_id",
 )
 
 
@@ -104,8 +103,12 @@ class OrderStore:
         losing = stored.join(ids, "_id", "left_semi").select(MONTH).distinct()
         months = [row[MONTH] for row in losing.collect()]
         kept = stored.where(F.col(MONTH).isin(months)).join(ids, "_id", "left_anti")
-        merged = kept.select(*DOCUMENT.names).unionByName(documents.select(*DOCUMENT.names))
-        self.table.rewrite(months, laid_out(merged))
+        if fits_broadcast(ids):
+            # The kept documents then stay in their sorted order, and are copied without a shuffle.
+            merged = kept.unionByName(laid_out(documents)).sortWithinPartitions(*_SORT_ORDER)
+        else:
+            merged = laid_out(kept.unionByName(documents, allowMissingColumns=True))
+        self.table.rewrite(months, merged)
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
         """Sort the months that have taken more than ``max_writes`` writes into large files."""
@@ -142,4 +145,5 @@ def laid_out(documents: DataFrame) -> DataFrame:
         F.array_max(categories).alias("last_category"),
         month_number(F.col("order.purchase_timestamp")).alias(MONTH),
     )
-    return keyed.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
+    # The id lets a status or a city with many orders still spread over many tasks.
+    return keyed.repartitionByRange(*_SORT_ORDER, "_id").sortWithinPartitions(*_SORT_ORDER)

@@ -85,7 +85,9 @@ class VersionedTable:
         dropped = tuple(f"/{self.partition}={value}" for value in partitions)
         self._commit(rows, None, keep=lambda folder: not folder.endswith(dropped))
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame], max_writes: int = MAX_WRITES) -> None:
+    def compact(
+        self, arrange: Callable[[DataFrame], DataFrame], max_writes: int = MAX_WRITES
+    ) -> None:
         """Write again, through ``arrange``, the partitions that many appends have splintered."""
         writes = Counter(int(folder.rpartition("=")[2]) for folder in self.manifest().folders)
         crowded = [value for value, count in writes.items() if count > max_writes]

@@ -73,7 +73,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Write ``rows``, one per key, over the rows with the same keys."""
-        stamped = rows.select(self._key, *self._values, F.lit(batch.number).cast(LONG).alias("batch"))
+        number = F.lit(batch.number).cast(LONG).alias("batch")
+        stamped = rows.select(self._key, *self._values, number)
         written = self._table.manifest()
         if written.includes(batch):
             # Spark saves a stream's state only when the batch is computed, even a repeated one.

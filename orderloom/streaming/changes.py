@@ -1,6 +1,6 @@
 """Streams of the order change feed, whose rows may come late, out of order and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import HOUR, days_between, seconds_between
@@ -105,7 +105,8 @@ class OverdueOrders(StreamJob):
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         (updates,) = feeds
         estimate = F.col("order_estimated_delivery_date")
-        promise = F.when(estimate.isNotNull(), F.struct("changed_at", "update_id", estimate.alias("at")))
+        change = F.struct("changed_at", "update_id", estimate.alias("at"))
+        promise = F.when(estimate.isNotNull(), change)
         closing = F.when(F.col("order_status").isin(*CLOSING_STATUSES), F.col("changed_at"))
         return updates.groupBy("order_id").agg(
             F.min(promise)["at"].alias("promised_at"),
@@ -120,18 +121,22 @@ class OverdueOrders(StreamJob):
         now = self._clock.read().agg(F.max("changed_at")).scalar()
 
         promised = changed.dropna(subset=["order_id", "promised_at"]).drop("changed_at")
-        promised_at, closed_at = F.col("promised_at"), F.col("closed_at")
+        closed_at = F.col("closed_at")
         closed = promised.where(closed_at.isNotNull())
-        self._closed.upsert(closed.withColumn("overdue_days", days_between(promised_at, closed_at)), batch)
+        self._closed.upsert(_overdue_at(closed, closed_at), batch)
 
         untouched = self._open.read().drop("overdue_days").join(changed, "order_id", "left_anti")
         still_open = promised.where(closed_at.isNull()).unionByName(untouched)
-        self._open.replace(still_open.withColumn("overdue_days", days_between(promised_at, now)), batch)
+        self._open.replace(_overdue_at(still_open, now), batch)
 
     def read(self) -> DataFrame:
         return self._closed.read().unionByName(self._open.read()).where(F.col("overdue_days") > 0)
 
 
+def _overdue_at(orders: DataFrame, end: Column) -> DataFrame:
+    return orders.withColumn("overdue_days", days_between(F.col("promised_at"), end))
+
+
 def stream_order_state_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -82,7 +82,9 @@ class OrderPaymentMatch(StreamJob):
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         orders, payments = feeds
-        ordered = orders.select("order_id", "order_purchase_timestamp", F.lit(True).alias("is_order"))
+        ordered = orders.select(
+            "order_id", "order_purchase_timestamp", F.lit(True).alias("is_order")
+        )
         paid = payments.select(
             "order_id", cents("payment_value").alias("cents"), F.lit(False).alias("is_order")
         )

@@ -19,6 +19,8 @@ from orderloom.sources.workspace import save
 from orderloom.streaming.base import StreamJob
 
 _EXACT = DecimalType(28, 6)
+_TOTALS = record(kpi=TEXT, dimension=TEXT, count=LONG, amount=_EXACT)
+_REPORT = record(kpi=TEXT, dimension=TEXT, metric=TEXT, value=AMOUNT)
 
 
 class LiveDashboard(StreamJob):
@@ -31,8 +33,8 @@ class LiveDashboard(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self._accounts = self.keyed_table("accounts", record(account=TEXT, orders=LONG))
-        self._totals = self.table("totals", record(kpi=TEXT, dimension=TEXT, count=LONG, amount=_EXACT))
-        self._report = self.table("report", record(kpi=TEXT, dimension=TEXT, metric=TEXT, value=AMOUNT))
+        self._totals = self.table("totals", _TOTALS)
+        self._report = self.table("report", _REPORT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         account = null_safe_key("customer.id").alias("account")
@@ -53,8 +55,9 @@ class LiveDashboard(StreamJob):
 
 def _contributions(documents: DataFrame, accounts: DataFrame) -> DataFrame:
     def part(kpi: str, rows: DataFrame, dimension: str | None, counted: Column, amount: Column):
+        key = F.col(dimension) if dimension else F.lit(None).cast(TEXT)
         return (
-            rows.groupBy((F.col(dimension) if dimension else F.lit(None).cast(TEXT)).alias("dimension"))
+            rows.groupBy(key.alias("dimension"))
             .agg(F.count_if(counted).alias("count"), F.sum(amount).cast(_EXACT).alias("amount"))
             .withColumn("kpi", F.lit(kpi))
         )
@@ -114,7 +117,9 @@ class RepeatCustomers(StreamJob):
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         (documents,) = feeds
-        known = documents.where(F.isnotnull("customer.id") & F.isnotnull("order.purchase_timestamp"))
+        known = documents.where(
+            F.isnotnull("customer.id") & F.isnotnull("order.purchase_timestamp")
+        )
         return known.select(
             F.col("customer.id").alias("customer_id"),
             F.struct("order.purchase_timestamp", "_id").alias("purchase"),

@@ -17,8 +17,6 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

@@ -113,8 +113,12 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
         texts = (rng.choice(ODD_TIME_TEXTS) if rng.random() < 0.2 else str(t) for t in times())
         return (order_id, key("c", 70), rng.choice(STATUSES), *texts)
 
+    def item_row() -> tuple:
+        return (key("o", 180), rng.randint(1, 4), key("p", 50), amount(), amount())
+
     def payment() -> tuple:
-        return (rng.randint(1, 4), rng.choice(PAYMENT_TYPES), rng.choice([-1, 0, 1, 3, 7]), amount())
+        installments = rng.choice([-1, 0, 1, 3, 7])
+        return (rng.randint(1, 4), rng.choice(PAYMENT_TYPES), installments, amount())
 
     def blanked(fields: tuple) -> tuple:
         return tuple(None if rng.random() < 0.05 else value for value in fields)
@@ -153,9 +157,7 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
 
     return {
         "raw_orders": with_copies([order_row(key("o", 130)) for _ in range(200)]),
-        "raw_order_items": with_copies(
-            [(key("o", 180), rng.randint(1, 4), key("p", 50), amount(), amount()) for _ in range(500)]
-        ),
+        "raw_order_items": with_copies([item_row() for _ in range(500)]),
         "raw_payments": with_copies([(key("o", 180), *payment()) for _ in range(300)]),
         "raw_customers": with_copies([customer_row(account) for account in listed("c", 60)]),
         "raw_products": with_copies([product_row(product) for product in listed("p", 45)]),

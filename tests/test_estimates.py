@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 
 @pytest.fixture(params=["large", "awkward"])
 def shop(request, spark, strained, data_root, awkward_dir):
-    return (spark, str(data_root / "sf0.1")) if request.param == "large" else (strained, awkward_dir)
+    shops = {"large": (spark, str(data_root / "sf0.1")), "awkward": (strained, awkward_dir)}
+    return shops[request.param]
 
 
 def exact(query: str, data_dir: str) -> list[tuple]:
@@ -102,4 +103,5 @@ def test_copurchase_rank_counts_neighbors_and_is_a_fixed_point(spark, awkward_di
     for product, other, weight in links:
         inflow[other] += 0.85 * scores[product] * weight / degrees[product]
     jump = (1 - inflow.total()) / len(scores)
-    assert scores == pytest.approx({product: inflow[product] + jump for product in scores}, rel=1e-3)
+    after_one_step = {product: inflow[product] + jump for product in scores}
+    assert scores == pytest.approx(after_one_step, rel=1e-3)

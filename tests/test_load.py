@@ -101,7 +101,11 @@ def old_store(spark, tmp_path) -> OrderStore:
 
 def test_documents(loaded):
     documents = {row[0]: row[1:] for row in rows_of(loaded.read())}
-    assert {_id: (c, [i[0] for i in items], len(p)) for _id, (_, c, items, p) in documents.items()} == {
+    outlines = {
+        _id: (customer, [item[0] for item in items], len(payments))
+        for _id, (_, customer, items, payments) in documents.items()
+    }
+    assert outlines == {
         "o1": (("c1", "u1", 1310, "Sao Paulo", "SP"), [1, 2], 3),
         "o2": (("c1", "u1", 1310, "Sao Paulo", "SP"), [1], 1),
         "o3": (("c2", "u2", 13450, "Santa Barbara D'Oeste", "SP"), [1], 1),
@@ -109,7 +113,8 @@ def test_documents(loaded):
         "o5": (("c9", None, None, None, None), [1], 0),
         "o6": (("c4", "u4", 20000, None, "RJ"), [1], 2),
     }
-    assert documents["o4"][0] == ("unavailable", datetime(2018, 3, 1), None, None, datetime(2018, 3, 10))
+    bought, estimated = datetime(2018, 3, 1), datetime(2018, 3, 10)
+    assert documents["o4"][0] == ("unavailable", bought, None, None, estimated)
     assert documents["o4"][3] == ((1, "credit_card", 2, 15.0),)
 
 
@@ -240,7 +245,8 @@ def test_dirty_tables_survive_csv_and_load_as_sql_says(strained, awkward_dir, tm
         for column, values in table.toArrow().to_pydict().items():
             known = [value for value in values if value is not None]
             chars = sum(map(len, known)) if isinstance(known[0], str) else None
-            assert profile[name, column] == (len(values), values.count(None), len(set(known)), chars)
+            counts = (len(values), values.count(None), len(set(known)))
+            assert profile[name, column] == (*counts, chars)
 
     report = load_and_report(strained, f"{tmp_path}/in", f"{tmp_path}/store")
     assert_matches_sql(report, all_statements("loaded_documents")["kpi_dashboard"], awkward_dir)

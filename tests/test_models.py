@@ -38,8 +38,16 @@ MODELS = {
     "late_delivery_risk": (["_id"], "risk", HIDDEN_OUTCOMES),
     "delivery_time_estimate": (["_id"], "predicted_days", HIDDEN_OUTCOMES),
     "repeat_purchase_propensity": (["unique_id"], "propensity", without_orders_since("2023-10-01")),
-    "product_recommendations": (["unique_id", "product_id"], "score", without_orders_since("2023-10-01")),
-    "category_revenue_forecast": (["product_category", "day"], "forecast_revenue", without_orders_since("2023-10-02")),
+    "product_recommendations": (
+        ["unique_id", "product_id"],
+        "score",
+        without_orders_since("2023-10-01"),
+    ),
+    "category_revenue_forecast": (
+        ["product_category", "day"],
+        "forecast_revenue",
+        without_orders_since("2023-10-02"),
+    ),
     "unknown_category_fill": (["product_id"], "predicted_category", HIDDEN_CATEGORIES),
 }
 
@@ -79,7 +87,8 @@ def test_risk_separates_late_from_punctual_orders(on_large, name):
 @pytest.mark.parametrize("name", ["delivery_time_estimate"])
 def test_delivery_time_beats_the_median(on_large, large_dir, name):
     ((median,),) = exact(
-        """SELECT median(epoch(delivered_customer_date - purchase_timestamp)) / 86400 FROM order_facts
+        """SELECT median(epoch(delivered_customer_date - purchase_timestamp)) / 86400
+           FROM order_facts
            WHERE purchase_timestamp < '2023-07-01' AND delivered_customer_date < '2023-07-01'""",
         large_dir,
     )
@@ -134,7 +143,8 @@ def test_forecast_beats_repeating_the_last_week(on_large, large_dir, name):
                GROUP BY ALL"""
     last_week = {row[:2]: row[2] for row in exact(query, large_dir)}
     days = on_large[name].result()
-    repeated = [last_week.get((c, d.isoweekday()), 0) for c, d in zip(days.product_category, days.day)]
+    weekdays = (day.isoweekday() for day in days.day)
+    repeated = [last_week.get(key, 0) for key in zip(days.product_category, weekdays)]
     error = (days.forecast_revenue - days.actual_revenue).abs().sum()
     assert error <= 0.85 * (repeated - days.actual_revenue).abs().sum()
 
@@ -173,10 +183,12 @@ FACTS = {
         SELECT _id, epoch(delivered_customer_date - purchase_timestamp) / 86400 FROM order_facts
         WHERE purchase_timestamp >= '2023-07-01'""",
     "repeat_purchase_propensity": """
-        SELECT unique_id, count(*) FILTER (purchase_timestamp < '2023-10-01') AS past, count(*) > past
+        SELECT unique_id, count(*) FILTER (purchase_timestamp < '2023-10-01') AS past,
+               count(*) > past
         FROM person_orders WHERE purchase_timestamp < '2024-01-01' GROUP BY 1 HAVING past > 0""",
     "customer_segments": """
-        SELECT unique_id, max(max(purchase_timestamp::DATE)) OVER () - max(purchase_timestamp::DATE),
+        SELECT unique_id,
+               max(max(purchase_timestamp::DATE)) OVER () - max(purchase_timestamp::DATE),
                count(*), sum(order_revenue)::DOUBLE
         FROM person_orders GROUP BY 1""",
     "unknown_category_fill": """
@@ -184,7 +196,7 @@ FACTS = {
          AND (current_category IS NULL OR product_id[-1] IN ('0', '1', '2'))""",
     "category_revenue_forecast": """
         SELECT product_category, d::DATE, sum(if(purchase_timestamp::DATE = d, revenue, 0))::DOUBLE
-        FROM item_facts, generate_series(DATE '2023-10-02', DATE '2023-10-29', INTERVAL 1 DAY) days(d)
+        FROM item_facts, range(DATE '2023-10-02', DATE '2023-10-30', INTERVAL 1 DAY) days(d)
         GROUP BY 1, 2 HAVING min(purchase_timestamp) < '2023-10-02'""",
 }
 
@@ -212,7 +224,8 @@ def test_shelves_give_the_same_top_five_as_scoring_every_product(on_awkward, awk
     for person, products in owned.items():
         taste = Counter(category[product] for product in products)
         scores = {
-            product: n * (taste[category[product]] / category_buyers[category[product]] + 5 / buyers.total())
+            product: n * taste[category[product]] / category_buyers[category[product]]
+            + n * 5 / buyers.total()
             for product, n in buyers.items()
             if product not in products
         }

@@ -97,7 +97,8 @@ def test_exact_quantiles_pick_values_by_rank(strained):
         for key, own in values.items()
     }
     rows = [(key, value) for key, own in values.items() for value in [*own, None]]
-    found = exact_quantiles(frame(strained, "key string, value long", rows), ["key"], "value", shares)
+    table = frame(strained, "key string, value long", rows)
+    found = exact_quantiles(table, ["key"], "value", shares)
     assert {row[0]: row[1:] for row in rows_of(found)} == expected
 
 
@@ -110,7 +111,7 @@ def test_components_follow_long_chains_and_hubs_across_batches(strained):
 
     links = frame(strained, "node string, label string", [link for part in parts for link in part])
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(links)):
+    for node, component in rows_of(connected_components(links).nodes):
         found[component].append(node)
     expected = (sorted({node for node, _ in part}) for part in parts)
     assert sorted(map(sorted, found.values())) == sorted(expected)
@@ -145,7 +146,8 @@ def test_cooccurrence_counts_small_and_large_baskets_exactly(strained):
 
 def test_huge_baskets_are_not_paired_up(spark):
     members = [f"p{n:06}" for n in range(90_000)]
-    found = Cooccurrence(as_frame(spark, [members[:60_000], members[30_000:], members[40_000:40_002]]))
+    baskets = [members[:60_000], members[30_000:], members[40_000:40_002]]
+    found = Cooccurrence(as_frame(spark, baskets))
     assert rows_of(found.frequent_pairs(3)) == [("p040000", "p040001", 3)]
     sizes = found.neighbor_counts().groupBy("neighbors").count()
     assert dict(rows_of(sizes)) == {59_999: 60_000, 89_999: 30_000}

@@ -13,6 +13,7 @@ from orderloom.sources.store import working_copy
 from orderloom.sources.workspace import shared_folder
 
 JOBS = all_jobs()
+CATEGORY_REVENUE = "product_category price freight_value"
 
 
 @pytest.fixture(scope="module")
@@ -39,19 +40,19 @@ def fields_read(plan: str) -> set[str]:
 @pytest.mark.parametrize(
     ("name", "shuffles", "fields"),
     [
-        ("revenue_by_category", 1, "product_category price freight_value"),
+        ("revenue_by_category", 1, CATEGORY_REVENUE),
         ("revenue_by_state", 1, "state price freight_value"),
         ("avg_delivery_delay", 1, "delivered_customer_date estimated_delivery_date"),
         ("repeat_customer_rate", 2, "id"),
         ("payment_mix", 2, "payment_type payment_value"),
         ("payment_combinations", 2, "payment_type payment_value"),
-        ("revenue_cube", 2, "purchase_timestamp state product_category price freight_value"),
-        ("top_products_per_category", 3, "unique_id product_id product_category price freight_value"),
+        ("revenue_cube", 2, f"purchase_timestamp state {CATEGORY_REVENUE}"),
+        ("top_products_per_category", 3, f"unique_id product_id {CATEGORY_REVENUE}"),
         ("cohort_retention", 4, "unique_id purchase_timestamp price freight_value"),
-        ("category_payment_allocation", 1, "product_category price freight_value payment_type payment_value"),
+        ("category_payment_allocation", 1, f"{CATEGORY_REVENUE} payment_type payment_value"),
     ],
 )
-def test_reports_scan_once_and_only_the_fields_they_need(planner, sample_dir, name, shuffles, fields):
+def test_reports_scan_once_and_only_needed_fields(planner, sample_dir, name, shuffles, fields):
     plan = plan_of(JOBS[name](planner, sample_dir))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == shuffles

@@ -60,7 +60,8 @@ def test_compaction_rewrites_only_splintered_months(spark, store):
     before, old_folders = store.read(), store.table.manifest().folders
     store.compact(max_writes=1)
     assert_same_rows(store.read(), before)
-    kept = [(folder.split("=")[-1], folder in old_folders) for folder in store.table.manifest().folders]
+    folders = store.table.manifest().folders
+    kept = [(folder.split("=")[-1], folder in old_folders) for folder in folders]
     assert sorted(kept) == [("0", True), ("202301", False), ("202302", True)]
 
 
@@ -123,11 +124,16 @@ def run_twice(request, spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("name", "untouched"),
-    [("upsert", [0]), ("updates", [0, 2, 3, 4]), ("late_rows", [0, 1, 2]), ("categories", [0, 1, 2, 4])],
+    [
+        ("upsert", ["_id"]),
+        ("updates", ["_id", "customer", "items", "payments"]),
+        ("late_rows", ["_id", "order", "customer"]),
+        ("categories", ["_id", "order", "customer", "payments"]),
+    ],
 )
 def test_maintenance_changes_only_its_parts_and_only_once(run_twice, awkward_dir, name, untouched):
     def parts(documents):
-        return {tuple(row[index] for index in untouched) for row in documents}
+        return {tuple(row[DOCUMENT.names.index(part)] for part in untouched) for row in documents}
 
     original = rows_of(run_sql(with_views("FROM store"), awkward_dir))
     once, twice = run_twice[name].result()
