@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.jobs import all_jobs
 from orderloom.plans.kpis import TOP_LIMIT, all_kpis
-from orderloom.plans.load import append_export, full_refresh, land_for_load
+from orderloom.plans.load import append_export, landed, replace_store
 from orderloom.plans.lookups import find_orders
 from orderloom.plans.maintenance import upsert_export
 from orderloom.session import build_session
@@ -37,12 +37,13 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.source, single_line=arguments.single_line, time_format=arguments.time_format
     )
     store = OrderStore(spark, arguments.store)
-    if arguments.mode == "replace":
-        print(full_refresh(source, store))
-    elif arguments.mode == "append":
-        print(append_export(store, land_for_load(spark, source)))
-    else:
-        upsert_export(store, land_for_load(spark, source)).groupBy("action").count().show()
+    with landed(spark, source) as export:
+        if arguments.mode == "replace":
+            print(replace_store(store, export))
+        elif arguments.mode == "append":
+            print(append_export(store, export))
+        else:
+            upsert_export(store, export).groupBy("action").count().show()
 
 
 def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -120,5 +121,5 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("--data", required=True, help="folder of <table>.parquet entries")
     job.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job options")
-    job.add_argument("--result", help="write the whole result here as Parquet")
+    job.add_argument("--result", help="new folder for the whole result, as Parquet")
     return parser

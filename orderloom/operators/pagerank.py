@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import memberships
 from orderloom.operators.joins import fits_broadcast, hot_keys, salted_join
-from orderloom.sources.workspace import save
+from orderloom.sources.workspace import new_folder, save, scratch_space
 
 
 def basket_pagerank(
@@ -25,6 +25,15 @@ def basket_pagerank(
     Every score is within the relative ``tolerance`` of its limit: when no equation is off by
     more than ``e``, neither is any unknown by more than ``e`` times its value, nor is their sum.
     """
+    spark = baskets.sparkSession
+    with scratch_space(spark):
+        visits = _visits(baskets, damping, tolerance / (2 + tolerance), max_passes)
+        score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
+        return save(visits.select("member", score.alias("score")), new_folder(spark, "pagerank"))
+
+
+def _visits(baskets: DataFrame, damping: float, max_residual: float, max_passes: int) -> DataFrame:
+    """Each member's ``visits``, ``D u``, once no equation is off by more than ``max_residual``."""
     size = F.array_size("members")
     degrees = (
         baskets.select(F.explode("members").alias("member"), (size - 1).alias("others"))
@@ -55,10 +64,8 @@ def basket_pagerank(
             )
         )
         norm, curvature, worst = (sums.get[name] for name in ("norm", "curvature", "worst"))
-        if worst is None or worst <= tolerance / (2 + tolerance):
-            visits = degree * F.col("solution")
-            all_visits = state.agg(F.sum(visits)).scalar()
-            return state.select("member", (visits / all_visits).alias("score"))
+        if worst is None or worst <= max_residual:
+            return state.select("member", (degree * F.col("solution")).alias("visits"))
 
         carry = norm / last_norm if last_norm else 0.0
         step = norm / (curvature - carry * norm / step) if step else norm / curvature
@@ -73,7 +80,7 @@ def basket_pagerank(
             direction.alias("direction"),
             effect.alias("effect"),
         )
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_passes} passes")
+    raise RuntimeError(f"PageRank did not converge in {max_passes} passes")
 
 
 def _from_neighbors(shared: DataFrame, sent: DataFrame, hot: list) -> DataFrame:

@@ -2,5 +2,5 @@
 
 Each module holds transformations that take and return DataFrames. At its end, ``*_job`` functions
 of ``(spark, data_dir)`` bind them to the Parquet tables of one folder. Jobs never change that
-folder; those that write take an ``output`` folder, by default a new one in the shared folder.
+folder; those that write take an ``output`` path, by default a new one in the shared folder.
 """

@@ -20,7 +20,7 @@ from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.windows import sliced_window, so_far
 from orderloom.schemas import UNKNOWN_CATEGORY
 from orderloom.sources.tables import read_orders, read_typed
-from orderloom.sources.workspace import checkpoint
+from orderloom.sources.workspace import checkpoint, save
 
 
 def dated_person_orders(orders: DataFrame) -> DataFrame:
@@ -43,8 +43,12 @@ def repeat_rate_by_person(orders: DataFrame) -> DataFrame:
         .groupBy("unique_id")
         .agg(F.sum("count").alias("orders"), F.count("id").alias("accounts"))
     )
+    return _repeat_summary(persons)
+
+
+def _repeat_summary(buyers: DataFrame) -> DataFrame:
     repeating = F.count_if(F.col("orders") >= 2)
-    return persons.agg(
+    return buyers.agg(
         F.count("*").alias("total_customers"),
         repeating.alias("repeat_customers"),
         percent(repeating, F.count("*")).alias("repeat_customer_rate_pct"),
@@ -222,6 +226,30 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def repeat_rate_by_identity(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The repeat rate of resolved buyers, each the accounts of one identity group.
+
+    Links come from the customer export and from the stored documents, which remember person ids
+    that the export has since dropped. Orders without an account are left out.
+    """
+    link = ("customer_id", "customer_unique_id")
+    ordering = save(
+        orders.where(F.isnotnull("customer.id"))
+        .groupBy("customer.id", "customer.unique_id")
+        .count()
+        .toDF(*link, "orders")
+    )
+    groups = customer_identity_groups(ordering.select(*link).unionByName(customers.select(*link)))
+    buyers = (
+        ordering.groupBy("customer_id")
+        .agg(F.sum("orders").alias("orders"))
+        .join(groups, "customer_id")
+        .groupBy("group_id")
+        .agg(F.sum("orders").alias("orders"), F.count("*").alias("accounts"))
+    )
+    return _repeat_summary(buyers)
+
+
 def repeat_rate_by_person_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_rate_by_person(read_orders(spark, data_dir))
 
@@ -248,3 +276,8 @@ def late_delivery_repeat_rate_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_identity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_identity_groups(read_typed(spark, data_dir, "raw_customers"))
+
+
+def repeat_rate_by_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers = read_typed(spark, data_dir, "raw_customers")
+    return repeat_rate_by_identity(read_orders(spark, data_dir), customers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.documents import delay_seconds, marked_item_rows, purchase_month
 from orderloom.functions.money import percent, total_money
 from orderloom.functions.times import DAY, HOUR, in_units, mean_duration, seconds_between
-from orderloom.operators.joins import hot_keys, join_groups
+from orderloom.operators.joins import hot_keys, is_among, join_groups
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.windows import sliced_window, so_far
 from orderloom.sources.tables import read_orders, read_typed
@@ -23,6 +23,17 @@ def _with_both_dates(orders: DataFrame) -> DataFrame:
     )
 
 
+def _due_for_delivery(orders: DataFrame) -> DataFrame:
+    """State and calendar days of the dated orders that were not given up."""
+    is_abandoned = is_among("order.status", ABANDONED_STATUSES)
+    return orders.where(F.isnotnull("order.purchase_timestamp") & ~is_abandoned).select(
+        "customer.state",
+        F.to_date("order.purchase_timestamp").alias("bought"),
+        F.to_date("order.delivered_customer_date").alias("delivered"),
+        F.to_date("order.estimated_delivery_date").alias("estimated"),
+    )
+
+
 def delivery_delay_by_state(orders: DataFrame) -> DataFrame:
     """Mean, exact median and tail of the delay per state, and the late share that a mean hides."""
     delays = _with_both_dates(orders).select("customer.state", delay_seconds())
@@ -82,13 +93,7 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     An order is not spread over its open days. It adds 1 on the day it opens or falls overdue and
     takes 1 away on the day it is delivered; running sums of the daily changes give the backlog.
     """
-    is_abandoned = F.coalesce(F.col("order.status").isin(*ABANDONED_STATUSES), F.lit(False))
-    spans = orders.where(F.isnotnull("order.purchase_timestamp") & ~is_abandoned).select(
-        "customer.state",
-        F.to_date("order.purchase_timestamp").alias("bought"),
-        F.to_date("order.delivered_customer_date").alias("delivered"),
-        F.to_date("order.estimated_delivery_date").alias("estimated"),
-    )
+    spans = _due_for_delivery(orders)
     bought, delivered = F.col("bought"), F.col("delivered")
     overdue_from = F.when(F.isnotnull("estimated"), F.greatest(bought, F.date_add("estimated", 1)))
 
@@ -125,6 +130,32 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
+def delivery_curve(orders: DataFrame) -> DataFrame:
+    """Per state, the share of orders delivered within each number of calendar days.
+
+    A mean over finished deliveries flatters, because the slowest are still on their way. This is
+    the Kaplan-Meier estimate as of the last purchase day: an order not delivered by then counts
+    as ``waiting`` for as long as it has been watched. There is a row for each day count that has
+    a delivery. Orders delivered before their purchase day are left out.
+    """
+    spans = _due_for_delivery(orders)
+    today = spans.agg(F.max("bought")).scalar()
+    plausible = spans.where(F.isnull("delivered") | (F.col("delivered") >= F.col("bought")))
+    watched = plausible.select(
+        "state",
+        F.datediff(F.least("delivered", today), "bought").alias("days"),
+        (F.col("delivered") <= today).alias("arrived"),
+    )
+    days = Window.partitionBy("state").orderBy("days")
+    remaining = so_far(Window.partitionBy("state").orderBy(F.desc("days")))
+    table = watched.groupBy("state", "days").agg(
+        F.sum(F.count("*")).over(remaining).alias("waiting"),
+        F.count_if("arrived").alias("delivered"),
+    )
+    undelivered = F.product(1 - F.col("delivered") / F.col("waiting")).over(so_far(days))
+    return table.where(F.col("delivered") > 0).withColumn("delivered_pct", (1 - undelivered) * 100)
+
+
 def order_status_history(updates: DataFrame) -> DataFrame:
     """The change feed as periods: one row for each unbroken stay of an order in a status."""
     changes = updates.where(F.isnotnull("order_id")).select(
@@ -180,6 +211,10 @@ def open_order_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_order_backlog(read_orders(spark, data_dir))
 
 
+def delivery_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_curve(read_orders(spark, data_dir))
+
+
 def order_status_history_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

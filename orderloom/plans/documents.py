@@ -179,5 +179,10 @@ def items_with_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return items_with_category(items, read_typed(spark, data_dir, "raw_products"))
 
 
+def orders_with_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_typed(spark, data_dir, "raw_orders")
+    return order_headers(orders, read_typed(spark, data_dir, "raw_customers"))
+
+
 def order_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_documents(read_export(spark, data_dir))

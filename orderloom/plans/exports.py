@@ -37,6 +37,5 @@ def flatten_order_items_job(
 def export_documents_json_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    folder = output or new_folder(spark, "json")
-    write_json_lines(read_orders(spark, data_dir), folder)
+    folder = write_json_lines(read_orders(spark, data_dir), output or new_folder(spark, "json"))
     return read_json_lines(spark, folder)

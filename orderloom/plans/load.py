@@ -6,7 +6,9 @@ reported per id.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from orderloom.sources.csv_export import CsvExport
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_orders
 from orderloom.sources.versioned import Batch, VersionedTable
-from orderloom.sources.workspace import checkpoint, new_folder, save
+from orderloom.sources.workspace import checkpoint, new_folder, save, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +31,11 @@ _REJECTS = record(_id=TEXT, reason=TEXT, offered=LONG, rejected=LONG)
 _UNUSED_COLUMNS = ("product_description", "product_weight_g")
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What became of a batch.
-
-    ``accepted`` has the winning offer of each new id. ``rejects`` has one row per id that lost
-    any offer: the ``reason``, and the numbers ``offered`` and ``rejected``.
-    """
+class LoadReport(NamedTuple):
+    """The counts of one load. ``reject_log`` tells which ids were rejected, and why."""
 
     joined_rows: int
     documents_stored: int
-    accepted: DataFrame
-    rejects: DataFrame
 
     @property
     def documents_rejected(self) -> int:
@@ -53,7 +48,19 @@ class LoadReport:
         )
 
 
-def screen(offers: DataFrame, stored: DataFrame | None = None) -> LoadReport:
+class Verdicts(NamedTuple):
+    """What is to become of a batch.
+
+    ``accepted`` has the winning offer of each new id. ``rejects`` has one row per id that loses
+    any offer: the ``reason``, and the numbers ``offered`` and ``rejected``.
+    """
+
+    accepted: DataFrame
+    rejects: DataFrame
+    report: LoadReport
+
+
+def screen(offers: DataFrame, stored: DataFrame | None = None) -> Verdicts:
     """Accept or reject ``offers``: one row per ``_id``, with the number of times ``offered``."""
     is_stored = F.lit(False)
     if stored is not None:
@@ -75,10 +82,10 @@ def screen(offers: DataFrame, stored: DataFrame | None = None) -> LoadReport:
     )
     verdicts = save(counted.withColumns({"reason": reason, "rejected": rejected}).drop("stored"))
     winners = verdicts.where(F.col("rejected") < F.col("offered"))
-    return LoadReport(
-        **counts.get,
+    return Verdicts(
         accepted=winners.drop("reason", "offered", "rejected"),
         rejects=verdicts.where(F.col("rejected") > 0).select(*_REJECTS.names),
+        report=LoadReport(**counts.get),
     )
 
 
@@ -87,16 +94,18 @@ def reject_log(store: OrderStore) -> VersionedTable:
     return VersionedTable(store.spark, f"{store.root}/rejects", _REJECTS)
 
 
-def land_for_load(spark: SparkSession, source: CsvExport) -> Export:
-    """Parse and check the columns of a CSV export that documents are built from."""
-    return source.land(spark, new_folder(spark, "landing"), skip=_UNUSED_COLUMNS)
+@contextmanager
+def landed(spark: SparkSession, source: CsvExport) -> Iterator[Export]:
+    """The columns of a CSV export that documents need, parsed and checked, as scratch tables."""
+    with scratch_space(spark) as folder:
+        yield source.land(spark, folder, skip=_UNUSED_COLUMNS)
 
 
 def replace_store(store: OrderStore, export: Export) -> LoadReport:
     """Replace everything in the store with the export's documents, even if there are none."""
-    report = screen(least_headers(export.orders, export.customers))
-    store.replace_all(attach_lists(report.accepted, export))
-    reject_log(store).replace(report.rejects)
+    headers, rejects, report = screen(least_headers(export.orders, export.customers))
+    store.replace_all(attach_lists(headers, export))
+    reject_log(store).replace(rejects)
     log.info("refreshed %s: %s", store.root, report)
     return report
 
@@ -107,7 +116,8 @@ def full_refresh(source: CsvExport, store: OrderStore) -> LoadReport:
     Every row is checked before the store is touched, and the store switches to the new documents
     in one step. A run that was stopped at any point is simply started again.
     """
-    return replace_store(store, land_for_load(store.spark, source))
+    with landed(store.spark, source) as export:
+        return replace_store(store, export)
 
 
 def load_and_report(spark: SparkSession, source: CsvExport | str, store_root: str) -> DataFrame:
@@ -119,9 +129,8 @@ def load_and_report(spark: SparkSession, source: CsvExport | str, store_root: st
 
 def append_export(store: OrderStore, export: Export, batch: Batch | None = None) -> LoadReport:
     """Insert the export's documents whose ids are new. Stored documents stay as they are."""
-    report = screen(least_headers(export.orders, export.customers), store.read())
-    _insert(store, attach_lists(report.accepted, export), report, batch)
-    return report
+    verdicts = screen(least_headers(export.orders, export.customers), store.read())
+    return _insert(store, attach_lists(verdicts.accepted, export), verdicts, batch)
 
 
 def append_documents(store: OrderStore, documents: DataFrame) -> LoadReport:
@@ -132,20 +141,21 @@ def append_documents(store: OrderStore, documents: DataFrame) -> LoadReport:
     offers = complete.groupBy("_id").agg(
         F.min(F.struct(*DOCUMENT.names[1:])).alias("least"), F.count("*").alias("offered")
     )
-    report = screen(offers.select("_id", "least.*", "offered"), store.read())
-    _insert(store, report.accepted, report, None)
-    return report
-
-
-def _insert(store: OrderStore, documents: DataFrame, report: LoadReport, batch: Batch | None):
-    # Rejects go first: once the documents are in, a repeat of the batch would reject them all.
-    if batch and store.table.manifest().includes(batch):
-        return
-    if report.documents_rejected:
-        reject_log(store).append(report.rejects, batch)
-    if report.documents_stored:
+    verdicts = screen(offers.select("_id", "least.*", "offered"), store.read())
+    return _insert(store, verdicts.accepted, verdicts)
+
+
+def _insert(
+    store: OrderStore, documents: DataFrame, verdicts: Verdicts, batch: Batch | None = None
+) -> LoadReport:
+    # Rejects go first, and only once: when its documents are in, a batch would reject them all.
+    is_repeat = batch is not None and store.table.manifest().includes(batch)
+    if verdicts.report.documents_rejected and not is_repeat:
+        reject_log(store).append(verdicts.rejects, batch)
+    if verdicts.report.documents_stored:
         store.append(documents, batch)
-    log.info("appended to %s: %s", store.root, report)
+    log.info("appended to %s: %s", store.root, verdicts.report)
+    return verdicts.report
 
 
 def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
@@ -154,10 +164,9 @@ def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
     refused = lookup_join(export.orders, reasons, "order_id").where(
         F.isnull("order_id") | F.isnotnull("reason")
     )
-    headers = checkpoint(
-        order_headers(refused.fillna({"reason": "missing_id"}), export.customers, "reason")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    offered = order_headers(refused.fillna({"reason": "missing_id"}), export.customers, "reason")
+    # Exact copies are told apart by a row number, which the checkpoint keeps from changing.
+    headers = checkpoint(offered.withColumn("row", F.monotonically_increasing_id()))
     inserted = (
         headers.where(F.col("reason") == "duplicate_in_batch")
         .groupBy("_id")

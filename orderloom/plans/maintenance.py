@@ -20,6 +20,7 @@ from orderloom.plans.documents import (
 from orderloom.plans.load import screen
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_typed
+from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.workspace import save
 
 _PARTS = ("order", "customer", "items", "payments")
@@ -67,16 +68,25 @@ def newest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_order_updates(store: OrderStore, updates: DataFrame, set_aside: str) -> DataFrame:
+def unmatched_changes(store: OrderStore) -> VersionedTable:
+    """The changes that found no document. Apply them again once their orders have been loaded."""
+    return VersionedTable(store.spark, f"{store.root}/unmatched_changes", schemas.TYPED_UPDATES)
+
+
+def apply_order_updates(store: OrderStore, updates: DataFrame) -> DataFrame:
     """Give each stored order the status and times of its newest change.
 
-    Changes that match no document are written to ``set_aside``. Returns every document's order
-    fields afterwards, with the ``update_id`` applied to it.
+    A document does not record when it last changed, so ``updates`` must include the newest change
+    of every order it names. Changes that match no document are kept in ``unmatched_changes``.
+    Returns every document's order fields afterwards, with the ``update_id`` applied to it.
     """
     before = store.read()
     stored_ids = before.select(F.col("_id").alias("order_id"))
     unmatched = lookup_join(updates, stored_ids, "order_id", "left_anti")
-    save(unmatched.select(*updates.columns).distinct(), set_aside)
+    set_aside = unmatched_changes(store)
+    offered_now = updates.select("update_id").distinct()
+    earlier = set_aside.read().join(offered_now, "update_id", "left_anti")
+    set_aside.replace(unmatched.distinct().unionByName(earlier))
 
     newest = save(
         newest_changes(updates).select(
@@ -180,9 +190,8 @@ def upsert_order_documents_job(
 def apply_order_updates_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    store = working_copy(spark, data_dir, output)
     updates = read_typed(spark, data_dir, "order_updates")
-    return apply_order_updates(store, updates, f"{store.root}/unmatched_changes")
+    return apply_order_updates(working_copy(spark, data_dir, output), updates)
 
 
 def attach_late_rows_job(

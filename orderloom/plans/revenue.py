@@ -13,6 +13,7 @@ from orderloom.functions.documents import (
     marked_item_rows,
     order_cents,
     purchase_month,
+    sum_cents,
 )
 from orderloom.functions.money import cents, money, percent, total, total_money
 from orderloom.functions.text import most_frequent, spelling_key
@@ -80,6 +81,68 @@ def _kpis_by(orders: DataFrame, key: str) -> DataFrame:
     )
 
 
+def revenue_by_status(orders: DataFrame) -> DataFrame:
+    """The dashboard's revenue by order status, beside the money paid for those orders.
+
+    The KPIs count every status, so this shows how much of them stands on canceled orders.
+    """
+    paid = sum_cents("payments.payment_value").alias("paid_cents")
+    all_revenue = F.sum(F.sum("order_cents")).over(Window.partitionBy())
+    return (
+        orders.select("order.status", order_cents(), paid)
+        .groupBy("status")
+        .agg(
+            F.count("*").alias("orders_count"),
+            total_money("order_cents").alias("total_revenue"),
+            percent(F.sum("order_cents"), all_revenue).alias("revenue_pct"),
+            total_money("paid_cents").alias("total_paid"),
+        )
+    )
+
+
+def revenue_change_effects(orders: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from the month before, as four effects that add up.
+
+    Of products sold in both months, ``volume_effect`` values the change in units at the earlier
+    revenue per unit, and ``price_effect`` is the rest. ``gained_revenue`` is from products that
+    had not sold the month before, and ``lost_revenue`` is minus what those that stopped had made.
+    Items without a revenue are left out. Months run from the shop's second to its last.
+    """
+    dated = orders.where(F.isnotnull("order.purchase_timestamp"))
+    months = dated.select(purchase_month()).agg(
+        F.struct(F.min("purchase_month").alias("first"), F.max("purchase_month").alias("last"))
+    )
+    product = ["product_category", "product_id"]
+    sold = item_rows(dated, purchase_month(), fields=product).where(F.isnotnull("revenue_cents"))
+
+    # A sale counts in its own month, and as "before" in the next, which saves a self-join.
+    month, amount, one, zero = F.col("purchase_month"), F.col("revenue_cents"), F.lit(1), F.lit(0)
+    both_months = F.stack(
+        F.lit(2),
+        *(month, one, amount, zero, zero.cast("long")),
+        *(F.add_months(month, 1), zero, zero.cast("long"), one, amount),
+    )
+    measures = ("units", "cents", "units_before", "cents_before")
+    compared = (
+        sold.select(*product, both_months.alias("purchase_month", *measures))
+        .groupBy("purchase_month", *product)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+
+    units, now, units_before, before = map(F.col, measures)
+    in_both = (units > 0) & (units_before > 0)
+    volume = F.when(in_both, (units - units_before) * F.try_divide(before, units_before))
+    effects = compared.groupBy("purchase_month", "product_category").agg(
+        total_money(now - before).alias("revenue_change"),
+        total_money(volume).alias("volume_effect"),
+        total_money(now - before - volume).alias("price_effect"),
+        total_money(F.when(units_before == 0, now)).alias("gained_revenue"),
+        total_money(F.when(units == 0, -before)).alias("lost_revenue"),
+    )
+    span = months.scalar()
+    return effects.where((month > span["first"]) & (month <= span["last"]))
+
+
 def revenue_cube(orders: DataFrame) -> DataFrame:
     """Items, exact order counts, revenue and freight for every subset of month, state, category.
 
@@ -243,6 +306,14 @@ def monthly_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_kpis(read_orders(spark, data_dir))
 
 
+def revenue_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_by_status(read_orders(spark, data_dir))
+
+
+def revenue_change_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_change_effects(read_orders(spark, data_dir))
+
+
 def revenue_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_cube(read_orders(spark, data_dir))
 

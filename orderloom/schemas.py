@@ -57,6 +57,10 @@ TIME_COLUMNS = tuple(f"order_{name}" for name in ORDER_TIMES)
 ZIP_COLUMN = "customer_zip_code_prefix"
 REQUIRED_INTEGERS = ("order_item_id", "payment_sequential", "payment_installments")
 
+TYPED_UPDATES = record(
+    **{field.name: field.dataType for field in ORDER_UPDATES} | dict.fromkeys(TIME_COLUMNS, TIME)
+)
+
 ORDER = record(status=TEXT, **dict.fromkeys(ORDER_TIMES, TIME))
 CUSTOMER = record(id=TEXT, unique_id=TEXT, zip_code_prefix=INT, city=TEXT, state=TEXT)
 ITEM = record(

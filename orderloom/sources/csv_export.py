@@ -37,25 +37,19 @@ class CsvExport:
     single_line: Collection[str] = ()
     time_format: str | None = None
 
-    def locate(self, spark: SparkSession, source: str) -> str:
-        """The path of one of the five sources."""
-        pattern = self.file_names.get(source, f"*{source}*.csv*")
-        names = Folder(spark, self.folder).names(pattern)
-        visible = [name for name in names if not name.startswith((".", "_"))]
-        if len(visible) != 1:
-            raise ExportError(f"expected one {pattern} in {self.folder}, found {visible or 'none'}")
-        return f"{self.folder}/{visible[0]}"
-
     def read(self, spark: SparkSession, source: str, skip: Collection[str] = ()) -> DataFrame:
         """One source as a typed table, without the declared columns listed in ``skip``.
 
         An absent column fails now. A broken row, a junk number or a missing required integer
         fails when the value is computed.
         """
+        folder = Folder(spark, self.folder)
+        name = _only_match(folder, self.file_names.get(source, f"*{source}*.csv*"))
         text = spark.read.csv(
-            self.locate(spark, source),
+            f"{folder.path}/{name}",
             header=True,
-            enforceSchema=False,
+            # Off for a folder, so that a part with another header fails instead of being misread.
+            enforceSchema=folder.has_file(name),
             escape='"',
             multiLine=source not in self.single_line,
             mode="FAILFAST",
@@ -76,6 +70,13 @@ class CsvExport:
         return Export(*run_together(spark, land_source, Export._fields))
 
 
+def _only_match(folder: Folder, pattern: str) -> str:
+    visible = [name for name in folder.names(pattern) if not name.startswith((".", "_"))]
+    if len(visible) != 1:
+        raise ExportError(f"expected one {pattern} in {folder.path}, found {visible or 'none'}")
+    return visible[0]
+
+
 def _declared(column: StructField, source: str) -> Column:
     """A text column cast to its declared type. Integers drop a fraction, so ``2.0`` is 2."""
     if column.dataType == schemas.TEXT:

@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system a path names (HDFS, object store, local)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,10 @@ class Folder:
         entries = self._system.globStatus(self._child(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has_file(self, name: str) -> bool:
+        """Whether the entry exists and is not a folder."""
+        return self._system.isFile(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
@@ -42,3 +48,16 @@ class Folder:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+
+class ScratchFolder(Folder):
+    """A new, randomly named folder under ``parent`` that lasts as long as a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._hadoop_path(self.path), True)

@@ -4,20 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.schemas import DOCUMENT
+from orderloom.sources.versioned import VersionedTable
 
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-def write_json_lines(documents: DataFrame, path: str) -> None:
-    """Write one JSON object per document, replacing an earlier export.
+
+def write_json_lines(documents: DataFrame, root: str) -> str:
+    """Replace the export under ``root`` with one JSON object per document; return its folder.
 
     Null fields are spelled out and times keep their microseconds. JSON has no NaN or infinity,
-    so such amounts become null.
+    so such amounts become null. The earlier export stays current until the new one is complete.
     """
-    writer = with_finite_amounts(documents.select(*DOCUMENT.names)).write.mode("overwrite")
-    writer.options(
-        ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).json(path)
+    _export(documents.sparkSession, root).replace(with_finite_amounts(documents))
+    return current_export(documents.sparkSession, root)
+
+
+def current_export(spark: SparkSession, root: str) -> str:
+    """The folder of the last complete export under ``root``."""
+    folders = _export(spark, root).current_folders()
+    if not folders:
+        raise FileNotFoundError(f"nothing has been exported to {root}")
+    return folders[0]
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read documents with the declared schema; a line that does not fit it is an error."""
-    return spark.read.schema(DOCUMENT).json(path, mode="FAILFAST")
+    return spark.read.schema(DOCUMENT).json(folder, mode="FAILFAST")
+
+
+def _export(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, DOCUMENT, file_format="json", write_options=_WRITE_OPTIONS)

@@ -1,4 +1,4 @@
-"""A Parquet table whose writes become visible whole or not at all.
+"""A table of files whose writes become visible whole or not at all.
 
 Spark's own overwrite empties the target before it writes, and a repeated append doubles rows.
 Here every write goes to a new folder, and a small manifest then names the folders that make up
@@ -15,7 +15,7 @@ A DataFrame keeps reading the version it was opened on. Nothing is ever deleted
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +48,19 @@ class VersionedTable:
     """The table under ``root``, optionally partitioned by one non-null integer column."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition: str | None = None,
+        file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition = partition
+        self._file_format = file_format
+        self._write_options = write_options or {}
         self._data = Folder(spark, f"{root}/data")
         self._versions = Folder(spark, f"{root}/versions")
 
@@ -63,14 +71,18 @@ class VersionedTable:
             return Manifest(0, [], {})
         return Manifest(**json.loads(self._versions.read_text(latest)))
 
+    def current_folders(self) -> list[str]:
+        """The folders whose files make up the current version."""
+        return [f"{self._data.path}/{folder}" for folder in self.manifest().folders]
+
     def read(self) -> DataFrame:
         """The rows of the current version."""
-        paths = [f"{self._data.path}/{folder}" for folder in self.manifest().folders]
+        paths = self.current_folders()
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.load(paths, self._file_format).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table."""
@@ -107,8 +119,8 @@ class VersionedTable:
     def write_files(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders that are not yet part of the table, and name them."""
         write = f"write=w{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(
-            f"{self._data.path}/{write}", partitionBy=self.partition
+        rows.select(*self.schema.names).write.options(**self._write_options).save(
+            f"{self._data.path}/{write}", self._file_format, partitionBy=self.partition
         )
         return self._folders_of(write)
 

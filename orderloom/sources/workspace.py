@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.files import ScratchFolder
+
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,17 +45,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def save(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a frame as a Parquet table, by default in the shared folder, and read it back.
+    """Write a frame as a new Parquet table, by default in the shared folder, and read it back.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size
-    when it decides whether to broadcast it.
+    when it decides whether to broadcast it. An existing ``path`` is an error, never overwritten.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
-    frame.write.mode("overwrite").parquet(path)
+    path = path or f"{_scratch.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder, removed afterwards, that also takes the block's unnamed tables."""
+    with ScratchFolder(spark, shared_folder(spark)) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield folder
+        finally:
+            _scratch.reset(outer)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:

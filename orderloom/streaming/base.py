@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.schemas import LONG, record
 from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import new_folder, scratch_space
 
 
 class StreamJob(ABC):
@@ -38,11 +38,16 @@ class StreamJob(ABC):
 
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
         """The stream, ready for a trigger and ``start``."""
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            with scratch_space(self.spark):
+                self.apply(rows, Batch("stream", number))
+
         return (
             self.prepare(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            .foreachBatch(write_batch)
         )
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:

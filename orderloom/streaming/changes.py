@@ -11,7 +11,7 @@ from orderloom.schemas import AMOUNT, DAY, INT, LONG, ORDER_TIMES, TEXT, TIME, r
 from orderloom.sources.store import month_number
 from orderloom.sources.tables import stream_typed
 from orderloom.sources.versioned import Batch
-from orderloom.sources.workspace import checkpoint
+from orderloom.sources.workspace import save
 from orderloom.streaming.base import StreamJob
 
 CLOSING_STATUSES = ("delivered", *ABANDONED_STATUSES)
@@ -73,7 +73,7 @@ class StatusWindows(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         months = rows.agg(F.collect_set("month")).first()[0]
         seen = self._seen.read().where(F.col("month").isin(months))
-        new = checkpoint(rows.distinct().join(seen, "update_id", "left_anti"))
+        new = save(rows.distinct().join(seen, "update_id", "left_anti"))
         # The counts go first: once its ids are marked as seen, a batch has nothing left to count.
         add_to_totals(self._counts, new, ["day", "status"], batch)
         self._seen.append(_by_month(new), batch)
@@ -115,7 +115,7 @@ class OverdueOrders(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changed = checkpoint(rows)
+        changed = save(rows)
         times = changed.select("changed_at").unionByName(self._clock.read())
         self._clock.replace(times.agg(F.max("changed_at").alias("changed_at")), batch)
         now = self._clock.read().agg(F.max("changed_at")).scalar()

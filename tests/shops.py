@@ -19,7 +19,7 @@ CITIES = [
     "Vila Zorém",
     "Vila Zorém",
     "VILA  ZOREM",
-    "vila-zorém",
+    "vila-zore\u0301m",
     "d'ixá 9de",
     ' "quoted", back\\slash\nnew line ',
     "--",

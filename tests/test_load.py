@@ -200,7 +200,7 @@ def test_absent_and_ambiguous_sources_and_absent_columns_fail(spark, tmp_path):
 
 def test_files_from_a_spreadsheet_are_read_alike(spark, tmp_path_factory):
     plain = export_in(tmp_path_factory.mktemp("plain"))
-    marked = "﻿" + SOURCES["customers"].replace("\n", "\r\n") + "\r\n"
+    marked = "\ufeff" + SOURCES["customers"].replace("\n", ",,\r\n") + "\r\n"
     spreadsheet = export_in(tmp_path_factory.mktemp("spreadsheet"), customers=marked)
     assert_same_rows(spreadsheet.read(spark, "customers"), plain.read(spark, "customers"))
 

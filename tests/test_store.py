@@ -2,8 +2,10 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderloom.plans import maintenance
@@ -12,11 +14,11 @@ from orderloom.plans.load import append_documents, append_export, quarantine_rej
 from orderloom.plans.rollup import incremental_revenue_rollup_job
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
 from orderloom.sources.files import Folder
-from orderloom.sources.json_lines import write_json_lines
+from orderloom.sources.json_lines import current_export, write_json_lines
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import read_export
 from orderloom.sources.versioned import Batch
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import new_folder, save, scratch_space
 from orderloom.statements import all_statements, with_views
 from orderloom.streaming.base import KeyedTable
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -145,7 +147,15 @@ def test_maintenance_changes_only_its_parts_and_only_once(run_twice, awkward_dir
 def test_changes_without_a_document_are_set_aside(spark, awkward_dir, tmp_path):
     maintenance.apply_order_updates_job(spark, awkward_dir, output=str(tmp_path))
     unmatched = with_views("FROM typed_updates ANTI JOIN store ON _id = order_id")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/unmatched_changes"), unmatched, awkward_dir)
+    store = OrderStore(spark, tmp_path)
+    set_aside = maintenance.unmatched_changes(store)
+    assert_matches_sql(set_aside.read(), unmatched, awkward_dir)
+
+    waiting, is_loaded_now = set_aside.read(), F.col("order_id").eqNullSafe("o0")
+    store.append(frame(spark, DOCUMENT, [document("o0")]))
+    applied = maintenance.apply_order_updates(store, waiting.where(is_loaded_now))
+    assert rows_of(applied.dropna(subset="update_id").select("_id")) == [("o0",)]
+    assert_same_rows(set_aside.read(), waiting.where(~is_loaded_now))
 
 
 def test_rollup_counts_a_repeated_export_once(spark, awkward_dir, tmp_path):
@@ -158,9 +168,10 @@ def test_json_export_spells_out_nulls_and_replaces_the_last_export(spark, tmp_pa
     item = (1, "p", None, float("nan"), 0.1)
     exported = document("é", datetime(2023, 3, 12, 2, 30, 0, 123_456), items=[item])
     for documents in ([document("earlier")], [exported]):
-        write_json_lines(frame(spark, DOCUMENT, documents), str(tmp_path / "json"))
+        write_json_lines(frame(spark, DOCUMENT, documents), str(tmp_path))
 
-    (line,) = "".join(part.read_text("utf-8") for part in tmp_path.glob("json/*.json")).splitlines()
+    parts = Path(current_export(spark, str(tmp_path))).glob("*.json")
+    (line,) = "".join(part.read_text("utf-8") for part in parts).splitlines()
     written = json.loads(line)
     assert written["_id"] == "é" and written["payments"] == []
     assert written["order"]["purchase_timestamp"] == "2023-03-12T02:30:00.123456"
@@ -182,3 +193,13 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "second")
     assert folder.read_text("1.json") == "first"
+
+
+def test_only_scratch_tables_are_removed_and_named_ones_are_never_overwritten(spark, tmp_path):
+    with scratch_space(spark) as scratch:
+        named = save(save(spark.range(3)), str(tmp_path / "named"))
+        assert Folder(spark, scratch).names()
+    assert Folder(spark, scratch).names() == []
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save(spark.range(1), str(tmp_path / "named"))
+    assert named.count() == 3
