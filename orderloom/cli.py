@@ -88,7 +88,7 @@ def _existing_store(spark: SparkSession, root: str) -> OrderStore:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, load, dashboard = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, load, dashboard, data = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="folder of the order store")
     load.add_argument("--source", required=True, help="folder with the five CSV sources")
     load.add_argument("--mode", choices=["replace", "append", "upsert"], default="replace")
@@ -101,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
         help="sources without quoted line breaks, whose files can be split among tasks",
     )
     dashboard.add_argument("--limit", type=int, default=TOP_LIMIT, help="rows per revenue ranking")
+    data.add_argument("--data", required=True, help="folder of <table>.parquet entries")
+    data.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job options")
+    data.add_argument("--result", help="new folder for the whole result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -118,8 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     for condition in _CONDITIONS:
         find.add_argument(f"--{condition.replace('_', '-')}")
     job = command("job", "run a job on a folder of Parquet tables", [], _job)
-    job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
-    job.add_argument("--data", required=True, help="folder of <table>.parquet entries")
-    job.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job options")
-    job.add_argument("--result", help="new folder for the whole result, as Parquet")
+    names = job.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in sorted(all_jobs().items()):
+        names.add_parser(name, help=function.__doc__, description=function.__doc__, parents=[data])
     return parser

@@ -90,6 +90,7 @@ def assign_segments(model: PipelineModel, profiles: DataFrame) -> DataFrame:
 def repeat_purchase_propensity_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
+    """Tell who is likely to buy again in the three months from ``cutoff``."""
     orders = read_orders(spark, data_dir)
     model = fit_repeat_propensity(orders, cutoff, output)
     return score_repeat_propensity(model, orders, cutoff)
@@ -98,5 +99,6 @@ def repeat_purchase_propensity_job(
 def customer_segments_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Divide the buyers into five groups with similar habits."""
     profiles = rfm_profiles(read_orders(spark, data_dir))
     return assign_segments(fit_segments(profiles, output), profiles)

@@ -67,6 +67,7 @@ def unknown_category_fill_job(
     held_out_endings: Sequence[str] = HELD_OUT_ENDINGS,
     output: str | None = None,
 ) -> DataFrame:
+    """Suggest missing categories, and show on held-out products how good the guesses are."""
     listings = save(product_listings(read_typed(spark, data_dir, "raw_products")))
     is_held_out = F.right("product_id", F.lit(1)).isin(*held_out_endings)
     model = fit_categories(listings.where(~is_held_out), output)

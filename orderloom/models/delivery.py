@@ -105,6 +105,7 @@ def score_delivery_time(model: PipelineModel, orders: DataFrame) -> DataFrame:
 def late_delivery_risk_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
+    """Warn of likely late parcels among the orders since ``cutoff``, learning from earlier ones."""
     orders = read_orders(spark, data_dir)
     model = fit_late_risk(finished_before(orders, cutoff), output)
     return score_late_risk(model, bought_since(orders, cutoff))
@@ -113,6 +114,7 @@ def late_delivery_risk_job(
 def delivery_time_estimate_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
+    """Predict the days to delivery of the orders since ``cutoff``, learning from earlier ones."""
     orders = read_orders(spark, data_dir)
     model = fit_delivery_time(finished_before(orders, cutoff), output)
     return score_delivery_time(model, bought_since(orders, cutoff))

@@ -67,4 +67,5 @@ def forecast_category_revenue(orders: DataFrame, start: str, days: int = 28) ->
 def category_revenue_forecast_job(
     spark: SparkSession, data_dir: str, start: str = START
 ) -> DataFrame:
+    """Project four weeks of category revenue from ``start``, to plan and to check against."""
     return forecast_category_revenue(read_orders(spark, data_dir), start)

@@ -102,6 +102,7 @@ def _places_to_visit(tastes: DataFrame, count: int) -> DataFrame:
 def product_recommendations_job(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
+    """Write five suggestions for each person, from what was bought before ``cutoff``."""
     orders = dated_person_orders(read_orders(spark, data_dir))
     history = orders.where(F.col("order.purchase_timestamp") < time_literal(cutoff))
     return save(recommend_products(history), output)

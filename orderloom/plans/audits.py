@@ -229,30 +229,37 @@ def _totals_per_order(*tables: DataFrame) -> DataFrame:
 
 
 def etl_run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell an operator, before or after a load, how many rows end up where."""
     return etl_run_report(read_export(spark, data_dir))
 
 
 def duplicate_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point out the repeated keys that lead to rejected orders and doubled revenue."""
     return duplicate_key_report(read_export(spark, data_dir))
 
 
 def orphan_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point out the ids in an export that lead nowhere."""
     return orphan_key_report(read_export(spark, data_dir))
 
 
 def revenue_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the revenue of the item export with that of the loaded store."""
     tables = ("raw_orders", "raw_order_items", "raw_products")
     return revenue_bridge(*(read_typed(spark, data_dir, name) for name in tables))
 
 
 def order_payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that were paid too much, too little or not at all."""
     items = read_typed(spark, data_dir, "raw_order_items")
     return order_payment_reconciliation(items, read_typed(spark, data_dir, "raw_payments"))
 
 
 def validate_stored_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored documents for gaps and contradictions."""
     return validate_stored_orders(read_orders(spark, data_dir))
 
 
 def item_price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch likely price typos before they skew revenue."""
     return item_price_outliers(read_typed(spark, data_dir, "raw_order_items"))

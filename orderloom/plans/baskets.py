@@ -76,12 +76,15 @@ def product_copurchase_rank(orders: DataFrame) -> DataFrame:
 
 
 def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the product pairs worth offering together."""
     return products_bought_together(read_orders(spark, data_dir))
 
 
 def frequent_category_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the combinations of categories worth bundling."""
     return frequent_category_sets(read_orders(spark, data_dir))
 
 
 def product_copurchase_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products around which other purchases gather."""
     return product_copurchase_rank(read_orders(spark, data_dir))

@@ -251,33 +251,41 @@ def repeat_rate_by_identity(orders: DataFrame, customers: DataFrame) -> DataFram
 
 
 def repeat_rate_by_person_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure loyalty so that opening a second account still counts as coming back."""
     return repeat_rate_by_person(read_orders(spark, data_dir))
 
 
 def customer_lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each person's whole history with the shop."""
     return customer_lifetime_summary(read_orders(spark, data_dir))
 
 
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each month's new buyers are kept."""
     return cohort_retention(read_orders(spark, data_dir))
 
 
 def customer_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade buyers for campaigns by how lately, how often and how much they buy."""
     return customer_rfm_scores(read_orders(spark, data_dir))
 
 
 def customer_order_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell first orders from later ones, with the pause and the spend before each."""
     return customer_order_sequence(read_orders(spark, data_dir))
 
 
 def late_delivery_repeat_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a late first parcel costs the shop the customer."""
     return late_delivery_repeat_rate(read_orders(spark, data_dir))
 
 
 def customer_identity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out which accounts belong to the same buyer."""
     return customer_identity_groups(read_typed(spark, data_dir, "raw_customers"))
 
 
 def repeat_rate_by_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure loyalty after merging all the accounts that are linked to each other."""
     customers = read_typed(spark, data_dir, "raw_customers")
     return repeat_rate_by_identity(read_orders(spark, data_dir), customers)

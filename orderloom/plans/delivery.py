@@ -196,26 +196,32 @@ def order_status_history(updates: DataFrame) -> DataFrame:
 
 
 def delivery_delay_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where parcels run late, typically and at worst."""
     return delivery_delay_by_state(read_orders(spark, data_dir))
 
 
 def delivery_delay_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which goods run late, and the revenue at stake."""
     return delivery_delay_by_category(read_orders(spark, data_dir))
 
 
 def order_stage_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which step each month's orders drop out or slow down."""
     return order_stage_funnel(read_orders(spark, data_dir))
 
 
 def open_order_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct how much was waiting to be delivered on any past day."""
     return open_order_backlog(read_orders(spark, data_dir))
 
 
 def delivery_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon orders arrive, without ignoring those that have not."""
     return delivery_curve(read_orders(spark, data_dir))
 
 
 def order_status_history_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Write a table of how long each order spent in each status."""
     return save(order_status_history(read_typed(spark, data_dir, "order_updates")), output)

@@ -167,22 +167,27 @@ def _as_headers(joined: DataFrame, *kept: str) -> DataFrame:
 
 
 def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how order rows will be typed, and how many of their dates are unreadable."""
     return clean_orders(read_table(spark, data_dir, "raw_orders"))
 
 
 def normalize_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the customer fields in the form that documents will carry."""
     return normalize_customers(read_typed(spark, data_dir, "raw_customers"))
 
 
 def items_with_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each exported item with its category and what it earned."""
     items = read_typed(spark, data_dir, "raw_order_items")
     return items_with_category(items, read_typed(spark, data_dir, "raw_products"))
 
 
 def orders_with_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the customer join by itself, including the rows that repeated accounts add."""
     orders = read_typed(spark, data_dir, "raw_orders")
     return order_headers(orders, read_typed(spark, data_dir, "raw_customers"))
 
 
 def order_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest an export into documents without storing them."""
     return order_documents(read_export(spark, data_dir))

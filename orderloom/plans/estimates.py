@@ -111,19 +111,23 @@ def stratified_order_sample(
 def approx_distinct_buyers_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Save mergeable sketches of buyers, and estimate the reach of categories and months."""
     return approx_distinct_buyers(save(buyer_sketches(read_orders(spark, data_dir)), output))
 
 
 def approx_kpi_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the spread behind the monthly means, in one pass."""
     return approx_kpi_quantiles(read_orders(spark, data_dir))
 
 
 def approx_best_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot the dominant products of an export without counting every product."""
     return approx_best_sellers(read_typed(spark, data_dir, "raw_order_items"))
 
 
 def stratified_order_sample_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Write a small weighted stand-in for the store in which every state is represented."""
     drawn = save(stratified_order_sample(read_orders(spark, data_dir)), output)
     return drawn.select("_id", "customer.state", "order.status", "weight")

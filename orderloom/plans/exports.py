@@ -31,11 +31,13 @@ def flatten_order_items(orders: DataFrame) -> DataFrame:
 def flatten_order_items_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Write one row per item sold, for tools that cannot read nested data."""
     return save(flatten_order_items(read_orders(spark, data_dir)), output)
 
 
 def export_documents_json_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Hand the store over as JSON lines, and return the documents as read from those files."""
     folder = write_json_lines(read_orders(spark, data_dir), output or new_folder(spark, "json"))
     return read_json_lines(spark, folder)

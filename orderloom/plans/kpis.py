@@ -120,24 +120,30 @@ def kpi_dashboard(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
 def revenue_by_category_job(
     spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT
 ) -> DataFrame:
+    """Rank the categories by what their items earn, shipping included."""
     return revenue_by_category(read_orders(spark, data_dir), limit)
 
 
 def revenue_by_state_job(spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
+    """Rank the states by what their customers spend, shipping included."""
     return revenue_by_state(read_orders(spark, data_dir), limit)
 
 
 def avg_delivery_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how early or late parcels arrive on average, against the promised date."""
     return avg_delivery_delay(read_orders(spark, data_dir))
 
 
 def repeat_customer_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure loyalty as the share of accounts that came back for a second order."""
     return repeat_customer_rate(read_orders(spark, data_dir))
 
 
 def payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the payment methods by use and by money taken."""
     return payment_mix(read_orders(spark, data_dir))
 
 
 def kpi_dashboard_job(spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
+    """Show the state of the shop at a glance: the five KPIs in one long table."""
     return kpi_dashboard(read_orders(spark, data_dir), limit)

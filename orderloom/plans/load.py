@@ -202,6 +202,7 @@ def store_summary(orders: DataFrame) -> DataFrame:
 def append_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Add an export's new orders to the store, and return all that the store then holds."""
     store = working_copy(spark, data_dir, output)
     append_export(store, read_export(spark, data_dir))
     return store.read()
@@ -210,6 +211,7 @@ def append_order_documents_job(
 def rejected_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Keep what an insert would refuse for inspection, and explain each refusal."""
     quarantine = output or new_folder(spark, "quarantine")
     export = read_export(spark, data_dir)
     return quarantine_rejects(export, read_orders(spark, data_dir), quarantine)

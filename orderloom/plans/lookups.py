@@ -33,6 +33,7 @@ def find_orders(store: OrderStore, **conditions: str | None) -> DataFrame:
 def find_orders_by_status_job(
     spark: SparkSession, data_dir: str, status: str = "canceled", output: str | None = None
 ) -> DataFrame:
+    """List the orders in one status, by default the canceled ones."""
     return find_orders(working_copy(spark, data_dir, output), status=status)
 
 
@@ -43,12 +44,14 @@ def find_orders_by_place_job(
     city: str | None = "Vila Zorém",
     output: str | None = None,
 ) -> DataFrame:
+    """List the orders from a state, a city or both; pass ``None`` to leave one open."""
     return find_orders(working_copy(spark, data_dir, output), state=state, city=city)
 
 
 def find_orders_by_category_job(
     spark: SparkSession, data_dir: str, category: str = "board_games", output: str | None = None
 ) -> DataFrame:
+    """List the orders that include something from one category."""
     return find_orders(working_copy(spark, data_dir, output), category=category)
 
 
@@ -59,5 +62,6 @@ def find_orders_by_purchase_time_job(
     bought_before: str | None = "2023-12-04 12:00:00",
     output: str | None = None,
 ) -> DataFrame:
+    """List the orders placed from one moment up to, but not including, another."""
     store = working_copy(spark, data_dir, output)
     return find_orders(store, bought_from=bought_from, bought_before=bought_before)

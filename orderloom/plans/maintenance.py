@@ -184,12 +184,14 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
 def upsert_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Merge an export without a reload, and list what happened to every document."""
     return upsert_export(working_copy(spark, data_dir, output), read_export(spark, data_dir))
 
 
 def apply_order_updates_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Refresh stale statuses and times in the store from the change feed."""
     updates = read_typed(spark, data_dir, "order_updates")
     return apply_order_updates(working_copy(spark, data_dir, output), updates)
 
@@ -197,6 +199,7 @@ def apply_order_updates_job(
 def attach_late_rows_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Rescue the items and payments that came after their order had been loaded."""
     names = ("raw_orders", "raw_order_items", "raw_products", "raw_payments")
     tables = (read_typed(spark, data_dir, name) for name in names)
     return attach_late_rows(working_copy(spark, data_dir, output), *tables)
@@ -205,5 +208,6 @@ def attach_late_rows_job(
 def recategorize_stored_items_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Make stored items follow the catalog after products have changed category."""
     products = read_typed(spark, data_dir, "raw_products")
     return recategorize_stored_items(working_copy(spark, data_dir, output), products)

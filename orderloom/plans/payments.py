@@ -116,16 +116,20 @@ def category_payment_allocation(orders: DataFrame) -> DataFrame:
 
 
 def payment_mix_by_state_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow payment habits across regions and over time."""
     return payment_mix_by_state_month(read_orders(spark, data_dir))
 
 
 def payment_combinations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how buyers mix payment methods in a single order."""
     return payment_combinations(read_orders(spark, data_dir))
 
 
 def installment_schedule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project when the money of installment purchases comes in."""
     return installment_schedule(read_orders(spark, data_dir))
 
 
 def category_payment_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which goods each payment method pays for."""
     return category_payment_allocation(read_orders(spark, data_dir))

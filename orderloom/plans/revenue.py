@@ -299,40 +299,50 @@ def product_abc_classes(orders: DataFrame, a_pct: int = 80, b_pct: int = 95) ->
 
 
 def state_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the states side by side on all the main measures."""
     return state_scorecard(read_orders(spark, data_dir))
 
 
 def monthly_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the main measures from month to month."""
     return monthly_kpis(read_orders(spark, data_dir))
 
 
 def revenue_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much reported revenue belongs to orders that were never delivered."""
     return revenue_by_status(read_orders(spark, data_dir))
 
 
 def revenue_change_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each month's change in revenue to volume, price and the range of products sold."""
     return revenue_change_effects(read_orders(spark, data_dir))
 
 
 def revenue_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precompute every subtotal that a drill-down by month, state and category needs."""
     return revenue_cube(read_orders(spark, data_dir))
 
 
 def top_categories_per_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what sells best in each state."""
     return top_categories_per_state(read_orders(spark, data_dir))
 
 
 def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which products carry each category."""
     return top_products_per_category(read_orders(spark, data_dir))
 
 
 def revenue_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on cities although their names are typed in many ways."""
     return revenue_by_city(read_orders(spark, data_dir))
 
 
 def daily_revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each category a daily series without holes, ready to chart."""
     return daily_revenue_trend(read_orders(spark, data_dir))
 
 
 def product_abc_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate the few products that bring most revenue from the long tail."""
     return product_abc_classes(read_orders(spark, data_dir))

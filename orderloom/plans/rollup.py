@@ -75,6 +75,7 @@ def _contributions(documents: DataFrame, sign: int) -> DataFrame:
 def incremental_revenue_rollup_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Update the saved revenue totals for an export without summarizing everything again."""
     stored = read_orders(spark, data_dir)
     names = ("raw_orders", "raw_order_items", "raw_customers", "raw_products")
     rollup = RevenueRollup(spark, output or new_folder(spark, "rollup"))

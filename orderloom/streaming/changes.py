@@ -140,16 +140,19 @@ def _overdue_at(orders: DataFrame, end: Column) -> DataFrame:
 def stream_order_state_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Keep the present status and times of every order in the change feed."""
     return OrderState(spark, output).catch_up(stream_typed(spark, data_dir, "order_updates"))
 
 
 def stream_status_windows_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Follow the daily volume of changes and how many are published late."""
     return StatusWindows(spark, output).catch_up(stream_typed(spark, data_dir, "order_updates"))
 
 
 def stream_overdue_orders_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Raise, and withdraw, alerts for broken delivery promises."""
     return OverdueOrders(spark, output).catch_up(stream_typed(spark, data_dir, "order_updates"))

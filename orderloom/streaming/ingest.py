@@ -112,6 +112,7 @@ class OrderPaymentMatch(StreamJob):
 def stream_order_ingest_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Load order files as they arrive instead of waiting for the next export."""
     job = OrderIngest(spark, read_export(spark, data_dir), output)
     return job.catch_up(stream_typed(spark, data_dir, "raw_orders"))
 
@@ -119,6 +120,7 @@ def stream_order_ingest_job(
 def stream_revenue_by_category_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Follow category revenue from item files as they arrive."""
     job = LiveCategoryRevenue(spark, read_typed(spark, data_dir, "raw_products"), output)
     return job.catch_up(stream_typed(spark, data_dir, "raw_order_items"))
 
@@ -126,5 +128,6 @@ def stream_revenue_by_category_job(
 def stream_order_payment_match_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Follow which orders are paid, which are not, and which payments have no order."""
     feeds = (stream_typed(spark, data_dir, name) for name in ("raw_orders", "raw_payments"))
     return OrderPaymentMatch(spark, output).catch_up(*feeds)

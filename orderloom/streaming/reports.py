@@ -159,10 +159,12 @@ class RepeatCustomers(StreamJob):
 def stream_kpi_dashboard_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Keep the dashboard up to date without reading the whole store again."""
     return LiveDashboard(spark, output).catch_up(stream_table(spark, data_dir, "stored_orders"))
 
 
 def stream_repeat_customers_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Notice when an account places its second order."""
     return RepeatCustomers(spark, output).catch_up(stream_table(spark, data_dir, "stored_orders"))
