@@ -53,9 +53,18 @@ def sum_cents(amounts: Column | str) -> Column:
     )
 
 
+def unnest(
+    orders: DataFrame, list_name: str, fields: Sequence[str], *carried: Column | str
+) -> DataFrame:
+    """One row per element of a list: the ``carried`` document columns and its ``fields``."""
+    # Selecting first computes the carried columns once per document and keeps the scan narrow.
+    narrow = orders.select(*carried, *(f"{list_name}.{name}" for name in fields))
+    return narrow.select(*narrow.columns[: len(carried)], F.inline(F.arrays_zip(*fields)))
+
+
 def item_rows(orders: DataFrame, *carried: Column | str, fields: Sequence[str] = ()) -> DataFrame:
     """One row per item: the ``carried`` document columns, its ``fields`` and ``revenue_cents``."""
-    items = orders.select(*carried, F.inline(item_fields(*fields, "price", "freight_value")))
+    items = unnest(orders, "items", [*fields, "price", "freight_value"], *carried)
     return items.withColumn("revenue_cents", revenue_cents())
 
 
@@ -88,7 +97,7 @@ def payment_rows(
     orders: DataFrame, *carried: Column | str, fields: Sequence[str] = ("payment_type",)
 ) -> DataFrame:
     """One row per payment: the ``carried`` document columns, its ``fields`` and ``value_cents``."""
-    payments = orders.select(*carried, F.inline(payment_fields(*fields, "payment_value")))
+    payments = unnest(orders, "payments", [*fields, "payment_value"], *carried)
     return payments.withColumn("value_cents", cents("payment_value"))
 
 

@@ -22,7 +22,7 @@ def cents(amount: Column | str) -> Column:
     amount = _column(amount)
     scaled = amount * 100
     nearest = F.rint(scaled)
-    exact = (amount.try_cast("decimal(30,2)") * 100).cast("long")
+    exact = (amount.cast("decimal(30,2)") * 100).cast("long")
     return F.when(F.abs(scaled - nearest) < 0.25, nearest.cast("long")).otherwise(exact)
 
 

@@ -1,5 +1,7 @@
 """Times without a zone. No expression here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,16 @@ def parse_time(text: Column, time_format: str | None = None) -> Column:
     return time_literal("1970-01-01") + since_epoch
 
 
-def time_literal(value: object) -> Column:
+def time_literal(value: date | str) -> Column:
     """A date, a datetime or its ISO text as a timestamp without a zone."""
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def day_literal(value: date | str | None) -> Column:
+    """A date or its ISO text as a date."""
+    return F.lit(None if value is None else str(value)).cast("date")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(time), "month")

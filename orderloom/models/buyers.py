@@ -7,6 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import day_literal
 from orderloom.models.fitting import fit_and_save, positive_chance
 from orderloom.plans.customers import purchases, rfm_profiles
 from orderloom.sources.tables import read_orders
@@ -24,12 +25,11 @@ def buying_habits(orders: DataFrame, cutoff: str, months_earlier: int = 0) -> Da
 
     The day is ``months_earlier`` months before ``cutoff``.
     """
-    today = F.add_months(F.lit(cutoff).cast("date"), -months_earlier)
-    horizon = F.add_months(F.lit(cutoff).cast("date"), HORIZON_MONTHS - months_earlier)
+    today = F.add_months(day_literal(cutoff), -months_earlier)
+    horizon = F.add_months(day_literal(cutoff), HORIZON_MONTHS - months_earlier)
     day = F.to_date("purchase_timestamp")
-    ages = purchases(orders).where(day < horizon).select(
-        "unique_id", F.when(day < today, F.datediff(today, day)).alias("age")
-    )
+    age = F.when(day < today, F.datediff(today, day)).alias("age")
+    ages = purchases(orders).where(day < horizon).select("unique_id", age)
     habits = ages.groupBy("unique_id").agg(
         F.count("age").alias("past_orders"),
         F.bool_or(F.isnull("age")).alias("bought_again"),

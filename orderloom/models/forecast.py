@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money, total
+from orderloom.functions.times import day_literal
 from orderloom.operators.joins import join_groups
 from orderloom.plans.revenue import daily_category_cents
 from orderloom.sources.tables import read_orders
@@ -24,7 +25,7 @@ def forecast_category_revenue(orders: DataFrame, start: str, days: int = 28) ->
 
     Only orders bought before ``start`` shape the forecast.
     """
-    first_day = F.lit(start).cast("date")
+    first_day = day_literal(start)
     last_day = F.date_add(first_day, days - 1)
     sales = checkpoint(daily_category_cents(orders).where(F.col("day") <= last_day))
 

@@ -11,7 +11,7 @@ best ``k`` others among the first ``n + k``, so looking only there gives the exa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.documents import item_fields
+from orderloom.functions.documents import unnest
 from orderloom.functions.text import null_safe_key
 from orderloom.functions.times import time_literal
 from orderloom.operators.joins import lookup_join
@@ -32,11 +32,9 @@ def recommend_products(history: DataFrame, count: int = 5, smoothing: float = 5.
 
     The shop's overall taste weighs as much as ``smoothing`` products of the person's own.
     """
-    bought = history.where(F.isnotnull("customer.unique_id")).select(
-        "customer.unique_id", F.inline(item_fields("product_id", "product_category"))
-    )
+    bought = unnest(history, "items", ["product_id", "product_category"], "customer.unique_id")
     owned = save(
-        bought.where(F.isnotnull("product_id"))
+        bought.where(F.isnotnull("unique_id") & F.isnotnull("product_id"))
         .groupBy("unique_id", "product_id")
         .agg(F.min(F.nullif("product_category", F.lit(UNKNOWN_CATEGORY))).alias("category"))
     )

@@ -20,7 +20,7 @@ def stratified_sample(
 
     The rows whose unique ``key`` hashes lowest are drawn, so row order does not matter. A
     histogram of the hashes' leading bits finds the band in which a stratum's quota runs out.
-    Lower bands are taken whole, and only that one, a 65,536th of the stratum, is sorted.
+    Higher bands are dropped in the scan, and no window holds more than a 65,536th of a stratum.
     """
     ticket = F.xxhash64(F.lit(seed), key)
     band = F.shiftright(ticket, 64 - _BAND_BITS)
@@ -38,12 +38,11 @@ def stratified_sample(
         .select("_stratum", F.col("_band").alias("_last_band"), "_places", "weight")
     )
 
-    placed = lookup_join(ticketed, save(last_bands), "_stratum", "inner")
-    certain = placed.where(F.col("_band") < F.col("_last_band"))
-    contested = (
-        placed.where(F.col("_band") == F.col("_last_band"))
-        .withColumn("_place", F.row_number().over(whole.orderBy(ticket, key)))
-        .where(F.col("_place") <= F.col("_places"))
+    place = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy(ticket, key))
+    return (
+        lookup_join(ticketed, save(last_bands), "_stratum", "inner")
+        .where(F.col("_band") <= F.col("_last_band"))
+        .withColumn("_place", place)
+        .where((F.col("_band") < F.col("_last_band")) | (F.col("_place") <= F.col("_places")))
+        .select(*frame.columns, "weight")
     )
-    columns = [*frame.columns, "weight"]
-    return certain.select(*columns).unionByName(contested.select(*columns))

@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.documents import delay_seconds, order_cents
+from orderloom.functions.documents import delay_seconds, order_cents, unnest
 from orderloom.functions.money import money, percent, total_money
 from orderloom.functions.text import most_frequent
-from orderloom.functions.times import DAY, days_between, month_of
+from orderloom.functions.times import DAY, day_literal, days_between, month_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.quantiles import exact_quantiles
@@ -78,12 +78,12 @@ def customer_lifetime_summary(orders: DataFrame) -> DataFrame:
         F.max("latest")["state"].alias("last_state"),
     )
     favourites = (
-        known.select("customer.unique_id", F.explode("items.product_category").alias("category"))
-        .where(F.col("category") != UNKNOWN_CATEGORY)
-        .groupBy("unique_id", "category")
+        unnest(known, "items", ["product_category"], "customer.unique_id")
+        .where(F.col("product_category") != UNKNOWN_CATEGORY)
+        .groupBy("unique_id", "product_category")
         .count()
         .groupBy("unique_id")
-        .agg(most_frequent("category", "count").alias("top_category"))
+        .agg(most_frequent("product_category", "count").alias("top_category"))
     )
     return profiles.join(favourites, "unique_id", "left")
 
@@ -127,7 +127,7 @@ def rfm_profiles(orders: DataFrame) -> DataFrame:
             total_money("order_cents").alias("monetary"),
         )
     )
-    today = F.lit(persons.agg(F.max("last_day")).first()[0]).cast("date")
+    today = day_literal(persons.agg(F.max("last_day")).first()[0])
     recency = F.datediff(today, "last_day").alias("recency_days")
     return persons.select("unique_id", recency, "frequency", "monetary")
 

@@ -9,6 +9,7 @@ from orderloom.functions.documents import (
     delay_seconds,
     order_cents,
     purchase_month,
+    unnest,
     with_finite_amounts,
 )
 from orderloom.functions.money import money
@@ -33,12 +34,10 @@ _MERGE_GROUPS = 256
 
 def buyer_sketches(orders: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the persons who bought in each category and month."""
-    bought = dated_person_orders(orders).select(
-        F.explode("items.product_category").alias("product_category"),
-        purchase_month(),
-        # The sketch skips empty text, which is a valid id, so it is given a hash instead.
-        F.xxhash64("customer.unique_id").alias("person"),
-    )
+    # The sketch skips empty text, which is a valid id, so it is given a hash instead.
+    person = F.xxhash64("customer.unique_id").alias("person")
+    known = dated_person_orders(orders)
+    bought = unnest(known, "items", ["product_category"], purchase_month(), person)
     sketch = F.hll_sketch_agg("person", _HLL_LOG_REGISTERS).alias("sketch")
     return bought.groupBy("product_category", "purchase_month").agg(sketch)
 
@@ -84,6 +83,7 @@ def approx_best_sellers(items: DataFrame) -> DataFrame:
         F.count("*").alias("units"),
         F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})").alias("sketch"),
     )
+    # Grouping by a constant gives no row for no input, where a plain aggregate gives an empty one.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("units").alias("all_units"), F.expr("approx_top_k_combine(sketch)").alias("sketch")
     )

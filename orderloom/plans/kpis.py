@@ -1,12 +1,9 @@
-"""The five KPIs and the dashboard that shows them together.
+"""The five KPIs, each by itself. ``orderloom.plans.dashboard`` computes them together.
 
 Orders of every status count, canceled ones too; filter the documents first to leave some out.
 Revenue is price plus freight and ignores payments.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ def revenue_by_category(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
         .groupBy("product_category")
         .agg(total_money("revenue_cents").alias("total_revenue"), F.count("*").alias("items_count"))
     )
-    return top_by_revenue(totals, "product_category", limit)
+    return _top_by_revenue(totals, "product_category", limit)
 
 
 def revenue_by_state(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
@@ -35,7 +32,7 @@ def revenue_by_state(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
         .groupBy("state")
         .agg(total_money("revenue_cents").alias("total_revenue"))
     )
-    return top_by_revenue(totals, "state", limit)
+    return _top_by_revenue(totals, "state", limit)
 
 
 def avg_delivery_delay(orders: DataFrame) -> DataFrame:
@@ -60,26 +57,13 @@ def repeat_customer_rate(orders: DataFrame, key: str = "id") -> DataFrame:
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Each payment type's number of payments, their value and their share of all payments."""
-    totals = (
+    # The window comes after the grouping, so it holds one row per payment type.
+    return (
         payment_rows(orders)
         .groupBy("payment_type")
         .agg(F.count("*").alias("count"), total_money("value_cents").alias("total_value"))
-    )
-    return with_payment_shares(totals)
-
-
-def top_by_revenue(totals: DataFrame, key: str, limit: int = TOP_LIMIT) -> DataFrame:
-    """The ``limit`` rows with the greatest ``total_revenue``; ties go to the lesser key."""
-    if limit < 1:
-        raise ValueError(f"limit must be at least 1, not {limit}")
-    return totals.orderBy(F.desc("total_revenue"), F.asc_nulls_last(key)).limit(limit)
-
-
-def with_payment_shares(totals: DataFrame) -> DataFrame:
-    """Add each type's ``percentage`` to a table of one row per type, most frequent first."""
-    share = percent("count", F.sum("count").over(Window.partitionBy()))
-    return totals.withColumn("percentage", share).orderBy(
-        F.desc("count"), F.asc_nulls_last("payment_type")
+        .withColumn("percentage", percent("count", F.sum("count").over(Window.partitionBy())))
+        .orderBy(F.desc("count"), F.asc_nulls_last("payment_type"))
     )
 
 
@@ -94,27 +78,16 @@ def all_kpis(orders: DataFrame, limit: int = TOP_LIMIT) -> dict[str, DataFrame]:
     }
 
 
-def as_report(kpis: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack KPI results into rows of ``kpi``, ``dimension``, ``metric`` and ``value``.
-
-    A result's text column, if it has one, is its dimension. Its other columns are metrics.
-    """
-
-    def long_form(name: str, result: DataFrame) -> DataFrame:
-        metrics = [column for column, kind in result.dtypes if kind != "string"]
-        dimension = next((F.col(c) for c in result.columns if c not in metrics), F.lit(None))
-        return result.select(
-            F.lit(name).alias("kpi"),
-            dimension.cast("string").alias("dimension"),
-            *(F.col(metric).cast("double") for metric in metrics),
-        ).unpivot(["kpi", "dimension"], metrics, "metric", "value")
-
-    return reduce(DataFrame.unionByName, (long_form(*entry) for entry in kpis.items()))
+def checked_limit(limit: int) -> int:
+    """The length of a ranking, which must be at least 1."""
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
+    return limit
 
 
-def kpi_dashboard(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
-    """All five KPIs as one report table."""
-    return as_report(all_kpis(orders, limit))
+def _top_by_revenue(totals: DataFrame, key: str, limit: int) -> DataFrame:
+    ranked = totals.orderBy(F.desc("total_revenue"), F.asc_nulls_last(key))
+    return ranked.limit(checked_limit(limit))
 
 
 def revenue_by_category_job(
@@ -142,8 +115,3 @@ def repeat_customer_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the payment methods by use and by money taken."""
     return payment_mix(read_orders(spark, data_dir))
-
-
-def kpi_dashboard_job(spark: SparkSession, data_dir: str, limit: int = TOP_LIMIT) -> DataFrame:
-    """Show the state of the shop at a glance: the five KPIs in one long table."""
-    return kpi_dashboard(read_orders(spark, data_dir), limit)

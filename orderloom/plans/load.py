@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.documents import order_cents, purchase_month, with_finite_amounts
 from orderloom.functions.money import total, total_money
 from orderloom.operators.joins import lookup_join
+from orderloom.plans.dashboard import kpi_dashboard
 from orderloom.plans.documents import attach_lists, least_headers, order_headers
-from orderloom.plans.kpis import kpi_dashboard
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
 from orderloom.sources.csv_export import CsvExport
 from orderloom.sources.store import OrderStore, working_copy

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
-from orderloom.functions.documents import item_fields
+from orderloom.functions.documents import unnest
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.documents import (
     attach_lists,
@@ -156,7 +156,7 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
     Returns the item lists of the documents that changed, with the number of ``changed_items``.
     """
     before = store.read()
-    items = before.select("_id", F.inline(item_fields("product_id", "product_category")))
+    items = unnest(before, "items", ["product_id", "product_category"], "_id")
     corrections = (
         lookup_join(items, current_categories(products), "product_id", "inner")
         .where(~F.col("product_category").eqNullSafe(F.col("current_category")))

@@ -14,10 +14,11 @@ from orderloom.functions.documents import (
     order_cents,
     purchase_month,
     sum_cents,
+    unnest,
 )
 from orderloom.functions.money import cents, money, percent, total, total_money
 from orderloom.functions.text import most_frequent, spelling_key
-from orderloom.functions.times import DAY, in_units
+from orderloom.functions.times import DAY, day_literal, in_units
 from orderloom.operators.joins import join_groups
 from orderloom.operators.windows import sliced_window, so_far, whole_group
 from orderloom.sources.tables import read_orders
@@ -27,7 +28,7 @@ from orderloom.sources.workspace import checkpoint
 def state_scorecard(orders: DataFrame) -> DataFrame:
     """Orders, revenue, delay, repeat rate and leading payment type of every customer state."""
     leading_types = (
-        orders.select("customer.state", F.explode("payments.payment_type").alias("payment_type"))
+        unnest(orders, "payments", ["payment_type"], "customer.state")
         .groupBy("state", "payment_type")
         .count()
         .groupBy("state")
@@ -109,9 +110,7 @@ def revenue_change_effects(orders: DataFrame) -> DataFrame:
     Items without a revenue are left out. Months run from the shop's second to its last.
     """
     dated = orders.where(F.isnotnull("order.purchase_timestamp"))
-    months = dated.select(purchase_month()).agg(
-        F.struct(F.min("purchase_month").alias("first"), F.max("purchase_month").alias("last"))
-    )
+    first_month, last_month = dated.agg(F.min(purchase_month()), F.max(purchase_month())).first()
     product = ["product_category", "product_id"]
     sold = item_rows(dated, purchase_month(), fields=product).where(F.isnotnull("revenue_cents"))
 
@@ -139,8 +138,7 @@ def revenue_change_effects(orders: DataFrame) -> DataFrame:
         total_money(F.when(units_before == 0, now)).alias("gained_revenue"),
         total_money(F.when(units == 0, -before)).alias("lost_revenue"),
     )
-    span = months.scalar()
-    return effects.where((month > span["first"]) & (month <= span["last"]))
+    return effects.where((month > day_literal(first_month)) & (month <= day_literal(last_month)))
 
 
 def revenue_cube(orders: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class RevenueRollup:
             F.col("listings").alias("items_count"),
             (F.col("listings") * F.col("revenue_cents")).alias("revenue_cents"),
         )
-        removed = _contributions(stored.join(arriving, "_id", "left_semi"), -1)
+        removed = _contributions(stored, -1).join(arriving, "_id", "left_semi").drop("_id")
         add_to_totals(self._table, added.unionByName(removed), _KEYS, Batch(f"export {name}"))
 
     def read(self) -> DataFrame:
@@ -64,8 +64,9 @@ class RevenueRollup:
 
 
 def _contributions(documents: DataFrame, sign: int) -> DataFrame:
-    items = item_rows(documents, purchase_month(), "customer.state", fields=["product_category"])
-    return items.select(
+    carried = ("_id", purchase_month(), "customer.state")
+    return item_rows(documents, *carried, fields=["product_category"]).select(
+        "_id",
         *_KEYS,
         F.lit(sign).alias("items_count"),
         (sign * F.col("revenue_cents")).alias("revenue_cents"),

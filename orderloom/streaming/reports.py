@@ -1,106 +1,48 @@
 """Streams of inserted documents: the live dashboard and the list of repeat customers."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import ArrayType
 
-from orderloom.functions.documents import delay_seconds, item_rows, payment_rows
-from orderloom.functions.money import money, percent
 from orderloom.functions.text import null_safe_key
-from orderloom.functions.times import DAY, in_units
 from orderloom.operators.totals import add_to_totals
-from orderloom.plans.kpis import as_report, top_by_revenue, with_payment_shares
-from orderloom.schemas import AMOUNT, LONG, TEXT, TIME, record
+from orderloom.plans import dashboard
+from orderloom.schemas import LONG, TEXT, TIME, record
 from orderloom.sources.tables import stream_table
 from orderloom.sources.versioned import Batch
 from orderloom.sources.workspace import save
 from orderloom.streaming.base import StreamJob
 
-_EXACT = DecimalType(28, 6)
-_TOTALS = record(kpi=TEXT, dimension=TEXT, count=LONG, amount=_EXACT)
-_REPORT = record(kpi=TEXT, dimension=TEXT, metric=TEXT, value=AMOUNT)
-
 
 class LiveDashboard(StreamJob):
-    """Keeps the report of all five KPIs current, at a cost that follows the batch's size.
+    """Keeps the report of all five KPIs current by adding each batch to the dashboard's totals.
 
-    Every KPI comes down to a ``count`` and an ``amount`` per dimension that batches add to: items
-    and their cents, deliveries and their seconds of delay, accounts and those that have repeated.
+    Only the repeat rate needs a memory of the past: the number of orders of every account.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self._accounts = self.keyed_table("accounts", record(account=TEXT, orders=LONG))
-        self._totals = self.table("totals", _TOTALS)
-        self._report = self.table("report", _REPORT)
+        self._totals = self.table("totals", dashboard.TOTALS)
+        self._report = self.table("report", dashboard.REPORT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        account = null_safe_key("customer.id").alias("account")
-        arriving = save(rows.groupBy(account).count())
-        accounts = (
-            arriving.join(self._accounts.read(arriving), "account", "left")
-            .select("account", F.coalesce("orders", F.lit(0)).alias("before"), "count")
-            .withColumn("orders", F.col("before") + F.col("count"))
-        )
+        arriving = save(rows.groupBy(null_safe_key("customer.id").alias("account")).count())
+        accounts = arriving.join(self._accounts.read(arriving), "account", "left")
+        before = F.coalesce("orders", F.lit(0))
+        after = before + F.col("count")
+
+        repeats = dashboard.account_totals(accounts, before, after)
+        gains = dashboard.order_totals(rows).unionByName(repeats)
         # The totals go first, because they need the accounts as they were before this batch.
-        add_to_totals(self._totals, _contributions(rows, accounts), ["kpi", "dimension"], batch)
-        self._accounts.upsert(accounts, batch)
-        self._report.replace(as_report(_finished_kpis(self._totals.read())), batch)
+        add_to_totals(self._totals, gains, ["kpi", "dimension"], batch)
+        self._accounts.upsert(accounts.withColumn("orders", after), batch)
+        self._report.replace(dashboard.report(self._totals.read()), batch)
 
     def read(self) -> DataFrame:
         return self._report.read()
 
 
-def _contributions(documents: DataFrame, accounts: DataFrame) -> DataFrame:
-    def part(kpi: str, rows: DataFrame, dimension: str | None, counted: Column, amount: Column):
-        key = F.col(dimension) if dimension else F.lit(None).cast(TEXT)
-        return (
-            rows.groupBy(key.alias("dimension"))
-            .agg(F.count_if(counted).alias("count"), F.sum(amount).cast(_EXACT).alias("amount"))
-            .withColumn("kpi", F.lit(kpi))
-        )
-
-    items = item_rows(documents, "customer.state", fields=["product_category"])
-    always, revenue, before = F.lit(True), F.col("revenue_cents"), F.col("before")
-    now_repeats = ((before < 2) & (F.col("orders") >= 2)).cast("int")
-    parts = [
-        part("revenue_by_category", items, "product_category", always, revenue),
-        part("revenue_by_state", items, "state", always, revenue),
-        part("avg_delivery_delay", documents, None, delay_seconds().isNotNull(), delay_seconds()),
-        part("repeat_customer_rate", accounts, None, before == 0, now_repeats),
-        part("payment_mix", payment_rows(documents), "payment_type", always, F.col("value_cents")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _finished_kpis(totals: DataFrame) -> dict[str, DataFrame]:
-    dimension, count, amount = F.col("dimension"), F.col("count"), F.col("amount").cast("double")
-    shapes = {
-        "revenue_by_category": {
-            "product_category": dimension,
-            "total_revenue": money(amount),
-            "items_count": count,
-        },
-        "revenue_by_state": {"state": dimension, "total_revenue": money(amount)},
-        "avg_delivery_delay": {"avg_delay": in_units(amount, DAY) / count},
-        "repeat_customer_rate": {"repeat_customer_rate_pct": percent(amount, count)},
-        "payment_mix": {"payment_type": dimension, "count": count, "total_value": money(amount)},
-    }
-    kpis = {
-        name: totals.where((F.col("kpi") == name) & (count > 0)).select(
-            *(value.alias(column) for column, value in shape.items())
-        )
-        for name, shape in shapes.items()
-    }
-    return kpis | {
-        "revenue_by_category": top_by_revenue(kpis["revenue_by_category"], "product_category"),
-        "revenue_by_state": top_by_revenue(kpis["revenue_by_state"], "state"),
-        "payment_mix": with_payment_shares(kpis["payment_mix"]),
-    }
-
-
 class RepeatCustomers(StreamJob):
     """Lists the accounts with two or more orders, and when the second was placed.
 

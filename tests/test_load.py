@@ -8,12 +8,13 @@ import pytest
 from orderloom.cli import main
 from orderloom.plans import kpis
 from orderloom.plans.audits import profile_export
+from orderloom.plans.dashboard import kpi_dashboard
 from orderloom.plans.load import full_refresh, load_and_report, reject_log, store_summary
 from orderloom.schemas import DOCUMENT
 from orderloom.sources.csv_export import CsvExport, ExportError, write_csv
 from orderloom.sources.files import Folder
 from orderloom.sources.store import OrderStore
-from orderloom.sources.tables import Export, read_export, read_table
+from orderloom.sources.tables import Export, read_export, read_orders, read_table
 from orderloom.statements import all_statements, with_views
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.shops import document, frame
@@ -141,6 +142,16 @@ def test_limit(loaded, ranking):
         ranking(loaded.read(), limit=0)
 
 
+def test_the_dashboard_shows_what_each_kpi_returns_by_itself(spark, awkward_dir):
+    orders, expected = read_orders(spark, awkward_dir), {}
+    for name, result in kpis.all_kpis(orders, limit=4).items():
+        dimension = next((column for column, kind in result.dtypes if kind == "string"), None)
+        for row in result.toArrow().to_pylist():
+            label = row.pop(dimension, None)
+            expected |= {(name, label, metric): value for metric, value in row.items()}
+    assert {row[:3]: row[3] for row in rows_of(kpi_dashboard(orders, limit=4))} == expected
+
+
 def test_store_summary(loaded):
     summary = {month.month: rest for month, *rest in rows_of(store_summary(loaded.read()))}
     assert summary == {1: [1, 2, 3, 132.5], 2: [2, 2, 2, 85], 3: [2, 1, 1, 8.25], 4: [1, 1, 2, 44]}
@@ -167,7 +178,7 @@ def test_an_empty_export_empties_the_store(tmp_path, old_store):
     headers = {source: text.splitlines()[0] for source, text in SOURCES.items()}
     assert full_refresh(export_in(tmp_path, **headers), old_store).joined_rows == 0
     assert ids_in(old_store) == []
-    assert kpis.kpi_dashboard(old_store.read()).collect() == []
+    assert kpi_dashboard(old_store.read()).collect() == []
 
 
 @pytest.mark.parametrize(

@@ -60,6 +60,20 @@ def test_reports_scan_once_and_only_needed_fields(planner, sample_dir, name, shu
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "widths"),
+    [
+        ("kpi_dashboard", [1, 8]),
+        ("state_scorecard", [2, 6]),
+        ("customer_lifetime_summary", [2, 7]),
+        ("revenue_change_effects", [5]),
+    ],
+)
+def test_scans_stay_narrow_beside_an_unnested_list(planner, sample_dir, name, widths):
+    scans = re.findall("FileScan.*", plan_of(JOBS[name](planner, sample_dir)))
+    assert sorted(len(fields_read(scan)) for scan in scans) == widths
+
+
 def test_documents_shuffle_each_table_once_per_join_key(planner, sample_dir):
     plan = plan_of(JOBS["order_documents"](planner, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (5, 7)
