@@ -76,7 +76,8 @@ def fit_segments(
     stages = [
         VectorAssembler(inputCols=_RFM_AXES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01),
+        # The block solver fails when there are fewer different points than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row"),
     ]
     return fit_and_save(stages, _with_rfm_axes(profiles), path)
 

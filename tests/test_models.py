@@ -7,11 +7,15 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from orderloom.jobs import all_jobs
+from orderloom.models.catalog import predict_categories, product_listings
+from orderloom.schemas import RAW_PRODUCTS
 from orderloom.statements import with_views
 from tests.comparing import rows_of, run_sql
 from tests.running import started_checks
+from tests.shops import document, frame, write_tables
 
 JOBS = all_jobs()
 
@@ -233,3 +237,19 @@ def test_shelves_give_the_same_top_five_as_scoring_every_product(on_awkward, awk
         assert ranks == (1, 2, 3, 4, 5)[: len(scores)] and len(set(picks)) == len(picks)
         assert pick_scores == pytest.approx([scores[product] for product in picks])
         assert pick_scores == pytest.approx(sorted(scores.values(), reverse=True)[:5])
+
+
+def test_equal_buyers_share_a_segment_even_if_they_are_all_there_is(spark, tmp_path):
+    write_tables(tmp_path, {"stored_orders": [document(name, person=name) for name in "ab"]})
+    assert [row[-1] for row in rows_of(JOBS["customer_segments"](spark, str(tmp_path)))] == [0, 0]
+
+
+def test_a_saved_category_model_reads_new_descriptions_to_their_end(spark, tmp_path):
+    known = [("p7", "toys", "soft bear", None), ("p8", "tools", "steel drill", None)]
+    write_tables(tmp_path, {"raw_products": known})
+    JOBS["unknown_category_fill"](spark, str(tmp_path), output=str(tmp_path / "model"))
+
+    new = [(word, None, "filler " * 20_000 + word, None) for word in ("bear", "drill")]
+    listings = product_listings(frame(spark, RAW_PRODUCTS, new))
+    predicted = predict_categories(PipelineModel.load(str(tmp_path / "model")), listings)
+    assert rows_of(predicted) == [("bear", None, "toys"), ("drill", None, "tools")]
