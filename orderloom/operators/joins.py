@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Any key beyond the 1,000 largest holds under a thousandth of the rows and is joined as usual.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -32,8 +32,7 @@ def hot_keys(frame: DataFrame, key: str, min_rows: int | None = None) -> list:
 
     The list only steers how work is spread. No result depends on what is in it.
     """
-    if min_rows is None:
-        min_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    min_rows = min_rows or _hot_key_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
@@ -91,9 +90,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose output far exceeds its input, spread over all tasks by output size."""
-    tasks = shuffle_partitions(left.sparkSession)
-    hot = [] if fits_broadcast(right) else hot_keys(left, key, min_rows=max(1_000, 4 * tasks))
-    return salted_join(left.repartition(tasks, *left.columns), right, key, hot, "inner")
+    spark = left.sparkSession
+    hot = [] if fits_broadcast(right) else hot_keys(left, key, max(1_000, _salt_count(spark)))
+    spread = left.repartition(shuffle_partitions(spark), *left.columns)
+    return salted_join(spread, right, key, hot, "inner")
 
 
 def join_groups(
@@ -111,15 +111,23 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
 
 
-def _salted(
-    frame: DataFrame, key: str, dealt: Sequence = (), repeated: Sequence = ()
-) -> DataFrame:
+def _salt_count(spark: SparkSession) -> int:
+    return _SALTS_PER_TASK * shuffle_partitions(spark)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    """The size from which a key is salted: by default, well above the copies that salting adds."""
+    default = max(10_000, 10 * _salt_count(spark))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(default)))
+
+
+def _salted(frame: DataFrame, key: str, dealt: Sequence = (), repeated: Sequence = ()) -> DataFrame:
     """Add a salt: any one to rows of ``dealt`` keys, each in turn to ``repeated`` ones, else 0.
 
     A salt does not depend on row order, so a retried task sends every row where it did before.
     The task's number goes into it to part exact copies.
     """
-    salts = 4 * shuffle_partitions(frame.sparkSession)
+    salts = _salt_count(frame.sparkSession)
     salt = F.lit(0)
     if dealt:
         any_salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), F.lit(salts))

@@ -90,7 +90,7 @@ def screen(offers: DataFrame, stored: DataFrame | None = None) -> Verdicts:
 
 
 def reject_log(store: OrderStore) -> VersionedTable:
-    """The rejects of the store's last full refresh and of every insert since."""
+    """The rejects of the store's last full refresh and of every load since."""
     return VersionedTable(store.spark, f"{store.root}/rejects", _REJECTS)
 
 
@@ -106,8 +106,7 @@ def replace_store(store: OrderStore, export: Export) -> LoadReport:
     headers, rejects, report = screen(least_headers(export.orders, export.customers))
     store.replace_all(attach_lists(headers, export))
     reject_log(store).replace(rejects)
-    log.info("refreshed %s: %s", store.root, report)
-    return report
+    return _logged(report, store)
 
 
 def full_refresh(source: CsvExport, store: OrderStore) -> LoadReport:
@@ -120,11 +119,13 @@ def full_refresh(source: CsvExport, store: OrderStore) -> LoadReport:
         return replace_store(store, export)
 
 
-def load_and_report(spark: SparkSession, source: CsvExport | str, store_root: str) -> DataFrame:
-    """The main entry point: run the load, then compute the dashboard from the written store."""
+def load_and_report(
+    spark: SparkSession, source: CsvExport | str, store_root: str
+) -> tuple[LoadReport, DataFrame]:
+    """The main entry point: load, then return the counts and the dashboard of the written store."""
     store = OrderStore(spark, store_root)
-    full_refresh(source if isinstance(source, CsvExport) else CsvExport(source), store)
-    return kpi_dashboard(store.read())
+    report = full_refresh(source if isinstance(source, CsvExport) else CsvExport(source), store)
+    return report, kpi_dashboard(store.read())
 
 
 def append_export(store: OrderStore, export: Export, batch: Batch | None = None) -> LoadReport:
@@ -154,8 +155,13 @@ def _insert(
         reject_log(store).append(verdicts.rejects, batch)
     if verdicts.report.documents_stored:
         store.append(documents, batch)
-    log.info("appended to %s: %s", store.root, verdicts.report)
-    return verdicts.report
+    return _logged(verdicts.report, store)
+
+
+def _logged(report: LoadReport, store: OrderStore) -> LoadReport:
+    level = logging.WARNING if report.documents_rejected else logging.INFO
+    log.log(level, "load into %s: %s", store.root, report)
+    return report
 
 
 def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:

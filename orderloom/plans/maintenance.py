@@ -17,7 +17,7 @@ from orderloom.plans.documents import (
     least_headers,
     with_order_fields,
 )
-from orderloom.plans.load import screen
+from orderloom.plans.load import reject_log, screen
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_typed
 from orderloom.sources.versioned import VersionedTable
@@ -32,13 +32,13 @@ def upsert_export(store: OrderStore, export: Export) -> DataFrame:
     Returns one row per document of the merged store, with the ``action`` taken and, for a
     replaced document, the parts that ``changed``.
     """
-    before = store.read()
-    headers = screen(least_headers(export.orders, export.customers)).accepted
+    headers, rejects, _ = screen(least_headers(export.orders, export.customers))
     batch = save(attach_lists(headers, export))
-    store.upsert(batch)
+    outgoing = save(store.upsert(batch))
+    reject_log(store).append(rejects)
 
     differing = (F.when(~F.col(part).eqNullSafe(F.col(f"old.{part}")), part) for part in _PARTS)
-    replaced = batch.join(before.select("_id", F.struct(*_PARTS).alias("old")), "_id").select(
+    replaced = batch.join(outgoing.select("_id", F.struct(*_PARTS).alias("old")), "_id").select(
         "_id", F.concat_ws(",", *differing).alias("changed")
     )
     action = F.when(F.isnull("changed"), "inserted").otherwise("replaced")
@@ -157,16 +157,12 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
     """
     before = store.read()
     items = unnest(before, "items", ["product_id", "product_category"], "_id")
+    moved = F.map_from_entries(F.collect_set(F.struct("product_id", "current_category")))
     corrections = (
         lookup_join(items, current_categories(products), "product_id", "inner")
         .where(~F.col("product_category").eqNullSafe(F.col("current_category")))
         .groupBy("_id")
-        .agg(
-            F.map_from_entries(F.collect_set(F.struct("product_id", "current_category"))).alias(
-                "moved"
-            ),
-            F.count("*").cast("int").alias("changed_items"),
-        )
+        .agg(moved.alias("moved"), F.count("*").cast("int").alias("changed_items"))
     )
     corrected = F.transform(
         "items",

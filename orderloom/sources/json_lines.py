@@ -21,7 +21,7 @@ def write_json_lines(documents: DataFrame, root: str) -> str:
 
 def current_export(spark: SparkSession, root: str) -> str:
     """The folder of the last complete export under ``root``."""
-    folders = _export(spark, root).current_folders()
+    folders = _export(spark, root).paths()
     if not folders:
         raise FileNotFoundError(f"nothing has been exported to {root}")
     return folders[0]

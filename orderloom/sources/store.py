@@ -18,7 +18,7 @@ from orderloom.operators.joins import fits_broadcast
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
 from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import new_folder, save
 
 MONTH = "purchase_month"
 
@@ -93,22 +93,24 @@ class OrderStore:
         """Add documents whose ids the store does not hold."""
         self.table.append(laid_out(documents), batch)
 
-    def upsert(self, documents: DataFrame) -> None:
-        """Add documents in place of those with the same ids.
+    def upsert(self, documents: DataFrame) -> DataFrame:
+        """Add documents in place of those with the same ids, and return the ones replaced.
 
         Only the months that lose a document are written again. ``documents`` is read several
         times, so it should be a checkpoint or a table.
         """
-        stored, ids = self.table.read(), documents.select("_id")
-        losing = stored.join(ids, "_id", "left_semi").select(MONTH).distinct()
-        months = [row[MONTH] for row in losing.collect()]
-        kept = stored.where(F.col(MONTH).isin(months)).join(ids, "_id", "left_anti")
-        if fits_broadcast(ids):
+        stored = self.table.read()
+        losing = save(stored.select("_id", MONTH).join(documents.select("_id"), "_id", "left_semi"))
+        months = losing.agg(F.collect_set(MONTH)).first()[0]
+        affected = stored.where(F.col(MONTH).isin(months))
+        kept = affected.join(losing, "_id", "left_anti")
+        if fits_broadcast(losing):
             # The kept documents then stay in their sorted order, and are copied without a shuffle.
             merged = kept.unionByName(laid_out(documents)).sortWithinPartitions(*_SORT_ORDER)
         else:
             merged = laid_out(kept.unionByName(documents, allowMissingColumns=True))
         self.table.rewrite(months, merged)
+        return affected.join(losing, "_id", "left_semi").select(*DOCUMENT.names)
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
         """Sort the months that have taken more than ``max_writes`` writes into large files."""

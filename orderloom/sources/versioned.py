@@ -71,13 +71,13 @@ class VersionedTable:
             return Manifest(0, [], {})
         return Manifest(**json.loads(self._versions.read_text(latest)))
 
-    def current_folders(self) -> list[str]:
-        """The folders whose files make up the current version."""
-        return [f"{self._data.path}/{folder}" for folder in self.manifest().folders]
+    def paths(self, version: Manifest | None = None) -> list[str]:
+        """The folders whose files make up a version, by default the current one."""
+        return [f"{self._data.path}/{folder}" for folder in (version or self.manifest()).folders]
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        paths = self.current_folders()
+    def read(self, version: Manifest | None = None) -> DataFrame:
+        """The rows of a version, by default the current one."""
+        paths = self.paths(version)
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)

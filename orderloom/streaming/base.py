@@ -91,10 +91,11 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``."""
-        rows = self._table.read()
+        written = self._table.manifest()
+        rows = self._table.read(written)
         if keys is not None:
             rows = rows.join(keys.select(self._key), self._key, "left_semi")
-        return self._latest(rows).drop("batch")
+        return (self._latest(rows) if len(written.folders) > 1 else rows).drop("batch")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._values, "batch"), "batch").alias("latest")

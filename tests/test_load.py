@@ -259,7 +259,7 @@ def test_dirty_tables_survive_csv_and_load_as_sql_says(strained, awkward_dir, tm
             counts = (len(values), values.count(None), len(set(known)))
             assert profile[name, column] == (*counts, chars)
 
-    report = load_and_report(strained, f"{tmp_path}/in", f"{tmp_path}/store")
+    _, report = load_and_report(strained, f"{tmp_path}/in", f"{tmp_path}/store")
     assert_matches_sql(report, all_statements("loaded_documents")["kpi_dashboard"], awkward_dir)
     stored = OrderStore(strained, tmp_path / "store").read()
     assert_matches_sql(stored, with_views("FROM loaded_documents"), awkward_dir)
