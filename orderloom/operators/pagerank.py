@@ -9,7 +9,7 @@ positive definite. Conjugate gradients (Hestenes and Stiefel, 1952) solve it in
 passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one job per pass.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import memberships
@@ -52,18 +52,12 @@ def _visits(baskets: DataFrame, damping: float, max_residual: float, max_passes:
     last_norm = step = None
     for _ in range(max_passes):
         received = _from_neighbors(shared, state.select("member", correction.alias("sent")), hot)
-        sums = Observation()
-        state = save(
-            state.join(received, "member", "left")
-            .fillna({"received": 0.0})
-            .observe(
-                sums,
-                F.sum(correction * residual).alias("norm"),
-                F.sum(correction * correction_effect).alias("curvature"),
-                F.max(F.abs(residual)).alias("worst"),
-            )
-        )
-        norm, curvature, worst = (sums.get[name] for name in ("norm", "curvature", "worst"))
+        state = save(state.join(received, "member", "left").fillna({"received": 0.0}))
+        norm, curvature, worst = state.agg(
+            F.sum(correction * residual),
+            F.sum(correction * correction_effect),
+            F.max(F.abs(residual)),
+        ).first()
         if worst is None or worst <= max_residual:
             return state.select("member", (degree * F.col("solution")).alias("visits"))
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import null_safe_key
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, shuffle_partitions
 from orderloom.operators.windows import so_far
 from orderloom.sources.workspace import save
 
-_BAND_BITS = 16
+_BANDS_PER_TASK = 32
+_MAX_BAND_BITS = 18
 
 
 def stratified_sample(
@@ -20,10 +21,11 @@ def stratified_sample(
 
     The rows whose unique ``key`` hashes lowest are drawn, so row order does not matter. A
     histogram of the hashes' leading bits finds the band in which a stratum's quota runs out.
-    Higher bands are dropped in the scan, and no window holds more than a 65,536th of a stratum.
+    Higher bands are dropped in the scan, and no task has to sort more than a band at a time.
     """
     ticket = F.xxhash64(F.lit(seed), key)
-    band = F.shiftright(ticket, 64 - _BAND_BITS)
+    bands = _BANDS_PER_TASK * shuffle_partitions(frame.sparkSession)
+    band = F.shiftright(ticket, 64 - min(bands.bit_length(), _MAX_BAND_BITS))
     ticketed = frame.withColumns({"_stratum": null_safe_key(stratum), "_band": band})
 
     whole = Window.partitionBy("_stratum")

@@ -54,7 +54,7 @@ def frequent_category_sets(
     basket_count = baskets.count()
     needed = max(min_orders, math.ceil(basket_count * min_share))
 
-    # FP-growth rounds its threshold up, so half an order below the count asks for exactly it.
+    # FP-growth takes the ceiling of its threshold, so half an order less asks for exactly this.
     support = min(1.0, (needed - 0.5) / max(basket_count, 1))
     found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).select(

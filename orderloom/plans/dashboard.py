@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderloom.functions.documents import delay_seconds
+from orderloom.functions.documents import delay_seconds, item_fields, payment_fields
 from orderloom.functions.money import cents, money, percent, revenue_cents, total
 from orderloom.functions.times import DAY
 from orderloom.plans.kpis import TOP_LIMIT, checked_limit
@@ -20,6 +20,8 @@ TOTALS = record(kpi=TEXT, dimension=TEXT, count=LONG, amount=DecimalType(28, 6))
 REPORT = record(kpi=TEXT, dimension=TEXT, metric=TEXT, value=AMOUNT)
 
 _RANKINGS = ("revenue_by_category", "revenue_by_state")
+_ITEM_FIELDS = ("product_category", "price", "freight_value")
+_PAYMENT_FIELDS = ("payment_type", "payment_value")
 
 
 def kpi_dashboard(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
@@ -29,22 +31,30 @@ def kpi_dashboard(orders: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     return report(order_totals(orders).unionByName(repeats), limit)
 
 
+def needed_fields(orders: DataFrame) -> DataFrame:
+    """The documents cut down to what the dashboard reads, for where Spark cannot prune them."""
+    return orders.select(
+        F.struct("order.delivered_customer_date", "order.estimated_delivery_date").alias("order"),
+        F.struct("customer.id", "customer.state").alias("customer"),
+        item_fields(*_ITEM_FIELDS).alias("items"),
+        payment_fields(*_PAYMENT_FIELDS).alias("payments"),
+    )
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """Partial totals of revenue, delay and payments.
 
     The two lists are walked side by side: a document's n-th line has its n-th item and its n-th
     payment, as far as it has them. So one pass serves both, and neither multiplies the other.
     """
-    item_columns = ["product_category", "price", "freight_value"]
-    payment_columns = ["payment_type", "payment_value"]
     narrow = orders.select(
         "customer.state",
         delay_seconds(),
         F.array_size("items.price").alias("item_count"),
         F.array_size("payments.payment_value").alias("payment_count"),
         F.arrays_zip(
-            *(f"items.{name}" for name in item_columns),
-            *(f"payments.{name}" for name in payment_columns),
+            *(f"items.{name}" for name in _ITEM_FIELDS),
+            *(f"payments.{name}" for name in _PAYMENT_FIELDS),
         ).alias("lines"),
     )
     lines = narrow.select("*", F.posexplode_outer("lines").alias("index", "line"))

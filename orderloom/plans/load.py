@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.documents import order_cents, purchase_month, with_finite_amounts
@@ -23,7 +23,7 @@ from orderloom.sources.csv_export import CsvExport
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_orders
 from orderloom.sources.versioned import Batch, VersionedTable
-from orderloom.sources.workspace import checkpoint, new_folder, save, scratch_space
+from orderloom.sources.workspace import new_folder, save, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -74,18 +74,13 @@ def screen(offers: DataFrame, stored: DataFrame | None = None) -> Verdicts:
     )
     rejected = F.col("offered") - is_accepted.cast("long")
 
-    counts = Observation()
-    counted = offers.observe(
-        counts,
-        total("offered").alias("joined_rows"),
-        F.count_if(is_accepted).alias("documents_stored"),
-    )
-    verdicts = save(counted.withColumns({"reason": reason, "rejected": rejected}).drop("stored"))
+    verdicts = save(offers.withColumns({"reason": reason, "rejected": rejected}).drop("stored"))
+    all_offered, all_rejected = verdicts.agg(total("offered"), total("rejected")).first()
     winners = verdicts.where(F.col("rejected") < F.col("offered"))
     return Verdicts(
         accepted=winners.drop("reason", "offered", "rejected"),
         rejects=verdicts.where(F.col("rejected") > 0).select(*_REJECTS.names),
-        report=LoadReport(**counts.get),
+        report=LoadReport(all_offered, all_offered - all_rejected),
     )
 
 
@@ -171,8 +166,8 @@ def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
         F.isnull("order_id") | F.isnotnull("reason")
     )
     offered = order_headers(refused.fillna({"reason": "missing_id"}), export.customers, "reason")
-    # Exact copies are told apart by a row number, which the checkpoint keeps from changing.
-    headers = checkpoint(offered.withColumn("row", F.monotonically_increasing_id()))
+    # Exact copies are told apart by a row number, which saving keeps from changing.
+    headers = save(offered.withColumn("row", F.monotonically_increasing_id()))
     inserted = (
         headers.where(F.col("reason") == "duplicate_in_batch")
         .groupBy("_id")
@@ -184,7 +179,8 @@ def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
 
 def quarantine_rejects(export: Export, stored: DataFrame, quarantine: str) -> DataFrame:
     """Write the documents that an insert would refuse to ``quarantine``, and count them per id."""
-    rejects = screen(least_headers(export.orders, export.customers), stored).rejects
+    offers = least_headers(export.orders, export.customers).select("_id", "offered")
+    rejects = screen(offers, stored).rejects
     save(rejected_documents(export, rejects), quarantine)
     return rejects
 

@@ -1,7 +1,8 @@
 WITH waiting AS (
     SELECT _id FROM store ANTI JOIN typed_orders ON _id = order_id
 ), all_items AS (
-    SELECT _id, order_item_id, product_id, coalesce(current_category, 'unknown') AS product_category,
+    SELECT _id, order_item_id, product_id,
+           coalesce(current_category, 'unknown') AS product_category,
            price, freight_value, 1 AS added
     FROM typed_items
     JOIN waiting ON _id = order_id

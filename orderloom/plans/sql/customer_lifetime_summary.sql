@@ -7,7 +7,8 @@ WITH favourites AS (
 SELECT unique_id, count(*) AS orders_count, count(DISTINCT id) AS accounts,
        min(purchase_timestamp) AS first_purchase, max(purchase_timestamp) AS last_purchase,
        sum(order_revenue)::DOUBLE AS total_revenue,
-       first(state ORDER BY purchase_timestamp DESC NULLS LAST, _id DESC) AS last_state, top_category
+       first(state ORDER BY purchase_timestamp DESC NULLS LAST, _id DESC) AS last_state,
+       top_category
 FROM order_facts LEFT JOIN favourites USING (unique_id)
 WHERE unique_id IS NOT NULL
 GROUP BY unique_id, top_category

@@ -1,9 +1,10 @@
 WITH sales AS (
     SELECT product_category, purchase_timestamp::DATE AS "day", revenue
     FROM item_facts WHERE purchase_timestamp IS NOT NULL
+), calendar AS (
+    SELECT generate_series(min("day"), max("day"), INTERVAL 1 DAY) FROM sales
 ), zeros AS (
-    SELECT product_category,
-           unnest((SELECT generate_series(min("day"), max("day"), INTERVAL 1 DAY) FROM sales))::DATE, 0
+    SELECT product_category, unnest((FROM calendar))::DATE, 0
     FROM (SELECT DISTINCT product_category FROM sales)
 ), series AS (
     SELECT product_category, "day", sum(revenue) AS amount

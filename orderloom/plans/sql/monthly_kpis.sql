@@ -7,4 +7,5 @@ SELECT m.purchase_month, m.orders_count, m.customers, m.revenue::DOUBLE AS total
        m.revenue::DOUBLE / m.orders_count AS avg_order_value,
        (m.revenue - earlier.revenue)::DOUBLE / nullif(earlier.revenue, 0) * 100 AS growth_pct,
        m.avg_delay
-FROM months m LEFT JOIN months earlier ON earlier.purchase_month = m.purchase_month - INTERVAL 1 MONTH
+FROM months m
+LEFT JOIN months earlier ON earlier.purchase_month = m.purchase_month - INTERVAL 1 MONTH

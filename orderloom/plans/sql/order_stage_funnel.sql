@@ -1,7 +1,8 @@
 SELECT purchase_month, count(*) AS purchased, count(*) FILTER (is_approved) AS approved,
        count(*) FILTER (is_delivered) AS delivered,
        count(*) FILTER (is_delivered AND delay <= 0) AS on_time,
-       avg(epoch(approved_at - purchase_timestamp)) FILTER (is_approved) / 3600 AS avg_approval_hours,
+       avg(epoch(approved_at - purchase_timestamp)) FILTER (is_approved) / 3600
+           AS avg_approval_hours,
        avg(epoch(delivered_customer_date - approved_at)) FILTER (is_delivered) / 86400
            AS avg_transit_days
 FROM (SELECT *, approved_at >= purchase_timestamp AS is_approved,

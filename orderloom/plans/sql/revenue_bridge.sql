@@ -5,7 +5,8 @@ WITH stages AS (
     UNION ALL
     SELECT 'added', coalesce(sum(extra), 0)::BIGINT, sum(extra * revenue)
     FROM priced_items
-    JOIN (SELECT product_id, count(*) - 1 AS extra FROM typed_products GROUP BY 1) USING (product_id)
+    JOIN (SELECT product_id, count(*) - 1 AS extra FROM typed_products GROUP BY 1)
+        USING (product_id)
     SEMI JOIN typed_orders USING (order_id)
     UNION ALL
     SELECT 'stored', count(*), sum(revenue)

@@ -65,7 +65,8 @@ current_categories AS (
     FROM typed_products GROUP BY product_id
 ),
 normal_customers AS (
-    SELECT customer_id, customer_unique_id AS unique_id, customer_zip_code_prefix AS zip_code_prefix,
+    SELECT customer_id, customer_unique_id AS unique_id,
+           customer_zip_code_prefix AS zip_code_prefix,
            array_to_string([
                upper(run[1]) || lower(run[2:]) FOR run
                IN regexp_extract_all(customer_city, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+')
@@ -79,7 +80,8 @@ offered_documents AS (
             approved_at: order_approved_at, delivered_customer_date: order_delivered_customer_date,
             estimated_delivery_date: order_estimated_delivery_date} AS "order",
            struct_pack(id := customer_id, unique_id := unique_id,
-                       zip_code_prefix := zip_code_prefix, city := city, state := state) AS customer,
+                       zip_code_prefix := zip_code_prefix, city := city,
+                       state := state) AS customer,
            coalesce(items, []) AS items,
            coalesce(payments, []) AS payments
     FROM typed_orders
@@ -93,7 +95,8 @@ offered_documents AS (
     ) USING (order_id)
     LEFT JOIN (
         SELECT order_id,
-               list(struct_pack(payment_sequential, payment_type, payment_installments, payment_value)
+               list(struct_pack(payment_sequential, payment_type, payment_installments,
+                                payment_value)
                     ORDER BY payment_sequential, payment_type NULLS FIRST, payment_installments,
                              payment_value NULLS FIRST) AS payments
         FROM typed_payments GROUP BY order_id
@@ -123,14 +126,16 @@ store AS (
 order_facts AS (
     SELECT _id, unnest("order"), unnest(customer), items, payments,
            date_trunc('month', "order".purchase_timestamp)::DATE AS purchase_month,
-           date_diff('microsecond', "order".estimated_delivery_date, "order".delivered_customer_date)
+           date_diff('microsecond', "order".estimated_delivery_date,
+                     "order".delivered_customer_date)
                / 86400e6 AS delay,
            coalesce(list_sum([i.price::TEXT::DECIMAL(18, 2) + i.freight_value::TEXT::DECIMAL(18, 2)
                               FOR i IN items]), 0) AS order_revenue
     FROM store
 ),
 item_facts AS (
-    SELECT *, coalesce(price::TEXT::DECIMAL(18, 2) + freight_value::TEXT::DECIMAL(18, 2), 0) AS revenue
+    SELECT *, coalesce(price::TEXT::DECIMAL(18, 2) + freight_value::TEXT::DECIMAL(18, 2), 0)
+               AS revenue
     FROM (SELECT * EXCLUDE (items, payments), unnest(items, recursive := true),
                  generate_subscripts(items, 1)::INTEGER - 1 AS item_index
           FROM order_facts)

@@ -24,7 +24,10 @@ class StreamJob(ABC):
         self.root = str(root or new_folder(spark, "stream"))
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
-        """The streaming part of the plan. With an aggregation, batches hold the changed groups."""
+        """The streaming part of the plan. With an aggregation, batches hold the changed groups.
+
+        Unneeded columns should be dropped here, because ``apply`` cannot narrow the scan.
+        """
         (feed,) = feeds
         return feed
 

@@ -42,10 +42,14 @@ class LiveCategoryRevenue(StreamJob):
         self._products = products
         self._totals = self.table("totals", record(product_category=TEXT, cents=LONG, items=LONG))
 
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        (items,) = feeds
+        return items.select("product_id", revenue_cents().alias("cents"))
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # Summing per product first leaves a best seller with a single row in the join.
         sold = rows.groupBy("product_id").agg(
-            F.sum(revenue_cents()).alias("cents"), F.count("*").alias("items")
+            F.sum("cents").alias("cents"), F.count("*").alias("items")
         )
         changes = count_listings(sold, self._products).withColumns(
             {name: F.col(name) * F.col("listings") for name in ("cents", "items")}

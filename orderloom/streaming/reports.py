@@ -26,6 +26,9 @@ class LiveDashboard(StreamJob):
         self._totals = self.table("totals", dashboard.TOTALS)
         self._report = self.table("report", dashboard.REPORT)
 
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        return dashboard.needed_fields(*feeds)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arriving = save(rows.groupBy(null_safe_key("customer.id").alias("account")).count())
         accounts = arriving.join(self._accounts.read(arriving), "account", "left")

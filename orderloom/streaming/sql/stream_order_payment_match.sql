@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT order_id, min(order_purchase_timestamp) AS purchase_timestamp FROM typed_orders GROUP BY 1
+    SELECT order_id, min(order_purchase_timestamp) AS purchase_timestamp
+    FROM typed_orders GROUP BY 1
 ), received AS (
     SELECT order_id, count(*) AS n, sum(payment_value::TEXT::DECIMAL(18, 2)) AS amount
     FROM typed_payments GROUP BY 1

@@ -2,7 +2,8 @@ WITH followed AS (
     SELECT order_id,
            first(order_estimated_delivery_date ORDER BY changed_at, update_id)
                FILTER (order_estimated_delivery_date IS NOT NULL) AS promised_at,
-           min(changed_at) FILTER (order_status IN ('delivered', 'canceled', 'unavailable')) AS closed_at
+           min(changed_at) FILTER (order_status IN ('delivered', 'canceled', 'unavailable'))
+               AS closed_at
     FROM typed_updates WHERE order_id IS NOT NULL GROUP BY order_id
 )
 FROM (
