@@ -1,16 +1,16 @@
 """The order store: one nested document per order, laid out so that lookups skip most of it.
 
-Documents are partitioned by purchase month. Within a month they are sorted by status, state,
-city and item categories, so Parquet's minimum and maximum statistics rule out whole files and
-pages. A filter on a list cannot be pushed down, so each document also carries its least and
-greatest category as plain columns, and a flag for having more than those two.
+Documents are partitioned by purchase month. Within a month they are sorted by status, categories,
+state and city, so Parquet's minimum and maximum statistics rule out whole files and pages. A filter
+on a list cannot be pushed down, so each document also carries its least and greatest category as
+plain columns, and how many categories it has, counted up to three.
 """
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.times import time_literal
@@ -22,18 +22,10 @@ from orderloom.sources.workspace import new_folder, save
 
 MONTH = "purchase_month"
 
-_SEARCH_KEYS = record(
-    more_categories=BooleanType(), first_category=TEXT, last_category=TEXT, purchase_month=INT
-)
-_SORT_ORDER = (
-    MONTH,
-    "order.status",
-    "customer.state",
-    "customer.city",
-    "more_categories",
-    "first_category",
-    "last_category",
-)
+_SEARCH_KEYS = record(categories=INT, first_category=TEXT, last_category=TEXT, purchase_month=INT)
+_MANY_CATEGORIES = 3
+# A page is the smallest unit that a lookup can skip.
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 
 
 class OrderStore:
@@ -45,8 +37,9 @@ class OrderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        schema = StructType([*DOCUMENT, *_SEARCH_KEYS])
         self.table = VersionedTable(
-            spark, f"{root}/documents", StructType([*DOCUMENT, *_SEARCH_KEYS]), MONTH
+            spark, f"{root}/documents", schema, MONTH, write_options=_WRITE_OPTIONS
         )
 
     def exists(self) -> bool:
@@ -106,7 +99,7 @@ class OrderStore:
         kept = affected.join(losing, "_id", "left_anti")
         if fits_broadcast(losing):
             # The kept documents then stay in their sorted order, and are copied without a shuffle.
-            merged = kept.unionByName(laid_out(documents)).sortWithinPartitions(*_SORT_ORDER)
+            merged = kept.unionByName(laid_out(documents)).sortWithinPartitions(*_sort_order())
         else:
             merged = laid_out(kept.unionByName(documents, allowMissingColumns=True))
         self.table.rewrite(months, merged)
@@ -131,21 +124,29 @@ def month_number(time: Column) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
+def _sort_order() -> list[Column | str]:
+    # Most orders have one category, and there are few enough of those to sort on before the place.
+    only_category = F.when(F.col("categories") == 1, F.col("first_category"))
+    place, all_categories = ["customer.state", "customer.city"], ["first_category", "last_category"]
+    return [MONTH, "order.status", "categories", only_category, *place, *all_categories]
+
+
 def _may_hold(category: str) -> Column:
     first, last = F.col("first_category"), F.col("last_category")
-    between = F.col("more_categories") & (first < category) & (last > category)
+    between = (F.col("categories") == _MANY_CATEGORIES) & (first < category) & (last > category)
     return (first == category) | (last == category) | between
 
 
 def laid_out(documents: DataFrame) -> DataFrame:
     """Documents with their search keys, in the order in which the store's files hold them."""
     categories = F.col("items.product_category")
+    different = F.array_size(F.array_distinct(categories))
     keyed = documents.select(
         *DOCUMENT.names,
-        (F.array_size(F.array_distinct(categories)) > 2).alias("more_categories"),
+        F.least(different, F.lit(_MANY_CATEGORIES)).alias("categories"),
         F.array_min(categories).alias("first_category"),
         F.array_max(categories).alias("last_category"),
         month_number(F.col("order.purchase_timestamp")).alias(MONTH),
     )
     # The id lets a status or a city with many orders still spread over many tasks.
-    return keyed.repartitionByRange(*_SORT_ORDER, "_id").sortWithinPartitions(*_SORT_ORDER)
+    return keyed.repartitionByRange(*_sort_order(), "_id").sortWithinPartitions(*_sort_order())

@@ -6,11 +6,14 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.jobs import all_jobs
 from orderloom.operators.joins import HOT_KEY_ROWS_SETTING
-from orderloom.sources.store import working_copy
+from orderloom.schemas import DOCUMENT
+from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.workspace import shared_folder
+from tests.shops import document, frame
 
 JOBS = all_jobs()
 CATEGORY_REVENUE = "product_category price freight_value"
@@ -101,3 +104,26 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_lookups_skip_most_rows_of_a_large_month(spark, tmp_path):
+    status, state, city, category = (f"string(pmod(hash(id, {n}), 4))" for n in range(4))
+    template = frame(spark, DOCUMENT, [document("", items=[(1, "p", "k", 1.0, 1.0)])])
+    documents = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(300_000)))).select(
+        F.col("id").cast("string").alias("_id"),
+        F.col("order").withField("status", F.expr(status)).alias("order"),
+        F.col("customer")
+        .withField("state", F.expr(state))
+        .withField("city", F.expr(f"{state} || {city}"))
+        .alias("customer"),
+        F.array(F.col("items")[0].withField("product_category", F.expr(category))).alias("items"),
+        "payments",
+    )
+    store = OrderStore(spark, tmp_path)
+    store.replace_all(documents)
+
+    for condition in ({"status": "1"}, {"state": "1"}, {"city": "11"}, {"category": "1"}):
+        found = store.find(**condition).select("_id")
+        matches = found.toArrow().num_rows
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < matches <= scan.metrics().apply("numOutputRows").value() < 150_000
