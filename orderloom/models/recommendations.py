@@ -44,7 +44,7 @@ def recommend_products(history: DataFrame, count: int = 5, smoothing: float = 5.
         .agg(shelves.alias("shelves"), F.count("*").alias("buyers"))
         .select("product_id", F.explode("shelves").alias("shelf"), "buyers")
     )
-    tastes = (
+    tastes = save(
         lookup_join(owned, shelved, "product_id")
         .groupBy("unique_id", "shelf")
         .agg(F.count("*").alias("owned"))

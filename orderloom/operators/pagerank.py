@@ -6,7 +6,7 @@ totals less its own part in them, so one pass costs as much as the baskets are l
 With link weights ``W`` and degrees ``D``, the scores are proportional to ``D u``, where
 ``(D - damping * W) u = 1``. The network is undirected, which makes that system symmetric and
 positive definite. Conjugate gradients (Hestenes and Stiefel, 1952) solve it in about half the
-passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one job per pass.
+passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one write per pass.
 """
 
 from pyspark.sql import DataFrame, Window
