@@ -53,3 +53,15 @@ def test_empty_tables(on_empty, name):
 
 def test_dirty_tables_give_every_statement_something_to_return(awkward_dir):
     assert [name for name, sql in STATEMENTS.items() if not run_sql(sql, awkward_dir)] == []
+
+
+def test_only_jobs_without_one_exact_result_lack_a_statement():
+    learned = {name for name, job in JOBS.items() if job.__module__.startswith("orderloom.models")}
+    assert JOBS.keys() - STATEMENTS.keys() - learned == {
+        "approx_best_sellers",
+        "approx_distinct_buyers",
+        "approx_kpi_quantiles",
+        "product_copurchase_rank",
+        "stratified_order_sample",
+        "stream_order_ingest",
+    }
