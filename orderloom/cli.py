@@ -14,7 +14,6 @@ from orderloom.plans.maintenance import upsert_export
 from orderloom.session import build_session
 from orderloom.sources.csv_export import CsvExport, ExportError
 from orderloom.sources.store import OrderStore
-from orderloom.sources.tables import Export
 from orderloom.sources.workspace import save
 
 _CONDITIONS = ("status", "state", "city", "category", "bought_from", "bought_before")
@@ -33,9 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    source = CsvExport(
-        arguments.source, single_line=arguments.single_line, time_format=arguments.time_format
-    )
+    source = CsvExport(arguments.source, time_format=arguments.time_format)
     store = OrderStore(spark, arguments.store)
     with landed(spark, source) as export:
         if arguments.mode == "replace":
@@ -93,13 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source", required=True, help="folder with the five CSV sources")
     load.add_argument("--mode", choices=["replace", "append", "upsert"], default="replace")
     load.add_argument("--time-format", help="Spark datetime pattern, if dates are not ISO text")
-    load.add_argument(
-        "--single-line",
-        nargs="+",
-        default=[],
-        choices=Export._fields,
-        help="sources without quoted line breaks, whose files can be split among tasks",
-    )
     dashboard.add_argument("--limit", type=int, default=TOP_LIMIT, help="rows per revenue ranking")
     data.add_argument("--data", required=True, help="folder of <table>.parquet entries")
     data.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job options")

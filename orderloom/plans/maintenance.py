@@ -109,44 +109,49 @@ def attach_late_rows(
     A position that the stored list already has is left alone. Returns the lists of the documents
     that gained something, with the numbers added.
     """
-    before = store.read()
     exported = orders.select("order_id").distinct()
 
     def late(rows: DataFrame) -> DataFrame:
         return lookup_join(rows.where(F.isnotnull("order_id")), exported, "order_id", "left_anti")
 
     category = F.coalesce("current_category", F.lit(schemas.UNKNOWN_CATEGORY))
-    late_items = lookup_join(
-        late(items), current_categories(products), "product_id", sample_from=items
-    ).withColumn("product_category", category)
-    gains = _new_elements(before, "items", late_items, schemas.ITEM).join(
-        _new_elements(before, "payments", late(payments), schemas.PAYMENT), "_id", "full"
-    )
-
-    extended = {}
-    for name in ("items", "payments"):
-        gained = F.coalesce(f"new_{name}", F.array())
-        extended[name] = F.sort_array(F.concat(name, gained))
-        extended[f"{name}_added"] = F.array_size(gained)
-    changed = save(
-        before.join(save(gains), "_id").withColumns(extended).drop("new_items", "new_payments")
-    )
+    listed = lookup_join(late(items), current_categories(products), "product_id", sample_from=items)
+    offers = {
+        "items": _least_per_position(listed.withColumn("product_category", category), schemas.ITEM),
+        "payments": _least_per_position(late(payments), schemas.PAYMENT),
+    }
+    named = offers["items"].select("_id").union(offers["payments"].select("_id")).distinct()
+    waiting = save(store.read().join(named, "_id", "left_semi"))
+
+    extended = waiting
+    for name, elements in offers.items():
+        gained = F.coalesce("gained", F.array())
+        extended = (
+            extended.join(_missing_elements(waiting, name, elements), "_id", "left")
+            .withColumn(name, F.sort_array(F.concat(name, gained)))
+            .withColumn(f"{name}_added", F.array_size(gained))
+            .drop("gained")
+        )
+    changed = save(extended.where(F.col("items_added") + F.col("payments_added") > 0))
     store.upsert(changed)
     return changed.select("_id", "items", "payments", "items_added", "payments_added")
 
 
-def _new_elements(stored: DataFrame, name: str, rows: DataFrame, element: StructType) -> DataFrame:
-    """Per stored document, the least row of each position that its list ``name`` lacks."""
-    position = element.names[0]
-    candidates = rows.groupBy(F.col("order_id").alias("_id"), position).agg(
-        F.min(F.struct(*element.names)).alias("element")
-    )
-    taken = stored.select("_id", F.array_compact(f"{name}.{position}").alias("taken"))
+def _least_per_position(rows: DataFrame, element: StructType) -> DataFrame:
+    """The least ``element`` of each order and ``position``, which is the element's first field."""
+    slot = (F.col("order_id").alias("_id"), F.col(element.names[0]).alias("position"))
+    return save(rows.groupBy(*slot).agg(F.min(F.struct(*element.names)).alias("element")))
+
+
+def _missing_elements(documents: DataFrame, name: str, elements: DataFrame) -> DataFrame:
+    """Per document, as ``gained``, the elements whose position its list ``name`` lacks."""
+    position = elements.schema["element"].dataType.names[0]
+    taken = documents.select("_id", F.explode(f"{name}.{position}").alias("position"))
     return (
-        lookup_join(save(candidates), taken, "_id", "inner")
-        .where(~F.array_contains("taken", F.col(position)))
+        lookup_join(elements, documents.select("_id"), "_id", "left_semi")
+        .join(taken, ["_id", "position"], "left_anti")
         .groupBy("_id")
-        .agg(F.collect_list("element").alias(f"new_{name}"))
+        .agg(F.collect_list("element").alias("gained"))
     )
 
 

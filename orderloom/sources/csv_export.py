@@ -13,7 +13,10 @@ from orderloom.sources.files import Folder
 from orderloom.sources.tables import Export, typed
 from orderloom.sources.workspace import run_together, save
 
+SPLIT_CSV_BYTES_SETTING = "spark.orderloom.splitCsvBytes"
+
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*\z"
+_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 
 class ExportError(ValueError):
@@ -28,13 +31,12 @@ class CsvExport:
     ``*order_items*.csv`` and so on, unless ``file_names`` names it. Columns are found by header
     name, and other columns are ignored.
 
-    A file that may hold quoted line breaks cannot be split, so one task reads it. Deliver a
-    large source as a folder of parts, or list it in ``single_line`` if it has no such breaks.
+    Large files are split among tasks, unless the source has quoted line breaks. Each of its files
+    then takes one task, so deliver such a source as a folder of parts.
     """
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
     time_format: str | None = None
 
     def read(self, spark: SparkSession, source: str, skip: Collection[str] = ()) -> DataFrame:
@@ -45,15 +47,7 @@ class CsvExport:
         """
         folder = Folder(spark, self.folder)
         name = _only_match(folder, self.file_names.get(source, f"*{source}*.csv*"))
-        text = spark.read.csv(
-            f"{folder.path}/{name}",
-            header=True,
-            # Off for a folder, so that a part with another header fails instead of being misread.
-            enforceSchema=folder.has_file(name),
-            escape='"',
-            multiLine=source not in self.single_line,
-            mode="FAILFAST",
-        )
+        text = _read_text_columns(spark, folder, name)
         needed = [column for column in schemas.TABLES[f"raw_{source}"] if column.name not in skip]
         absent = [column.name for column in needed if column.name not in text.columns]
         if absent:
@@ -77,6 +71,20 @@ def _only_match(folder: Folder, pattern: str) -> str:
     return visible[0]
 
 
+def _read_text_columns(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
+    """All columns as text. A large source is first checked for whether its files can be split."""
+    path = f"{folder.path}/{name}"
+    # Header checks are on for a folder, so that a part with another layout is not misread.
+    options = {"escape": '"', "mode": "FAILFAST", "enforceSchema": folder.has_file(name)}
+    by_file = spark.read.csv(path, header=True, multiLine=True, **options)
+    if folder.size_of(name) <= int(spark.conf.get(SPLIT_CSV_BYTES_SETTING, str(16 * 2**20))):
+        return by_file
+    whole_row = rf"\A(?:{_FIELD}(?:,{_FIELD}){{{len(by_file.columns) - 1}}})?\z"
+    if spark.read.text(path).where(~F.col("value").rlike(whole_row)).isEmpty():
+        return spark.read.csv(path, header=True, **options)
+    return by_file
+
+
 def _declared(column: StructField, source: str) -> Column:
     """A text column cast to its declared type. Integers drop a fraction, so ``2.0`` is 2."""
     if column.dataType == schemas.TEXT:

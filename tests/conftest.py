@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from orderloom.operators.joins import HOT_KEY_ROWS_SETTING
 from orderloom.schemas import TABLES
 from orderloom.session import build_session
+from orderloom.sources.csv_export import SPLIT_CSV_BYTES_SETTING
 from tests.shops import awkward_shop, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -34,6 +35,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     session.conf.set(HOT_KEY_ROWS_SETTING, "20")
+    session.conf.set(SPLIT_CSV_BYTES_SETTING, "0")
     return session
 
 

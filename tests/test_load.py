@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.cli import main
 from orderloom.plans import kpis
@@ -11,7 +12,7 @@ from orderloom.plans.audits import profile_export
 from orderloom.plans.dashboard import kpi_dashboard
 from orderloom.plans.load import full_refresh, load_and_report, reject_log, store_summary
 from orderloom.schemas import DOCUMENT
-from orderloom.sources.csv_export import CsvExport, ExportError, write_csv
+from orderloom.sources.csv_export import SPLIT_CSV_BYTES_SETTING, CsvExport, ExportError, write_csv
 from orderloom.sources.files import Folder
 from orderloom.sources.store import OrderStore
 from orderloom.sources.tables import Export, read_export, read_orders, read_table
@@ -205,7 +206,7 @@ def test_absent_and_ambiguous_sources_and_absent_columns_fail(spark, tmp_path):
     for name, message in {"payments": "none", "orders": "backup", "products": "weight"}.items():
         with pytest.raises(ExportError, match=message):
             source.read(spark, name)
-    named = CsvExport(source.folder, {"orders": "orders_backup.csv"}, single_line=["orders"])
+    named = CsvExport(source.folder, {"orders": "orders_backup.csv"})
     assert named.read(spark, "orders").count() == 6
 
 
@@ -216,6 +217,25 @@ def test_files_from_a_spreadsheet_are_read_alike(spark, tmp_path_factory):
     assert_same_rows(spreadsheet.read(spark, "customers"), plain.read(spark, "customers"))
 
 
+def test_a_large_file_is_split_unless_its_rows_span_lines_or_are_broken(spark, tmp_path):
+    splitting = spark.newSession()
+    splitting.conf.set(SPLIT_CSV_BYTES_SETTING, "0")
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    quoted = SOURCES["customers"] + '"RJ",c6,"",,"a ""b"", c\\"\n\nRJ,c7,u7,1,12" lane \n'
+    source = export_in(
+        tmp_path,
+        customers="\ufeff" + quoted.replace("\n", "\r\n"),
+        orders=SOURCES["orders"] + "o7,c1\n",
+    )
+    unused = ["product_description", "product_weight_g"]
+    for name, is_split in {"customers": True, "products": False}.items():
+        table = source.read(splitting, name, unused)
+        assert_same_rows(table, source.read(spark, name, unused))
+        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source.read(splitting, "orders", skip=["order_status"]).collect()
+
+
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     parts = tmp_path / "products.csv"
     parts.mkdir()
