@@ -72,12 +72,13 @@ def _only_match(folder: Folder, pattern: str) -> str:
 
 
 def _read_text_columns(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
-    """All columns as text. A large source is first checked for whether its files can be split."""
+    """All columns as text. Large files are split if a scan shows every line to be a whole row."""
     path = f"{folder.path}/{name}"
     # Header checks are on for a folder, so that a part with another layout is not misread.
     options = {"escape": '"', "mode": "FAILFAST", "enforceSchema": folder.has_file(name)}
     by_file = spark.read.csv(path, header=True, multiLine=True, **options)
-    if folder.size_of(name) <= int(spark.conf.get(SPLIT_CSV_BYTES_SETTING, str(16 * 2**20))):
+    large = int(spark.conf.get(SPLIT_CSV_BYTES_SETTING, str(128 * 2**20)))
+    if not folder.has_file_over(name, large):
         return by_file
     whole_row = rf"\A(?:{_FIELD}(?:,{_FIELD}){{{len(by_file.columns) - 1}}})?\z"
     if spark.read.text(path).where(~F.col("value").rlike(whole_row)).isEmpty():

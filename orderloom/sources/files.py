@@ -30,9 +30,9 @@ class Folder:
         """Whether the entry exists and is not a folder."""
         return self._system.isFile(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def has_file_over(self, name: str, size: int) -> bool:
+        """Whether the entry is, or directly holds, a file of more than ``size`` bytes."""
+        return any(entry.getLen() > size for entry in self._system.listStatus(self._child(name)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
