@@ -70,12 +70,11 @@ def stream_table(
     """A table as a stream of its files, with its declared schema."""
     if not Folder(spark, data_dir).names(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # By default Spark passes over a file that is dated a week before the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a folder or a pattern. The braces make a pattern of the exact name,
     # so that the table may also be a single file.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    return reader.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_typed(

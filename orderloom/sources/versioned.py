@@ -36,6 +36,8 @@ class Batch(NamedTuple):
 
 
 class Manifest(NamedTuple):
+    """One version of a table: its folders, and the last batch that it took from each feed."""
+
     version: int
     folders: list[str]
     last_batches: dict[str, int]
@@ -107,7 +109,7 @@ class VersionedTable:
             self.rewrite(crowded, arrange(self.read().where(F.col(self.partition).isin(crowded))))
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and of unfinished writes, which no new reader will open."""
+        """Folders of older versions and of unfinished writes. Ask while no writer is running."""
         live = set(self.manifest().folders)
         live_writes = {folder.split("/")[0] for folder in live}
         unused = []

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order, batch splits and stops."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,8 +42,12 @@ def deliver(source: str, inbox: Path, feeds: list[str], part: int) -> None:
             shuffled = random.Random(name).sample(range(table.num_rows), table.num_rows)
             table = table.take(shuffled[part::PARTS])
         if name in feeds or part == 0:
-            (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(table, inbox / f"{name}.parquet" / f"part-{part}.parquet")
+            path = inbox / f"{name}.parquet" / f"part-{part}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(table, path)
+            # Later parts look older, as files copied in from an archive do.
+            modified = time.time() - part * 30 * 86_400
+            os.utime(path, (modified, modified))
 
 
 @pytest.fixture(scope="module")
