@@ -1,5 +1,6 @@
 """Quick answers with a known error, from sketches of a fixed size and from a weighted sample."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,6 @@ PERCENTILES = (10, 50, 90, 99)
 _HLL_LOG_REGISTERS = 14
 # Ranks are off by at most 1 / 2,000 of the values.
 _QUANTILE_ACCURACY = 2_000
-# Counts are off by at most 3.5 / 8,192 of all rows.
-_TRACKED_PRODUCTS = 5_000
 # Sketches of all scan tasks are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
@@ -70,26 +69,27 @@ def approx_kpi_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_best_sellers(items: DataFrame) -> DataFrame:
-    """The products with about 0.5% of all units or more, from one pass of a frequent-items sketch.
+def approx_best_sellers(items: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
+    """The products with at least ``share`` of all units, from one pass of a frequent-items sketch.
 
-    The cut lies at 0.45% and the sketch errs by less than 0.05%. So every product with 0.5% is
-    returned, and none with less than 0.4%, of which there can be at most 250.
+    Products that fall short by up to ``slack`` may be returned too: the cut lies in the middle of
+    that range, and a sketch that tracks ``n`` products errs by less than ``3 / n`` of all units.
     """
+    tracked, most = math.ceil(6 / slack), math.ceil(1 / (share - slack))
     sold = items.where(F.isnotnull("product_id")).select(
         "product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     )
     partial = sold.groupBy("merge_group").agg(
         F.count("*").alias("units"),
-        F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})").alias("sketch"),
+        F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
     )
     # Grouping by a constant gives no row for no input, where a plain aggregate gives an empty one.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("units").alias("all_units"), F.expr("approx_top_k_combine(sketch)").alias("sketch")
     )
     return (
-        merged.select("all_units", F.inline(F.expr("approx_top_k_estimate(sketch, 250)")))
-        .where(F.col("count") >= 0.0045 * F.col("all_units"))
+        merged.select("all_units", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+        .where(F.col("count") >= (share - slack / 2) * F.col("all_units"))
         .select(F.col("item").alias("product_id"), F.col("count").alias("units"))
     )
 

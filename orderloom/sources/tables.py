@@ -26,6 +26,7 @@ class Export(NamedTuple):
     payments: DataFrame
 
     def by_table_name(self) -> dict[str, DataFrame]:
+        """The tables under the names that they have in a data folder."""
         return {f"raw_{source}": table for source, table in self._asdict().items()}
 
 

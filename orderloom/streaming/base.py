@@ -59,9 +59,11 @@ class StreamJob(ABC):
         return self.read()
 
     def table(self, name: str, schema: StructType, partition: str | None = None) -> VersionedTable:
+        """One of the job's tables, which batches append to or replace."""
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition)
 
     def keyed_table(self, name: str, schema: StructType) -> "KeyedTable":
+        """One of the job's tables, which batches upsert into."""
         return KeyedTable(self.spark, f"{self.root}/{name}", schema)
 
 
