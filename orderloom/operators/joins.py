@@ -22,7 +22,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it broadcast the frame without being told to."""
+    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
@@ -61,11 +61,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table that has few rows per key but may be of any size.
 
-    A small lookup is left to Spark to broadcast. Beyond that size the facts' hot keys are salted.
-    They are sampled from ``sample_from``, if given, a cheaper frame with the same keys.
+    A lookup within Spark's broadcast limit gets a hint, or Spark might yet fall back on a shuffle
+    that nobody has salted. Beyond the limit the facts' hot keys are salted. They are sampled from
+    ``sample_from``, if given, a cheaper frame with the same keys.
     """
     if fits_broadcast(lookup):
-        return facts.join(lookup, key, how)
+        return facts.join(F.broadcast(lookup), key, how)
     hot = hot_keys(facts if sample_from is None else sample_from, key)
     return salted_join(facts, lookup, key, hot, how)
 
@@ -73,7 +74,7 @@ def lookup_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join in which either side may have hot keys. Each is dealt out on its hot side."""
     if fits_broadcast(right):
-        return left.join(right, key, "left")
+        return left.join(F.broadcast(right), key, "left")
     right = right.where(F.isnotnull(key))
     hot_left = hot_keys(left, key)
     hot_right = [value for value in hot_keys(right, key) if value not in hot_left]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Cooccurrence
-from orderloom.operators.joins import hot_keys, lookup_join, many_to_many_join
+from orderloom.operators.joins import fits_broadcast, hot_keys, lookup_join, many_to_many_join
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.windows import sliced_window, so_far, whole_group
@@ -68,6 +68,21 @@ def test_salted_join_spreads_exact_copies_of_one_row(uncoalesced):
     assert largest_task_share(lookup_join(facts, lookup, "key")) < 0.35
 
 
+def test_a_lookup_judged_small_is_not_shuffled_unsalted_after_all(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    # Spark assumes short text, so this table is far larger than its estimate.
+    lookup = session.range(2000).select(F.lpad(F.col("id").cast("string"), 300, "0").alias("key"))
+    lookup = lookup.distinct()
+    assert fits_broadcast(lookup)
+
+    facts = session.range(100_000).selectExpr("string(id div 100000) AS key")
+    counted = lookup_join(facts, lookup, "key", "left_anti").groupBy("key").count()
+    assert rows_of(counted) == [("0", 100_000)]
+    executed = counted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in executed and "ShuffledHashJoin" not in executed
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_sliced_window_equals_plain_window_and_splits_hot_groups(uncoalesced, group):
     def columns(window):
