@@ -1,15 +1,12 @@
 """Connected components by repeated contraction."""
 
-import hashlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.workspace import save
+from orderloom.sources.workspace import save, save_result
 
 
 class Components(NamedTuple):
@@ -22,58 +19,55 @@ class Components(NamedTuple):
     tied_labels: DataFrame
 
 
-def connected_components(links: DataFrame, depth: int = 0) -> Components:
+def connected_components(links: DataFrame) -> Components:
     """Find the nodes that are joined by any chain of shared labels.
 
-    ``links`` has the text columns ``node`` and ``label``. Each node takes its least label. A node
-    with several labels ties those labels together, which is the same problem on a smaller graph.
-    The graph shrinks by a constant factor at each ``depth``, so the number of passes grows only
-    with the logarithm of the longest chain.
+    ``links`` has the columns ``node`` and ``label``. Each node takes its least label. Only the
+    nodes with several labels tie labels together, so only they enter the graph search.
     """
     least, greatest = F.min("label"), F.max("label")
     nodes = save(links.groupBy("node").agg(least.alias("least"), (least < greatest).alias("ties")))
-    tying = nodes.where("ties").select("node", "least")
-    if tying.isEmpty():
-        own = nodes.select("node", F.col("least").alias("component"))
-        return Components(own, own.withColumnRenamed("node", "label").limit(0))
-
-    edges = lookup_join(links, tying, "node", "inner").where(F.col("label") != F.col("least"))
-    contracted = _merge_nearby(edges.select("label", "least"), seed=depth)
-    merged = connected_components(contracted, depth + 1).nodes
-    tied = save(merged.withColumnRenamed("node", "label"))
+    edges = lookup_join(links, nodes.where("ties").select("node", "least"), "node", "inner")
+    tied = component_roots(edges.select("label", "least")).toDF("label", "component")
     resolved = lookup_join(nodes.withColumnRenamed("least", "label"), tied, "label")
     component = F.coalesce("component", "label").alias("component")
     return Components(resolved.select("node", component), tied)
 
 
-def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    """Links that connect what ``edges`` connect: each end is labelled with a root of its batch.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a neighbour, with the one ``root`` node that names its component.
 
-    Edges are sorted by either end, so that a batch sees whole neighbourhoods, and a hub's edges
-    spread over as many tasks as they need. Roots are picked by hash, because picking the least id
-    would shorten a sorted chain by only one node per pass.
+    ``edges`` has two columns of one type. Direction, repeats, loops and nulls mean nothing.
     """
+    return save_result(edges.sparkSession, lambda: _contract(edges, depth=0))
 
-    def label_with_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        def priority(node: str) -> bytes:
-            return hashlib.blake2s(f"{seed}:{node}".encode()).digest()
-
-        for batch in batches:
-            parents.clear()
-            for ends in zip(batch["one"], batch["other"]):
-                winner, loser = sorted(map(root, ends), key=priority)
-                parents[loser] = winner
-            yield pd.DataFrame({"node": list(parents), "label": [root(node) for node in parents]})
-
-    one, other = edges.columns
-    both_ways = edges.select(F.stack(F.lit(2), one, other, other, one).alias("one", "other"))
-    ordered = both_ways.distinct().repartitionByRange("one", "other").sortWithinPartitions("one")
-    return save(ordered.mapInPandas(label_with_roots, "node string, label string"))
+
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    """Merge every node into its neighbour of least hash, then solve the graph that is left.
+
+    Going by hash shrinks the graph by a constant factor at each ``depth``, where going by id
+    would shorten a sorted chain by one node. A hub's edges are reduced before they are shuffled.
+    """
+
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(depth), node)
+
+    ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
+    ordered = ends.select(F.least("one", "other"), F.greatest("one", "other"))
+    edges = save(ordered.toDF("one", "other").distinct())
+    if edges.isEmpty():
+        return edges.toDF("node", "root").limit(0)
+
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("node", "neighbour")
+    nearest = F.min_by("neighbour", hashed("neighbour")).alias("neighbour")
+    parent = F.when(hashed("neighbour") < hashed("node"), F.col("neighbour"))
+    choices = edges.select(both_ways).groupBy("node").agg(nearest)
+    parents = save(choices.select("node", F.coalesce(parent, "node").alias("parent")))
+
+    merged = edges
+    for end in edges.columns:
+        merged = lookup_join(merged, parents.toDF(end, f"{end}_parent"), end, "inner", edges)
+    roots = _contract(merged.select("one_parent", "other_parent"), depth + 1)
+    resolved = lookup_join(parents, roots.withColumnRenamed("node", "parent"), "parent")
+    resolved = resolved.select("node", F.coalesce("root", "parent").alias("root"))
+    return save(resolved) if depth else resolved

@@ -51,11 +51,18 @@ def save(frame: DataFrame, path: str | None = None) -> DataFrame:
     when it decides whether to broadcast it. An existing ``path`` is an error, never overwritten.
     """
     spark = frame.sparkSession
-    path = path or f"{_scratch.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = path or _new_table(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def save_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Save the frame that ``build`` returns, and remove the tables it saved on the way there."""
+    path = _new_table(spark)
+    with scratch_space(spark):
+        return save(build(), path)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[str]:
     """A new shared folder, removed afterwards, that also takes the block's unnamed tables."""
@@ -77,3 +84,7 @@ def run_together(
             for argument in arguments
         ]
         return [future.result() for future in running]
+
+
+def _new_table(spark: SparkSession) -> str:
+    return f"{_scratch.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
