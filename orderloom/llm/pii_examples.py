@@ -29,7 +29,7 @@ _MARKED = (
     'TOKEN = "[secret|4AC91F0B7E22D8C6A3B5F4E1]" was revoked. Build 7c2e91ab04f6d3a8e5b1 passed.',
     "password: [secret|plum42tree]\nLog in with [secret|plum42tree] and change it.",
     "The password is [secret|Wren8garden]. Do not share it. Model XR200 needs no password at all.",
-    "client secret = [secret|b71e0c99a4d35f28e6c1aa07], passwd=[secret|k9x2], pwd: [secret|88412907]",
+    "client secret = [secret|b71e0c99a4d35f28e6c1], passwd=[secret|k9x2], pwd: [secret|88412907]",
     "Authorization: Bearer [secret|eyq81Hs0aPz7Lk2Vn5Xc44Rt] was sent to Host A1 on port 8080.",
     "password=[secret|marigold] is weak, and so is Password: [secret|Lantern]. Pick a Passphrase.",
     "Account number [account|40917752] is closed. Refunds for [account|40917752] take 10 days.",
