@@ -19,7 +19,7 @@ from orderloom.operators.windows import sliced_window, so_far, whole_group
 from orderloom.plans.customers import dated_person_orders
 from orderloom.schemas import UNKNOWN_CATEGORY
 from orderloom.sources.tables import read_orders
-from orderloom.sources.workspace import save
+from orderloom.sources.workspace import new_folder, save, scratch_space
 
 CUTOFF = "2023-10-01"
 
@@ -103,4 +103,6 @@ def product_recommendations_job(
     """Write five suggestions for each person, from what was bought before ``cutoff``."""
     orders = dated_person_orders(read_orders(spark, data_dir))
     history = orders.where(F.col("order.purchase_timestamp") < time_literal(cutoff))
-    return save(recommend_products(history), output)
+    path = output or new_folder(spark, "recommendations")
+    with scratch_space(spark):
+        return save(recommend_products(history), path)

@@ -9,7 +9,7 @@ of cells (one, if it overlaps no other large basket) and not the square of its s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fan_out_join, lookup_join
+from orderloom.operators.joins import fan_out_join, fits_broadcast, lookup_join
 from orderloom.sources.workspace import save
 
 SMALL_BASKET = 64
@@ -34,14 +34,11 @@ class Cooccurrence:
             F.min("member").alias("member"), F.count("*").alias("size")
         )
         placed = save(lookup_join(in_large, delegates, "member", "inner").drop("member"))
-        meetings = fan_out_join(
-            placed.select("basket", F.col("cell").alias("cell_a")),
-            placed.select("basket", F.col("cell").alias("cell_b"), F.col("size").alias("size_b")),
-            "basket",
-        )
-        self._overlaps = save(
-            meetings.groupBy("cell_a", "cell_b", "size_b").agg(F.count("*").alias("in_large"))
-        )
+        placed = placed.select("basket", "cell", "size")
+        sides = (placed.toDF("basket", f"cell_{side}", f"size_{side}") for side in "ab")
+        meetings = fan_out_join(*sides, "basket").where(F.col("cell_a") <= F.col("cell_b"))
+        overlaps = meetings.groupBy("cell_a", "cell_b", "size_a", "size_b")
+        self._overlaps = save(overlaps.agg(F.count("*").alias("in_large")))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Members ``a`` < ``b`` that share ``min_baskets`` or more, counted in ``together``."""
@@ -52,12 +49,12 @@ class Cooccurrence:
         expanded = self._overlaps.where(F.col("in_large") >= min_baskets)
         for side in "ab":
             expanded = fan_out_join(expanded, self._cells_as(side), f"cell_{side}")
-        frequent_in_large = expanded.where(F.col("a") < F.col("b")).select(
-            "a", "b", F.col("in_large").alias("together")
+        frequent_in_large = expanded.where(F.col("a") != F.col("b")).select(
+            F.least("a", "b"), F.greatest("a", "b"), "in_large"
         )
         return (
             seen_in_small.where(F.col("together") >= min_baskets)
-            .unionByName(frequent_in_large)
+            .union(frequent_in_large)
             .groupBy("a", "b")
             .agg(F.max("together").alias("together"))
         )
@@ -68,9 +65,11 @@ class Cooccurrence:
         through_small = only_in_small.select(
             F.explode(F.array("a", "b")).alias("member"), F.lit(1).alias("neighbors")
         )
-        reach = self._overlaps.groupBy(F.col("cell_a").alias("cell")).agg(
-            (F.sum("size_b") - 1).alias("neighbors")
-        )
+        # A cell's overlap with itself reaches all its members but the one who is counting.
+        back = F.when(F.col("cell_a") == F.col("cell_b"), -1).otherwise(F.col("size_a"))
+        both_ways = F.stack(F.lit(2), "cell_a", "size_b", "cell_b", back).alias("cell", "size")
+        reached = self._overlaps.select(both_ways)
+        reach = reached.groupBy("cell").agg(F.sum("size").alias("neighbors"))
         through_large = lookup_join(self._cells, reach, "cell", "inner").drop("cell")
         return (
             through_small.unionByName(through_large)
@@ -86,10 +85,15 @@ class Cooccurrence:
         later = F.slice("members", F.col("index") + 2, F.array_size("members"))
         listed = self._small.select("members", F.posexplode("members").alias("index", "a"))
         listed = listed.select("a", F.explode(later).alias("b"))
-        pairs = listed.groupBy("a", "b").agg(F.count("*").alias("in_small"))
+        counted = listed.groupBy("a", "b").agg(F.count("*").alias("in_small"))
+        if not (fits_broadcast(self._cells) and fits_broadcast(self._overlaps)):
+            # The joins below sample their hot keys, which must not list all pairs again.
+            counted = save(counted)
+        pairs = counted
         for side in "ab":
-            pairs = lookup_join(pairs, self._cells_as(side), side, sample_from=listed)
-        both_cells = F.concat("cell_a", F.lit("/"), "cell_b").alias("cells")
+            pairs = lookup_join(pairs, self._cells_as(side), side, sample_from=counted)
+        either_way = (F.concat(f"cell_{x}", F.lit("/"), f"cell_{y}") for x, y in ("ab", "ba"))
+        both_cells = F.least(*either_way).alias("cells")
         return lookup_join(
             pairs.select("a", "b", "in_small", both_cells),
             self._overlaps.select(both_cells, "in_large"),
@@ -97,6 +101,14 @@ class Cooccurrence:
         ).fillna({"in_large": 0})
 
 
+def without_rare_members(baskets: DataFrame, common: DataFrame) -> DataFrame:
+    """The baskets, with each large one cut down to the ``member`` values in ``common``."""
+    is_small = F.array_size("members") <= SMALL_BASKET
+    kept = lookup_join(memberships(baskets.where(~is_small)), common, "member", "left_semi")
+    thinned = kept.groupBy("basket").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    return baskets.where(is_small).unionByName(save(thinned))
+
+
 def memberships(baskets: DataFrame) -> DataFrame:
     """One row per ``basket`` and ``member``."""
     return baskets.select("basket", F.explode("members").alias("member"))

@@ -1,16 +1,19 @@
 """Joins that hold up when one key, such as a guest account or a best seller, has most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.sources.workspace import save
+
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 
-# Any key beyond the 1,000 largest holds under a thousandth of the rows and is joined as usual.
-_MAX_HOT_KEYS = 1_000
+# Up to this many keys are listed in a filter, which reaches the files' statistics.
+_MAX_LISTED_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SALTS_PER_TASK = 4
 _SALT = "_salt"
@@ -30,13 +33,30 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def hot_keys(frame: DataFrame, key: str, min_rows: int | None = None) -> list:
     """The values of ``key``, null included, that a sample shows to have about ``min_rows`` or more.
 
-    The list only steers how work is spread. No result depends on what is in it.
+    The list only steers how work is spread. No result depends on what is in it. It is long
+    enough that a key beyond it holds at most a quarter of one task's share of the rows.
     """
     min_rows = min_rows or _hot_key_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.limit(_MAX_HOT_KEYS).collect()]
+    most = max(_MAX_LISTED_KEYS, _salt_count(frame.sparkSession))
+    return [row[key] for row in largest.limit(most).collect()]
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of ``table`` that has all rows whose ``key`` occurs in ``batch``, without a shuffle.
+
+    The keys of a very small batch are searched for in the files, and those of one that may be
+    broadcast filter a scan. For a larger batch or a small table, the part is the whole table.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = batch.select(key).dropna()
+    listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return save(table.where(F.col(key).isin({row[key] for row in listed})))
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
 
 
 def salted_join(
@@ -52,6 +72,22 @@ def salted_join(
     return _salted(facts, key, dealt=hot).join(repeated, [key, _SALT], how).drop(_SALT)
 
 
+@contextmanager
+def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A salted inner join of saved facts to one lookup after another, which shuffles them once."""
+    hot, tasks = hot_keys(facts, key), shuffle_partitions(facts.sparkSession)
+    dealt = _salted(facts, key, dealt=hot).repartition(tasks, key, _SALT)
+    dealt = dealt.sortWithinPartitions(key, _SALT).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return dealt.join(_salted(lookup, key, repeated=hot), [key, _SALT]).drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        dealt.unpersist()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -92,8 +128,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose output far exceeds its input, spread over all tasks by output size."""
     spark = left.sparkSession
-    hot = [] if fits_broadcast(right) else hot_keys(left, key, max(1_000, _salt_count(spark)))
     spread = left.repartition(shuffle_partitions(spark), *left.columns)
+    if fits_broadcast(right):
+        return spread.join(F.broadcast(right), key)
+    hot = hot_keys(left, key, max(1_000, _salt_count(spark)))
     return salted_join(spread, right, key, hot, "inner")
 
 

@@ -9,12 +9,15 @@ positive definite. Conjugate gradients (Hestenes and Stiefel, 1952) solve it in
 passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one write per pass.
 """
 
+from collections.abc import Callable
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import memberships
-from orderloom.operators.joins import fits_broadcast, hot_keys, salted_join
-from orderloom.sources.workspace import new_folder, save, scratch_space
+from orderloom.operators.joins import fits_broadcast, repeated_join
+from orderloom.sources.workspace import save, save_result
 
 
 def basket_pagerank(
@@ -25,33 +28,46 @@ def basket_pagerank(
     Every score is within the relative ``tolerance`` of its limit: when no equation is off by
     more than ``e``, neither is any unknown by more than ``e`` times its value, nor is their sum.
     """
-    spark = baskets.sparkSession
-    with scratch_space(spark):
-        visits = _visits(baskets, damping, tolerance / (2 + tolerance), max_passes)
+    max_residual = tolerance / (2 + tolerance)
+
+    def scores() -> DataFrame:
+        size = F.array_size("members")
+        degrees = save(
+            baskets.select(F.explode("members").alias("member"), (size - 1).alias("others"))
+            .groupBy("member")
+            .agg(F.greatest(F.sum("others"), F.lit(1)).cast("double").alias("degree"))
+        )
+        numbered = baskets.where(size > 1).withColumn("basket", F.monotonically_increasing_id())
+        shared = save(memberships(numbered))
+        if fits_broadcast(degrees):
+            joining = nullcontext(lambda sent: shared.join(F.broadcast(sent), "member"))
+        else:
+            joining = repeated_join(shared, "member")
+        with joining as into_baskets:
+            visits = _visits(degrees, into_baskets, damping, max_residual, max_passes)
         score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-        return save(visits.select("member", score.alias("score")), new_folder(spark, "pagerank"))
+        return visits.select("member", score.alias("score"))
+
+    return save_result(baskets.sparkSession, scores)
 
 
-def _visits(baskets: DataFrame, damping: float, max_residual: float, max_passes: int) -> DataFrame:
+def _visits(
+    degrees: DataFrame,
+    into_baskets: Callable[[DataFrame], DataFrame],
+    damping: float,
+    max_residual: float,
+    max_passes: int,
+) -> DataFrame:
     """Each member's ``visits``, ``D u``, once no equation is off by more than ``max_residual``."""
-    size = F.array_size("members")
-    degrees = (
-        baskets.select(F.explode("members").alias("member"), (size - 1).alias("others"))
-        .groupBy("member")
-        .agg(F.greatest(F.sum("others"), F.lit(1)).cast("double").alias("degree"))
-    )
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "effect": 0.0}
-    state = save(degrees).withColumns({name: F.lit(value) for name, value in start.items()})
-    numbered = baskets.where(size > 1).withColumn("basket", F.monotonically_increasing_id())
-    shared = save(memberships(numbered))
-    hot = [] if fits_broadcast(state) else hot_keys(shared, "member")
+    state = degrees.withColumns({name: F.lit(value) for name, value in start.items()})
 
     residual, degree = F.col("residual"), F.col("degree")
     correction = residual / degree
     correction_effect = residual - damping * F.col("received")
     last_norm = step = None
     for _ in range(max_passes):
-        received = _from_neighbors(shared, state.select("member", correction.alias("sent")), hot)
+        received = _from_neighbors(into_baskets(state.select("member", correction.alias("sent"))))
         state = save(state.join(received, "member", "left").fillna({"received": 0.0}))
         norm, curvature, worst = state.agg(
             F.sum(correction * residual),
@@ -77,13 +93,12 @@ def _visits(baskets: DataFrame, damping: float, max_residual: float, max_passes:
     raise RuntimeError(f"PageRank did not converge in {max_passes} passes")
 
 
-def _from_neighbors(shared: DataFrame, sent: DataFrame, hot: list) -> DataFrame:
+def _from_neighbors(sent: DataFrame) -> DataFrame:
     """Per member, the sum of what its neighbours ``sent``, once per shared basket."""
     # A window holds one basket, which came in as a single row.
     from_others = F.sum("sent").over(Window.partitionBy("basket")) - F.col("sent")
     return (
-        salted_join(shared, sent, "member", hot, "inner")
-        .withColumn("received", from_others)
+        sent.withColumn("received", from_others)
         .groupBy("member")
         .agg(F.sum("received").alias("received"))
     )

@@ -7,12 +7,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.cooccurrence import Cooccurrence, memberships
+from orderloom.operators.cooccurrence import Cooccurrence, memberships, without_rare_members
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.schemas import UNKNOWN_CATEGORY
 from orderloom.sources.tables import read_orders
-from orderloom.sources.workspace import save
+from orderloom.sources.workspace import save, save_result
 
 
 def product_baskets(orders: DataFrame) -> DataFrame:
@@ -24,9 +24,15 @@ def product_baskets(orders: DataFrame) -> DataFrame:
 
 def products_bought_together(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders, with their lift over chance."""
+    return save_result(orders.sparkSession, lambda: _frequent_pairs(orders, min_orders))
+
+
+def _frequent_pairs(orders: DataFrame, min_orders: int) -> DataFrame:
     baskets = save(product_baskets(orders))
-    pairs = save(Cooccurrence(baskets).frequent_pairs(min_orders))
+    # A product in fewer orders is in no pair that counts.
     popularity = memberships(baskets).groupBy("member").count()
+    popularity = save(popularity.where(F.col("count") >= min_orders))
+    pairs = save(Cooccurrence(without_rare_members(baskets, popularity)).frequent_pairs(min_orders))
 
     counted = pairs
     for side in "ab":
@@ -48,9 +54,13 @@ def frequent_category_sets(
     orders: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 200)
 ) -> DataFrame:
     """Every set of known categories that enough orders contain, by number and by share."""
+    return save_result(orders.sparkSession, lambda: _frequent_sets(orders, min_orders, min_share))
+
+
+def _frequent_sets(orders: DataFrame, min_orders: int, min_share: Fraction) -> DataFrame:
     ignored = F.array(F.lit(UNKNOWN_CATEGORY), F.lit(None))
     categories = orders.select(F.array_except("items.product_category", ignored).alias("items"))
-    baskets = categories.where(F.array_size("items") > 0)
+    baskets = save(categories.where(F.array_size("items") > 0))
     basket_count = baskets.count()
     needed = max(min_orders, math.ceil(basket_count * min_share))
 
@@ -67,6 +77,10 @@ def frequent_category_sets(
 
 def product_copurchase_rank(orders: DataFrame) -> DataFrame:
     """Each product's number of co-purchased products, and its PageRank among them."""
+    return save_result(orders.sparkSession, lambda: _ranks(orders))
+
+
+def _ranks(orders: DataFrame) -> DataFrame:
     baskets = save(product_baskets(orders))
     neighbors = Cooccurrence(baskets).neighbor_counts()
     ranked = basket_pagerank(baskets).join(neighbors, "member", "left")

@@ -158,7 +158,7 @@ def customer_rfm_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
 def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Each order's number in its person's history, the gap before it and the spend up to it."""
     placed = sliced_window(
-        purchases(orders).withColumn("one", F.lit(1)),
+        save(purchases(orders)).withColumn("one", F.lit(1)),
         group=["unique_id"],
         order=["purchase_timestamp", "_id"],
         summed=["one", "order_cents"],

@@ -18,6 +18,7 @@ from orderloom.operators.joins import (
     is_among,
     lookup_join,
     many_to_many_join,
+    narrowed,
     salted_join,
 )
 from orderloom.sources.tables import Export, read_export, read_table, read_typed, typed
@@ -142,6 +143,18 @@ def order_documents(export: Export) -> DataFrame:
     return attach_lists(order_headers(export.orders, export.customers), export, ids)
 
 
+def needed_rows(export: Export) -> Export:
+    """The export with its other tables narrowed to what its orders refer to, if those are few."""
+    items = narrowed(export.order_items, export.orders, "order_id")
+    catalog = export.products.select("product_id", "product_category_name")
+    return export._replace(
+        order_items=items,
+        customers=narrowed(export.customers, export.orders, "customer_id"),
+        products=narrowed(catalog, items, "product_id"),
+        payments=narrowed(export.payments, export.orders, "order_id"),
+    )
+
+
 def _worth_nesting(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Leave out rows whose list no document would hold, where that is cheap or where it matters.
 
@@ -149,7 +162,7 @@ def _worth_nesting(rows: DataFrame, owners: DataFrame) -> DataFrame:
     the strays anyway; only an unknown id on very many rows, a placeholder say, must go beforehand.
     """
     if fits_broadcast(owners):
-        return rows.join(owners, "order_id", "left_semi")
+        return rows.join(F.broadcast(owners), "order_id", "left_semi")
     unknown = set(hot_keys(rows, "order_id"))
     if unknown:
         known = owners.where(is_among("order_id", list(unknown))).agg(F.collect_set("order_id"))
