@@ -9,18 +9,12 @@ from pyspark.sql.types import StructField
 
 from orderloom import schemas
 from orderloom.functions.text import text_or_null
+from orderloom.sources.csv_rows import ExportError, read_columns
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import Export, typed
-from orderloom.sources.workspace import run_together, save
-
-SPLIT_CSV_BYTES_SETTING = "spark.orderloom.splitCsvBytes"
+from orderloom.sources.workspace import run_together, save, scratch_space
 
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*\z"
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
-
-
-class ExportError(ValueError):
-    """A source or a column of the export is absent or ambiguous."""
 
 
 @dataclass(frozen=True)
@@ -28,11 +22,8 @@ class CsvExport:
     """Where an export lies and how it is written.
 
     A source is the one entry of ``folder`` that is named like ``*orders*.csv``,
-    ``*order_items*.csv`` and so on, unless ``file_names`` names it. Columns are found by header
-    name, and other columns are ignored.
-
-    Large files are split among tasks, unless the source has quoted line breaks. Each of its files
-    then takes one task, so deliver such a source as a folder of parts.
+    ``*order_items*.csv`` and so on, unless ``file_names`` names it. Columns are found by the
+    names in each file's header, and other columns are ignored.
     """
 
     folder: str
@@ -47,11 +38,8 @@ class CsvExport:
         """
         folder = Folder(spark, self.folder)
         name = _only_match(folder, self.file_names.get(source, f"*{source}*.csv*"))
-        text = _read_text_columns(spark, folder, name)
         needed = [column for column in schemas.TABLES[f"raw_{source}"] if column.name not in skip]
-        absent = [column.name for column in needed if column.name not in text.columns]
-        if absent:
-            raise ExportError(f"the {source} source lacks the columns {absent}")
+        text = read_columns(spark, f"{folder.path}/{name}", [column.name for column in needed])
         raw = text.select(*(_declared(column, source).alias(column.name) for column in needed))
         return typed(raw, self.time_format)
 
@@ -61,7 +49,8 @@ class CsvExport:
         def land_source(source: str) -> DataFrame:
             return save(self.read(spark, source, skip), f"{target}/raw_{source}.parquet")
 
-        return Export(*run_together(spark, land_source, Export._fields))
+        with scratch_space(spark):
+            return Export(*run_together(spark, land_source, Export._fields))
 
 
 def _only_match(folder: Folder, pattern: str) -> str:
@@ -71,21 +60,6 @@ def _only_match(folder: Folder, pattern: str) -> str:
     return visible[0]
 
 
-def _read_text_columns(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
-    """All columns as text. Large files are split if a scan shows every line to be a whole row."""
-    path = f"{folder.path}/{name}"
-    # Header checks are on for a folder, so that a part with another layout is not misread.
-    options = {"escape": '"', "mode": "FAILFAST", "enforceSchema": folder.has_file(name)}
-    by_file = spark.read.csv(path, header=True, multiLine=True, **options)
-    large = int(spark.conf.get(SPLIT_CSV_BYTES_SETTING, str(128 * 2**20)))
-    if not folder.has_file_over(name, large):
-        return by_file
-    whole_row = rf"\A(?:{_FIELD}(?:,{_FIELD}){{{len(by_file.columns) - 1}}})?\z"
-    if spark.read.text(path).where(~F.col("value").rlike(whole_row)).isEmpty():
-        return spark.read.csv(path, header=True, **options)
-    return by_file
-
-
 def _declared(column: StructField, source: str) -> Column:
     """A text column cast to its declared type. Integers drop a fraction, so ``2.0`` is 2."""
     if column.dataType == schemas.TEXT:

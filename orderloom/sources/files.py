@@ -26,14 +26,6 @@ class Folder:
         entries = self._system.globStatus(self._child(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def has_file(self, name: str) -> bool:
-        """Whether the entry exists and is not a folder."""
-        return self._system.isFile(self._child(name))
-
-    def has_file_over(self, name: str, size: int) -> bool:
-        """Whether the entry is, or directly holds, a file of more than ``size`` bytes."""
-        return any(entry.getLen() > size for entry in self._system.listStatus(self._child(name)))
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
@@ -44,14 +36,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft, final = self._child(f"_draft-{name}"), self._child(name)
-        stream = self._system.create(draft, True)
+        draft = f"_draft-{name}"
+        stream = self._system.create(self._child(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that must not be taken."""
+        target = self._child(new_name)
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
 
 class ScratchFolder(Folder):

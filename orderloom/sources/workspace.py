@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -80,7 +80,7 @@ def run_together(
     """Submit a few independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(action), argument)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
             for argument in arguments
         ]
         return [future.result() for future in running]

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from orderloom.operators.joins import HOT_KEY_ROWS_SETTING
 from orderloom.schemas import TABLES
 from orderloom.session import build_session
-from orderloom.sources.csv_export import SPLIT_CSV_BYTES_SETTING
 from tests.shops import awkward_shop, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -19,6 +18,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Tests run thousands of tiny plans once each, for which quick compilation is best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -35,12 +38,13 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     session.conf.set(HOT_KEY_ROWS_SETTING, "20")
-    session.conf.set(SPLIT_CSV_BYTES_SETTING, "0")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
