@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.documents import order_cents, purchase_month, with_finite_amounts
 from orderloom.functions.money import total, total_money
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, narrowed
 from orderloom.plans.dashboard import kpi_dashboard
-from orderloom.plans.documents import attach_lists, least_headers, order_headers
+from orderloom.plans.documents import attach_lists, least_headers, needed_rows, order_headers
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
 from orderloom.sources.csv_export import CsvExport
 from orderloom.sources.store import OrderStore, working_copy
@@ -28,7 +28,7 @@ from orderloom.sources.workspace import new_folder, save, scratch_space
 log = logging.getLogger(__name__)
 
 _REJECTS = record(_id=TEXT, reason=TEXT, offered=LONG, rejected=LONG)
-_UNUSED_COLUMNS = ("product_description", "product_weight_g")
+UNUSED_COLUMNS = ("product_description", "product_weight_g")
 
 
 class LoadReport(NamedTuple):
@@ -52,12 +52,14 @@ class Verdicts(NamedTuple):
     """What is to become of a batch.
 
     ``accepted`` has the winning offer of each new id. ``rejects`` has one row per id that loses
-    any offer: the ``reason``, and the numbers ``offered`` and ``rejected``.
+    any offer: the ``reason``, and the numbers ``offered`` and ``rejected``. The ``digest``
+    sums up all ids and their verdicts.
     """
 
     accepted: DataFrame
     rejects: DataFrame
     report: LoadReport
+    digest: int | None
 
 
 def screen(offers: DataFrame, stored: DataFrame | None = None) -> Verdicts:
@@ -75,12 +77,15 @@ def screen(offers: DataFrame, stored: DataFrame | None = None) -> Verdicts:
     rejected = F.col("offered") - is_accepted.cast("long")
 
     verdicts = save(offers.withColumns({"reason": reason, "rejected": rejected}).drop("stored"))
-    all_offered, all_rejected = verdicts.agg(total("offered"), total("rejected")).first()
+    all_offered, all_rejected, digest = verdicts.agg(
+        total("offered"), total("rejected"), F.bit_xor(F.xxhash64(*_REJECTS.names))
+    ).first()
     winners = verdicts.where(F.col("rejected") < F.col("offered"))
     return Verdicts(
         accepted=winners.drop("reason", "offered", "rejected"),
         rejects=verdicts.where(F.col("rejected") > 0).select(*_REJECTS.names),
         report=LoadReport(all_offered, all_offered - all_rejected),
+        digest=digest,
     )
 
 
@@ -93,15 +98,17 @@ def reject_log(store: OrderStore) -> VersionedTable:
 def landed(spark: SparkSession, source: CsvExport) -> Iterator[Export]:
     """The columns of a CSV export that documents need, parsed and checked, as scratch tables."""
     with scratch_space(spark) as folder:
-        yield source.land(spark, folder, skip=_UNUSED_COLUMNS)
+        yield source.land(spark, folder, skip=UNUSED_COLUMNS)
 
 
 def replace_store(store: OrderStore, export: Export) -> LoadReport:
     """Replace everything in the store with the export's documents, even if there are none."""
-    headers, rejects, report = screen(least_headers(export.orders, export.customers))
-    store.replace_all(attach_lists(headers, export))
-    reject_log(store).replace(rejects)
-    return _logged(report, store)
+    with scratch_space(store.spark):
+        verdicts = screen(least_headers(export.orders, export.customers))
+        # The store samples the documents before it sorts them, which must not nest them twice.
+        store.replace_all(save(attach_lists(verdicts.accepted, export)))
+        reject_log(store).replace(verdicts.rejects)
+    return _logged(verdicts.report, store)
 
 
 def full_refresh(source: CsvExport, store: OrderStore) -> LoadReport:
@@ -125,20 +132,28 @@ def load_and_report(
 
 def append_export(store: OrderStore, export: Export, batch: Batch | None = None) -> LoadReport:
     """Insert the export's documents whose ids are new. Stored documents stay as they are."""
-    verdicts = screen(least_headers(export.orders, export.customers), store.read())
-    return _insert(store, attach_lists(verdicts.accepted, export), verdicts, batch)
+    with scratch_space(store.spark):
+        export = needed_rows(export)
+        stored = _stored_ids(store, export.orders.select(F.col("order_id").alias("_id")))
+        verdicts = screen(least_headers(export.orders, export.customers), stored)
+        return _insert(store, save(attach_lists(verdicts.accepted, export)), verdicts, batch)
 
 
 def append_documents(store: OrderStore, documents: DataFrame) -> LoadReport:
-    """Insert ready-made documents, such as a JSON dump, by the same rules as an export's."""
+    """Insert a DataFrame of ready-made documents by the same rules as an export's."""
     complete = with_finite_amounts(documents).withColumns(
         {name: F.coalesce(name, F.array()) for name in ("items", "payments")}
     )
     offers = complete.groupBy("_id").agg(
         F.min(F.struct(*DOCUMENT.names[1:])).alias("least"), F.count("*").alias("offered")
     )
-    verdicts = screen(offers.select("_id", "least.*", "offered"), store.read())
-    return _insert(store, verdicts.accepted, verdicts)
+    with scratch_space(store.spark):
+        verdicts = screen(offers.select("_id", "least.*", "offered"), _stored_ids(store, documents))
+        return _insert(store, verdicts.accepted, verdicts)
+
+
+def _stored_ids(store: OrderStore, batch: DataFrame) -> DataFrame:
+    return narrowed(store.read().select("_id"), batch, "_id")
 
 
 def _insert(

@@ -1,13 +1,25 @@
 """Finding stored orders by status, place, item category or purchase time.
 
-``OrderStore.find`` does the searching. The jobs lay a data folder's orders out as a store, unless
-``output`` already holds one, and answer from it.
+The store's own layout serves status and time. Places and categories are scattered through it, so a
+narrow directory lists each order under its state, its city and each of its categories, sorted by
+that heading. Documents written since ``update_directory`` are searched in the store itself.
+
+The jobs lay a data folder's orders out as a store, unless ``output`` already holds one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import time_literal
+from orderloom.schemas import INT, TEXT, TIME, record
 from orderloom.sources.store import OrderStore, working_copy
+from orderloom.sources.versioned import SMALL_PAGES, Batch, Manifest, VersionedTable
+
+_SHORT_ROW = dict(_id=TEXT, status=TEXT, purchase_timestamp=TIME, state=TEXT, city=TEXT)
+_ENTRIES = record(**_SHORT_ROW, items_count=INT, matching_items=INT, heading=TEXT, stored_in=TEXT)
+
+# The conditions that have headings. A search goes by the first that it has.
+_HEADED = ("category", "city", "state")
 
 
 def find_orders(store: OrderStore, **conditions: str | None) -> DataFrame:
@@ -15,19 +27,78 @@ def find_orders(store: OrderStore, **conditions: str | None) -> DataFrame:
 
     A search by category also counts the ``matching_items``.
     """
-    categories = F.col("items.product_category")
-    columns = [
-        "_id",
-        "order.status",
-        "order.purchase_timestamp",
-        "customer.state",
-        "customer.city",
-        F.array_size(categories).alias("items_count"),
-    ]
-    if (category := conditions.get("category")) is not None:
-        matching = F.filter(categories, lambda value: value == category)
-        columns.append(F.array_size(matching).alias("matching_items"))
-    return store.find(**conditions).select(*columns)
+    given = {name: value for name, value in conditions.items() if value is not None}
+    version = store.table.manifest()
+    entries, listed = _directory_for(store, version)
+    headed = next((name for name in _HEADED if name in given and listed.folders), None)
+    unlisted = store.find(**given, version=version.without(listed) if headed else version)
+    found = unlisted.select(*_short_row(), *_matching_items(given.get("category")))
+    if headed is None:
+        return found
+
+    entries = entries.where(F.col("heading") == f"{headed} {given[headed]}")
+    for name in given.keys() & _SHORT_ROW.keys():
+        entries = entries.where(F.col(name) == given[name])
+    if "bought_from" in given:
+        entries = entries.where(F.col("purchase_timestamp") >= time_literal(given["bought_from"]))
+    if "bought_before" in given:
+        entries = entries.where(F.col("purchase_timestamp") < time_literal(given["bought_before"]))
+    current = store.still_current(entries.withColumnRenamed("stored_in", "origin"), version)
+    return current.select(*found.columns).union(found)
+
+
+def update_directory(store: OrderStore) -> OrderStore:
+    """List the documents written since the last update, or all if the store was written anew."""
+    version = store.table.manifest()
+    _, listed = _directory_for(store, version)
+
+    def headed(name: str, value: Column | str, *items: Column) -> Column:
+        heading = F.concat(F.lit(f"{name} "), value).alias("heading")
+        return F.struct(heading, *items or [F.lit(0).alias("matching_items")])
+
+    places = F.array(headed("state", "customer.state"), headed("city", "customer.city"))
+    categories = F.transform(
+        F.array_distinct("items.product_category"),
+        lambda category: headed("category", category, *_matching_items(category)),
+    )
+    headings = F.concat(places, categories).alias("headings")
+    entries = (
+        store.rows(version.without(listed))
+        .select(*_short_row(), F.col("origin").alias("stored_in"), headings)
+        .select("*", F.inline("headings"))
+        .dropna(subset="heading")
+        .select(*_ENTRIES.names)
+        .repartitionByRange("heading", "state", "_id")
+        .sortWithinPartitions("heading", "state", "city", "status")
+    )
+    write = _directory(store).append if listed.folders else _directory(store).replace
+    write(entries, Batch("documents", version.version))
+    return store
+
+
+def _directory(store: OrderStore) -> VersionedTable:
+    root = f"{store.root}/directory"
+    return VersionedTable(store.spark, root, _ENTRIES, write_options=SMALL_PAGES)
+
+
+def _directory_for(store: OrderStore, version: Manifest) -> tuple[DataFrame, Manifest]:
+    """The entries and the store's folders that they list: none, if the version has dropped any."""
+    written = _directory(store).manifest()
+    listed = store.table.manifest(written.last_batches.get("documents", 0))
+    is_outdated = bool(listed.without(version).folders)
+    return _directory(store).read(written), store.table.manifest(0) if is_outdated else listed
+
+
+def _short_row() -> list[Column | str]:
+    fields = ["order.status", "order.purchase_timestamp", "customer.state", "customer.city"]
+    return ["_id", *fields, F.array_size("items.product_category").alias("items_count")]
+
+
+def _matching_items(category: Column | str | None) -> list[Column]:
+    if category is None:
+        return []
+    matching = F.filter("items.product_category", lambda value: value == category)
+    return [F.array_size(matching).alias("matching_items")]
 
 
 def find_orders_by_status_job(
@@ -45,14 +116,15 @@ def find_orders_by_place_job(
     output: str | None = None,
 ) -> DataFrame:
     """List the orders from a state, a city or both; pass ``None`` to leave one open."""
-    return find_orders(working_copy(spark, data_dir, output), state=state, city=city)
+    store = update_directory(working_copy(spark, data_dir, output))
+    return find_orders(store, state=state, city=city)
 
 
 def find_orders_by_category_job(
     spark: SparkSession, data_dir: str, category: str = "board_games", output: str | None = None
 ) -> DataFrame:
     """List the orders that include something from one category."""
-    return find_orders(working_copy(spark, data_dir, output), category=category)
+    return find_orders(update_directory(working_copy(spark, data_dir, output)), category=category)
 
 
 def find_orders_by_purchase_time_job(

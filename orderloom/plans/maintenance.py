@@ -1,7 +1,7 @@
 """Jobs that bring stored documents up to date without a reload.
 
-Each finds the documents that change, and the store writes only their months again, in one step.
-A job that was stopped, or that is run twice on the same input, therefore ends with the same store.
+Each finds the documents that change, and the store takes only those, in one step. A job that was
+stopped, or that is run twice on the same input, therefore ends with the same store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +10,41 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.documents import unnest
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, narrowed
+from orderloom.plans import dashboard
 from orderloom.plans.documents import (
     attach_lists,
     current_categories,
     least_headers,
+    needed_rows,
     with_order_fields,
 )
 from orderloom.plans.load import reject_log, screen
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_typed
-from orderloom.sources.versioned import VersionedTable
-from orderloom.sources.workspace import save
+from orderloom.sources.versioned import Batch, VersionedTable, searchable_by
+from orderloom.sources.workspace import save, save_result, scratch_space
 
 _PARTS = ("order", "customer", "items", "payments")
+_APPLIED = schemas.record(_id=schemas.TEXT, changed_at=schemas.TIME, update_id=schemas.LONG)
+
+
+def maintain_store(store: OrderStore, export: Export, updates: DataFrame) -> None:
+    """The whole incremental run: merge, attach late rows, apply changes, recategorize, report.
+
+    Every stage may be repeated, so a run that was stopped is simply started again.
+    """
+    with scratch_space(store.spark):
+        _merge(store, export)
+        _attach(store, export.orders, export.order_items, export.products, export.payments)
+        _update(store, updates)
+        _recategorize(store, export.products)
+    kpi_report(store).replace(dashboard.kpi_dashboard(store.read()))
+
+
+def kpi_report(store: OrderStore) -> VersionedTable:
+    """The dashboard as of the end of the store's last complete maintenance run."""
+    return VersionedTable(store.spark, f"{store.root}/kpi_dashboard", dashboard.REPORT)
 
 
 def upsert_export(store: OrderStore, export: Export) -> DataFrame:
@@ -32,17 +53,7 @@ def upsert_export(store: OrderStore, export: Export) -> DataFrame:
     Returns one row per document of the merged store, with the ``action`` taken and, for a
     replaced document, the parts that ``changed``.
     """
-    headers, rejects, _ = screen(least_headers(export.orders, export.customers))
-    batch = save(attach_lists(headers, export))
-    outgoing = save(store.upsert(batch))
-    reject_log(store).append(rejects)
-
-    differing = (F.when(~F.col(part).eqNullSafe(F.col(f"old.{part}")), part) for part in _PARTS)
-    replaced = batch.join(outgoing.select("_id", F.struct(*_PARTS).alias("old")), "_id").select(
-        "_id", F.concat_ws(",", *differing).alias("changed")
-    )
-    action = F.when(F.isnull("changed"), "inserted").otherwise("replaced")
-    actions = batch.select("_id").join(replaced, "_id", "left").withColumn("action", action)
+    actions = save_result(store.spark, lambda: _merge(store, export))
     merged = store.read().select(
         "_id",
         "order.status",
@@ -56,6 +67,26 @@ def upsert_export(store: OrderStore, export: Export) -> DataFrame:
     )
 
 
+def _merge(store: OrderStore, export: Export) -> DataFrame:
+    export = needed_rows(export)
+    verdicts = screen(least_headers(export.orders, export.customers))
+    if verdicts.report.documents_rejected:
+        reject_log(store).append(verdicts.rejects, Batch(f"merge {verdicts.digest}"))
+    batch = save(attach_lists(verdicts.accepted, export))
+    outgoing = _stored(store, batch).select("_id", F.struct(*_PARTS).alias("old"))
+    differing = (F.when(~F.col(part).eqNullSafe(F.col(f"old.{part}")), part) for part in _PARTS)
+    changed = F.when(F.isnotnull("old"), F.concat_ws(",", *differing)).alias("changed")
+    actions = save(batch.join(outgoing, "_id", "left").select("_id", changed))
+    store.upsert(batch.join(actions.where(F.col("changed") == ""), "_id", "left_anti"))
+    action = F.when(F.isnull("changed"), "inserted").otherwise("replaced")
+    return actions.withColumn("action", action)
+
+
+def _stored(store: OrderStore, batch: DataFrame) -> DataFrame:
+    """The stored documents whose ``_id`` occurs in the batch."""
+    return narrowed(store.read(), batch, "_id").join(batch.select("_id"), "_id", "left_semi")
+
+
 def newest_changes(updates: DataFrame) -> DataFrame:
     """Each order's latest change, from a typed feed in batch or streaming form."""
     change = F.struct("changed_at", "update_id", "customer_id", *schemas.ORDER.names)
@@ -76,30 +107,41 @@ def unmatched_changes(store: OrderStore) -> VersionedTable:
 def apply_order_updates(store: OrderStore, updates: DataFrame) -> DataFrame:
     """Give each stored order the status and times of its newest change.
 
-    A document does not record when it last changed, so ``updates`` must include the newest change
-    of every order it names. Changes that match no document are kept in ``unmatched_changes``.
-    Returns every document's order fields afterwards, with the ``update_id`` applied to it.
+    The changes applied are noted beside the store, so the feed may come in pieces and in any
+    order: an older change never undoes a newer one. Changes that match no document are kept in
+    ``unmatched_changes``. Returns every document's order fields afterwards, with the
+    ``update_id`` in force if ``updates`` names the order.
     """
-    before = store.read()
-    stored_ids = before.select(F.col("_id").alias("order_id"))
-    unmatched = lookup_join(updates, stored_ids, "order_id", "left_anti")
+    in_force = save_result(store.spark, lambda: _update(store, updates))
+    return store.read().select("_id", "order.*").join(in_force, "_id", "left")
+
+
+def _update(store: OrderStore, updates: DataFrame) -> DataFrame:
+    applied = VersionedTable(
+        store.spark, f"{store.root}/applied_changes", _APPLIED, write_options=searchable_by("_id")
+    )
+    change, last = F.struct("changed_at", "update_id"), F.col("last")
+    newest = save(newest_changes(updates).withColumnRenamed("order_id", "_id"))
+    noted = narrowed(applied.read(), newest, "_id").groupBy("_id").agg(F.max(change).alias("last"))
+    matched = save(_stored(store, newest).join(newest, "_id").join(noted, "_id", "left"))
+    _set_aside_unmatched(store, updates, matched)
+
+    # The note goes first, and a change equal to it is applied again, so a stop loses nothing.
+    applied.append(matched.where(F.isnull(last) | (change > last)).sortWithinPartitions("_id"))
+    updated, in_force = F.struct(*schemas.ORDER.names), F.greatest(change, last)
+    due = matched.where((change == in_force) & (F.col("order") != updated))
+    store.upsert(due.withColumn("order", updated))
+    return matched.select("_id", in_force.update_id.alias("update_id"))
+
+
+def _set_aside_unmatched(store: OrderStore, updates: DataFrame, matched: DataFrame) -> None:
+    matched_ids = matched.select(F.col("_id").alias("order_id"))
+    unmatched = lookup_join(updates, matched_ids, "order_id", "left_anti")
     set_aside = unmatched_changes(store)
     offered_now = updates.select("update_id").distinct()
     earlier = set_aside.read().join(offered_now, "update_id", "left_anti")
     set_aside.replace(unmatched.distinct().unionByName(earlier))
 
-    newest = save(
-        newest_changes(updates).select(
-            F.col("order_id").alias("_id"),
-            "update_id",
-            F.struct(*schemas.ORDER.names).alias("updated"),
-        )
-    )
-    outdated = before.join(newest, "_id").where(F.col("order") != F.col("updated"))
-    store.upsert(save(outdated.select("_id", F.col("updated").alias("order"), *_PARTS[1:])))
-    applied = newest.select("_id", "update_id")
-    return store.read().select("_id", "order.*").join(applied, "_id", "left")
-
 
 def attach_late_rows(
     store: OrderStore, orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame
@@ -109,6 +151,12 @@ def attach_late_rows(
     A position that the stored list already has is left alone. Returns the lists of the documents
     that gained something, with the numbers added.
     """
+    return save_result(store.spark, lambda: _attach(store, orders, items, products, payments))
+
+
+def _attach(
+    store: OrderStore, orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame
+) -> DataFrame:
     exported = orders.select("order_id").distinct()
 
     def late(rows: DataFrame) -> DataFrame:
@@ -121,7 +169,7 @@ def attach_late_rows(
         "payments": _least_per_position(late(payments), schemas.PAYMENT),
     }
     named = offers["items"].select("_id").union(offers["payments"].select("_id")).distinct()
-    waiting = save(store.read().join(named, "_id", "left_semi"))
+    waiting = save(_stored(store, named))
 
     extended = waiting
     for name, elements in offers.items():
@@ -160,6 +208,10 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
 
     Returns the item lists of the documents that changed, with the number of ``changed_items``.
     """
+    return save_result(store.spark, lambda: _recategorize(store, products))
+
+
+def _recategorize(store: OrderStore, products: DataFrame) -> DataFrame:
     before = store.read()
     items = unnest(before, "items", ["product_id", "product_category"], "_id")
     moved = F.map_from_entries(F.collect_set(F.struct("product_id", "current_category")))
@@ -182,6 +234,16 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
     return changed.select("_id", "items", "changed_items")
 
 
+def store_maintenance_run_job(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Bring a store up to date with an export, the change feed and the catalog in one run."""
+    store = working_copy(spark, data_dir, output)
+    updates = read_typed(spark, feed_dir or data_dir, "order_updates")
+    maintain_store(store, read_export(spark, data_dir), updates)
+    return store.read()
+
+
 def upsert_order_documents_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

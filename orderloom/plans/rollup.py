@@ -1,85 +1,88 @@
-"""A saved revenue table by month, state and category that follows merges into the store."""
+"""A saved revenue table by month, state and category that follows merges into the store.
+
+Beside the totals lies a ledger of what each order has added to them. A merge books the difference
+between an order's new items and its ledger entries, so an order that comes again, in whichever
+export, counts only in its latest form, and a repeated export books nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.documents import item_rows, purchase_month
-from orderloom.functions.money import money, revenue_cents
-from orderloom.operators.joins import lookup_join
+from orderloom.functions.money import money, revenue_cents, total
+from orderloom.operators.joins import lookup_join, narrowed
 from orderloom.operators.totals import add_to_totals
 from orderloom.plans.documents import count_listings, least_headers
 from orderloom.schemas import DAY, LONG, TEXT, record
 from orderloom.sources.tables import read_orders, read_typed
-from orderloom.sources.versioned import Batch, VersionedTable
-from orderloom.sources.workspace import new_folder, save
+from orderloom.sources.versioned import Batch, VersionedTable, searchable_by
+from orderloom.sources.workspace import new_folder, save, scratch_space
 
 _KEYS = ("purchase_month", "state", "product_category")
+_SUMS = ("items_count", "revenue_cents")
 _TOTALS = record(
     purchase_month=DAY, state=TEXT, product_category=TEXT, items_count=LONG, revenue_cents=LONG
 )
+_ENTRIES = StructType([*record(_id=TEXT), *_TOTALS])
 
 
 class RevenueRollup:
-    """The table under ``root``."""
+    """The tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, _TOTALS)
+        self._totals = VersionedTable(spark, f"{root}/totals", _TOTALS)
+        self._ledger = VersionedTable(
+            spark, f"{root}/ledger", _ENTRIES, write_options=searchable_by("_id")
+        )
 
     def initialize(self, stored: DataFrame) -> None:
         """Summarize the stored documents. Once the table exists, this does nothing."""
-        add_to_totals(self._table, _contributions(stored, 1), _KEYS, Batch("initial"))
+        carried = ("_id", purchase_month(), "customer.state")
+        items = item_rows(stored, *carried, fields=["product_category"])
+        self._book(items.withColumn("items_count", F.lit(1)), Batch("initial"))
 
     def merge(
-        self,
-        name: str,
-        stored: DataFrame,
-        orders: DataFrame,
-        items: DataFrame,
-        customers: DataFrame,
-        products: DataFrame,
+        self, orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame
     ) -> None:
-        """Add an export's items and take out those of the ``stored`` documents it replaces.
-
-        ``stored`` is the store before the merge. An export's ``name`` is applied only once.
-        """
-        headers = least_headers(orders, customers).where(F.isnotnull("_id"))
-        arriving = save(headers.select("_id", purchase_month(), "customer.state"))
+        """Count an export's orders with its items, in place of whatever they counted before."""
+        with scratch_space(orders.sparkSession):
+            headers = least_headers(orders, customers).where(F.isnotnull("_id"))
+            arriving = save(headers.select("_id", purchase_month(), "customer.state"))
 
-        priced = items.select(
-            F.col("order_id").alias("_id"), "product_id", revenue_cents().alias("revenue_cents")
-        )
-        listed = count_listings(priced, products)
-        added = lookup_join(listed, arriving, "_id", "inner", sample_from=priced).select(
-            *_KEYS,
-            F.col("listings").alias("items_count"),
-            (F.col("listings") * F.col("revenue_cents")).alias("revenue_cents"),
-        )
-        removed = _contributions(stored, -1).join(arriving, "_id", "left_semi").drop("_id")
-        add_to_totals(self._table, added.unionByName(removed), _KEYS, Batch(f"export {name}"))
+            priced = items.select(
+                F.col("order_id").alias("_id"), "product_id", revenue_cents().alias("revenue_cents")
+            )
+            listed = count_listings(priced, products)
+            added = lookup_join(listed, arriving, "_id", "inner", sample_from=priced).select(
+                "_id", *_KEYS, "listings", F.col("listings") * F.col("revenue_cents")
+            )
+            ledger = narrowed(self._ledger.read(), arriving, "_id")
+            booked = ledger.join(arriving, "_id", "left_semi")
+            self._book(booked.withColumns({name: -F.col(name) for name in _SUMS}).union(added))
 
     def read(self) -> DataFrame:
         """Item count and revenue of every group that has an item."""
-        groups = self._table.read().where(F.col("items_count") > 0)
+        groups = self._totals.read().where(F.col("items_count") > 0)
         return groups.select(*_KEYS, "items_count", money("revenue_cents").alias("total_revenue"))
 
-
-def _contributions(documents: DataFrame, sign: int) -> DataFrame:
-    carried = ("_id", purchase_month(), "customer.state")
-    return item_rows(documents, *carried, fields=["product_category"]).select(
-        "_id",
-        *_KEYS,
-        F.lit(sign).alias("items_count"),
-        (sign * F.col("revenue_cents")).alias("revenue_cents"),
-    )
+    def _book(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Write the ledger first. The totals then take all it has gained, also before a stop."""
+        entries = changes.groupBy("_id", *_KEYS).agg(*(total(name).alias(name) for name in _SUMS))
+        entries = entries.where((F.col("items_count") != 0) | (F.col("revenue_cents") != 0))
+        self._ledger.append(entries.sortWithinPartitions("_id"), batch)
+        counted = self._ledger.manifest(self._totals.manifest().last_batches.get("ledger", 0))
+        gained = self._ledger.manifest().without(counted)
+        step = Batch("ledger", gained.version)
+        add_to_totals(self._totals, self._ledger.read(gained), _KEYS, step)
 
 
 def incremental_revenue_rollup_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Update the saved revenue totals for an export without summarizing everything again."""
-    stored = read_orders(spark, data_dir)
     names = ("raw_orders", "raw_order_items", "raw_customers", "raw_products")
     rollup = RevenueRollup(spark, output or new_folder(spark, "rollup"))
-    rollup.initialize(stored)
-    rollup.merge(data_dir, stored, *(read_typed(spark, data_dir, name) for name in names))
+    rollup.initialize(read_orders(spark, data_dir))
+    rollup.merge(*(read_typed(spark, data_dir, name) for name in names))
     return rollup.read()

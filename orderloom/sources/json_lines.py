@@ -1,30 +1,45 @@
 """Order documents as JSON lines, the form in which document databases import and dump them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.schemas import DOCUMENT
-from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.files import Folder
 
+_CURRENT = "current"
+_MARK = "_orderloom"
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_json_lines(documents: DataFrame, root: str) -> str:
-    """Replace the export under ``root`` with one JSON object per document; return its folder.
+    """Make ``<root>/current`` hold one JSON object per document and nothing else; return that path.
 
     Null fields are spelled out and times keep their microseconds. JSON has no NaN or infinity,
-    so such amounts become null. The earlier export stays current until the new one is complete.
+    so such amounts become null. The earlier export stays current until the new one is complete,
+    and is then kept as ``<root>/_earlier-<id>``, which readers skip and a retention job may remove.
     """
-    _export(documents.sparkSession, root).replace(with_finite_amounts(documents))
+    folder, run = Folder(documents.sparkSession, root), uuid.uuid4().hex
+    replaces = bool(folder.names(_CURRENT))
+    if replaces and not folder.names(f"{_CURRENT}/{_MARK}"):
+        raise FileExistsError(f"{folder.path}/{_CURRENT} is not an earlier export")
+    draft = f"_draft-{run}"
+    with_finite_amounts(documents).write.options(**_WRITE_OPTIONS).json(f"{folder.path}/{draft}")
+    Folder(documents.sparkSession, f"{folder.path}/{draft}").publish_text(_MARK, run)
+    if replaces:
+        folder.rename(_CURRENT, f"_earlier-{run}")
+    folder.rename(draft, _CURRENT)
     return current_export(documents.sparkSession, root)
 
 
 def current_export(spark: SparkSession, root: str) -> str:
     """The folder of the last complete export under ``root``."""
-    folders = _export(spark, root).paths()
-    if not folders:
+    folder = Folder(spark, root)
+    if not folder.names(_CURRENT):
         raise FileNotFoundError(f"nothing has been exported to {root}")
-    return folders[0]
+    return f"{folder.path}/{_CURRENT}"
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,5 +47,11 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENT).json(folder, mode="FAILFAST")
 
 
-def _export(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, DOCUMENT, file_format="json", write_options=_WRITE_OPTIONS)
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a file or folder as ``json_text``, with a ``line_id`` that rises through them.
+
+    The ids have gaps. Files follow each other by name.
+    """
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    lines = spark.read.text(path).select(F.struct(*place).alias("place"), "value").orderBy("place")
+    return lines.select(F.monotonically_increasing_id(), "value").toDF("line_id", "json_text")

@@ -4,6 +4,9 @@ Documents are partitioned by purchase month. Within a month they are sorted by s
 state and city, so Parquet's minimum and maximum statistics rule out whole files and pages. A filter
 on a list cannot be pushed down, so each document also carries its least and greatest category as
 plain columns, and how many categories it has, counted up to three.
+
+A changed document is appended with a note of which earlier one it ``replaces``. Readers leave
+those out until ``compact`` folds the changes in, so a change costs what it holds.
 """
 
 from datetime import datetime
@@ -14,18 +17,19 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.times import time_literal
-from orderloom.operators.joins import fits_broadcast
+from orderloom.operators.joins import narrowed
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
-from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
-from orderloom.sources.workspace import new_folder, save
+from orderloom.sources.versioned import MAX_WRITES, Batch, Manifest, VersionedTable, searchable_by
+from orderloom.sources.workspace import new_folder, save, scratch_space
 
 MONTH = "purchase_month"
 
 _SEARCH_KEYS = record(categories=INT, first_category=TEXT, last_category=TEXT, purchase_month=INT)
 _MANY_CATEGORIES = 3
-# A page is the smallest unit that a lookup can skip.
-_WRITE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
+
+# Begins the id of every write that may replace documents.
+_UPSERT = "u"
 
 
 class OrderStore:
@@ -37,9 +41,9 @@ class OrderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        schema = StructType([*DOCUMENT, *_SEARCH_KEYS])
+        schema = StructType([*DOCUMENT, *record(replaces=TEXT), *_SEARCH_KEYS])
         self.table = VersionedTable(
-            spark, f"{root}/documents", schema, MONTH, write_options=_WRITE_OPTIONS
+            spark, f"{root}/documents", schema, MONTH, write_options=searchable_by("_id")
         )
 
     def exists(self) -> bool:
@@ -48,7 +52,20 @@ class OrderStore:
 
     def read(self) -> DataFrame:
         """All documents. Later writes do not change what the returned frame holds."""
-        return self.table.read().select(*DOCUMENT.names)
+        return self.rows().select(*DOCUMENT.names)
+
+    def rows(self, version: Manifest | None = None) -> DataFrame:
+        """The documents in some folders of a version, with their search keys and ``origin``."""
+        version = version or self.table.manifest()
+        return self.still_current(self.table.read_with_origin(version), version)
+
+    def still_current(self, rows: DataFrame, version: Manifest) -> DataFrame:
+        """The rows whose ``_id`` and ``origin`` name no document that the version has replaced."""
+        upserts = _upserts(self.table.manifest(version.version))
+        if not upserts.folders:
+            return rows
+        replaced = self.table.read(upserts).select("_id", F.col("replaces").alias("origin"))
+        return rows.join(replaced.dropna(), ["_id", "origin"], "left_anti")
 
     def find(
         self,
@@ -59,9 +76,10 @@ class OrderStore:
         category: str | None = None,
         bought_from: datetime | str | None = None,
         bought_before: datetime | str | None = None,
+        version: Manifest | None = None,
     ) -> DataFrame:
         """The documents that meet all the given conditions. Text is compared exactly."""
-        found = self.table.read()
+        found = self.rows(version)
         wanted = {"order.status": status, "customer.state": state, "customer.city": city}
         for path, value in wanted.items():
             if value is not None:
@@ -86,28 +104,30 @@ class OrderStore:
         """Add documents whose ids the store does not hold."""
         self.table.append(laid_out(documents), batch)
 
-    def upsert(self, documents: DataFrame) -> DataFrame:
-        """Add documents in place of those with the same ids, and return the ones replaced.
+    def upsert(self, documents: DataFrame) -> None:
+        """Add documents in place of those with the same ids. No other document is written.
 
-        Only the months that lose a document are written again. ``documents`` is read several
-        times, so it should be a checkpoint or a table.
+        ``documents`` is read several times, so it should be a checkpoint or a table.
         """
-        stored = self.table.read()
-        losing = save(stored.select("_id", MONTH).join(documents.select("_id"), "_id", "left_semi"))
-        months = losing.agg(F.collect_set(MONTH)).first()[0]
-        affected = stored.where(F.col(MONTH).isin(months))
-        kept = affected.join(losing, "_id", "left_anti")
-        if fits_broadcast(losing):
-            # The kept documents then stay in their sorted order, and are copied without a shuffle.
-            merged = kept.unionByName(laid_out(documents)).sortWithinPartitions(*_sort_order())
-        else:
-            merged = laid_out(kept.unionByName(documents, allowMissingColumns=True))
-        self.table.rewrite(months, merged)
-        return affected.join(losing, "_id", "left_semi").select(*DOCUMENT.names)
+        with scratch_space(self.spark):
+            ids = documents.select("_id")
+            stored = narrowed(self.rows().select("_id", "origin"), ids, "_id")
+            outgoing = save(stored.join(ids, "_id", "left_semi"))
+            noted = documents.select(*DOCUMENT.names).join(outgoing, "_id", "left")
+            self.table.append(laid_out(noted, F.col("origin")), prefix=_UPSERT)
+        self.compact()
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
-        """Sort the months that have taken more than ``max_writes`` writes into large files."""
-        self.table.compact(laid_out, max_writes)
+        """Once a month has over ``max_writes`` writes, sort it anew and fold all changes in."""
+        months = set(self.table.crowded(max_writes))
+        if not months:
+            return
+        version = self.table.manifest()
+        if _upserts(version).folders:
+            changed = self.table.read(_upserts(version)).select("_id")
+            all_forms = self.table.read(version).join(changed, "_id", "left_semi")
+            months.update(all_forms.agg(F.collect_set(MONTH)).first()[0])
+        self.table.rewrite(months, laid_out(self.rows(version).where(F.col(MONTH).isin(months))))
 
 
 def working_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> OrderStore:
@@ -124,6 +144,11 @@ def month_number(time: Column) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
+def _upserts(version: Manifest) -> Manifest:
+    folders = [folder for folder in version.folders if folder.startswith(f"write={_UPSERT}")]
+    return version._replace(folders=folders)
+
+
 def _sort_order() -> list[Column | str]:
     # Most orders have one category, and there are few enough of those to sort on before the place.
     only_category = F.when(F.col("categories") == 1, F.col("first_category"))
@@ -137,12 +162,13 @@ def _may_hold(category: str) -> Column:
     return (first == category) | (last == category) | between
 
 
-def laid_out(documents: DataFrame) -> DataFrame:
+def laid_out(documents: DataFrame, replaces: Column | None = None) -> DataFrame:
     """Documents with their search keys, in the order in which the store's files hold them."""
     categories = F.col("items.product_category")
     different = F.array_size(F.array_distinct(categories))
     keyed = documents.select(
         *DOCUMENT.names,
+        F.lit(replaces).cast(TEXT).alias("replaces"),
         F.least(different, F.lit(_MANY_CATEGORIES)).alias("categories"),
         F.array_min(categories).alias("first_category"),
         F.array_max(categories).alias("last_category"),

@@ -22,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.schemas import TEXT, record
 from orderloom.sources.files import Folder
 
 # The number of appends after which a partition is worth writing again in one piece.
 MAX_WRITES = 32
 
+# A page is the smallest unit that a filter on a sorted column can skip.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class Batch(NamedTuple):
     """Names a write so that repeating it does nothing. A feed's numbers must ascend."""
@@ -45,6 +49,22 @@ class Manifest(NamedTuple):
     def includes(self, batch: Batch) -> bool:
         return self.last_batches.get(batch.feed, -1) >= batch.number
 
+    def without(self, other: "Manifest") -> "Manifest":
+        """This version, cut down to the folders that the other does not have."""
+        known = set(other.folders)
+        return self._replace(folders=[folder for folder in self.folders if folder not in known])
+
+
+def searchable_by(key: str) -> dict[str, str]:
+    """Write options under which a search for a few keys skips the row groups that lack them."""
+    return SMALL_PAGES | {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": "0.0001",
+        f"parquet.bloom.filter.candidates.number#{key}": "8",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    }
+
 
 class VersionedTable:
     """The table under ``root``, optionally partitioned by one non-null integer column."""
@@ -55,23 +75,21 @@ class VersionedTable:
         root: str,
         schema: StructType,
         partition: str | None = None,
-        file_format: str = "parquet",
         write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition = partition
-        self._file_format = file_format
         self._write_options = write_options or {}
         self._data = Folder(spark, f"{root}/data")
         self._versions = Folder(spark, f"{root}/versions")
 
-    def manifest(self) -> Manifest:
-        """The current version. Version 0 is the empty table before the first write."""
-        latest = self._versions.last_name("[0-9]*.json")
-        if latest is None:
+    def manifest(self, version: int | None = None) -> Manifest:
+        """A version, by default the current. Version 0 is the empty table before any write."""
+        name = self._versions.last_name("[0-9]*.json") if version is None else f"{version:012}.json"
+        if name is None or version == 0:
             return Manifest(0, [], {})
-        return Manifest(**json.loads(self._versions.read_text(latest)))
+        return Manifest(**json.loads(self._versions.read_text(name)))
 
     def paths(self, version: Manifest | None = None) -> list[str]:
         """The folders whose files make up a version, by default the current one."""
@@ -79,16 +97,22 @@ class VersionedTable:
 
     def read(self, version: Manifest | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        paths = self.paths(version)
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        return reader.load(paths, self._file_format).select(*self.schema.names)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to the table."""
-        self._commit(rows, batch, keep=lambda folder: True)
+        return self.read_with_origin(version).drop("origin")
+
+    def read_with_origin(self, version: Manifest | None = None) -> DataFrame:
+        """The rows of a version, each with the id of the write that added it as its ``origin``."""
+        paths, schema = self.paths(version), StructType([*self.schema, *record(write=TEXT)])
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+            rows = reader.parquet(*paths)
+        else:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            rows = self.spark.range(1).select(*nulls).limit(0)
+        return rows.select(*self.schema.names, F.col("write").alias("origin"))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, prefix: str = "w") -> None:
+        """Add rows to the table, in a write whose id begins with ``prefix``."""
+        self._commit(rows, batch, keep=lambda folder: True, prefix=prefix)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows``, which may be computed from the table, its whole content."""
@@ -103,11 +127,14 @@ class VersionedTable:
         self, arrange: Callable[[DataFrame], DataFrame], max_writes: int = MAX_WRITES
     ) -> None:
         """Write again, through ``arrange``, the partitions that many appends have splintered."""
-        writes = Counter(int(folder.rpartition("=")[2]) for folder in self.manifest().folders)
-        crowded = [value for value, count in writes.items() if count > max_writes]
-        if crowded:
+        if crowded := self.crowded(max_writes):
             self.rewrite(crowded, arrange(self.read().where(F.col(self.partition).isin(crowded))))
 
+    def crowded(self, max_writes: int) -> list[int]:
+        """The partitions that lie in more than ``max_writes`` folders."""
+        writes = Counter(int(folder.rpartition("=")[2]) for folder in self.manifest().folders)
+        return [value for value, count in writes.items() if count > max_writes]
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished writes. Ask while no writer is running."""
         live = set(self.manifest().folders)
@@ -118,11 +145,11 @@ class VersionedTable:
             unused += [f"{self._data.path}/{folder}" for folder in folders if folder not in live]
         return unused
 
-    def write_files(self, rows: DataFrame) -> list[str]:
+    def write_files(self, rows: DataFrame, prefix: str = "w") -> list[str]:
         """Write rows to new folders that are not yet part of the table, and name them."""
-        write = f"write=w{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.options(**self._write_options).save(
-            f"{self._data.path}/{write}", self._file_format, partitionBy=self.partition
+        write = f"write={prefix}{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.options(**self._write_options).parquet(
+            f"{self._data.path}/{write}", partitionBy=self.partition
         )
         return self._folders_of(write)
 
@@ -131,11 +158,13 @@ class VersionedTable:
             return [write]
         return [f"{write}/{name}" for name in self._data.names(f"{write}/{self.partition}=*")]
 
-    def _commit(self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool]) -> None:
+    def _commit(
+        self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool], prefix: str = "w"
+    ) -> None:
         before = self.manifest()
         if batch and before.includes(batch):
             return
-        folders = [*filter(keep, before.folders), *self.write_files(rows)]
+        folders = [*filter(keep, before.folders), *self.write_files(rows, prefix)]
         if before.version and folders == before.folders and not batch:
             return
         applied = {batch.feed: batch.number} if batch else {}

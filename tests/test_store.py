@@ -48,13 +48,20 @@ def bought(documents) -> list[tuple]:
 
 def test_upsert_moves_documents_between_months_and_leaves_other_months_alone(spark, store):
     before, old_files = store.read(), set(store.read().inputFiles())
-    store.upsert(frame(spark, DOCUMENT, [document("a", MARCH), document("c", FEBRUARY)]))
+    store.upsert(frame(spark, DOCUMENT, [document("a", MARCH), document("c", JANUARY)]))
 
-    assert bought(store.read()) == [("a", MARCH), ("b", FEBRUARY), ("c", FEBRUARY)]
+    assert bought(store.read()) == [("a", MARCH), ("b", FEBRUARY), ("c", JANUARY)]
     assert bought(before) == [("a", JANUARY), ("b", FEBRUARY), ("c", None)]
+    assert old_files < set(store.read().inputFiles())
+
+    store.upsert(frame(spark, DOCUMENT, [document("c", MARCH)]))
+    store.compact(max_writes=1)
+    assert bought(store.read()) == [("a", MARCH), ("b", FEBRUARY), ("c", MARCH)]
+    assert store.table.read().count() == 3
     (untouched,) = old_files & set(store.read().inputFiles())
     assert "purchase_month=202302" in untouched
-    assert [path.split("=")[-1] for path in store.table.unused_folders()] == ["0", "202301"]
+    unused = [path.split("=")[-1] for path in store.table.unused_folders()]
+    assert len(unused) == 4 and unused[2:] == ["0", "202301"]
 
 
 def test_compaction_rewrites_only_splintered_months(spark, store):
@@ -170,6 +177,7 @@ def test_json_export_spells_out_nulls_and_replaces_the_last_export(spark, tmp_pa
     for documents in ([document("earlier")], [exported]):
         write_json_lines(frame(spark, DOCUMENT, documents), str(tmp_path))
 
+    assert spark.read.json(f"{tmp_path}/current").count() == 1
     parts = Path(current_export(spark, str(tmp_path))).glob("*.json")
     (line,) = "".join(part.read_text("utf-8") for part in parts).splitlines()
     written = json.loads(line)
@@ -178,6 +186,13 @@ def test_json_export_spells_out_nulls_and_replaces_the_last_export(spark, tmp_pa
     assert list(written["items"][0].values()) == [1, "p", None, None, 0.1]
 
 
+def test_json_export_never_moves_a_folder_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        write_json_lines(frame(spark, DOCUMENT, []), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["current"]
+
+
 def test_keyed_table_keeps_latest_rows_through_compaction_and_repeats(spark, tmp_path):
     schema = record(key=TEXT, value=LONG)
     table = KeyedTable(spark, str(tmp_path), schema, max_writes=2)
