@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import narrowed
 from orderloom.schemas import LONG, record
-from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable
+from orderloom.sources.versioned import MAX_WRITES, Batch, VersionedTable, searchable_by
 from orderloom.sources.workspace import new_folder, scratch_space
 
 
@@ -71,7 +72,8 @@ class KeyedTable:
     """One row per value of the first column, upserted at a cost that follows the batch's size.
 
     A batch appends only its own rows, and readers take each key's row from its latest batch.
-    After ``max_writes`` batches the table is written again without the outdated rows.
+    Files are sorted by key, so reading a few keys reads a few pages. After ``max_writes`` batches
+    the table is written again without the outdated rows.
     """
 
     def __init__(
@@ -79,7 +81,8 @@ class KeyedTable:
     ):
         self._key, *self._values = schema.names
         self._max_writes = max_writes
-        self._table = VersionedTable(spark, root, StructType([*schema, *record(batch=LONG)]))
+        stamped = StructType([*schema, *record(batch=LONG)])
+        self._table = VersionedTable(spark, root, stamped, write_options=searchable_by(self._key))
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Write ``rows``, one per key, over the rows with the same keys."""
@@ -90,16 +93,18 @@ class KeyedTable:
             # Spark saves a stream's state only when the batch is computed, even a repeated one.
             rows.write.format("noop").mode("append").save()
         elif len(written.folders) < self._max_writes:
-            self._table.append(stamped, batch)
+            self._table.append(stamped.sortWithinPartitions(self._key), batch)
         else:
-            self._table.replace(self._latest(stamped.unionByName(self._table.read())), batch)
+            latest = self._latest(stamped.unionByName(self._table.read()))
+            self._table.replace(latest.sortWithinPartitions(self._key), batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``."""
         written = self._table.manifest()
         rows = self._table.read(written)
         if keys is not None:
-            rows = rows.join(keys.select(self._key), self._key, "left_semi")
+            keys = keys.select(self._key)
+            rows = narrowed(rows, keys, self._key).join(keys, self._key, "left_semi")
         return (self._latest(rows) if len(written.folders) > 1 else rows).drop("batch")
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -6,33 +6,56 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import cents, money, revenue_cents, total_money
 from orderloom.operators.totals import add_to_totals
 from orderloom.plans.documents import count_listings
-from orderloom.plans.load import append_export
+from orderloom.plans.load import UNUSED_COLUMNS, append_export
 from orderloom.schemas import AMOUNT, LONG, TEXT, TIME, record
 from orderloom.sources.store import OrderStore
 from orderloom.sources.tables import Export, read_export, read_typed, stream_typed
-from orderloom.sources.versioned import Batch
+from orderloom.sources.versioned import Batch, VersionedTable, searchable_by
+from orderloom.sources.workspace import run_together, save
 from orderloom.streaming.base import StreamJob
 
+_JOIN_KEYS = {
+    "order_items": "order_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "payments": "order_id",
+}
+
 
 class OrderIngest(StreamJob):
     """Turns arriving order rows into documents and inserts each order id once.
 
-    The other four tables come from ``export``. The store itself is the record of the ids seen, so
-    a repeat is rejected however late it comes; ``orderloom.plans.load.reject_log`` lists rejects.
+    The other four tables come from ``export`` and are fixed for the life of ``root``. They are
+    copied there once, sorted by their join keys, so that a small batch reads only its own rows.
+    The store itself is the record of the ids seen, so a repeat is rejected however late it comes;
+    ``orderloom.plans.load.reject_log`` lists rejects.
     """
 
     def __init__(self, spark: SparkSession, export: Export, root: str | None = None):
         super().__init__(spark, root)
         self.store = OrderStore(spark, self.root)
         self._export = export
+        self._searchable: Export | None = None
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        append_export(self.store, self._export._replace(orders=rows), batch)
+        self._searchable = self._searchable or self._sorted_copies()
+        append_export(self.store, self._searchable._replace(orders=save(rows)), batch)
         self.store.compact()
 
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def _sorted_copies(self) -> Export:
+        def copy(source: str) -> DataFrame:
+            rows, key = getattr(self._export, source).drop(*UNUSED_COLUMNS), _JOIN_KEYS[source]
+            root = f"{self.root}/fixed/{source}"
+            table = VersionedTable(self.spark, root, rows.schema, write_options=searchable_by(key))
+            table.replace(rows.orderBy(key, F.hash(*rows.columns)), Batch("export"))
+            return table.read()
+
+        copies = run_together(self.spark, copy, _JOIN_KEYS)
+        return self._export._replace(**dict(zip(_JOIN_KEYS, copies)))
+
 
 class LiveCategoryRevenue(StreamJob):
     """Keeps revenue per category current from arriving item rows, ahead of the next load."""

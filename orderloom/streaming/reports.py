@@ -74,7 +74,7 @@ class RepeatCustomers(StreamJob):
         # Spark keeps each account's first two before the shuffle, so a busy account stays small.
         place = F.row_number().over(Window.partitionBy("customer_id").orderBy("purchase"))
         firsts = rows.withColumn("place", place).where(F.col("place") <= 2)
-        counts = rows.groupBy("customer_id").agg(F.count("*").alias("orders_count"))
+        counts = save(rows.groupBy("customer_id").agg(F.count("*").alias("orders_count")))
         pieces = (
             firsts.select("customer_id", F.array("purchase").alias("earliest"))
             .unionByName(counts, allowMissingColumns=True)
