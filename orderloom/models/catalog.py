@@ -1,24 +1,33 @@
-"""Categories for products that lack one, from their descriptions and weights."""
+"""Categories for products that lack one, from their descriptions and weights.
+
+The model is multinomial naive Bayes, kept as tables and applied by a join, so every word of every
+description counts however large the vocabulary grows.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.models.fitting import fit_and_save
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.documents import current_categories
 from orderloom.sources.tables import read_typed
-from orderloom.sources.workspace import save
+from orderloom.sources.workspace import new_folder, save, save_result
 
 # Products whose id ends in one of these are kept out of training, to show the model's accuracy.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
-_VOCABULARY_SIZE = 2**16
+
+class CategoryModel(NamedTuple):
+    """Per ``word`` its ``uses`` by category; per ``category`` its ``listings`` and ``words``."""
+
+    words: DataFrame
+    categories: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
+        return cls(*(spark.read.parquet(f"{path}/{table}") for table in cls._fields))
 
 
 def product_listings(products: DataFrame) -> DataFrame:
@@ -32,33 +41,59 @@ def product_listings(products: DataFrame) -> DataFrame:
     return lookup_join(listings, current_categories(products), "product_id").select(
         "product_id",
         F.col("current_category").alias("known_category"),
+        F.xxhash64("product_description", "product_weight_g").alias("listing"),
         F.array_append(F.coalesce(words, F.array()), weight).alias("words"),
     )
 
 
-def fit_categories(listings: DataFrame, path: str | None = None) -> PipelineModel:
-    """A multinomial naive Bayes classifier, from the listings that have a category."""
-    stages = [
-        StringIndexer(inputCol="known_category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(),
-    ]
-    return fit_and_save(stages, listings.where(F.isnotnull("known_category")), path)
+def fit_categories(listings: DataFrame, path: str | None = None) -> CategoryModel:
+    """Count the words of the listings that have a category, and save the model to a new folder."""
+    path = path or new_folder(listings.sparkSession, "model")
+    known = listings.select(F.col("known_category").alias("category"), "words").dropna()
+    uses = known.select("category", F.explode("words").alias("word")).groupBy("word", "category")
+    words = uses.count().groupBy("word").agg(F.collect_list(F.struct("category", "count")))
+    categories = known.groupBy("category").agg(F.count("*"), F.sum(F.array_size("words")))
+    return CategoryModel(
+        save(words.toDF("word", "uses"), f"{path}/words"),
+        save(categories.toDF("category", "listings", "words"), f"{path}/categories"),
+    )
 
 
-def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
+def predict_categories(model: CategoryModel, listings: DataFrame) -> DataFrame:
     """One ``predicted_category`` per product: that of its listing the model is surest about."""
-    scored = model.transform(listings.withColumnRenamed("known_category", "withheld"))
-    if "probability" in scored.columns:
-        labels = model.stages[0].labels
-        names = IndexToString(inputCol="prediction", outputCol="name", labels=labels)
-        scored = names.transform(scored)
-        best = F.max(F.struct(F.array_max(vector_to_array(F.col("probability"))), "name"))["name"]
-    else:
-        best = F.lit(None).cast("string")
-    return scored.groupBy("product_id", F.col("withheld").alias("known_category")).agg(
-        best.alias("predicted_category")
+    listing = ["product_id", "known_category", "listing"]
+    words = listings.select(*listing, F.explode("words").alias("word"))
+    counted = words.groupBy(*listing, "word").agg(F.count("*").alias("times"))
+    uses = lookup_join(counted, model.words, "word", sample_from=words).select(
+        *listing, "times", F.posexplode_outer("uses").alias("index", "use")
+    )
+    by_category = uses.groupBy(*listing, "use.category").agg(
+        F.sum(F.col("times") * F.log1p("use.count")).alias("weight"),
+        F.sum(F.when(F.col("index") == 0, F.col("times")).otherwise(0)).alias("known_words"),
     )
+    weight = F.when(F.isnotnull("category"), F.struct("category", "weight"))
+    evidence = by_category.groupBy(*listing).agg(
+        F.map_from_entries(F.collect_list(weight)).alias("weights"),
+        F.sum("known_words").alias("known_words"),
+    )
+    vocabulary = model.words.count()
+
+    def scored(option: Column) -> Column:
+        found = F.coalesce(F.try_element_at("weights", option.category), F.lit(0.0))
+        dilution = F.col("known_words") * F.ln(option.words + vocabulary)
+        score = F.ln(option.listings) + found - dilution
+        # Rounding keeps the order of additions from breaking a tie.
+        return F.struct(F.round(score, 6).alias("score"), option.category.alias("category"))
+
+    options = model.categories.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    ranked = evidence.withColumn("options", options).withColumn(
+        "options", F.sort_array(F.transform("options", scored), asc=False)
+    )
+    best = F.get("options", 0)
+    odds = F.transform("options", lambda option: F.exp(option.score - best.score))
+    doubt = F.aggregate(odds, F.lit(0.0), lambda so_far, own: so_far + own)
+    surest = F.min(F.struct(doubt, best.category.alias("category")))
+    return ranked.groupBy(*listing[:2]).agg(surest.category.alias("predicted_category"))
 
 
 def unknown_category_fill_job(
@@ -68,7 +103,11 @@ def unknown_category_fill_job(
     output: str | None = None,
 ) -> DataFrame:
     """Suggest missing categories, and show on held-out products how good the guesses are."""
-    listings = save(product_listings(read_typed(spark, data_dir, "raw_products")))
-    is_held_out = F.right("product_id", F.lit(1)).isin(*held_out_endings)
-    model = fit_categories(listings.where(~is_held_out), output)
-    return predict_categories(model, listings.where(is_held_out | F.isnull("known_category")))
+
+    def fill() -> DataFrame:
+        listings = save(product_listings(read_typed(spark, data_dir, "raw_products")))
+        is_held_out = F.right("product_id", F.lit(1)).isin(*held_out_endings)
+        model = fit_categories(listings.where(~is_held_out), output)
+        return predict_categories(model, listings.where(is_held_out | F.isnull("known_category")))
+
+    return save_result(spark, fill)

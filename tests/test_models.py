@@ -7,10 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from orderloom.jobs import all_jobs
-from orderloom.models.catalog import predict_categories, product_listings
+from orderloom.models.catalog import CategoryModel, predict_categories, product_listings
 from orderloom.schemas import RAW_PRODUCTS
 from orderloom.statements import with_views
 from tests.comparing import rows_of, run_sql
@@ -251,5 +250,14 @@ def test_a_saved_category_model_reads_new_descriptions_to_their_end(spark, tmp_p
 
     new = [(word, None, "filler " * 20_000 + word, None) for word in ("bear", "drill")]
     listings = product_listings(frame(spark, RAW_PRODUCTS, new))
-    predicted = predict_categories(PipelineModel.load(str(tmp_path / "model")), listings)
+    predicted = predict_categories(CategoryModel.load(spark, str(tmp_path / "model")), listings)
+    assert rows_of(predicted) == [("bear", None, "toys"), ("drill", None, "tools")]
+
+
+def test_a_rare_word_decides_behind_any_number_of_more_frequent_ones(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(100_000))
+    known = [("p7", "toys", f"{filler} bear", None), ("p8", "tools", f"{filler} drill", None)]
+    new = [("bear", None, "bear", None), ("drill", None, "drill", None)]
+    data_dir = write_tables(tmp_path, {"raw_products": known + new})
+    predicted = JOBS["unknown_category_fill"](spark, data_dir)
     assert rows_of(predicted) == [("bear", None, "toys"), ("drill", None, "tools")]
