@@ -136,9 +136,12 @@ def delivery_curve(orders: DataFrame) -> DataFrame:
     A mean over finished deliveries flatters, because the slowest are still on their way. This is
     the Kaplan-Meier estimate as of the last purchase day: an order not delivered by then counts
     as ``waiting`` for as long as it has been watched. There is a row for each day count that has
-    a delivery. Orders delivered before their purchase day are left out.
+    a delivery. Orders delivered before their purchase day are left out, and so are those with the
+    status ``delivered`` but no date, which have arrived after an unknown time.
     """
-    spans = _due_for_delivery(orders)
+    is_delivered = F.col("order.status").eqNullSafe("delivered")
+    is_undated = is_delivered & F.isnull("order.delivered_customer_date")
+    spans = _due_for_delivery(orders.where(~is_undated))
     today = spans.agg(F.max("bought")).scalar()
     plausible = spans.where(F.isnull("delivered") | (F.col("delivered") >= F.col("bought")))
     watched = plausible.select(

@@ -107,6 +107,7 @@ def revenue_change_effects(orders: DataFrame) -> DataFrame:
     Of products sold in both months, ``volume_effect`` values the change in units at the earlier
     revenue per unit, and ``price_effect`` is the rest. ``gained_revenue`` is from products that
     had not sold the month before, and ``lost_revenue`` is minus what those that stopped had made.
+    Items without a product cannot be compared, so they are gained one month and lost the next.
     Items without a revenue are left out. Months run from the shop's second to its last.
     """
     dated = orders.where(F.isnotnull("order.purchase_timestamp"))
@@ -129,14 +130,14 @@ def revenue_change_effects(orders: DataFrame) -> DataFrame:
     )
 
     units, now, units_before, before = map(F.col, measures)
-    in_both = (units > 0) & (units_before > 0)
+    in_both = F.isnotnull("product_id") & (units > 0) & (units_before > 0)
     volume = F.when(in_both, (units - units_before) * F.try_divide(before, units_before))
     effects = compared.groupBy("purchase_month", "product_category").agg(
         total_money(now - before).alias("revenue_change"),
         total_money(volume).alias("volume_effect"),
         total_money(now - before - volume).alias("price_effect"),
-        total_money(F.when(units_before == 0, now)).alias("gained_revenue"),
-        total_money(F.when(units == 0, -before)).alias("lost_revenue"),
+        total_money(F.when(~in_both, now)).alias("gained_revenue"),
+        total_money(F.when(~in_both, -before)).alias("lost_revenue"),
     )
     return effects.where((month > day_literal(first_month)) & (month <= day_literal(last_month)))
 

@@ -4,6 +4,7 @@ WITH taken AS (
            max(purchase_timestamp::DATE) OVER () - purchase_timestamp::DATE AS watched
     FROM order_facts
     WHERE purchase_timestamp IS NOT NULL AND (status IN ('canceled', 'unavailable')) IS NOT TRUE
+      AND (status IS DISTINCT FROM 'delivered' OR delivered_customer_date IS NOT NULL)
 ), arrivals AS (
     SELECT state, took::INTEGER AS "days", count(*) AS delivered
     FROM taken WHERE took BETWEEN 0 AND watched GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH sales AS (
-    SELECT purchase_month, struct_pack(product_category, product_id) AS product,
+    SELECT purchase_month,
+           struct_pack(product_category, product_id,
+                       only_in := if(product_id IS NULL, purchase_month, NULL)) AS product,
            count(*) AS units, sum(revenue) AS amount
     FROM item_facts WHERE purchase_month IS NOT NULL AND price + freight_value IS NOT NULL
     GROUP BY ALL
