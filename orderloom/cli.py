@@ -1,18 +1,20 @@
-"""The command line: load an export, show the dashboard, look up orders or run any job."""
+"""The command line: load or import orders, show the dashboard, look them up or run any job."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import all_jobs
+from orderloom.plans.imports import import_lines
 from orderloom.plans.kpis import TOP_LIMIT, all_kpis
 from orderloom.plans.load import append_export, landed, replace_store
-from orderloom.plans.lookups import find_orders
+from orderloom.plans.lookups import find_orders, update_directory
 from orderloom.plans.maintenance import upsert_export
 from orderloom.session import build_session
 from orderloom.sources.csv_export import CsvExport, ExportError
+from orderloom.sources.json_lines import numbered_lines
 from orderloom.sources.store import OrderStore
 from orderloom.sources.workspace import save
 
@@ -41,6 +43,13 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(append_export(store, export))
         else:
             upsert_export(store, export).groupBy("action").count().show()
+    update_directory(store)
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    store = OrderStore(spark, arguments.store)
+    import_lines(store, numbered_lines(spark, arguments.source)).groupBy("outcome").count().show()
+    update_directory(store)
 
 
 def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -53,15 +62,17 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
     conditions = {name: getattr(arguments, name) for name in _CONDITIONS}
     found = find_orders(_existing_store(spark, arguments.store), **conditions)
-    found.show(_SHOWN_ROWS, truncate=False)
+    _kept(found, arguments).show(_SHOWN_ROWS, truncate=False)
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.name]
     result = job(spark, arguments.data, **_job_options(job, arguments.set))
-    if arguments.result:
-        result = save(result, arguments.result)
-    result.show(_SHOWN_ROWS)
+    _kept(result, arguments).show(_SHOWN_ROWS)
+
+
+def _kept(result: DataFrame, arguments: argparse.Namespace) -> DataFrame:
+    return save(result, arguments.result) if arguments.result else result
 
 
 def _job_options(job: Callable, settings: Sequence[str]) -> dict[str, str | int]:
@@ -93,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--limit", type=int, default=TOP_LIMIT, help="rows per revenue ranking")
     data.add_argument("--data", required=True, help="folder of <table>.parquet entries")
     data.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job options")
-    data.add_argument("--result", help="new folder for the whole result, as Parquet")
+    whole = argparse.ArgumentParser(add_help=False)
+    whole.add_argument("--result", help="new folder for the whole result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -107,11 +119,14 @@ def _parser() -> argparse.ArgumentParser:
     command("run", "load, then show the dashboard", [load, store, dashboard], _load, _dashboard)
     command("load", "load a CSV export into the store", [load, store], _load)
     command("dashboard", "show the five KPIs of the store", [store, dashboard], _dashboard)
-    find = command("find", "look up stored orders", [store], _find)
+    lines = command("import", "insert documents from JSON lines", [store], _import)
+    lines.add_argument("--source", required=True, help="file or folder of JSON lines")
+    find = command("find", "look up stored orders", [store, whole], _find)
     for condition in _CONDITIONS:
         find.add_argument(f"--{condition.replace('_', '-')}")
     job = command("job", "run a job on a folder of Parquet tables", [], _job)
     names = job.add_subparsers(dest="name", required=True, metavar="name")
     for name, function in sorted(all_jobs().items()):
-        names.add_parser(name, help=function.__doc__, description=function.__doc__, parents=[data])
+        purpose = function.__doc__
+        names.add_parser(name, help=purpose, description=purpose, parents=[data, whole])
     return parser

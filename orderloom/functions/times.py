@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 HOUR = 3_600
 DAY = 86_400
 
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,3})?)?\z"
+_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,%d})?)?\z"
 
 
-def parse_time(text: Column, time_format: str | None = None) -> Column:
+def parse_time(text: Column, time_format: str | None = None, decimals: int = 3) -> Column:
     """Date text as a timestamp; null for other text and for impossible dates.
 
     By default the text is ``yyyy-MM-dd``, alone or followed by a space or ``T`` and ``HH:mm:ss``
-    with up to three decimals. ``time_format`` is a Spark datetime pattern to read instead.
+    with so many ``decimals`` at most. ``time_format`` is a Spark datetime pattern to read instead.
     """
     if time_format is None:
-        return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+        return F.when(text.rlike(_TIME_TEXT % decimals), text.try_cast("timestamp_ntz"))
     # Parsing an instant in UTC keeps the times that daylight saving skips in the session's zone.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(f"{time_format} VV"))
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

@@ -88,4 +88,5 @@ TABLES = {
     "raw_payments": RAW_PAYMENTS,
     "order_updates": ORDER_UPDATES,
     "stored_orders": DOCUMENT,
+    "incoming_documents": record(line_id=LONG, json_text=TEXT),
 }

@@ -56,6 +56,28 @@ EDGE_TIMES = [
     datetime(2023, 11, 20, 11, 59, 59, 999_999),
     datetime(2023, 12, 4, 12),
 ]
+ODD_LINES = [
+    *(None, "", " ", "null", "[]", '"text"', "1e999", "{}", '{"_id": null}', '{"_ID": "cased"}'),
+    *('{"_id": "cut"', '{"_id": "a"} x', '{"_id": "a"}{}', '{"_id": "a"},{}', '{"_id": "a"},1]'),
+    *("{'_id': 'a'}", '{"_id": "a",}', '{"_id": "a", "x": NaN}', '{"_id": "a", "x": 01}'),
+    *('{"_id": "tab\t"}', '\ufeff{"_id": "a"}', r'{"_id": "a", "x": [{"y": 1, "\u0079": 2}]}'),
+    *('{"_id": 7}', '{"_id": "a", "order": []}', '{"_id": "a", "items": {}}'),
+    *('{"_id": "a", "items": [1]}', '{"_id": "a", "order": {"approved_at": 20230101}}'),
+    *(
+        '{"_id": "n%d", "customer": {"zip_code_prefix": %s}}' % case
+        for case in enumerate(["2.0", "2.5", "1e2", '"2"', "true", "-2147483648", "2147483648"])
+    ),
+    *(
+        '{"_id": "m%d", "items": [null, {"price": %s}, {}]}' % case
+        for case in enumerate(["3", "0.1", "1e999", '"3"', "false", "[3]"])
+    ),
+    *(
+        '{"_id": "t%d", "order": {"status": "NA", "approved_at": "2023-03-12%s"}}' % case
+        for case in enumerate(["", "T02:30:00.123456", " 02:30:00.1234567", "T02:30:00Z"])
+    ),
+    *('{"_id": "o100"}', '{"_id": "o100"}', '{"_id": "é "}', r' {"\u005fid": "\u00e9 "} '),
+    '{"_id": "", "a.b": {"": []}, "a": {"b": {}}, "deep": %s}' % ("[" * 200 + "true" + "]" * 200),
+]
 
 
 def arrow_table(schema: StructType, rows: list[tuple]) -> pa.Table:
@@ -90,7 +112,7 @@ def document(
 
 
 def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
-    """All seven tables, with every kind of dirt and with a third of the rows under single keys."""
+    """All eight tables, with every kind of dirt and with a third of the rows under single keys."""
     rng = random.Random(seed)
 
     def key(prefix: str, count: int) -> str | None:
@@ -163,4 +185,5 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
         "raw_products": with_copies([product_row(product) for product in listed("p", 45)]),
         "stored_orders": [stored(number) for number in range(100, 400)],
         "order_updates": with_copies([update(number) for number in range(500)]),
+        "incoming_documents": list(enumerate(ODD_LINES))[::-1],
     }

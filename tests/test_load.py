@@ -12,9 +12,9 @@ from orderloom.plans.audits import profile_export
 from orderloom.plans.dashboard import kpi_dashboard
 from orderloom.plans.load import full_refresh, load_and_report, reject_log, store_summary
 from orderloom.schemas import DOCUMENT
-from orderloom.sources.csv_export import SPLIT_CSV_BYTES_SETTING, CsvExport, ExportError, write_csv
+from orderloom.sources.csv_export import CsvExport, ExportError, write_csv
 from orderloom.sources.files import Folder
-from orderloom.sources.store import OrderStore
+from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import Export, read_export, read_orders, read_table
 from orderloom.statements import all_statements, with_views
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -217,9 +217,8 @@ def test_files_from_a_spreadsheet_are_read_alike(spark, tmp_path_factory):
     assert_same_rows(spreadsheet.read(spark, "customers"), plain.read(spark, "customers"))
 
 
-def test_a_large_file_is_split_unless_its_rows_span_lines_or_are_broken(spark, tmp_path):
+def test_a_large_file_is_split_even_if_its_rows_span_lines(spark, tmp_path):
     splitting = spark.newSession()
-    splitting.conf.set(SPLIT_CSV_BYTES_SETTING, "0")
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "40")
     quoted = SOURCES["customers"] + '"RJ",c6,"",,"a ""b"", c\\"\n\nRJ,c7,u7,1,12" lane \n'
     source = export_in(
@@ -228,10 +227,10 @@ def test_a_large_file_is_split_unless_its_rows_span_lines_or_are_broken(spark, t
         orders=SOURCES["orders"] + "o7,c1\n",
     )
     unused = ["product_description", "product_weight_g"]
-    for name, is_split in {"customers": True, "products": False}.items():
+    for name in ("customers", "products"):
         table = source.read(splitting, name, unused)
         assert_same_rows(table, source.read(spark, name, unused))
-        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         source.read(splitting, "orders", skip=["order_status"]).collect()
 
@@ -242,8 +241,8 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (parts / "a.csv").write_text("product_id,product_category_name\np1,toys\n")
     (parts / "b.csv").write_text("product_category_name,product_id\nbooks,p2\n")
     unused = ["product_description", "product_weight_g"]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        CsvExport(str(tmp_path)).read(spark, "products", unused).collect()
+    products = CsvExport(str(tmp_path)).read(spark, "products", unused)
+    assert rows_of(products) == [("p1", "toys"), ("p2", "books")]
 
 
 def test_a_stopped_load_leaves_the_old_store_and_can_be_run_again(
@@ -302,3 +301,9 @@ def test_command_line(tmp_path, awkward_dir, capsys):
 
     main(["job", "revenue_by_state", "--data", awkward_dir, "--set", "limit=2"])
     assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 3
+
+
+def test_find_can_write_more_matches_than_it_shows(spark, tmp_path, awkward_dir):
+    store = working_copy(spark, awkward_dir)
+    main(["find", "--store", store.root, "--state", "VQ", "--result", f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").count() == store.find(state="VQ").count() > 50
