@@ -30,6 +30,7 @@ from orderloom.llm.batches import (
     text_slices,
 )
 from orderloom.llm.corpus import document_key, keyed_texts, spool, whole_text
+from orderloom.sources.workspace import save_result
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -143,8 +144,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The whole rows, repeated ones too, in which no benchmark window occurs."""
-    matches = find_matches(build_index(docs), benchmark, window_words, slop)
-    hit = spool(matches.select("doc").distinct())
+
+    def contaminated() -> DataFrame:
+        matches = find_matches(build_index(docs), benchmark, window_words, slop)
+        return matches.select("doc").distinct()
+
+    hit = save_result(docs.sparkSession, contaminated)
     return docs.join(hit, document_key(docs) == hit["doc"], "left_anti")
 
 

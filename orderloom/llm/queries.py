@@ -12,7 +12,7 @@ from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.pii import personal_spans
 from orderloom.llm.simhash import group_near_copies
 from orderloom.llm.warc import WarcArchive
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import new_folder, save_result
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,13 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and from which items they come."""
-    index = decontamination.build_index(read_table(spark, data_dir, "documents"))
-    matches = decontamination.find_matches(index, read_table(spark, data_dir, "benchmark"))
-    return decontamination.measure_contamination(index, matches).select(
+
+    def measure() -> DataFrame:
+        index = decontamination.build_index(read_table(spark, data_dir, "documents"))
+        matches = decontamination.find_matches(index, read_table(spark, data_dir, "benchmark"))
+        return decontamination.measure_contamination(index, matches)
+
+    return save_result(spark, measure).select(
         "doc_id",
         "n_words",
         "n_hit",
