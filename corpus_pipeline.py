@@ -1,6 +1,7 @@
 """From raw documents to training tokens, in five stages of ``orderloom.llm`` operators.
 
-A stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``docs``.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
+``labels`` and ``benchmark`` tables. All stages but the last return the columns of ``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from orderloom.llm.queries import training_labels
 from orderloom.sources.workspace import new_folder, scratch_space
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the ``labels`` table rejects."""
-    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, data_dir)))
+    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, sf_dir)))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that repeat earlier ones, and the documents that this leaves blank."""
     lines = line_dedup.dedup_lines(docs)
     untouched = F.col("n_exact") + F.col("n_near") == 0
@@ -28,17 +29,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return left.select(row.alias("row")).select("row.*")
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of SimHash near copies."""
     return simhash.drop_near_copies(docs)
 
 
-def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a run of words with an item of the ``benchmark`` table."""
-    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document as SentencePiece ids, and decode them again as a check."""
     return pieces.tokenize(docs, pieces.load_model())
 
@@ -52,11 +53,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
     folder = new_folder(spark, "corpus")
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_space(spark):
-            docs = spool(stage(spark, docs, data_dir), f"{folder}/{name}")
+            docs = spool(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
