@@ -55,7 +55,7 @@ _STEM_LETTERS = 6
 _CONFIDENCE = 1.96
 
 # The midpoint lies this far along from the mean clean density to the median toxic one.
-_MIDPOINT_SHARE = 0.3
+_MIDPOINT_SHARE = 0.2
 
 
 class Lexicon(NamedTuple):
@@ -95,10 +95,12 @@ def learn_lexicon(
     """Learn words and stems from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     A term weighs as much as it surely raises the odds that a document is toxic. It enters the
-    lexicon if it is among the heaviest of some toxic document, which keeps out words that merely
-    stand next to better evidence. Beyond ``max_labelled`` rows, those of least id hash are used.
-    Null labels and ids are ignored, and of conflicting labels 1 wins. Without examples of both
-    classes the lexicon is empty and all texts score 0.
+    lexicon if it is among the heaviest of some toxic document and at least half as heavy as the
+    first, which keeps out words that merely stand next to better evidence.
+
+    Beyond ``max_labelled`` rows, those of least id hash are used. Null labels and ids are ignored,
+    and of conflicting labels 1 wins. Without examples of both classes the lexicon is empty and all
+    texts score 0.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic") > 0).alias("toxic"))
@@ -149,10 +151,11 @@ def _term_weights(sample: DataFrame, toxic_share: float, per_document: int) -> d
     candidates = counts.where(F.col("toxic") > 1).select("term", weight.alias("weight"))
     candidates = spool(candidates.where(F.col("weight") > 0))
     heaviest = Window.partitionBy("doc_id").orderBy(F.desc("weight"), "term")
-    ranked = lookup_join(in_toxic, candidates, "term", "inner")
-    ranked = ranked.withColumn("rank", F.dense_rank().over(heaviest))
-    nominated = ranked.where(F.col("rank") <= per_document).select("term", "weight").distinct()
-    return dict(nominated.collect())
+    ranked = lookup_join(in_toxic, candidates, "term", "inner").withColumns(
+        {"rank": F.dense_rank().over(heaviest), "best": F.first("weight").over(heaviest)}
+    )
+    nominated = (F.col("rank") <= per_document) & (2 * F.col("weight") >= F.col("best"))
+    return dict(ranked.where(nominated).select("term", "weight").distinct().collect())
 
 
 def _wilson_floor(hits: Column, trials: Column) -> Column:
