@@ -49,21 +49,23 @@ def read_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    layouts = _layouts(lines)
-    if not layouts:
+    files = _outlines(lines).collect()
+    if not files:
         raise ExportError(f"{path} has no header")
-    if any(layout.has_breaks for layout in layouts):
+    if any(own.has_breaks for own in files):
         return reduce(DataFrame.union, _parsed(_stitched(lines), path, names))
 
-    def read(header: str, files: list[str]) -> DataFrame:
-        source = path if len(layouts) == 1 else [_as_pattern(spark, file) for file in files]
-        return spark.read.options(header=True, **_OPTIONS).csv(source, _schema(header, path, names))
+    def read(header: str) -> DataFrame:
+        alike = [own.file for own in files if own.header == header]
+        source = path if len(alike) == len(files) else [_as_pattern(spark, uri) for uri in alike]
+        reader = spark.read.options(header=True, **_OPTIONS)
+        return reader.csv(source, _schema(header, path, names)).select(*names)
 
-    return reduce(DataFrame.union, (read(*layout[:2]).select(*names) for layout in layouts))
+    return reduce(DataFrame.union, map(read, sorted({own.header for own in files})))
 
 
-def _layouts(lines: DataFrame) -> list:
-    """Per first line, the ``files`` that have it, and whether quotes there may hold line breaks."""
+def _outlines(lines: DataFrame) -> DataFrame:
+    """Per ``file`` that is not blank: its first line, and whether quotes may hold line breaks."""
     value = F.col("value")
     is_open = ~value.rlike(_ENDS_OUTSIDE["outside"])
     has_break = value.contains('"') & (is_open | value.contains("\r") & value.rlike(r"\r(?!\z)"))
@@ -73,8 +75,7 @@ def _layouts(lines: DataFrame) -> list:
         F.regexp_extract(F.min_by(value, heading), r"[^\r]+", 0).alias("header"),
         F.array_max(F.collect_set(has_break)).alias("has_breaks"),
     )
-    layouts = files.dropna().groupBy("header")
-    return layouts.agg(F.collect_list("file"), F.max("has_breaks").alias("has_breaks")).collect()
+    return files.dropna()
 
 
 def _stitched(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """A small batch or lookup costs about what it holds, by Spark's own counts of the rows it moved."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,18 +32,27 @@ def session(spark):
 
 
 @contextmanager
-def rows_moved(spark) -> Iterator[Counter]:
-    """The rows that the block's stages ``read`` from files, ``shuffled`` and ``wrote``."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
-    first = context.dagScheduler().nextJobId()
-    yield moved
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        moved.update(read=stage.inputRecords(), wrote=stage.outputRecords())
-        moved.update(shuffled=stage.shuffleWriteRecords())
+def rows_moved(spark, folder: Path) -> Iterator[Counter]:
+    """The rows that the block's tasks ``read``, ``shuffled`` and ``wrote``, from an event log."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        moved["read"] += task["Input Metrics"]["Records Read"]
+        moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        moved["wrote"] += task["Output Metrics"]["Records Written"]
 
 
 def documents(spark, start: int, end: int):
@@ -70,30 +81,30 @@ def store(session, history, tmp_path_factory):
 
 
 @pytest.mark.parametrize("condition", ["state", "city", "category"])
-def test_a_lookup_reads_a_small_multiple_of_its_matches(session, store, condition):
-    with rows_moved(session) as moved:
+def test_a_lookup_reads_a_small_multiple_of_its_matches(session, tmp_path, store, condition):
+    with rows_moved(session, tmp_path) as moved:
         matches = find_orders(store, **{condition: "7"}).count()
     assert 0 < matches <= moved["read"] < 3 * matches
 
 
-def test_scattered_changes_write_only_the_changed_documents(session, store, history):
+def test_scattered_changes_write_only_the_changed_documents(session, tmp_path, store, history):
     changed = save(history.where(F.col("_id").endswith("1234")))
-    with rows_moved(session) as moved:
+    with rows_moved(session, tmp_path) as moved:
         store.upsert(changed)
     assert moved["wrote"] + moved["shuffled"] < 10 * changed.count()
     assert store.read().count() == LARGE
 
 
 @pytest.mark.parametrize("stream", [LiveDashboard, RepeatCustomers])
-def test_a_small_batch_reads_little_of_the_accounts(session, history, stream):
+def test_a_small_batch_reads_little_of_the_accounts(session, tmp_path, history, stream):
     job, few = stream(session), documents(session, LARGE - 5, LARGE + 5)
     job.apply(job.prepare(history), Batch("stream", 0))
-    with rows_moved(session) as moved:
+    with rows_moved(session, tmp_path) as moved:
         job.apply(job.prepare(few), Batch("stream", 1))
     assert moved["shuffled"] < 1_000 and moved["read"] < LARGE / 10
 
 
-def test_a_small_batch_of_orders_reads_little_of_the_store_and_the_export(session, history):
+def test_a_few_orders_read_little_of_the_store_and_the_export(session, tmp_path, history):
     def table(source, start=0):
         schema = TABLES[f"raw_{source}"]
         values = (F.col("id").cast(column.dataType).alias(column.name) for column in schema)
@@ -102,18 +113,18 @@ def test_a_small_batch_of_orders_reads_little_of_the_store_and_the_export(sessio
     job = OrderIngest(session, Export(*map(table, Export._fields)))
     job.store.replace_all(history)
     job.apply(table("orders").limit(0), Batch("stream", 0))
-    with rows_moved(session) as moved:
+    with rows_moved(session, tmp_path) as moved:
         job.apply(table("orders", start=LARGE), Batch("stream", 1))
     assert moved["shuffled"] < 1_000 and moved["read"] < LARGE / 10
     assert job.read().where("size(payments) = 1 AND items[0].product_category = _id").count() == 10
 
 
-def test_rare_products_of_large_baskets_are_never_paired(session):
+def test_rare_products_of_large_baskets_are_never_paired(session, tmp_path):
     def shared_with_each_other(own):
         names = (f"{min(own, other)}+{max(own, other)}" for other in range(100) if other != own)
         return document(str(own), items=[(1, name, "k", 1.0, 1.0) for name in names])
 
     orders = frame(session, DOCUMENT, [shared_with_each_other(own) for own in range(100)])
-    with rows_moved(session) as moved:
+    with rows_moved(session, tmp_path) as moved:
         assert products_bought_together(orders).collect() == []
     assert moved["wrote"] == 100
