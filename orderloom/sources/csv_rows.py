@@ -9,7 +9,7 @@ outside quotes and as if inside, and a pass over one summary per split then tell
 """
 
 import csv
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -49,19 +49,28 @@ def read_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
+    is_candidate = (F.col("split") == 0) & F.col("value").rlike(_NOT_BLANK)
+    lines = lines.withColumn("heading", F.when(is_candidate, F.col("line")))
     files = _outlines(lines).collect()
     if not files:
         raise ExportError(f"{path} has no header")
+    headers, rows = {own.file: own.header for own in files}, None
     if any(own.has_breaks for own in files):
-        return reduce(DataFrame.union, _parsed(_stitched(lines), path, names))
+        rows = _stitched(lines, across_splits=any(own.is_split for own in files))
+        if any(own.header_goes_on for own in files):
+            headers = dict(rows.where("is_header").select("file", "text").collect())
 
     def read(header: str) -> DataFrame:
-        alike = [own.file for own in files if own.header == header]
-        source = path if len(alike) == len(files) else [_as_pattern(spark, uri) for uri in alike]
-        reader = spark.read.options(header=True, **_OPTIONS)
-        return reader.csv(source, _schema(header, path, names)).select(*names)
+        schema = _schema(header, path, names)
+        alike = [file for file, own in headers.items() if own == header]
+        is_all = len(alike) == len(headers)
+        if rows is None:
+            source = path if is_all else [_as_pattern(spark, file) for file in alike]
+            return spark.read.options(header=True, **_OPTIONS).csv(source, schema).select(*names)
+        body = (rows if is_all else rows.where(F.col("file").isin(alike))).where("NOT is_header")
+        return body.select(F.inline(F.array(F.from_csv("text", schema, _OPTIONS)))).select(*names)
 
-    return reduce(DataFrame.union, map(read, sorted({own.header for own in files})))
+    return reduce(DataFrame.union, map(read, sorted(set(headers.values()))))
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
@@ -69,21 +78,41 @@ def _outlines(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     is_open = ~value.rlike(_ENDS_OUTSIDE["outside"])
     has_break = value.contains('"') & (is_open | value.contains("\r") & value.rlike(r"\r(?!\z)"))
-    heading = F.when((F.col("split") == 0) & value.rlike(_NOT_BLANK), F.col("line"))
-    # Collecting a set makes Spark aggregate by hash, where it would otherwise sort all lines.
+    header = F.regexp_extract(F.min_by(value, "heading"), r"[^\r]+", 0)
     files = lines.groupBy("file").agg(
-        F.regexp_extract(F.min_by(value, heading), r"[^\r]+", 0).alias("header"),
+        header.alias("header"),
+        (~header.rlike(_ENDS_OUTSIDE["outside"])).alias("header_goes_on"),
+        # Collecting a set makes Spark aggregate by hash, where it would otherwise sort all lines.
         F.array_max(F.collect_set(has_break)).alias("has_breaks"),
+        (F.max("split") > 0).alias("is_split"),
     )
-    return files.dropna()
+    return files.dropna(subset="header")
 
 
-def _stitched(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each row of each ``file``, and its ``place`` there."""
+def _stitched(lines: DataFrame, across_splits: bool) -> DataFrame:
+    """The ``text`` of each row of each ``file``, and whether it ``is_header``."""
+    placed = _placed(lines, across_splits)
+    is_whole = (F.col("start") == F.col("line")) & ~F.col("open")
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    text = F.when(F.bool_and("open"), unclosed).otherwise(F.array_join(pieces.value, "\n"))
+    joined = placed.where(~is_whole).groupBy("file", "start").agg(F.min("heading"), text)
+    texts = placed.where(is_whole).select("file", "start", "heading", "value").union(joined)
+
+    rows = F.regexp_extract_all("value", F.lit(_ROW), 0)
+    rows = F.filter(rows, lambda row: row.rlike(_NOT_BLANK))
+    is_header = F.col("start").eqNullSafe(F.col("heading")) & (F.col("index") == 0)
+    cut = texts.select("*", F.posexplode(rows).alias("index", "text"))
+    return cut.select("file", is_header.alias("is_header"), "text")
+
+
+def _placed(lines: DataFrame, across_splits: bool) -> DataFrame:
+    """Add to each line the ``start`` line of its row, and whether quotes are ``open`` after it."""
     in_split = Window.partitionBy("file", "split").orderBy("line")
     ends = {begun: ~F.col("value").rlike(pattern) for begun, pattern in _ENDS_OUTSIDE.items()}
     followed = lines.withColumns(ends).withColumns(
         {begun: _ends_inside(in_split, begun == "inside") for begun in ends}
+        | {"heading": F.min("heading").over(in_split), "key": F.min("line").over(in_split)}
     )
 
     def reading(begun: str) -> Column:
@@ -92,8 +121,10 @@ def _stitched(lines: DataFrame) -> DataFrame:
         return F.struct(F.col(begun).alias("open"), start.alias("start"))
 
     readings = {f"if_{begun}": reading(begun) for begun in ends}
-    lines = save(followed.withColumns(readings | {"key": F.first("line").over(in_split)}))
+    if not across_splits:
+        return followed.withColumns(readings).select("*", "if_outside.*")
 
+    lines = save(followed.withColumns(readings))
     in_file = Window.partitionBy("file").orderBy("split")
     actual = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -104,20 +135,10 @@ def _stitched(lines: DataFrame) -> DataFrame:
         .withColumn("begins_inside", F.lag("open", default=False).over(in_file))
         .select("key", "begins_inside", F.last(actual.start, True).over(earlier).alias("carried"))
     )
-    placed = lookup_join(lines, save(splits), "key", "inner").withColumns(
+    return lookup_join(lines, save(splits), "key", "inner").withColumns(
         {"start": F.coalesce(actual.start, "carried"), "open": actual.open}
     )
 
-    is_whole = (F.col("start") == F.col("line")) & ~F.col("open")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
-    text = F.when(F.bool_and("open"), unclosed).otherwise(F.array_join(pieces.value, "\n"))
-    joined = placed.where(~is_whole).groupBy("file", "start").agg(F.min("split"), text)
-    texts = placed.where(is_whole).select("file", "start", "split", "value").union(joined)
-    cut = F.posexplode(F.regexp_extract_all("value", F.lit(_ROW), 0)).alias("index", "text")
-    rows = texts.select("*", cut).where(F.col("text").rlike(_NOT_BLANK))
-    return rows.select("file", F.struct("split", "start", "index").alias("place"), "text")
-
 
 def _ends_inside(window: WindowSpec, begins_inside: bool) -> Column:
     """Whether quotes are open after each piece of text, given how they were before the first.
@@ -132,15 +153,6 @@ def _ends_inside(window: WindowSpec, begins_inside: bool) -> Column:
     return (last_set + flips) % 2 == 1
 
 
-def _parsed(rows: DataFrame, path: str, names: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows under each different header, as the named columns."""
-    headers = save(rows.groupBy("file").agg(F.min(F.struct("place", "text")).alias("header")))
-    body = lookup_join(rows, headers, "file").where(F.col("place") != F.col("header.place"))
-    for header in headers.agg(F.collect_set("header.text")).first()[0]:
-        fields = F.from_csv("text", _schema(header, path, names), _OPTIONS)
-        yield body.where(F.col("header.text") == header).select(F.inline(F.array(fields)))[names]
-
-
 def _schema(header: str, path: str, names: Sequence[str]) -> str:
     """Text columns for a header: the wanted ones under their names, and the others numbered."""
     found = next(csv.reader([header]))
