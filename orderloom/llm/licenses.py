@@ -49,7 +49,7 @@ def scan_licenses(
 
     # A last null gram matches nothing and carries each row's word count past the join.
     grams = F.posexplode(F.array_append("grams", F.lit(None).cast("long"))).alias("index", "gram")
-    n_words, place = F.size("words"), (F.col("index") / len(sizes)).cast("int")
+    n_words, place = F.size("words"), F.floor(F.col("index") / len(sizes))
     hits = spool(
         texts.select("doc", "words", grams)
         .join(F.broadcast(places), "gram", "left")
@@ -77,14 +77,18 @@ def _vote(place: Column) -> Column:
 
 
 def _merged_diagonals(hits: DataFrame) -> DataFrame:
-    """The ``votes`` of each run of diagonals that are at most the template's ``shift`` apart."""
+    """The ``votes`` of each run of diagonals that are at most the template's ``shift`` apart.
+
+    Diagonals that begin at the same ``offset`` of the template are repeats, not parts of one copy.
+    """
     diagonals = hits.groupBy("doc", "template_id", "shift", "diagonal").agg(
-        F.collect_set("vote").alias("votes")
+        F.collect_set("vote").alias("votes"),
+        (F.min("vote.start") - F.col("diagonal")).alias("offset"),
     )
     in_order = Window.partitionBy("doc", "template_id").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("shift")
+    is_far = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("shift")
     return (
-        diagonals.withColumn("apart", apart)
+        diagonals.withColumn("apart", is_far | (F.col("offset") == F.lag("offset").over(in_order)))
         .withColumn("run", F.count_if("apart").over(in_order))
         .groupBy("doc", "template_id", "run")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
@@ -93,23 +97,28 @@ def _merged_diagonals(hits: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """The ``match`` of each candidate whose words, spelled in symbols, are near the template's."""
+    size = F.size("wording")
 
-    def spell(vote: Column) -> Column:
-        def symbol(word: Column, step: Column) -> Column:
-            first = F.array_position("wording", word)
-            letter = F.when(first > 0, F.substr("spelling", first, F.lit(1))).otherwise("?")
-            return F.struct((vote.start + step).alias("place"), letter.alias("symbol"))
+    def numbered(vote: Column) -> Column:
+        """One number per word for both its place in the text and its first in the template."""
+        return F.transform(
+            vote.words,
+            lambda word, step: (vote.start + step) * (size + 1) + F.array_position("wording", word),
+        )
 
-        return F.transform(vote.words, symbol)
+    def symbol(number: Column) -> Column:
+        first = number % (size + 1)
+        spelled = F.when(first > 0, F.substr("spelling", first, F.lit(1))).otherwise("?")
+        return F.when(number < F.col("end") * (size + 1), spelled)
 
     spans = candidates.where(F.size("votes") >= F.col("min_votes")).withColumns(
         {"start": F.array_min("votes.start"), "end": F.array_max("votes.end")}
     )
-    seen = F.sort_array(F.array_distinct(F.flatten(F.transform("votes", spell))))
-    span = F.array_join(F.filter(seen, lambda word: word.place < F.col("end")).symbol, "")
-    edits = F.levenshtein(span, "spelling")
-    similarity = (1 - F.col("edits") / F.length("spelling")).alias("similarity")
+    spans = spans.where(F.col("end") - F.col("start") <= size + F.col("max_edits"))
+    seen = F.sort_array(F.array_distinct(F.flatten(F.transform("votes", numbered))))
+    edits = F.levenshtein(F.array_join(F.transform(seen, symbol), ""), "spelling")
     close = spans.withColumn("edits", edits).where(F.col("edits") <= F.col("max_edits"))
+    similarity = (1 - F.col("edits") / size).alias("similarity")
     match = F.struct("start", "end", "template", "label", similarity)
     return close.select("doc", match.alias("match"))
 

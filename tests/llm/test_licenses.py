@@ -17,6 +17,7 @@ CASES = {
     "one edit too many": (WORDS[:10] + WORDS[15:25] + WORDS[29:], []),
     "only half": (WORDS[:20], []),
     "halves swapped": (WORDS[20:] + WORDS[:20], []),
+    "a copy after an endless fragment": (WORDS[:3] * 20_000 + WORDS, [(60_000, 60_040, 1.0)]),
     "adjoining names": (["MIT-license,", "mit", "LICENSE"], [(0, 2, 1.0), (2, 4, 1.0)]),
     "a name inside words": (["submit", "license", "mit", "licenses", "mit"], []),
     "the end of another text's name": (["license"], []),
