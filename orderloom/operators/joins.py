@@ -36,12 +36,23 @@ def hot_keys(frame: DataFrame, key: str, min_rows: int | None = None) -> list:
     The list only steers how work is spread. No result depends on what is in it. It is long
     enough that a key beyond it holds at most a quarter of one task's share of the rows.
     """
+    return hot_keys_by_column(frame, [key], min_rows)[key]
+
+
+def hot_keys_by_column(
+    frame: DataFrame, keys: Sequence[str], min_rows: int | None = None
+) -> dict[str, list]:
+    """The ``hot_keys`` of several columns of one type, from a single pass."""
     min_rows = min_rows or _hot_key_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
+    sampled = frame.select(*keys).sample(fraction, seed=0)
+    counts = sampled.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").count()
     largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    most = max(_MAX_LISTED_KEYS, _salt_count(frame.sparkSession))
-    return [row[key] for row in largest.limit(most).collect()]
+    found = largest.limit(len(keys) * max(_MAX_LISTED_KEYS, _salt_count(frame.sparkSession)))
+    hot = {key: [] for key in keys}
+    for position, value, _ in found.collect():
+        hot[keys[position]].append(value)
+    return hot
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -107,12 +118,14 @@ def lookup_join(
     return salted_join(facts, lookup, key, hot, how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, hot_left: Sequence | None = None
+) -> DataFrame:
     """A left join in which either side may have hot keys. Each is dealt out on its hot side."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, "left")
     right = right.where(F.isnotnull(key))
-    hot_left = hot_keys(left, key)
+    hot_left = hot_keys(left, key) if hot_left is None else hot_left
     hot_right = [value for value in hot_keys(right, key) if value not in hot_left]
     if not hot_right:
         return salted_join(left, right, key, hot_left)

@@ -4,6 +4,8 @@ A document is a *header* (``_id``, ``order``, ``customer``) and two lists. The l
 before they are joined to the header, so items never multiply payments.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from orderloom.functions.times import parse_time
 from orderloom.operators.joins import (
     fits_broadcast,
     hot_keys,
+    hot_keys_by_column,
     is_among,
     lookup_join,
     many_to_many_join,
@@ -52,11 +55,11 @@ def normalize_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def categorize_items(items: DataFrame, products: DataFrame) -> DataFrame:
+def categorize_items(items: DataFrame, products: DataFrame, hot: list | None = None) -> DataFrame:
     """Add ``product_category`` to rows with a ``product_id``, once per matching product row."""
     category = F.col("product_category_name").alias("product_category")
     catalog = products.select("product_id", category)
-    categorized = many_to_many_join(items, catalog, "product_id")
+    categorized = many_to_many_join(items, catalog, "product_id", hot)
     return categorized.fillna({"product_category": schemas.UNKNOWN_CATEGORY})
 
 
@@ -89,12 +92,14 @@ def nest(rows: DataFrame, element: StructType, name: str) -> DataFrame:
     return rows.groupBy(F.col("order_id").alias("_id")).agg(elements.alias(name))
 
 
-def order_headers(orders: DataFrame, customers: DataFrame, *kept: str) -> DataFrame:
+def order_headers(
+    orders: DataFrame, customers: DataFrame, *kept: str, hot: list | None = None
+) -> DataFrame:
     """One header per order row and matching customer row, beside the ``kept`` order columns.
 
-    A customer who is not listed has only an id.
+    A customer who is not listed has only an id. ``hot`` has the busy accounts, if they are known.
     """
-    joined = many_to_many_join(orders, normalize_customers(customers), "customer_id")
+    joined = many_to_many_join(orders, normalize_customers(customers), "customer_id", hot)
     return _as_headers(joined, *kept)
 
 
@@ -118,29 +123,39 @@ def least_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def attach_lists(headers: DataFrame, export: Export, ids: DataFrame | None = None) -> DataFrame:
+def attach_lists(
+    headers: DataFrame, export: Export, ids: DataFrame | None = None, hot_ids: Sequence = ()
+) -> DataFrame:
     """Complete headers with their ``items`` and ``payments``, which are empty rather than null.
 
-    If ids may repeat among the headers, pass a frame of their ``_id`` values as ``ids``; it is
-    sampled for ids that repeat too often for one task.
+    If ids may repeat among the headers, pass a cheap frame of their ``_id`` values as ``ids``, and
+    as ``hot_ids`` those that repeat too often for one task.
     """
-    hot = [] if ids is None else hot_keys(ids, "_id")
     owners = (headers if ids is None else ids).select(F.col("_id").alias("order_id"))
-    items = categorize_items(_worth_nesting(export.order_items, owners), export.products)
+    items, payments, hot = export.order_items, export.payments, {}
+    if fits_broadcast(owners):
+        items = items.join(F.broadcast(owners), "order_id", "left_semi")
+        payments = payments.join(F.broadcast(owners), "order_id", "left_semi")
+    else:
+        hot = hot_keys_by_column(items, ["order_id", "product_id"])
+        items = _without_hot_strays(items, hot["order_id"], owners)
+        payments = _without_hot_strays(payments, hot_keys(payments, "order_id"), owners)
     lists = {
-        "items": (items, schemas.ITEM),
-        "payments": (_worth_nesting(export.payments, owners), schemas.PAYMENT),
+        "items": (categorize_items(items, export.products, hot.get("product_id")), schemas.ITEM),
+        "payments": (payments, schemas.PAYMENT),
     }
     documents = headers
     for name, (rows, element) in lists.items():
-        documents = salted_join(documents, nest(rows, element, name), "_id", hot)
+        documents = salted_join(documents, nest(rows, element, name), "_id", hot_ids)
     return documents.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def order_documents(export: Export) -> DataFrame:
     """Every document that an export offers. Ids may be null or repeat; the load sorts that out."""
     ids = export.orders.select(F.col("order_id").alias("_id"))
-    return attach_lists(order_headers(export.orders, export.customers), export, ids)
+    hot = hot_keys_by_column(export.orders, ["order_id", "customer_id"])
+    headers = order_headers(export.orders, export.customers, hot=hot["customer_id"])
+    return attach_lists(headers, export, ids, hot["order_id"])
 
 
 def needed_rows(export: Export) -> Export:
@@ -155,15 +170,12 @@ def needed_rows(export: Export) -> Export:
     )
 
 
-def _worth_nesting(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """Leave out rows whose list no document would hold, where that is cheap or where it matters.
+def _without_hot_strays(rows: DataFrame, hot: Sequence, owners: DataFrame) -> DataFrame:
+    """Leave out the rows of ``hot`` ids that no document has, a placeholder say.
 
-    A small batch of orders picks out its own rows. For a large one, the join to the headers drops
-    the strays anyway; only an unknown id on very many rows, a placeholder say, must go beforehand.
+    The join to the headers drops all strays, but theirs would first be gathered into a huge list.
     """
-    if fits_broadcast(owners):
-        return rows.join(F.broadcast(owners), "order_id", "left_semi")
-    unknown = set(hot_keys(rows, "order_id"))
+    unknown = set(hot)
     if unknown:
         known = owners.where(is_among("order_id", list(unknown))).agg(F.collect_set("order_id"))
         unknown -= set(known.first()[0])

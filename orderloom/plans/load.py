@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.documents import order_cents, purchase_month, with_finite_amounts
 from orderloom.functions.money import total, total_money
-from orderloom.operators.joins import lookup_join, narrowed
+from orderloom.operators.joins import hot_keys, lookup_join, narrowed
 from orderloom.plans.dashboard import kpi_dashboard
 from orderloom.plans.documents import attach_lists, least_headers, needed_rows, order_headers
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
@@ -189,7 +189,8 @@ def rejected_documents(export: Export, rejects: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("order", "customer", "row"))["row"].alias("row"))
     )
     losers = headers.join(inserted, "row", "left_anti")
-    return attach_lists(losers, export, ids=headers).select(*DOCUMENT.names, "reason")
+    documents = attach_lists(losers, export, headers, hot_keys(headers, "_id"))
+    return documents.select(*DOCUMENT.names, "reason")
 
 
 def quarantine_rejects(export: Export, stored: DataFrame, quarantine: str) -> DataFrame:
