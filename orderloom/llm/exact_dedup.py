@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import spool, whole_text
 
-# The summary has 1 / SUPPORT counters, which bounds both broadcasts.
+# The summary has 1 / SUPPORT counters, which bounds both broadcasts. Spark allows no more.
 SUPPORT = 1e-4
 
 # Any run of white space but a lone space, which needs no replacing.
@@ -51,6 +51,7 @@ def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 def frequent_groups(digests: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The ``digest``, ``keep_id`` and ``group_size`` of copies that exceed a share of the rows."""
+    # This aggregate keeps Misra-Gries counters in every task and merges them.
     summary = digests.freqItems(["digest"], support)
     candidates = summary.select(F.explode("digest_freqItems").alias("digest"))
     counted = (
