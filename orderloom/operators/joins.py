@@ -27,7 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(frame) <= limit
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner expects of the frame, from the sizes of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def hot_keys(frame: DataFrame, key: str, min_rows: int | None = None) -> list:

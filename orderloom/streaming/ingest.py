@@ -1,9 +1,12 @@
 """Streams of export rows: the continuous load, live revenue and payment matching."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import cents, money, revenue_cents, total_money
+from orderloom.operators.joins import estimated_bytes
 from orderloom.operators.totals import add_to_totals
 from orderloom.plans.documents import count_listings
 from orderloom.plans.load import UNUSED_COLUMNS, append_export
@@ -25,8 +28,8 @@ _JOIN_KEYS = {
 class OrderIngest(StreamJob):
     """Turns arriving order rows into documents and inserts each order id once.
 
-    The other four tables come from ``export`` and are fixed for the life of ``root``. They are
-    copied there once, sorted by their join keys, so that a small batch reads only its own rows.
+    The other four tables come from ``export``. They are copied once, sorted by their join keys, so
+    that a small batch reads only its own rows. A restart copies those whose files have changed.
     The store itself is the record of the ids seen, so a repeat is rejected however late it comes;
     ``orderloom.plans.load.reject_log`` lists rejects.
     """
@@ -48,7 +51,8 @@ class OrderIngest(StreamJob):
     def _sorted_copies(self) -> Export:
         def copy(source: str) -> DataFrame:
             rows, key = getattr(self._export, source).drop(*UNUSED_COLUMNS), _JOIN_KEYS[source]
-            root = f"{self.root}/fixed/{source}"
+            files = str([*sorted(rows.inputFiles()), estimated_bytes(rows)])
+            root = f"{self.root}/fixed/{source}/{uuid.uuid5(uuid.NAMESPACE_URL, files).hex}"
             table = VersionedTable(self.spark, root, rows.schema, write_options=searchable_by(key))
             table.replace(rows.orderBy(key, F.hash(*rows.columns)), Batch("export"))
             return table.read()
