@@ -67,18 +67,18 @@ def import_lines(store: OrderStore, lines: DataFrame) -> DataFrame:
             .otherwise("inserted")
         )
         ids = save(firsts.join(stored.withColumn("stored", F.lit(True)), "_id", "left"))
-        judged = lookup_join(offers, ids, "_id").withColumn("outcome", outcome)
+        marked = lookup_join(offers, ids, "_id").withColumn("outcome", outcome)
         is_new = F.col("outcome") == "inserted"
 
-        # Named by their content, the same rejects are logged once however often they come.
-        digest = F.bit_xor(F.when(~is_new, F.xxhash64("line_id", "outcome", "json_text")))
-        rejects, inserts = judged.agg(digest, F.count_if(is_new)).first()
-        if rejects is not None:
-            refused = judged.where(~is_new).withColumnRenamed("outcome", "reason")
-            rejected_lines(store).append(refused, Batch(f"lines {rejects}"))
+        # Named by its content, a delivery has its rejects logged once however often it comes.
+        digest = F.bit_xor(F.xxhash64("line_id", "json_text"))
+        name, rejects, inserts = marked.agg(digest, F.count_if(~is_new), F.count_if(is_new)).first()
+        if rejects:
+            refused = marked.where(~is_new).withColumnRenamed("outcome", "reason")
+            rejected_lines(store).append(refused, Batch(f"lines {name}"))
         if inserts:
-            store.append(judged.where(is_new))
-        return judged.select("line_id", "_id", "outcome")
+            store.append(marked.where(is_new))
+        return marked.select("line_id", "_id", "outcome")
 
     return save_result(store.spark, insert)
 

@@ -33,8 +33,8 @@ def anonymize_inactive(orders: DataFrame, cutoff: datetime | str = CUTOFF) -> Da
         F.when(F.col("active") | (name == "state"), F.col(f"customer.{name}")).alias(name)
         for name in CUSTOMER.names
     )
-    judged = lookup_join(owned, active, "buyer")
-    return judged.withColumn("customer", F.struct(*kept)).select(*DOCUMENT.names)
+    marked = lookup_join(owned, active, "buyer")
+    return marked.withColumn("customer", F.struct(*kept)).select(*DOCUMENT.names)
 
 
 def write_anonymized(orders: DataFrame, target: OrderStore, cutoff: datetime | str) -> None:
