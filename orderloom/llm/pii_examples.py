@@ -21,6 +21,11 @@ _MARKED = (
     "Surname: [name|Halloran]\nCity: Leeds\nNotes: [name|Halloran] prefers letters.",
     "Firstname: [name|Priya]\nLastname: [name|NAIDOO]\nThanks, [name|Priya]. Regards, The Team",
     "Her surname is [name|Voss]. The [name|Voss] family and the [name|Lunds] met Mr [name|Lund].",
+    "Hello, my name is [name|Nora Pell]. Friends say [name|Nora]. The name of the Street is new.",
+    "Name: [name|Ivo Brandt]\nThe file name is notes. Name the Town. It has a name. Then go.",
+    "Write to [name|Lena Marsh] at lena.marsh@example.org. [name|Marsh] answers on Fridays.",
+    "[name|Paul Okafor] <paul_okafor@example.net> wrote from New Bridge. Thanks, [name|Paul]!",
+    "From: [name|Mia Stroud] (mia-stroud@example.com). [name|Mia Stroud] runs the Help Desk.",
     "DR. [name|WEXLER] IS OUT TODAY. CALL THE DESK, NOT [name|WEXLER].",
     "Mr. [name|Tom Ashby] and Dr. [name|Rao] met in Paris. [name|Ashby] paid. [name|Rao] left.",
     "We saw Dr [name|Imran Sethi]. [name|Sethi] smiled, [name|Sethi] waved, and [name|Sethi] went.",

@@ -15,7 +15,7 @@ LABELS = ("other", "name", "secret", "account", "phone", "card")
 # Groups of words that may announce personal data, and words that may stand in between.
 _CUES = (
     "mr mrs ms dr prof herr frau mme mlle monsieur madame sr sra señor señora",
-    "surname firstname lastname nachname vorname prénom apellido",
+    "name surname firstname lastname nachname vorname prénom apellido",
     "password passwd pwd passphrase passwort contraseña",
     "token key apikey secret bearer",
     "account acct iban passport konto",
@@ -23,10 +23,10 @@ _CUES = (
 )
 _FILLERS = "is was number no nr id"
 
-_CUE_WORDS = {
-    word: cue for cue, words in enumerate((*_CUES, _FILLERS), start=1) for word in words.split()
-}
-_FILLER = len(_CUES) + 1
+# Cues are numbered from 1. After the groups comes that of being spelled in an e-mail address.
+_ADDRESS, _FILLER = len(_CUES) + 1, len(_CUES) + 2
+_CUE_WORDS = {word: cue for cue, words in enumerate(_CUES, start=1) for word in words.split()}
+_CUE_WORDS |= dict.fromkeys(_FILLERS.split(), _FILLER)
 
 _LOWER, _TITLE, _UPPER, _SMALL_NUMBER, _NUMBER, _LONG_NUMBER, _CODE, _LONG_CODE = _SHAPES = range(8)
 _SPACE, _HYPHEN, _DOT, _ASSIGNMENT, _BREAK = _GAPS = range(5)
@@ -96,6 +96,7 @@ class Tokens:
 
         # A cue announces the next token, or one behind fillers. Tokens of its shape continue it.
         announced = np.roll(cues * ~filler, 1) * reachable
+        announced[self._addressees(clamped == 0)] = _ADDRESS
         continued = np.zeros_like(announced)
         alike = (gaps <= _HYPHEN) & (_family(shapes) == np.roll(_family(shapes), 1))
         for _ in range(2):
@@ -124,6 +125,17 @@ class Tokens:
         chained = (gaps <= _HYPHEN) & own & np.roll(own, 1)
         return Graph(np.where(own, features, NO_FEATURE), chained, hubs, leaves, clamped)
 
+    def _addressees(self, in_address: np.ndarray) -> list[int]:
+        """The first of any two capitalized words that an address in their text has side by side."""
+
+        def pairs(chosen: np.ndarray) -> dict[int, tuple]:
+            firsts = np.flatnonzero(chosen[:-1] & chosen[1:] & (np.diff(self._text_of) == 0))
+            words = (self._lowered.take(firsts + step).to_pylist() for step in (0, 1))
+            return dict(zip(firsts.tolist(), zip(self._text_of[firsts].tolist(), *words)))
+
+        spelled = set(pairs(in_address).values())
+        return [first for first, pair in pairs(self._shapes == _TITLE).items() if pair in spelled]
+
     def _skip_edges(self, telling: np.ndarray, clamped: np.ndarray) -> tuple[np.ndarray, ...]:
         """Link similar tokens of a text, each to the first of them whose context is ``telling``.
 

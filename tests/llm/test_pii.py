@@ -25,6 +25,11 @@ FAR = " and so on" * 300
 UNSEEN = {
     f"Ümit Castell came{FAR}. We met Dr. Castell in Oslo. CASTELL left.": [("name", "Castell")] * 2
     + [("name", "CASTELL")],
+    "Ask Jon Weir of Acme Works, jon.weir@example.com. Weir knows.": [
+        ("name", "Jon Weir"),
+        ("name", "Weir"),
+    ],
+    "His name is Abel Voight.": [("name", "Abel Voight")],
     "Castell came. We met Castell in Oslo.": [],
     "“Mrs. Zoë Lindqvist”, said the Clerk. Lindqvist’s coat was wet.": [
         ("name", "Zoë Lindqvist"),
