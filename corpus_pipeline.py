@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages of ``orderloom.llm`` operators.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
-``labels`` and ``benchmark`` tables. All stages but the last return the columns of ``docs``.
+``labels`` and ``benchmark`` tables. All stages but the last return the columns of ``docs``,
+whatever else it has. Texts are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,19 @@ from orderloom.sources.workspace import new_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the ``labels`` table rejects."""
+    """Drop the documents that a lexicon learned from the ``labels`` table rejects.
+
+    Null and empty texts stay, repeated rows share their fate, and without labels all rows stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that repeat earlier ones, and the documents that this leaves blank."""
+    """Drop the lines that repeat earlier ones, and the documents that this leaves blank.
+
+    Texts that were null or blank before stay as they are, and so do exact repeats of a kept row.
+    ``n_chars`` follows the text.
+    """
     lines = line_dedup.dedup_lines(docs)
     untouched = F.col("n_exact") + F.col("n_near") == 0
     row = F.col("row").withField("text", F.col("text"))
@@ -30,17 +38,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near copies."""
+    """Keep the first document of each group of SimHash near copies.
+
+    All texts without words form one group, and a repeated row stays once.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a run of words with an item of the ``benchmark`` table."""
+    """Drop the documents that share a run of words with an item of the ``benchmark`` table.
+
+    Null and empty texts stay, repeated rows share their fate, and wordless items match nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and decode them again as a check."""
+    """Encode each document as SentencePiece ids, and decode them again as a check.
+
+    Every row gets a result, and null and empty texts have no ids.
+    """
     return pieces.tokenize(docs, pieces.load_model())
 
 
