@@ -113,6 +113,7 @@ def measure_contamination(index: Index, matches: DataFrame) -> DataFrame:
 
     ``items`` are the sorted ids that match exactly, and ``near_items`` those that only match with
     gaps. An item with a null id hits words but is not listed. A null text has no words.
+    Repeated rows each get the same result, and an empty index gives no rows.
     """
     exact = F.col("gaps") == 0
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

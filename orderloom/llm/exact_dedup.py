@@ -26,7 +26,8 @@ def group_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     """Per row: ``doc_id``, the least ``keep_id`` with its text, ``group_size`` and ``digest``.
 
     Null and empty texts form one group; a blank text is not in it. A repeated row counts each
-    time. ``keep_id`` is null only where no row of the group has an id.
+    time. ``keep_id`` is null only where no row of the group has an id. Other columns are ignored,
+    and no rows give no rows.
     """
     digests = _digests(docs)
     marked = digests.join(F.broadcast(frequent_groups(digests, support)), "digest", "left")

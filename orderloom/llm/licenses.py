@@ -41,7 +41,8 @@ def scan_licenses(
     ``label`` and a ``similarity``: 1 less the word edits per template word. Words are runs of
     letters, digits and non-ASCII characters, with A-Z in lower case. Up to ``max_shift`` words in
     a row may be added or dropped. Overlapping and repeated matches are all listed, and a null or
-    empty text has none. Only the templates are broadcast, and no text is shuffled.
+    empty text has none. Repeated rows each get the same result, other columns are ignored, and no
+    rows give no rows. Only the templates are broadcast, and no text is shuffled.
     """
     sizes, places, rules = _template_tables(docs.sparkSession, templates, gram_words, max_shift)
     hashed = text_function(lambda texts: _rolling_grams(texts, sizes), _GRAMS_TYPE)("text")

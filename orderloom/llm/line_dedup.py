@@ -32,6 +32,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     Returns per row: the ``row`` as it came, the ``text`` that is left, ``n_lines``, and how many
     went as copies (``n_exact``) and as near copies (``n_near``). A null text stays null; like an
     empty one it has one blank line. Rows equal in id and text are one document with one result.
+    Other columns travel inside ``row``, and no rows give no rows.
     """
     verdicts = save_result(docs.sparkSession, lambda: _verdicts(keyed_texts(docs), max_edits))
     left = _with_lines("row.text", lambda lines: F.transform("kept", lambda n: lines[n]))

@@ -33,7 +33,7 @@ def personal_spans(text: Column | str = "text", tagger: Weights | None = None) -
 
     Places count code points. Pattern spans of different kinds may overlap; ties keep the order
     email, ip, card, phone. The field's spans overlap nothing. Null and empty texts have no spans.
-    Each text is tagged where it lies, with no shuffle.
+    Each text is tagged whole and where it lies, so no other row or column affects its result.
     """
     weights = tagger or default_tagger()
     tag = text_function(lambda texts: _tag(texts, weights), _SPANS_TYPE, MEGABYTE // 4)

@@ -71,7 +71,10 @@ class Lexicon(NamedTuple):
 
 
 def toxicity(lexicon: Lexicon, text: Column | str = "text") -> Column:
-    """A score from 0 to 1 that rises with a text's density. Null and empty texts score 0."""
+    """A score from 0 to 1 that rises with a text's density. Null and empty texts score 0.
+
+    The whole text counts, and nothing else does, so equal texts score alike.
+    """
     return 1 - 1 / (1 + F.pow(density(lexicon, text) / lexicon.midpoint, 2))
 
 
