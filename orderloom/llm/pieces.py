@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as column functions, with the ids that the model prescribes.
 
-Each task cuts a few megabytes of text into words, concatenates the distinct ones and segments them
-all at once through one suffix array. Nothing is shuffled, and only the model is sent to the tasks.
+Each task cuts a few megabytes of text into words, concatenates the new ones and segments them all
+at once through one suffix array. Nothing is shuffled, and only the model is sent to the tasks.
 """
 
 import os
@@ -21,6 +21,8 @@ from orderloom.llm.piece_model import SPACE_MARK, PieceModel
 MODEL_FILE = "piece_bpe_32k.model"
 
 _BATCH_BYTES = 4 * MEGABYTE
+_LATTICE_BYTES = MEGABYTE // 2
+_KNOWN_BYTES = 4 * MEGABYTE
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -32,8 +34,7 @@ def load_model(path: str | None = None) -> PieceModel:
 
 def encode(text: Column | str, model: PieceModel) -> Column:
     """A text's token ids. Null and empty texts have none, and ``<s>`` in a text is plain text."""
-    encoded = text_function(lambda texts: _encode(texts, model), "array<int>", _BATCH_BYTES)
-    return encoded(whole_text(text))
+    return text_function(_Encoder(model), "array<int>", _BATCH_BYTES)(whole_text(text))
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -55,9 +56,10 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     It always is, unless a text holds the model's own space mark, which comes back as a space.
     """
+    encoder = _Encoder(model)
 
     def both_ways(texts: pa.Array) -> pa.Array:
-        token_ids = _encode(texts, model)
+        token_ids = encoder(texts)
         same = pc.equal(_decode(token_ids, model), texts)
         return pa.StructArray.from_arrays([token_ids, same], ["token_ids", "round_trip"])
 
@@ -71,15 +73,25 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
-    words, bounds = _words(texts)
-    coded = words.dictionary_encode()
-    if not len(coded):
-        return lists(bounds, pa.array([], pa.int32()))
-    sizes = pc.binary_length(coded.dictionary).to_numpy()
-    parts = (coded.dictionary[part] for part in portions(sizes, MEGABYTE // 2))
-    tokens = pa.concat_arrays([_encode_words(part, model) for part in parts]).take(coded.indices)
-    return lists(tokens.offsets.to_numpy()[bounds], tokens.values)
+class _Encoder:
+    """Encodes batches of texts, and remembers the ids of its first few megabytes of words."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._words = pa.array([], pa.large_string())
+        self._token_ids = pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, bounds = _words(texts)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new, numbers = coded.dictionary[len(self._words) :], coded.indices[len(self._words) :]
+        parts = portions(pc.binary_length(new).to_numpy(), _LATTICE_BYTES)
+        encoded = (_encode_words(new[part], self._model) for part in parts)
+        token_ids = pa.concat_arrays([self._token_ids, *encoded])
+        known = np.searchsorted(np.cumsum(pc.binary_length(coded.dictionary)), _KNOWN_BYTES)
+        self._words, self._token_ids = coded.dictionary[:known], token_ids[:known]
+        tokens = token_ids.take(numbers)
+        return lists(tokens.offsets.to_numpy()[bounds], tokens.values)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -98,7 +110,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode_words(words: pa.Array, model: PieceModel) -> pa.Array:
     """The ids of each word. The words are joined with a mark after each, which is no letter."""
-    codes = np.frombuffer("\0".join([*words.to_pylist(), ""]).encode("utf-32-le"), "<u4")
+    text = pc.binary_join(lists([0, len(words)], words.cast(pa.string())), "\0")[0].as_py()
+    codes = np.frombuffer(f"{text}\0".encode("utf-32-le"), "<u4")
     marks = np.cumsum(pc.utf8_length(words).to_numpy() + 1) - 1
     letters = model.letters[codes]
     letters[marks] = 0
