@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,26 +28,25 @@ from orderloom.llm.batches import (
     text_slices,
 )
 from orderloom.llm.corpus import spool, whole_text
+from orderloom.operators.joins import shuffle_partitions
 from orderloom.sources.workspace import new_folder, scratch_space
 
 ORDER = 4
 BLOCK_BYTES = 16 * MEGABYTE
 
-# No word is empty, so the empty token can stand for the end of a text.
-END_TOKEN = ""
-
 # UTF-8 never uses this byte, so it can pad the start of a text and mark its end.
 _BOUNDARY = b"\xff"
 _SYMBOLS = 256
 _SLICE_BYTES = 2 * MEGABYTE
-_INVENTORY = "block long, token string, gram long, count long"
+_INVENTORY = "block int, token string, gram long, count long"
 _SCORES = "n_tokens long, n_known long, base_score double, n_bytes long, score double"
 
 
 class LanguageModel(NamedTuple):
     """The training ``count`` of every ``token``, and of every ``gram`` of ``order`` + 1 bytes.
 
-    A gram is its bytes as one big-endian number: the context, and then the symbol.
+    The empty token is the end of a text. A gram is its bytes as one big-endian number: the
+    context, and then the symbol.
     """
 
     tokens: DataFrame
@@ -55,6 +54,18 @@ class LanguageModel(NamedTuple):
     order: int
 
 
+class _Blocks(NamedTuple):
+    """Documents with a ``block`` number below ``number``."""
+
+    rows: DataFrame
+    number: int
+
+    def dealt(self, rows: DataFrame) -> GroupedData:
+        """Rows by block. Tasks take the blocks in turn, where hashing would give some several."""
+        tasks = min(self.number, 4 * shuffle_partitions(rows.sparkSession))
+        return rows.repartitionById(tasks, "block").groupBy("block")
+
+
 def train(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> LanguageModel:
     """Count all tokens and grams of all documents. A repeated row counts each time."""
     return _totals(_inventory(_blocks(docs, F.lit(True), block_bytes), order), order)
@@ -121,19 +132,20 @@ def _cost(weight: Column | str, size: Column) -> Column:
     return F.coalesce(-F.log10(F.try_divide(weight, size)), F.lit(0.0))
 
 
-def _blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
+def _blocks(docs: DataFrame, training: Column, block_bytes: int) -> _Blocks:
     """The rows, dealt by hash into blocks of about ``block_bytes`` at most."""
     size = docs.agg(F.sum(F.octet_length("text")) + F.count("*") * ROW_BYTES).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+    number = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    rows = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).cast("int").alias("block"),
         "doc_id",
         whole_text().alias("text"),
         training.eqNullSafe(True).alias("training"),
     )
+    return _Blocks(rows, number)
 
 
-def _inventory(blocks: DataFrame, order: int) -> DataFrame:
+def _inventory(blocks: _Blocks, order: int) -> DataFrame:
     """Each block's distinct tokens and grams, with their counts in its training rows."""
     if not 0 <= order <= 6:
         raise ValueError("the order must be from 0 to 6")
@@ -148,7 +160,7 @@ def _inventory(blocks: DataFrame, order: int) -> DataFrame:
         stock = pa.concat_tables(totals, promote_options="default")
         return stock.append_column("block", pa.repeat(block["block"][0], len(stock)))
 
-    return spool(blocks.drop("doc_id").groupBy("block").applyInArrow(take_stock, _INVENTORY))
+    return spool(blocks.dealt(blocks.rows.drop("doc_id")).applyInArrow(take_stock, _INVENTORY))
 
 
 def _totals(inventory: DataFrame, order: int) -> LanguageModel:
@@ -160,8 +172,8 @@ def _counts_by(key: str, counts: DataFrame) -> DataFrame:
     return spool(counts.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("count")))
 
 
-def _scored(blocks: DataFrame, order: int, model: LanguageModel | None) -> DataFrame:
-    spark = blocks.sparkSession
+def _scored(blocks: _Blocks, order: int, model: LanguageModel | None) -> DataFrame:
+    spark = blocks.rows.sparkSession
     folder = new_folder(spark, "answers")
     with scratch_space(spark):
         inventory = _inventory(blocks, order)
@@ -194,8 +206,8 @@ def _scored(blocks: DataFrame, order: int, model: LanguageModel | None) -> DataF
         return pa.concat_tables(results)
 
     answers = known.unionByName(priced, allowMissingColumns=True)
-    schema = StructType([*blocks.select("doc_id", "training").schema, *StructType.fromDDL(_SCORES)])
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    schema = StructType([*blocks.rows["doc_id", "training"].schema, *StructType.fromDDL(_SCORES)])
+    answered = blocks.dealt(blocks.rows).cogroup(blocks.dealt(answers))
     scores = answered.applyInArrow(score_block, schema)
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
