@@ -57,7 +57,10 @@ def test_dirty_tables_give_every_statement_something_to_return(awkward_dir):
 
 def test_only_jobs_without_one_exact_result_lack_a_statement():
     learned = {name for name, job in JOBS.items() if job.__module__.startswith("orderloom.models")}
-    assert JOBS.keys() - STATEMENTS.keys() - learned == {
+    # DuckDB's JSON parser is too lax for the first two, so they are compared with Python's. The
+    # third is compared with its four stages, which have statements.
+    tested_elsewhere = {"import_documents_json", "profile_json_documents", "store_maintenance_run"}
+    assert JOBS.keys() - STATEMENTS.keys() - learned - tested_elsewhere == {
         "approx_best_sellers",
         "approx_distinct_buyers",
         "approx_kpi_quantiles",
