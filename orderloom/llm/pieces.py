@@ -5,6 +5,7 @@ at once through one suffix array. Nothing is shuffled, and only the model is sen
 """
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -12,17 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.llm.batches import MEGABYTE, lists, offsets_of, portions, text_function
+from orderloom.llm.batches import MEGABYTE, lists, offsets_of, portions, text_function, text_slices
 from orderloom.llm.corpus import whole_text
 from orderloom.llm.piece_lattice import segment
 from orderloom.llm.piece_model import SPACE_MARK, PieceModel
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-_BATCH_BYTES = 4 * MEGABYTE
-_LATTICE_BYTES = MEGABYTE // 2
-_KNOWN_BYTES = 4 * MEGABYTE
+_BATCH_BYTES = 2 * MEGABYTE
+_LATTICE_BYTES = MEGABYTE // 4
+_KNOWN_BYTES = 2 * MEGABYTE
+_DECODED_AT_ONCE = 200_000
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -43,12 +46,8 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     A null list gives the empty text, and control ids give nothing. A null or impossible id reads
     as the unknown piece, and each byte that is not part of a character as U+FFFD.
     """
-
-    def decode_all(rows: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(rows).to_numpy()
-        return pa.concat_arrays([_decode(rows[part], model) for part in portions(sizes, MEGABYTE)])
-
-    return F.arrow_udf(decode_all, "string")(F.coalesce(token_ids, F.array()))
+    decoded = F.arrow_udf(lambda rows: _decode_all(rows, model), "string")
+    return decoded(F.coalesce(token_ids, F.array()))
 
 
 def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -56,21 +55,20 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     It always is, unless a text holds the model's own space mark, which comes back as a space.
     """
-    encoder = _Encoder(model)
 
-    def both_ways(texts: pa.Array) -> pa.Array:
-        token_ids = encoder(texts)
-        same = pc.equal(_decode(token_ids, model), texts)
-        return pa.StructArray.from_arrays([token_ids, same], ["token_ids", "round_trip"])
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(model)
+        for batch in batches:
+            for rows in text_slices(batch["text"], _BATCH_BYTES):
+                doc_ids, texts = batch[rows].columns
+                token_ids = encoder(texts)
+                n_tokens = pc.list_value_length(token_ids).cast(pa.int64())
+                same = pc.equal(_decode_all(token_ids, model), texts)
+                yield pa.record_batch([doc_ids, token_ids, n_tokens, same], schema.names)
 
-    result_type = "struct<token_ids: array<int>, round_trip: boolean>"
-    tokens = text_function(both_ways, result_type, _BATCH_BYTES)(whole_text())
-    return docs.select("doc_id", tokens.alias("tokens")).select(
-        "doc_id",
-        "tokens.token_ids",
-        F.size("tokens.token_ids").cast("long").alias("n_tokens"),
-        "tokens.round_trip",
-    )
+    tokens = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trip boolean")
+    schema = StructType([docs.schema["doc_id"], *tokens])
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(both_ways, schema)
 
 
 class _Encoder:
@@ -130,6 +128,11 @@ def _encode_words(words: pa.Array, model: PieceModel) -> pa.Array:
     return lists(np.append(0, np.cumsum(sizes)[word_ends]), token_ids)
 
 
+def _decode_all(rows: pa.Array, model: PieceModel) -> pa.Array:
+    parts = portions(pc.list_value_length(rows).to_numpy(), _DECODED_AT_ONCE)
+    return pa.concat_arrays([_decode(rows[part], model) for part in parts])
+
+
 def _decode(rows: pa.Array, model: PieceModel) -> pa.Array:
     token_ids = rows.flatten().fill_null(model.unknown).to_numpy()
     token_ids = np.where((token_ids < 0) | (token_ids >= model.size), model.unknown, token_ids)
