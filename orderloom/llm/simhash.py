@@ -51,8 +51,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     ]
     ball = F.from_json(F.lit(str(np.uint64(flips).view(np.int64).tolist())), "array<long>")
     tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     own = F.col("fingerprint")
+    # Spark would size the tasks by the fingerprints, but their balls are many times larger.
+    distinct = fingerprints.select(own).distinct().repartition(tasks, F.xxhash64(own))
     flipped = distinct.select(own, F.explode(ball).alias("flip"))
     variants = flipped.select(own, own.bitwiseXOR(F.col("flip")).alias("variant"))
     central = F.when(_distance("fingerprint", "variant") <= max_distance // 2, own)
