@@ -3,11 +3,15 @@
 The text is indexed by a suffix array, in which every piece of the vocabulary is binary-searched.
 Its occurrences are the edges of a lattice, which are sorted by position and relaxed in that order.
 
+A unigram model's encoding is the path of greatest score, so an edge relaxes its end if it raises
+the score there.
+
 A BPE model's scores are merge priorities, so the path of greatest score is not its encoding. That
 is the one path on which each piece can follow the one before: encoding the two together gives the
 same two. An edge therefore relaxes its end if it can follow the last piece at its start.
 """
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
 
@@ -24,31 +28,11 @@ _FEW_EDGES = 32
 def segment(letters: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """Where each piece of the encoding ends, and its id. Letter 0 is always an unknown piece."""
     starts, pieces = _edges(letters, model)
-    ends = starts + model.lengths[pieces]
-
-    # The stretches between places that no edge crosses are independent, and advance in step.
     size = len(letters) + 1
-    opened = np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size)
-    is_cut = np.cumsum(opened) == 0
-    depths = ends - np.maximum.accumulate(np.arange(size, dtype=np.int32) * is_cut)[starts]
-    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-
-    @cache
-    def can_follow(left: int, right: int) -> bool:
-        pair = [model.spellings[left], model.spellings[right]]
-        return list(merges("".join(pair), model.ranks))[-1][1] == pair
-
-    # Exactly one piece is right at each place. If no longer one is, it is the single character.
-    last = np.append(np.int32(model.unknown), model.letter_ids[letters])
-    for first, beyond in pairwise(offsets_of(np.bincount(depths))):
-        edges = by_depth[first:beyond]
-        fits = is_cut[starts[edges]]
-        lefts, rights = last[starts[edges[~fits]]], pieces[edges[~fits]]
-        if len(edges) < _FEW_EDGES:
-            fits[~fits] = list(map(can_follow, lefts.tolist(), rights.tolist()))
-        else:
-            fits[~fits] = _can_follow(lefts, rights, model)
-        last[ends[edges[fits]]] = pieces[edges[fits]]
+    closed = np.bincount(starts + model.lengths[pieces], minlength=size)
+    is_cut = np.cumsum(np.bincount(starts + 1, minlength=size) - closed) == 0
+    relax = _relax_by_score if model.is_unigram else _relax_by_merges
+    last = relax(model.letter_ids[letters], starts, pieces, is_cut, model)
 
     chosen = is_cut.copy()
     walking = np.flatnonzero(is_cut)[1:]
@@ -90,6 +74,64 @@ def _windows(letters: np.ndarray, width: int, kind: str) -> np.ndarray:
     return np.ndarray(len(letters), kind, np.pad(letters, (0, width)).astype(">u2"), strides=2)
 
 
+def _steps(starts: np.ndarray, ends: np.ndarray, is_cut: np.ndarray) -> Iterator[np.ndarray]:
+    """The edges by how far they end from the last place that no edge crosses.
+
+    The stretches between such cuts are independent, so they all advance in step.
+    """
+    depths = ends - np.maximum.accumulate(np.arange(len(is_cut), dtype=np.int32) * is_cut)[starts]
+    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+    return (by_depth[first:beyond] for first, beyond in pairwise(offsets_of(np.bincount(depths))))
+
+
+def _relax_by_score(
+    singles: np.ndarray,
+    starts: np.ndarray,
+    pieces: np.ndarray,
+    is_cut: np.ndarray,
+    model: PieceModel,
+) -> np.ndarray:
+    """The last piece of the best path to each place. Of tied paths, the longest last piece wins."""
+    starts, pieces = np.append(starts, np.arange(len(singles))), np.append(pieces, singles)
+    ends = starts + model.lengths[pieces]
+    best, last = np.zeros(len(is_cut)), np.full(len(is_cut), model.unknown, np.int32)
+    for edges in _steps(starts, ends, is_cut):
+        start, end, piece = starts[edges], ends[edges], pieces[edges]
+        totals = np.where(is_cut[start], 0, best[start]) + model.scores[piece]
+        ranked = np.lexsort((start, -totals, end))
+        winners = ranked[np.diff(end[ranked], prepend=0) > 0]
+        best[end[winners]], last[end[winners]] = totals[winners], piece[winners]
+    return last
+
+
+def _relax_by_merges(
+    singles: np.ndarray,
+    starts: np.ndarray,
+    pieces: np.ndarray,
+    is_cut: np.ndarray,
+    model: PieceModel,
+) -> np.ndarray:
+    """The last piece of the BPE encoding of the text up to each place."""
+
+    @cache
+    def can_follow(left: int, right: int) -> bool:
+        pair = [model.spellings[left], model.spellings[right]]
+        return list(merges("".join(pair), model.ranks))[-1][1] == pair
+
+    # Exactly one piece is right at each place. If no longer one is, it is the single character.
+    last = np.append(np.int32(model.unknown), singles)
+    ends = starts + model.lengths[pieces]
+    for edges in _steps(starts, ends, is_cut):
+        fits = is_cut[starts[edges]]
+        lefts, rights = last[starts[edges[~fits]]], pieces[edges[~fits]]
+        if len(edges) < _FEW_EDGES:
+            fits[~fits] = list(map(can_follow, lefts.tolist(), rights.tolist()))
+        else:
+            fits[~fits] = _can_follow(lefts, rights, model)
+        last[ends[edges[fits]]] = pieces[edges[fits]]
+    return last
+
+
 def _can_follow(lefts: np.ndarray, rights: np.ndarray, model: PieceModel) -> np.ndarray:
     """Replay the merges of both pieces in rank order, and see if one across them comes first."""
     pairs = pa.array(lefts.astype(np.int64) * model.size + rights).dictionary_encode()

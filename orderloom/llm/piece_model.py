@@ -15,11 +15,12 @@ _PROBE = "  A\tﬁ１é \n "
 
 
 class PieceModel:
-    """A lossless BPE model: byte fallback, a dummy prefix, and no other normalization.
+    """A unigram or BPE model that puts a dummy prefix before each text.
 
-    Pieces are spelled with plain spaces. A piece's rank is its merge's priority, least first.
-    Per piece and step of its own merging, ``step_ranks`` has the rank of the next merge, and
-    ``first_parts`` and ``last_parts`` have the pieces then at its two ends.
+    Pieces are spelled with plain spaces. The ``normalizer`` is None if the model leaves text as it
+    is. A unigram model has ``scores``. In a BPE model, a piece's rank is its merge's priority,
+    least first. Per piece and step of its own merging, ``step_ranks`` has the rank of the next
+    merge, and ``first_parts`` and ``last_parts`` have the pieces then at its two ends.
     """
 
     def __init__(self, path: str):
@@ -33,12 +34,21 @@ class PieceModel:
         normal = {self.spellings[piece]: piece for piece in ids if piece not in special}
         _require_support(model, normal, path)
 
-        costs = np.negative(model.get_score(list(normal.values())))
-        self.ranks = dict(zip(normal, np.unique(costs, return_inverse=True)[1].tolist()))
+        self.is_unigram = _is_unigram(model)
+        self.has_byte_fallback = model.is_byte(int(self.byte_ids[0]))
+        is_verbatim = model.normalize(_PROBE) == f" {_PROBE}".replace(" ", SPACE_MARK)
+        self.normalizer = None if is_verbatim else model
         self.width = max(map(len, normal))
+        self.lengths = np.ones(self.size, np.int32)
+        if self.is_unigram:
+            self.scores = np.array(model.get_score(list(ids)))
+            self.lengths[list(normal.values())] = list(map(len, normal))
+        else:
+            costs = np.negative(model.get_score(list(normal.values())))
+            self.ranks = dict(zip(normal, np.unique(costs, return_inverse=True)[1].tolist()))
+            self._index_merges(normal)
+            self._index_pairs(normal)
         self._index_characters(normal)
-        self._index_merges(normal)
-        self._index_pairs(normal)
         self._index_surfaces(model, normal)
 
     def pair_ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -48,16 +58,21 @@ class PieceModel:
         return np.where(self._pair_keys[places] == keys, self._pair_ranks[places], NEVER)
 
     def _index_characters(self, normal: Mapping[str, int]) -> None:
-        """Number the characters that are pieces from 1, as ``letters``. Any other is letter 0."""
+        """Number the characters that are pieces from 1, as ``letters``. Any other is letter 0.
+
+        ``merged`` lists the longer pieces that an encoding can hold.
+        """
         characters = [spelling for spelling in normal if len(spelling) == 1]
         self.letters = np.zeros(0x110000, np.uint16)
         self.letters[list(map(ord, characters))] = np.arange(1, len(characters) + 1)
         self.letter_ids = np.int32([self.unknown, *(normal[character] for character in characters)])
+        self.merged = np.flatnonzero(self.lengths > 1).astype(np.int32)
+        codes = np.array([self.spellings[piece] for piece in self.merged], f"<U{self.width}")
+        self.merged_letters = self.letters[codes.view("<u4").reshape(-1, self.width)]
 
     def _index_merges(self, normal: Mapping[str, int]) -> None:
-        """Replay each piece's merges. ``merged`` lists the longer pieces that they do arrive at."""
+        """Replay each piece's merges, and note the lengths of those that they do arrive at."""
         steps = np.zeros((3, self.size, self.width), np.int32)
-        self.lengths = np.ones(self.size, np.int32)
         for spelling, piece in normal.items():
             states = merges(spelling, self.ranks)
             history = [(rank, normal[parts[0]], normal[parts[-1]]) for rank, parts in states]
@@ -65,9 +80,6 @@ class PieceModel:
                 steps[:, piece, : len(history)] = list(zip(*history))
                 self.lengths[piece] = len(spelling)
         self.step_ranks, self.first_parts, self.last_parts = steps
-        self.merged = np.flatnonzero(self.lengths > 1).astype(np.int32)
-        codes = np.array([self.spellings[piece] for piece in self.merged], f"<U{self.width}")
-        self.merged_letters = self.letters[codes.view("<u4").reshape(-1, self.width)]
 
     def _index_pairs(self, normal: Mapping[str, int]) -> None:
         pairs = sorted(
@@ -101,11 +113,20 @@ def merges(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, list[str]
         parts = [*parts[:place], parts[place] + parts[place + 1], *parts[place + 2 :]]
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank segmentations."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 1))
+    except RuntimeError:
+        return False
+
+
 def _require_support(model: SentencePieceProcessor, normal: Mapping[str, int], path: str) -> None:
+    scores = model.get_score(list(normal.values()))
     demands = {
-        "be a BPE model": all(model.get_score(piece).is_integer() for piece in normal.values()),
-        "have byte fallback": model.is_byte(model.piece_to_id("<0x00>")),
-        "leave text as it is": model.normalize(_PROBE) == f" {_PROBE}".replace(" ", SPACE_MARK),
+        "be a unigram or BPE model": _is_unigram(model) or all(map(float.is_integer, scores)),
+        "add a dummy prefix": model.normalize("a").startswith(SPACE_MARK) and " " in normal,
+        "have no unused pieces": not any(model.is_unused(list(normal.values()))),
         "keep pieces within words": all(" " not in spelling.lstrip(" ") for spelling in normal),
         "have a piece for every character it merges": set("".join(normal)) <= normal.keys(),
     }

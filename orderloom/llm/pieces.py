@@ -36,7 +36,11 @@ def load_model(path: str | None = None) -> PieceModel:
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
-    """A text's token ids. Null and empty texts have none, and ``<s>`` in a text is plain text."""
+    """A text's token ids. Null and empty texts have none, and ``<s>`` in a text is plain text.
+
+    A unigram model's scores are summed per word in double precision, so a word has the same ids
+    wherever it stands. A single-precision sum over the whole text may settle near ties otherwise.
+    """
     return text_function(_Encoder(model), "array<int>", _BATCH_BYTES)(whole_text(text))
 
 
@@ -53,7 +57,9 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
 def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding is a ``round_trip``.
 
-    It always is, unless a text holds the model's own space mark, which comes back as a space.
+    With byte fallback and no normalization it always is, unless a text holds the model's own space
+    mark, which comes back as a space. Null and empty texts have no ids, repeated rows each get
+    their own result, other columns are ignored, and no rows give no rows.
     """
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +86,7 @@ class _Encoder:
         self._token_ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, bounds = _words(texts)
+        words, bounds = _words(_normalized(texts, self._model))
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new, numbers = coded.dictionary[len(self._words) :], coded.indices[len(self._words) :]
         parts = portions(pc.binary_length(new).to_numpy(), _LATTICE_BYTES)
@@ -92,10 +98,16 @@ class _Encoder:
         return lists(tokens.offsets.to_numpy()[bounds], tokens.values)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words with their leading spaces, which no piece crosses, and each text's first word."""
+def _normalized(texts: pa.Array, model: PieceModel) -> list[bytes]:
+    """Each text by the model's rules, with plain spaces, one of them in front unless it is empty."""
+    if model.normalizer is not None:
+        texts = pa.array(map(model.normalizer.normalize, texts.to_pylist()), pa.string())
     plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary()).to_pylist()
-    prefixed = [text and b" " + text for text in plain]
+    return [text and b" " + text for text in plain] if model.normalizer is None else plain
+
+
+def _words(prefixed: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words with their leading spaces, which no piece crosses, and each text's first word."""
     data, offsets = b"".join(prefixed), offsets_of([len(text) for text in prefixed])
     spaces = np.frombuffer(data + b" ", np.uint8) == ord(" ")
     begins = spaces & ~np.roll(spaces, 1)
@@ -115,16 +127,20 @@ def _encode_words(words: pa.Array, model: PieceModel) -> pa.Array:
     letters[marks] = 0
     ends, pieces = segment(letters, model)
 
-    # An unknown character becomes the pieces of its bytes, and a mark becomes nothing.
+    # A mark becomes nothing. Unknown characters become their bytes, or else one piece per run.
     word_ends = np.searchsorted(ends, marks + 1)
     unknown = pieces == model.unknown
     sizes = (~unknown).astype(np.int64)
     unknown[word_ends] = False
-    strange = codes[ends[unknown] - 1]
-    sizes[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], strange, "right")
-    token_ids = np.repeat(pieces, sizes)
-    strange_bytes = np.frombuffer(strange.tobytes().decode("utf-32-le").encode(), np.uint8)
-    token_ids[token_ids == model.unknown] = model.byte_ids[strange_bytes]
+    if model.has_byte_fallback:
+        strange = codes[ends[unknown] - 1]
+        sizes[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], strange, "right")
+        token_ids = np.repeat(pieces, sizes)
+        strange_bytes = np.frombuffer(strange.tobytes().decode("utf-32-le").encode(), np.uint8)
+        token_ids[token_ids == model.unknown] = model.byte_ids[strange_bytes]
+    else:
+        sizes[unknown & ~np.roll(unknown, 1)] = 1
+        token_ids = np.repeat(pieces, sizes)
     return lists(np.append(0, np.cumsum(sizes)[word_ends]), token_ids)
 
 

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from orderloom.llm import pieces, queries
 from orderloom.llm.piece_lattice import suffix_array
 from tests.llm.corpora import ODD_ROWS, documents, in_order, random_text, stored_rows
+from tests.llm.piece_models import ALPHABET, BPE, UNIGRAM, write_model
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,24 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, processor):
     assert [row.doc_id for row in found if not row.round_trip] == [1]
 
 
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+@pytest.mark.parametrize(("byte_fallback", "normalizes"), [(True, False), (False, True)])
+def test_other_kinds_of_model_equal_the_library(spark, tmp_path, kind, byte_fallback, normalizes):
+    path = write_model(tmp_path / "made_up.model", kind, byte_fallback, normalizes)
+    generator = random.Random(6)
+    characters = [*ALPHABET * 6, *"  \t\nﬁ１漢🙂", "e\u0301"]
+    texts = [random_text(generator, characters, 40, glue="") for _ in range(1_500)]
+    rows = [*ODD_ROWS, *enumerate(texts)]
+    found = pieces.tokenize(documents(spark, rows), pieces.load_model(path)).collect()
+    assert in_order(found) == in_order(expected_tokens(SentencePieceProcessor(path), rows))
+
+
+def test_a_model_without_a_dummy_prefix_is_refused(tmp_path):
+    path = write_model(tmp_path / "made_up.model", UNIGRAM, True, False, dummy_prefix=False)
+    with pytest.raises(ValueError, match="dummy prefix"):
+        pieces.load_model(path)
+
+
 def test_decoding_equals_that_of_the_sentencepiece_library(spark, processor):
     generator = random.Random(4)
     choices = [*range(300), 0, 1, 2, 28705]
