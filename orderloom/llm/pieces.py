@@ -99,7 +99,7 @@ class _Encoder:
 
 
 def _normalized(texts: pa.Array, model: PieceModel) -> list[bytes]:
-    """Each text by the model's rules, with plain spaces, one of them in front unless it is empty."""
+    """Each text by the model's rules, with plain spaces and, unless it is empty, one in front."""
     if model.normalizer is not None:
         texts = pa.array(map(model.normalizer.normalize, texts.to_pylist()), pa.string())
     plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary()).to_pylist()
