@@ -35,6 +35,17 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def over_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """The frame dealt out by ``key`` for costly work on each row, if a scan may leave cores idle.
+
+    A frame with a full file split for every core is not shuffled.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return frame.repartition(cores, key) if estimated_bytes(frame) < cores * split else frame
+
+
 def hot_keys(frame: DataFrame, key: str, min_rows: int | None = None) -> list:
     """The values of ``key``, null included, that a sample shows to have about ``min_rows`` or more.
 

@@ -7,7 +7,7 @@ from orderloom import schemas
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.json_values import all_values, conforms, parse_json
 from orderloom.functions.times import parse_time
-from orderloom.operators.joins import lookup_join, narrowed
+from orderloom.operators.joins import lookup_join, narrowed, over_all_cores
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import read_table
@@ -91,10 +91,10 @@ def profile_json(lines: DataFrame) -> DataFrame:
     invalid = F.array(F.struct(F.lit("$").alias("path"), F.lit("invalid").alias("json_type")))
     brackets = F.regexp_count("json_text", F.lit(r"[\[{]"))
     values = F.when(F.isnull("value"), invalid).otherwise(all_values(F.col("value"), brackets))
-    parsed = lines.withColumn("value", parse_json("json_text"))
+    parsed = over_all_cores(lines, "line_id").withColumn("value", parse_json("json_text"))
     found = parsed.select("line_id", F.sort_array(values).alias("own"))
 
-    # In a sorted list the last of equal values stands for its line, so lines need no shuffle.
+    # In a sorted list the last of equal values stands for its line, so values need no shuffle.
     following = F.slice("own", 2, F.array_size("own")).alias("following")
     pairs = found.select("line_id", F.inline(F.arrays_zip("own", following)))
     return pairs.groupBy("own.path", "own.json_type").agg(

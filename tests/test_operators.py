@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Cooccurrence
-from orderloom.operators.joins import fits_broadcast, hot_keys, lookup_join, many_to_many_join
+from orderloom.operators.joins import (
+    fits_broadcast,
+    hot_keys,
+    lookup_join,
+    many_to_many_join,
+    over_all_cores,
+)
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.windows import sliced_window, so_far, whole_group
@@ -181,3 +187,11 @@ def test_pagerank_is_within_tolerance_of_the_walk_on_listed_links(strained):
     scores = dict(rows_of(basket_pagerank(as_frame(strained, baskets))))
     assert scores == pytest.approx(dict(zip(index, limit)), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
+
+
+def test_only_a_table_too_small_to_occupy_all_cores_is_dealt_out(spark):
+    small, large = spark.range(1_000, numPartitions=1), spark.range(10**12)
+    dealt = over_all_cores(small, "id").select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in dealt) == list(range(1_000))
+    assert len({row.task for row in dealt}) == spark.sparkContext.defaultParallelism
+    assert over_all_cores(large, "id") is large
