@@ -14,6 +14,9 @@ HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 
 # Up to this many keys are listed in a filter, which reaches the files' statistics.
 _MAX_LISTED_KEYS = 1_000
+# A sieve lets about 1% of the other keys through, and more once it has reached its full size.
+_KEYS_PER_SIEVE_ROW = 5
+_MAX_SIEVE_ROWS = 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SALTS_PER_TASK = 4
 _SALT = "_salt"
@@ -86,6 +89,30 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
 
 
+def sifted(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed``, but a saved batch too large to broadcast also sheds most other rows."""
+    part = narrowed(table, batch, key)
+    return sieve(table, batch, key)[0] if part is table and not fits_broadcast(table) else part
+
+
+def sieve(table: DataFrame, batch: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose ``keys`` may occur in a saved ``batch``, and all the others.
+
+    The table is not shuffled. It is held against a Bloom filter of the batch: a broadcast table of
+    bounded size, in which each key sets four bits of one row.
+    """
+    size = min(batch.count() // _KEYS_PER_SIEVE_ROW + 1, _MAX_SIEVE_ROWS)
+    code = F.xxhash64(*keys)
+    row = F.pmod(F.shiftright(code, 24), F.lit(size))
+    bits = F.lit(0)
+    for shift in range(0, 24, 6):
+        place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    marks = F.broadcast(batch.groupBy(row.alias("_row")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (row == F.col("_row")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(marks, is_marked, "left_semi"), table.join(marks, is_marked, "left_anti")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "left"
 ) -> DataFrame:
@@ -134,6 +161,14 @@ def lookup_join(
     return salted_join(facts, lookup, key, hot, how)
 
 
+def sparse_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or anti ``lookup_join`` of saved tables that shuffles few of the unmatched facts."""
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, key, how)
+    likely, unmatched = sieve(facts, lookup, key)
+    return lookup_join(likely, lookup, key, how).unionByName(unmatched, allowMissingColumns=True)
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: str, hot_left: Sequence | None = None
 ) -> DataFrame:

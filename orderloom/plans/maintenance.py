@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.documents import unnest
-from orderloom.operators.joins import lookup_join, narrowed
+from orderloom.operators.joins import lookup_join, narrowed, sifted
 from orderloom.plans import dashboard
 from orderloom.plans.documents import (
     attach_lists,
@@ -73,7 +73,7 @@ def _merge(store: OrderStore, export: Export) -> DataFrame:
     if verdicts.report.documents_rejected:
         reject_log(store).append(verdicts.rejects, Batch(f"merge {verdicts.digest}"))
     batch = save(attach_lists(verdicts.accepted, export))
-    outgoing = _stored(store, batch).select("_id", F.struct(*_PARTS).alias("old"))
+    outgoing = store.named_by(batch).select("_id", F.struct(*_PARTS).alias("old"))
     differing = (F.when(~F.col(part).eqNullSafe(F.col(f"old.{part}")), part) for part in _PARTS)
     changed = F.when(F.isnotnull("old"), F.concat_ws(",", *differing)).alias("changed")
     actions = save(batch.join(outgoing, "_id", "left").select("_id", changed))
@@ -82,11 +82,6 @@ def _merge(store: OrderStore, export: Export) -> DataFrame:
     return actions.withColumn("action", action)
 
 
-def _stored(store: OrderStore, batch: DataFrame) -> DataFrame:
-    """The stored documents whose ``_id`` occurs in the batch."""
-    return narrowed(store.read(), batch, "_id").join(batch.select("_id"), "_id", "left_semi")
-
-
 def newest_changes(updates: DataFrame) -> DataFrame:
     """Each order's latest change, from a typed feed in batch or streaming form."""
     change = F.struct("changed_at", "update_id", "customer_id", *schemas.ORDER.names)
@@ -123,7 +118,7 @@ def _update(store: OrderStore, updates: DataFrame) -> DataFrame:
     change, last = F.struct("changed_at", "update_id"), F.col("last")
     newest = save(newest_changes(updates).withColumnRenamed("order_id", "_id"))
     noted = narrowed(applied.read(), newest, "_id").groupBy("_id").agg(F.max(change).alias("last"))
-    matched = save(_stored(store, newest).join(newest, "_id").join(noted, "_id", "left"))
+    matched = save(store.named_by(newest).join(newest, "_id").join(noted, "_id", "left"))
     _set_aside_unmatched(store, updates, matched)
 
     # The note goes first, and a change equal to it is applied again, so a stop loses nothing.
@@ -157,19 +152,22 @@ def attach_late_rows(
 def _attach(
     store: OrderStore, orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    exported = orders.select("order_id").distinct()
+    mentioned = items.select("order_id").union(payments.select("order_id")).dropna()
+    exported = orders.select("order_id", F.lit(True).alias("exported"))
+    ids = exported.unionByName(mentioned, allowMissingColumns=True).groupBy("order_id")
+    absent = save(ids.agg(F.count("exported").alias("rows")).where("rows = 0").drop("rows"))
 
     def late(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows.where(F.isnotnull("order_id")), exported, "order_id", "left_anti")
+        return save(lookup_join(sifted(rows, absent, "order_id"), absent, "order_id", "left_semi"))
 
     category = F.coalesce("current_category", F.lit(schemas.UNKNOWN_CATEGORY))
-    listed = lookup_join(late(items), current_categories(products), "product_id", sample_from=items)
+    listed = lookup_join(late(items), current_categories(products), "product_id")
     offers = {
         "items": _least_per_position(listed.withColumn("product_category", category), schemas.ITEM),
         "payments": _least_per_position(late(payments), schemas.PAYMENT),
     }
     named = offers["items"].select("_id").union(offers["payments"].select("_id")).distinct()
-    waiting = save(_stored(store, named))
+    waiting = save(store.named_by(named))
 
     extended = waiting
     for name, elements in offers.items():
@@ -212,12 +210,14 @@ def recategorize_stored_items(store: OrderStore, products: DataFrame) -> DataFra
 
 
 def _recategorize(store: OrderStore, products: DataFrame) -> DataFrame:
-    before = store.read()
-    items = unnest(before, "items", ["product_id", "product_category"], "_id")
+    items = unnest(store.read(), "items", ["product_id", "product_category"], "_id")
+    is_stale = ~F.col("product_category").eqNullSafe(F.col("current_category"))
+    in_use = items.drop("_id").distinct().join(current_categories(products), "product_id")
+    stale = save(in_use.where(is_stale).select("product_id", "current_category").distinct())
     moved = F.map_from_entries(F.collect_set(F.struct("product_id", "current_category")))
-    corrections = (
-        lookup_join(items, current_categories(products), "product_id", "inner")
-        .where(~F.col("product_category").eqNullSafe(F.col("current_category")))
+    corrections = save(
+        lookup_join(sifted(items, stale, "product_id"), stale, "product_id", "inner")
+        .where(is_stale)
         .groupBy("_id")
         .agg(moved.alias("moved"), F.count("*").cast("int").alias("changed_items"))
     )
@@ -228,7 +228,7 @@ def _recategorize(store: OrderStore, products: DataFrame) -> DataFrame:
             F.coalesce(F.try_element_at("moved", item["product_id"]), item["product_category"]),
         ),
     )
-    affected = before.join(save(corrections), "_id")
+    affected = store.named_by(corrections).join(corrections, "_id")
     changed = save(affected.withColumn("items", corrected).drop("moved"))
     store.upsert(changed)
     return changed.select("_id", "items", "changed_items")

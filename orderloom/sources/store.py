@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.times import time_literal
-from orderloom.operators.joins import narrowed
+from orderloom.operators.joins import fits_broadcast, sieve, sifted, sparse_join
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
 from orderloom.sources.versioned import MAX_WRITES, Batch, Manifest, VersionedTable, searchable_by
@@ -59,13 +59,32 @@ class OrderStore:
         version = version or self.table.manifest()
         return self.still_current(self.table.read_with_origin(version), version)
 
+    def named_by(self, batch: DataFrame) -> DataFrame:
+        """The documents whose ``_id`` occurs in a saved batch. Few of the others are shuffled."""
+        return self._rows_named_by(batch, *DOCUMENT.names).drop("origin")
+
+    def _rows_named_by(self, batch: DataFrame, *columns: str) -> DataFrame:
+        version, ids = self.table.manifest(), batch.select("_id")
+        all_forms = self.table.read_with_origin(version).select(*columns, "origin")
+        named = sifted(all_forms, ids, "_id").join(ids, "_id", "left_semi")
+        replaced = self._replaced(version)
+        return named if replaced is None else _without(named, replaced)
+
     def still_current(self, rows: DataFrame, version: Manifest) -> DataFrame:
         """The rows whose ``_id`` and ``origin`` name no document that the version has replaced."""
+        replaced = self._replaced(version)
+        if replaced is None:
+            return rows
+        if fits_broadcast(replaced):
+            return _without(rows, F.broadcast(replaced))
+        suspect, untouched = sieve(rows, replaced, "_id", "origin")
+        return untouched.unionByName(_without(suspect, replaced))
+
+    def _replaced(self, version: Manifest) -> DataFrame | None:
         upserts = _upserts(self.table.manifest(version.version))
         if not upserts.folders:
-            return rows
-        replaced = self.table.read(upserts).select("_id", F.col("replaces").alias("origin"))
-        return rows.join(replaced.dropna(), ["_id", "origin"], "left_anti")
+            return None
+        return self.table.read(upserts).select("_id", F.col("replaces").alias("origin")).dropna()
 
     def find(
         self,
@@ -110,10 +129,8 @@ class OrderStore:
         ``documents`` is read several times, so it should be a checkpoint or a table.
         """
         with scratch_space(self.spark):
-            ids = documents.select("_id")
-            stored = narrowed(self.rows().select("_id", "origin"), ids, "_id")
-            outgoing = save(stored.join(ids, "_id", "left_semi"))
-            noted = documents.select(*DOCUMENT.names).join(outgoing, "_id", "left")
+            outgoing = save(self._rows_named_by(documents, "_id"))
+            noted = sparse_join(documents.select(*DOCUMENT.names), outgoing, "_id")
             self.table.append(laid_out(noted, F.col("origin")), prefix=_UPSERT)
         self.compact()
 
@@ -149,6 +166,13 @@ def _upserts(version: Manifest) -> Manifest:
     return version._replace(folders=folders)
 
 
+def _without(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    # An equality would make the origin a join key, and rows dealt by id would be shuffled again.
+    same_origin = F.col("origin").between(F.col("old_origin"), F.col("old_origin"))
+    is_replaced = (F.col("_id") == F.col("old_id")) & same_origin
+    return rows.join(replaced.toDF("old_id", "old_origin"), is_replaced, "left_anti")
+
+
 def _sort_order() -> list[Column | str]:
     # Most orders have one category, and there are few enough of those to sort on before the place.
     only_category = F.when(F.col("categories") == 1, F.col("first_category"))

@@ -53,6 +53,8 @@ def rows_moved(spark, folder: Path) -> Iterator[Counter]:
         moved["read"] += task["Input Metrics"]["Records Read"]
         moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         moved["wrote"] += task["Output Metrics"]["Records Written"]
+        moved["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        moved["written_bytes"] += task["Output Metrics"]["Bytes Written"]
 
 
 def documents(spark, start: int, end: int):
