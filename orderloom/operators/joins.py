@@ -128,13 +128,18 @@ def salted_join(
 
 @contextmanager
 def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A salted inner join of saved facts to one lookup after another, which shuffles them once."""
+    """A salted inner join of saved facts to one lookup after another, which shuffles them once.
+
+    No lookup is broadcast, however small: each would pass through the driver in its turn.
+    """
     hot, tasks = hot_keys(facts, key), shuffle_partitions(facts.sparkSession)
-    dealt = _salted(facts, key, dealt=hot).repartition(tasks, key, _SALT)
-    dealt = dealt.sortWithinPartitions(key, _SALT).persist()
+    # Spark drops a constant salt from the join keys, and would then shuffle the facts anew.
+    keys = [key, _SALT] if hot else [key]
+    dealt = _salted(facts, key, dealt=hot).repartition(tasks, *keys)
+    dealt = dealt.sortWithinPartitions(*keys).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        return dealt.join(_salted(lookup, key, repeated=hot), [key, _SALT]).drop(_SALT)
+        return dealt.join(_salted(lookup, key, repeated=hot).hint("merge"), keys).drop(_SALT)
 
     try:
         yield join

@@ -10,13 +10,12 @@ passes of power iteration; the variant of Chronopoulos and Gear (1989) takes one
 """
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import memberships
-from orderloom.operators.joins import fits_broadcast, repeated_join
+from orderloom.operators.joins import repeated_join
 from orderloom.sources.workspace import save, save_result
 
 
@@ -39,11 +38,7 @@ def basket_pagerank(
         )
         numbered = baskets.where(size > 1).withColumn("basket", F.monotonically_increasing_id())
         shared = save(memberships(numbered))
-        if fits_broadcast(degrees):
-            joining = nullcontext(lambda sent: shared.join(F.broadcast(sent), "member"))
-        else:
-            joining = repeated_join(shared, "member")
-        with joining as into_baskets:
+        with repeated_join(shared, "member") as into_baskets:
             visits = _visits(degrees, into_baskets, damping, max_residual, max_passes)
         score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
         return visits.select("member", score.alias("score"))
@@ -68,7 +63,7 @@ def _visits(
     last_norm = step = None
     for _ in range(max_passes):
         received = _from_neighbors(into_baskets(state.select("member", correction.alias("sent"))))
-        state = save(state.join(received, "member", "left").fillna({"received": 0.0}))
+        state = save(state.join(received.hint("merge"), "member", "left").fillna({"received": 0.0}))
         norm, curvature, worst = state.agg(
             F.sum(correction * residual),
             F.sum(correction * correction_effect),

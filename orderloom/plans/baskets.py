@@ -83,7 +83,7 @@ def product_copurchase_rank(orders: DataFrame) -> DataFrame:
 def _ranks(orders: DataFrame) -> DataFrame:
     baskets = save(product_baskets(orders))
     neighbors = Cooccurrence(baskets).neighbor_counts()
-    ranked = basket_pagerank(baskets).join(neighbors, "member", "left")
+    ranked = basket_pagerank(baskets).join(neighbors.hint("merge"), "member", "left")
     return ranked.select(F.col("member").alias("product_id"), "neighbors", "score").fillna(
         {"neighbors": 0}
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import joins
+from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans import maintenance
 from orderloom.schemas import DOCUMENT, TABLES
 from orderloom.sources.store import OrderStore
@@ -62,3 +63,11 @@ def test_a_sparse_join_is_exact_behind_an_overfull_sieve(strained, monkeypatch,
     lookup = strained.range(100).selectExpr("id AS found", "nullif(id % 60, 0) AS key")
     expected = facts.join(lookup, "key", how)
     assert_same_rows(joins.sparse_join(facts, lookup, "key", how), expected)
+
+
+def test_ranking_sends_no_scores_through_the_driver(spark, tmp_path):
+    star = save(spark.range(1, 5).selectExpr("id AS basket", "array('0', string(id)) AS members"))
+    with rows_moved(spark, tmp_path):
+        scores = dict(rows_of(basket_pagerank(star)))
+    assert (tmp_path / "events").read_text().count("BroadcastExchange") == 0
+    assert scores["0"] == pytest.approx(0.88 / 1.85, rel=1e-3)
