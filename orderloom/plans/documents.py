@@ -158,6 +158,12 @@ def order_documents(export: Export) -> DataFrame:
     return attach_lists(headers, export, ids, hot["order_id"])
 
 
+def least_documents(export: Export) -> DataFrame:
+    """The ``least_headers`` with their lists, which join them where they were grouped by id."""
+    ids = export.orders.select(F.col("order_id").alias("_id"))
+    return attach_lists(least_headers(export.orders, export.customers), export, ids)
+
+
 def needed_rows(export: Export) -> Export:
     """The export with its other tables narrowed to what its orders refer to, if those are few."""
     items = narrowed(export.order_items, export.orders, "order_id")

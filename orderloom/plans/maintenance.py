@@ -10,12 +10,11 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.documents import unnest
-from orderloom.operators.joins import lookup_join, narrowed, sifted
+from orderloom.operators.joins import lookup_join, narrowed, sifted, sparse_join
 from orderloom.plans import dashboard
 from orderloom.plans.documents import (
-    attach_lists,
     current_categories,
-    least_headers,
+    least_documents,
     needed_rows,
     with_order_fields,
 )
@@ -68,18 +67,23 @@ def upsert_export(store: OrderStore, export: Export) -> DataFrame:
 
 
 def _merge(store: OrderStore, export: Export) -> DataFrame:
-    export = needed_rows(export)
-    verdicts = screen(least_headers(export.orders, export.customers))
+    verdicts = screen(least_documents(needed_rows(export)))
     if verdicts.report.documents_rejected:
         reject_log(store).append(verdicts.rejects, Batch(f"merge {verdicts.digest}"))
-    batch = save(attach_lists(verdicts.accepted, export))
-    outgoing = store.named_by(batch).select("_id", F.struct(*_PARTS).alias("old"))
+    batch = verdicts.accepted
+
+    # The ids meet first, so only orders that were sent again are shuffled whole to be compared.
+    stored_ids = narrowed(store.read().select("_id"), batch, "_id")
+    resent = save(stored_ids.join(batch.select("_id"), "_id", "left_semi"))
+    outgoing = store.named_by(resent).select("_id", F.struct(*_PARTS).alias("old"))
     differing = (F.when(~F.col(part).eqNullSafe(F.col(f"old.{part}")), part) for part in _PARTS)
-    changed = F.when(F.isnotnull("old"), F.concat_ws(",", *differing)).alias("changed")
-    actions = save(batch.join(outgoing, "_id", "left").select("_id", changed))
-    store.upsert(batch.join(actions.where(F.col("changed") == ""), "_id", "left_anti"))
+    changed = F.concat_ws(",", *differing).alias("changed")
+    replaced = save(sifted(batch, resent, "_id").join(outgoing, "_id").select("_id", changed))
+
+    unchanged = replaced.where(F.col("changed") == "").select("_id")
+    store.upsert(sparse_join(batch, unchanged, "_id", "left_anti"))
     action = F.when(F.isnull("changed"), "inserted").otherwise("replaced")
-    return actions.withColumn("action", action)
+    return batch.select("_id").join(replaced, "_id", "left").withColumn("action", action)
 
 
 def newest_changes(updates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans import maintenance
 from orderloom.schemas import DOCUMENT, TABLES
 from orderloom.sources.store import OrderStore
+from orderloom.sources.tables import Export, typed
 from orderloom.sources.workspace import save
 from tests.comparing import assert_same_rows, rows_of
 from tests.shops import document, frame
@@ -71,3 +72,23 @@ def test_ranking_sends_no_scores_through_the_driver(spark, tmp_path):
         scores = dict(rows_of(basket_pagerank(star)))
     assert (tmp_path / "events").read_text().count("BroadcastExchange") == 0
     assert scores["0"] == pytest.approx(0.88 / 1.85, rel=1e-3)
+
+
+def export(spark, start: int, end: int) -> Export:
+    """Orders with an account, an item, a product and a payment each."""
+
+    def table(source):
+        schema = TABLES[f"raw_{source}"]
+        values = (F.col("id").cast(column.dataType).alias(column.name) for column in schema)
+        return typed(spark.range(start, end).select(*values))
+
+    tables = Export(*map(table, Export._fields))
+    return tables._replace(orders=tables.orders.withColumn("order_status", long_status("order_id")))
+
+
+def test_a_merge_compares_only_the_orders_sent_again(strained, store, tmp_path):
+    batch = export(strained, ORDERS - TENTH, 2 * ORDERS - TENTH)
+    with rows_moved(strained, tmp_path) as moved:
+        actions = rows_of(maintenance.upsert_export(store, batch).groupBy("action").count())
+    assert moved["shuffled_bytes"] < 5 * ALL_BYTES
+    assert actions == [("inserted", ORDERS - TENTH), ("kept", ORDERS - TENTH), ("replaced", TENTH)]
