@@ -174,6 +174,21 @@ def sparse_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     return lookup_join(likely, lookup, key, how).unionByName(unmatched, allowMissingColumns=True)
 
 
+def summary_join(facts: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup_join`` to a frame just grouped by ``key``, which salts would shuffle again.
+
+    The facts of hot keys stay where they are, and get their one row each from a broadcast.
+    """
+    if fits_broadcast(summary):
+        return lookup_join(facts, summary, key)
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(summary, key, "left")
+    is_hot = is_among(key, hot)
+    busy = facts.where(is_hot).join(F.broadcast(summary.where(is_hot)), key, "left")
+    return facts.where(~is_hot).join(summary, key, "left").unionByName(busy)
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: str, hot_left: Sequence | None = None
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from orderloom.operators.joins import (
     many_to_many_join,
     narrowed,
     salted_join,
+    summary_join,
 )
 from orderloom.sources.tables import Export, read_export, read_table, read_typed, typed
 
@@ -116,7 +117,7 @@ def least_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .select("customer_id", "least.*", "rows")
     )
     return (
-        _as_headers(lookup_join(orders, accounts, "customer_id").fillna({"rows": 1}), "rows")
+        _as_headers(summary_join(orders, accounts, "customer_id").fillna({"rows": 1}), "rows")
         .groupBy("_id")
         .agg(F.min(F.struct("order", "customer")).alias("least"), F.sum("rows").alias("offered"))
         .select("_id", "least.*", "offered")

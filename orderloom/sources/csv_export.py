@@ -12,7 +12,7 @@ from orderloom.functions.text import text_or_null
 from orderloom.sources.csv_rows import ExportError, read_columns
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import Export, typed
-from orderloom.sources.workspace import run_together, save, scratch_space
+from orderloom.sources.workspace import DENSE, run_together, save, scratch_space
 
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*\z"
 
@@ -47,7 +47,7 @@ class CsvExport:
         """Parse and check every row once, and write five typed Parquet tables under ``target``."""
 
         def land_source(source: str) -> DataFrame:
-            return save(self.read(spark, source, skip), f"{target}/raw_{source}.parquet")
+            return save(self.read(spark, source, skip), f"{target}/raw_{source}.parquet", DENSE)
 
         with scratch_space(spark):
             return Export(*run_together(spark, land_source, Export._fields))
@@ -77,10 +77,11 @@ def _declared(column: StructField, source: str) -> Column:
     return F.coalesce(number, F.when(text.isNotNull(), failure))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a flat table as a new folder of CSV parts that ``CsvExport`` reads without loss."""
     table.write.csv(
         path,
+        compression=compression,
         header=True,
         escape='"',
         quoteAll=True,

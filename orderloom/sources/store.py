@@ -9,6 +9,7 @@ A changed document is appended with a note of which earlier one it ``replaces``.
 those out until ``compact`` folds the changes in, so a change costs what it holds.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from orderloom.operators.joins import fits_broadcast, sieve, sifted, sparse_join
 from orderloom.schemas import DOCUMENT, INT, TEXT, record
 from orderloom.sources.tables import read_orders
 from orderloom.sources.versioned import MAX_WRITES, Batch, Manifest, VersionedTable, searchable_by
-from orderloom.sources.workspace import new_folder, save, scratch_space
+from orderloom.sources.workspace import DENSE, new_folder, save, scratch_space
 
 MONTH = "purchase_month"
 
@@ -42,9 +43,8 @@ class OrderStore:
         self.spark = spark
         self.root = str(root)
         schema = StructType([*DOCUMENT, *record(replaces=TEXT), *_SEARCH_KEYS])
-        self.table = VersionedTable(
-            spark, f"{root}/documents", schema, MONTH, write_options=searchable_by("_id")
-        )
+        options = searchable_by("_id") | {"compression": DENSE}
+        self.table = VersionedTable(spark, f"{root}/documents", schema, MONTH, options)
 
     def exists(self) -> bool:
         """Whether anything, even an empty export, was ever loaded."""
@@ -173,11 +173,11 @@ def _without(rows: DataFrame, replaced: DataFrame) -> DataFrame:
     return rows.join(replaced.toDF("old_id", "old_origin"), is_replaced, "left_anti")
 
 
-def _sort_order() -> list[Column | str]:
+def _sort_order(key: Callable[[str], Column]) -> list[Column | str]:
+    count, first, last = key("categories"), key("first_category"), key("last_category")
     # Most orders have one category, and there are few enough of those to sort on before the place.
-    only_category = F.when(F.col("categories") == 1, F.col("first_category"))
-    place, all_categories = ["customer.state", "customer.city"], ["first_category", "last_category"]
-    return [MONTH, "order.status", "categories", only_category, *place, *all_categories]
+    only_category, place = F.when(count == 1, first), ["customer.state", "customer.city"]
+    return [key(MONTH), "order.status", count, only_category, *place, first, last]
 
 
 def _may_hold(category: str) -> Column:
@@ -190,13 +190,13 @@ def laid_out(documents: DataFrame, replaces: Column | None = None) -> DataFrame:
     """Documents with their search keys, in the order in which the store's files hold them."""
     categories = F.col("items.product_category")
     different = F.array_size(F.array_distinct(categories))
-    keyed = documents.select(
-        *DOCUMENT.names,
-        F.lit(replaces).cast(TEXT).alias("replaces"),
-        F.least(different, F.lit(_MANY_CATEGORIES)).alias("categories"),
-        F.array_min(categories).alias("first_category"),
-        F.array_max(categories).alias("last_category"),
-        month_number(F.col("order.purchase_timestamp")).alias(MONTH),
-    )
+    keys = {
+        "categories": F.least(different, F.lit(_MANY_CATEGORIES)),
+        "first_category": F.array_min(categories),
+        "last_category": F.array_max(categories),
+        MONTH: month_number(F.col("order.purchase_timestamp")),
+    }
+    noted = documents.select(*DOCUMENT.names, F.lit(replaces).cast(TEXT).alias("replaces"))
     # The id lets a status or a city with many orders still spread over many tasks.
-    return keyed.repartitionByRange(*_sort_order(), "_id").sortWithinPartitions(*_sort_order())
+    dealt = noted.repartitionByRange(*_sort_order(keys.get), "_id")
+    return dealt.withColumns(keys).sortWithinPartitions(*_sort_order(F.col))

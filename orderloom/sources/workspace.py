@@ -16,6 +16,9 @@ from orderloom.sources.files import ScratchFolder
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+# The compression of bulky tables: whole exports and whole documents.
+DENSE = "zstd"
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -44,7 +47,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def save(frame: DataFrame, path: str | None = None) -> DataFrame:
+def save(frame: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Write a frame as a new Parquet table, by default in the shared folder, and read it back.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size
@@ -52,7 +55,7 @@ def save(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or _new_table(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

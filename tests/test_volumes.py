@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans import maintenance
+from orderloom.plans.load import replace_store
 from orderloom.schemas import DOCUMENT, TABLES
 from orderloom.sources.store import OrderStore
 from orderloom.sources.tables import Export, typed
@@ -92,3 +93,11 @@ def test_a_merge_compares_only_the_orders_sent_again(strained, store, tmp_path):
         actions = rows_of(maintenance.upsert_export(store, batch).groupBy("action").count())
     assert moved["shuffled_bytes"] < 5 * ALL_BYTES
     assert actions == [("inserted", ORDERS - TENTH), ("kept", ORDERS - TENTH), ("replaced", TENTH)]
+
+
+def test_a_load_nests_orders_where_it_grouped_them(strained, tmp_path):
+    store = OrderStore(strained, tmp_path / "store")
+    with rows_moved(strained, tmp_path) as moved:
+        replace_store(store, export(strained, 0, ORDERS))
+    assert moved["shuffled_bytes"] + moved["written_bytes"] < 5 * ALL_BYTES
+    assert store.read().where("size(items) = 1 AND size(payments) = 1").count() == ORDERS
