@@ -7,12 +7,12 @@ from orderloom import schemas
 from orderloom.functions.documents import with_finite_amounts
 from orderloom.functions.json_values import all_values, conforms, parse_json
 from orderloom.functions.times import parse_time
-from orderloom.operators.joins import lookup_join, narrowed, over_all_cores
+from orderloom.operators.joins import narrowed, over_all_cores, sparse_join
 from orderloom.schemas import DOCUMENT, LONG, TEXT, record
 from orderloom.sources.store import OrderStore, working_copy
 from orderloom.sources.tables import read_table
 from orderloom.sources.versioned import Batch, VersionedTable
-from orderloom.sources.workspace import save, save_result
+from orderloom.sources.workspace import DENSE, save, save_result
 
 _REJECTED_LINES = record(line_id=LONG, _id=TEXT, reason=TEXT, json_text=TEXT)
 
@@ -56,9 +56,10 @@ def import_lines(store: OrderStore, lines: DataFrame) -> DataFrame:
     """
 
     def insert() -> DataFrame:
-        offers = save(read_documents(lines.select("line_id", "json_text")))
+        offers = save(read_documents(lines.select("line_id", "json_text")), compression=DENSE)
         stored = narrowed(store.read().select("_id"), offers, "_id")
-        firsts = offers.dropna(subset="_id").groupBy("_id").agg(F.min("line_id").alias("first"))
+        by_id = offers.dropna(subset="_id").groupBy("_id")
+        firsts = by_id.agg(F.min("line_id").alias("first"), (F.count("*") > 1).alias("repeated"))
         outcome = (
             F.when(F.col("malformed"), "malformed")
             .when(F.isnull("_id"), "missing_id")
@@ -66,12 +67,15 @@ def import_lines(store: OrderStore, lines: DataFrame) -> DataFrame:
             .when(F.col("line_id") > F.col("first"), "duplicate_in_batch")
             .otherwise("inserted")
         )
-        ids = save(firsts.join(stored.withColumn("stored", F.lit(True)), "_id", "left"))
-        marked = lookup_join(offers, ids, "_id").withColumn("outcome", outcome)
+        ids = firsts.join(stored.withColumn("stored", F.lit(True)), "_id", "left")
+        # The only line of a new id is inserted without meeting any other.
+        contested = save(ids.where("stored OR repeated").drop("repeated"))
+        hashed = offers.withColumn("hash", F.xxhash64("line_id", "json_text"))
+        marked = sparse_join(hashed, contested, "_id").withColumn("outcome", outcome)
         is_new = F.col("outcome") == "inserted"
 
         # Named by its content, a delivery has its rejects logged once however often it comes.
-        digest = F.bit_xor(F.xxhash64("line_id", "json_text"))
+        digest = F.bit_xor("hash")
         name, rejects, inserts = marked.agg(digest, F.count_if(~is_new), F.count_if(is_new)).first()
         if rejects:
             refused = marked.where(~is_new).withColumnRenamed("outcome", "reason")
@@ -109,9 +113,14 @@ def import_documents_json_job(
 ) -> DataFrame:
     """Insert delivered JSON documents, and list each line's fate beside all stored documents."""
     store = working_copy(spark, data_dir, output)
+    before = store.table.manifest()
     outcomes = import_lines(store, read_table(spark, data_dir, "incoming_documents"))
     is_new = F.col("outcome") == "inserted"
-    stored = store.read().join(outcomes.where(is_new), "_id", "left").fillna({"outcome": "kept"})
+    # An import only adds folders, so the documents in the earlier ones have no line to look for.
+    added = store.rows(store.table.manifest().without(before)).select(*DOCUMENT.names)
+    kept = store.rows(before).select(*DOCUMENT.names, F.lit("kept").alias("outcome"))
+    inserted = added.join(outcomes.where(is_new), "_id", "left")
+    stored = inserted.unionByName(kept, allowMissingColumns=True)
     return outcomes.where(~is_new).unionByName(stored, allowMissingColumns=True)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans import maintenance
+from orderloom.plans.imports import import_documents_json_job
 from orderloom.plans.load import replace_store
 from orderloom.schemas import DOCUMENT, TABLES
 from orderloom.sources.store import OrderStore
@@ -101,3 +102,15 @@ def test_a_load_nests_orders_where_it_grouped_them(strained, tmp_path):
         replace_store(store, export(strained, 0, ORDERS))
     assert moved["shuffled_bytes"] + moved["written_bytes"] < 5 * ALL_BYTES
     assert store.read().where("size(items) = 1 AND size(payments) = 1").count() == ORDERS
+
+
+def test_an_import_shuffles_no_kept_document_and_no_accepted_text(strained, store, tmp_path):
+    delivered = documents(strained, ORDERS - TENTH, 2 * ORDERS - TENTH)
+    lines = delivered.selectExpr("bigint(_id) AS line_id", "to_json(struct(*)) AS json_text")
+    save(lines, f"{tmp_path}/incoming_documents.parquet")
+    with rows_moved(strained, tmp_path) as moved:
+        result = import_documents_json_job(strained, str(tmp_path), output=store.root)
+        compute(result)
+    assert moved["shuffled_bytes"] < 2.5 * ALL_BYTES
+    outcomes = dict(rows_of(result.groupBy("outcome").count()))
+    assert outcomes == {"already_stored": TENTH, "inserted": ORDERS - TENTH, "kept": ORDERS}
