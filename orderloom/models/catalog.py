@@ -1,12 +1,15 @@
 """Categories for products that lack one, from their descriptions and weights.
 
-The model is multinomial naive Bayes, kept as tables and applied by a join, so every word of every
-description counts however large the vocabulary grows.
+The model is multinomial naive Bayes, kept as tables. The words used in the most categories are sent
+to every task, since a join would yield a row per listing, word and category for them. All others
+are applied by a join, so every word of every description counts however large the vocabulary grows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ from orderloom.sources.workspace import new_folder, save, save_result
 # Products whose id ends in one of these are kept out of training, to show the model's accuracy.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
+# At most this many counts of a word in a category are sent to every task.
+MAX_BROADCAST_USES = 500_000
+
+_LISTING = ["product_id", "listing"]
+
 
 class CategoryModel(NamedTuple):
     """Per ``word`` its ``uses`` by category; per ``category`` its ``listings`` and ``words``."""
@@ -59,41 +67,84 @@ def fit_categories(listings: DataFrame, path: str | None = None) -> CategoryMode
     )
 
 
-def predict_categories(model: CategoryModel, listings: DataFrame) -> DataFrame:
-    """One ``predicted_category`` per product: that of its listing the model is surest about."""
-    listing = ["product_id", "known_category", "listing"]
-    words = listings.select(*listing, F.explode("words").alias("word"))
-    counted = words.groupBy(*listing, "word").agg(F.count("*").alias("times"))
-    uses = lookup_join(counted, model.words, "word", sample_from=words).select(
-        *listing, "times", F.posexplode_outer("uses").alias("index", "use")
-    )
-    by_category = uses.groupBy(*listing, "use.category").agg(
+def predict_categories(
+    model: CategoryModel, listings: DataFrame, max_broadcast_uses: int = MAX_BROADCAST_USES
+) -> DataFrame:
+    """One ``predicted_category`` per product: that of its listing the model is surest about.
+
+    ``max_broadcast_uses`` only decides which way a word's counts take to the listings.
+    """
+    spread = F.array_size("uses")
+    vocabulary = uses = rare_spread = 0
+    for categories, words in sorted(model.words.groupBy(spread).count().collect(), reverse=True):
+        vocabulary, uses = vocabulary + words, uses + words * categories
+        if uses > max_broadcast_uses:
+            rare_spread = max(rare_spread, categories)
+    common, rare = model.words.where(spread > rare_spread), model.words.where(spread <= rare_spread)
+
+    if rare_spread:
+        weighed = listings.join(_rare_evidence(listings, common, rare), _LISTING, "left")
+    else:
+        weighed = listings.withColumns({"weights": F.lit(None), "rare_words": F.lit(0)})
+    weights = F.coalesce("weights", F.create_map()).cast("map<string,double>")
+    choose = _chooser(model.categories, common, vocabulary)
+    rare_words = F.coalesce("rare_words", F.lit(0))
+    choice = choose("words", F.map_keys(weights), F.map_values(weights), rare_words)
+    products = weighed.withColumn("choice", choice).groupBy("product_id", "known_category")
+    return products.agg(F.min("choice").category.alias("predicted_category"))
+
+
+def _rare_evidence(listings: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Per listing that has any, the number of its ``rare_words`` and their ``weights``."""
+    words = listings.select(*_LISTING, F.explode("words").alias("word"))
+    words = words.join(F.broadcast(common.select("word")), "word", "left_anti")
+    counted = words.groupBy(*_LISTING, "word").agg(F.count("*").alias("times"))
+    # A listing's words are brought together first, so its rows per category are never shuffled.
+    gathered = lookup_join(counted, rare, "word", "inner", words).repartition(*_LISTING)
+    uses = gathered.select(*_LISTING, "times", F.posexplode("uses").alias("index", "use"))
+    by_category = uses.groupBy(*_LISTING, "use.category").agg(
         F.sum(F.col("times") * F.log1p("use.count")).alias("weight"),
-        F.sum(F.when(F.col("index") == 0, F.col("times")).otherwise(0)).alias("known_words"),
+        F.sum(F.when(F.col("index") == 0, F.col("times")).otherwise(0)).alias("rare_words"),
     )
-    weight = F.when(F.isnotnull("category"), F.struct("category", "weight"))
-    evidence = by_category.groupBy(*listing).agg(
-        F.map_from_entries(F.collect_list(weight)).alias("weights"),
-        F.sum("known_words").alias("known_words"),
+    return by_category.groupBy(*_LISTING).agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "weight"))).alias("weights"),
+        F.sum("rare_words").alias("rare_words"),
     )
-    vocabulary = model.words.count()
 
-    def scored(option: Column) -> Column:
-        found = F.coalesce(F.try_element_at("weights", option.category), F.lit(0.0))
-        dilution = F.col("known_words") * F.ln(option.words + vocabulary)
-        score = F.ln(option.listings) + found - dilution
+
+def _chooser(categories: DataFrame, common: DataFrame, vocabulary: int) -> Callable[..., Column]:
+    """A function from a listing's words and rare evidence to its ``doubt`` and ``category``."""
+    options = sorted(categories.collect(), reverse=True)
+    names = [option.category for option in options]
+    place = {name: index for index, name in enumerate(names)}
+    prior = np.log([option.listings for option in options])
+    dilution = np.log([option.words + vocabulary for option in options])
+    spans, places, counts = {}, [], []
+    for word, used_in, times in common.select("word", "uses.category", "uses.count").collect():
+        spans[word] = slice(len(places), len(places) + len(used_in))
+        places += map(place.get, used_in)
+        counts += times
+    shared = common.sparkSession.sparkContext.broadcast((spans, np.array(places), np.log1p(counts)))
+
+    def choose(words, rare_categories, rare_weights, known_words) -> tuple[float, str | None]:
+        if not names:
+            return 0.0, None
+        found = np.zeros(len(names))
+        found[[place[name] for name in rare_categories]] = rare_weights
+        spans, places, weights = shared.value
+        for span in filter(None, map(spans.get, words)):
+            found[places[span]] += weights[span]
+            known_words += 1
         # Rounding keeps the order of additions from breaking a tie.
-        return F.struct(F.round(score, 6).alias("score"), option.category.alias("category"))
+        scores = np.round(prior + found - known_words * dilution, 6)
+        odds = np.exp(np.sort(scores)[::-1] - scores.max())
+        return odds.cumsum()[-1], names[scores.argmax()]
 
-    options = model.categories.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-    ranked = evidence.withColumn("options", options).withColumn(
-        "options", F.sort_array(F.transform("options", scored), asc=False)
-    )
-    best = F.get("options", 0)
-    odds = F.transform("options", lambda option: F.exp(option.score - best.score))
-    doubt = F.aggregate(odds, F.lit(0.0), lambda so_far, own: so_far + own)
-    surest = F.min(F.struct(doubt, best.category.alias("category")))
-    return ranked.groupBy(*listing[:2]).agg(surest.category.alias("predicted_category"))
+    @F.pandas_udf("doubt double, category string")
+    def choose_all(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(choose, *columns), columns=["doubt", "category"])
+
+    return choose_all
 
 
 def unknown_category_fill_job(

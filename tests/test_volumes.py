@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.models.catalog import fit_categories, predict_categories
 from orderloom.operators import joins
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans import maintenance
@@ -114,3 +115,26 @@ def test_an_import_shuffles_no_kept_document_and_no_accepted_text(strained, stor
     assert moved["shuffled_bytes"] < 2.5 * ALL_BYTES
     outcomes = dict(rows_of(result.groupBy("outcome").count()))
     assert outcomes == {"already_stored": TENTH, "inserted": ORDERS - TENTH, "kept": ORDERS}
+
+
+@pytest.fixture(scope="module")
+def listings(spark):
+    """600 listings in 30 categories, with words that all, a few or one of the categories use."""
+    words = "array('all', 'all', 'few' || id % 50, 'some' || id % 7, 'one' || id % 270)"
+    columns = ["string(id) AS product_id", "string(id % 30) AS known_category", "id AS listing"]
+    return save(spark.range(600).selectExpr(*columns, f"{words} AS words"))
+
+
+def test_scoring_shuffles_no_row_per_listing_and_category(spark, listings, tmp_path):
+    model = fit_categories(listings)
+    with rows_moved(spark, tmp_path) as moved:
+        predicted = rows_of(predict_categories(model, listings))
+    assert moved["shuffled"] < 2 * len(predicted)
+    assert [row[2] for row in predicted] == [row[1] for row in predicted]
+
+
+def test_predictions_are_the_same_however_many_words_are_broadcast(listings):
+    model = fit_categories(listings.where("listing < 100"))
+    expected = rows_of(predict_categories(model, listings))
+    for uses in (0, 130):
+        assert rows_of(predict_categories(model, listings, max_broadcast_uses=uses)) == expected
